@@ -1,0 +1,20 @@
+"""Draw matches for a person to check against an outside source."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from matchmart.operators.merge import with_keys
+from matchmart.operators.ranking import lowest_values
+from matchmart.sources.scratch import materialize
+
+
+def sample_by_key(rows: DataFrame, strata: Sequence[str], key: str, size: int) -> DataFrame:
+    """All rows with one of the ``size`` lowest keys of their stratum. ``rows`` is read twice.
+
+    With hashes as keys the draw favours nothing, and it needs no seed to be repeatable.
+    """
+    drawn = materialize(lowest_values(rows, strata, key, size))
+    return with_keys(rows, drawn, [*strata, key])
