@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchmart.functions.columns import ColumnOrName, as_column
 
+# Each accented lower-case Latin letter with the plain letter into which Unicode decomposes it.
+_PLAIN_LETTERS = {
+    letter: plain
+    for letter in map(chr, range(0x00C0, 0x0250))
+    if (plain := unicodedata.normalize("NFD", letter)[0]) in string.ascii_lowercase
+}
+
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only spaces. Tabs and no-break spaces are content."""
@@ -26,6 +34,12 @@ def name_key(text: ColumnOrName) -> Column:
     return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
+def loose_name(text: ColumnOrName) -> Column:
+    """A name without case, accents and stray white space of any kind. Null if nothing is left."""
+    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.nullif(F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")), F.lit(""))
+
+
 def value_shape(text: ColumnOrName) -> Column:
     """The text with every digit as ``9`` and every ASCII letter as ``A`` or ``a``."""
     characters = string.digits + string.ascii_uppercase + string.ascii_lowercase

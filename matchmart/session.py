@@ -15,6 +15,11 @@ _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The jobs build many plans from the same pieces: keep their compiled code, and don't record
+    # a Python call site for every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job hints a broadcast. Spark picks one from measured sizes, and where a side is too large
     # for that it splits the partitions of a dominant team instead.
     "spark.sql.adaptive.enabled": "true",
@@ -29,16 +34,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; ``settings`` and those of ``spark-submit`` win over ours."""
+    """Start or join a session with the recommended settings, which ``settings`` override."""
     builder = SparkSession.builder.appName("matchmart")
     if master is not None:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
-    already_set = spark.conf.getAll
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if name not in already_set:
-            spark.conf.set(name, value)
-    return spark
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

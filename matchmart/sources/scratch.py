@@ -41,15 +41,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_run_folders[parent].uri}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, write them to scratch space and read them from there.
 
     This cuts lineage as ``checkpoint()`` does. Parquet also lets later steps read only the columns
-    they need and shows Spark the true size of the rows when it chooses how to join them.
+    they need, or the values of ``partition_by``, and it shows Spark the true size of the rows when
+    it chooses how to join them.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    if partition_by is None:
+        rows.write.parquet(path)
+    else:
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
