@@ -16,10 +16,12 @@ from matchmart.operators.casing import repair_names
 from matchmart.operators.frames import union_all
 from matchmart.operators.merge import with_keys
 from matchmart.operators.sides import PAIR, as_pairs
-from matchmart.plans.tables import SILVER
+from matchmart.plans.mart import Mart
+from matchmart.plans.tables import MATCHES, SILVER
 from matchmart.sources.delivery import RESULT_COLUMNS
 from matchmart.sources.scratch import materialize
 from matchmart.sources.table import Field, Table
+from matchmart.sources.warehouse import Warehouse
 
 REJECTED_RESULTS = Table(
     SILVER,
@@ -119,6 +121,12 @@ def key_collisions(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def colliding_match_keys(delivery: Delivery) -> DataFrame:
+    """Clean a delivery in scratch space and explain the repeated keys that would close the gate."""
+    trial = Mart(delivery, Warehouse(delivery.results.sparkSession))
+    return key_collisions(trial.stored(MATCHES), "match_id")
+
+
 def same_day_meetings(matches: DataFrame) -> DataFrame:
     """The pairs of teams with several matches on one day, which the match key lets through."""
     meeting = ["date", *PAIR]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.audits import duplicates, estimates, links, names, profiles, renames
+from matchmart.audits.identity import resolve_identities
 from matchmart.audits.sampling import sample_by_key
 from matchmart.domain import SIDES
 from matchmart.plans.feed import typed_reports
@@ -80,6 +81,11 @@ def similar_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.near_miss_names(Delivery.from_folder(spark, data_dir).results)
 
 
+def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose one identity per real team across spellings, typing errors and renames."""
+    return resolve_identities(Delivery.from_folder(spark, data_dir))
+
+
 def former_names_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each rename rule's period, and count the uses of the old name in and out of it."""
     mart = Mart.open(spark, data_dir)
