@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.sides import contests, is_win, two_sided
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import Snapshots, materialize
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -15,61 +15,46 @@ RATING_SCALE = 400
 POINTS_PER_MATCH = 20
 MATCHES_PER_YEAR = 10
 
-_HISTORY = "array<struct<year: int, matches_played: bigint, before: double, after: double>>"
 
-
-def yearly_ratings(matches: DataFrame, years_per_job: int = 6) -> DataFrame:
+def yearly_ratings(matches: DataFrame) -> DataFrame:
     """Each team's rating before and after every year in which it played.
 
-    Years depend on each other, so they form a chain. Several are planned as one Spark job, and
-    the standings are then stored to cut the lineage.
+    A year needs the ratings of the year before, so each is one Spark job. It reads only its own
+    meetings, already summed per pair of teams, and stores the standings that it ends with.
     """
     points = F.when(is_win(), 1.0).when(F.col("result") == "D", 0.5).otherwise(0.0)
     meetings = materialize(
         two_sided(contests(matches))
-        .groupBy("decade", "year", "team", "opponent")
+        .groupBy("year", "team", "opponent")
         .agg(F.count("*").alias("matches"), F.sum(points).alias("points")),
-        partition_by="decade",
-    )
-    years = sorted(meetings.select("year", "decade").distinct().collect())
-    standings = meetings.select("team").distinct()
-    standings = standings.withColumns(
-        {"rating": F.lit(START_RATING), "history": F.array().cast(_HISTORY)}
-    )
-    histories = standings.limit(0)
-    for first in range(0, len(years), years_per_job):
-        standings = standings.withColumn("history", F.array().cast(_HISTORY))
-        for year, decade in years[first : first + years_per_job]:
-            standings = _play_year(standings, meetings.where(f"decade = {decade} AND year = {year}"))
-        standings = materialize(standings)
-        histories = histories.union(standings)
-    return histories.select("team", F.inline("history")).withColumnsRenamed(
-        {"before": "rating_before", "after": "rating_after"}
-    )
-
-
-def _play_year(standings: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The standings after one year's meetings, with that year added to each player's history.
-
-    The two rows of a meeting tell each other their ratings through a window. Joining the standings
-    a second time instead would double the size of the plan with every year.
-    """
-    pair = "PARTITION BY least(team, opponent), greatest(team, opponent)"
-    deficit = f"sum(rating) OVER ({pair}) - 2 * rating"
-    expected = f"matches / (1 + pow(10, ({deficit}) / {RATING_SCALE}))"
-    change = f"{POINTS_PER_MATCH} * sum(surprise) / greatest(1, sum(matches) / {MATCHES_PER_YEAR})"
-    entry = (
-        "struct(max(year) AS year, sum(matches) AS matches_played, "
-        f"rating AS before, rating + {change} AS after)"
-    )
-    return (
-        standings.join(meetings, "team", "left")
-        .selectExpr("*", f"points - {expected} AS surprise")
-        .groupBy("team", "rating", "history")
-        .agg(F.expr(f"{entry} AS entry"))
-        .selectExpr(
-            "team",
-            "coalesce(entry.after, rating) AS rating",
-            "if(entry.year IS NULL, history, concat(history, array(entry))) AS history",
-        )
+        partition_by="year",
     )
+    years = sorted(row.year for row in meetings.select("year").distinct().collect())
+
+    deficit = F.col("opponent_rating") - F.col("rating")
+    expected = F.col("matches") / (1 + F.pow(10.0, deficit / RATING_SCALE))
+    crowding = F.greatest(F.lit(1), F.sum("matches") / MATCHES_PER_YEAR)
+    change = POINTS_PER_MATCH * F.sum(F.col("points") - expected) / crowding
+    year_end = [
+        F.max("year").alias("year"),
+        F.sum("matches").alias("matches_played"),
+        F.max("rating").alias("rating_before"),
+        (F.max("rating") + F.zeroifnull(change)).alias("rating"),
+    ]
+
+    standings = Snapshots(matches.sparkSession)
+    teams = meetings.select("team").distinct().withColumn("rating", F.lit(START_RATING))
+
+    def close_year(played: DataFrame, ratings: DataFrame) -> DataFrame:
+        everyone = played.unionByName(ratings, allowMissingColumns=True)
+        return standings.add(everyone.groupBy("team").agg(*year_end)).select("team", "rating")
+
+    ratings = close_year(_with_ratings(meetings.limit(0), teams), teams)
+    for year in years:
+        ratings = close_year(_with_ratings(meetings.where(F.col("year") == year), ratings), ratings)
+    return standings.all().dropna(subset="year").withColumnRenamed("rating", "rating_after")
+
+
+def _with_ratings(meetings: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add the ``rating`` and the ``opponent_rating`` with which two teams meet."""
+    return meetings.join(ratings, "team").join(ratings.toDF("opponent", "opponent_rating"), "opponent")

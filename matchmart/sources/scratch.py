@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+import itertools
 import tempfile
 import threading
 import uuid
@@ -67,6 +68,25 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     return stored, tuple(measures[name] for name in named)
 
 
+class Snapshots:
+    """The successive states of an iteration, materialized so that they read as one table."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = scratch_path(spark, "snapshots")
+        self._reader = spark.read.option("recursiveFileLookup", True)
+        self._numbers = itertools.count()
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which has the columns of the others, and read it back."""
+        path = f"{self._folder}/{next(self._numbers)}"
+        rows.write.parquet(path)
+        return self._reader.schema(rows.schema).parquet(path)
+
+    def all(self) -> DataFrame:
+        """The rows of all states so far."""
+        return self._reader.parquet(self._folder)
+
+
 @atexit.register
 def release_scratch() -> None:
     """Remove what this process put in scratch space; DataFrames that read it become unusable.
