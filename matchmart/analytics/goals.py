@@ -83,6 +83,7 @@ def comebacks(matches: DataFrame, goals: DataFrame) -> DataFrame:
     home, away = F.col("home_team"), F.col("away_team")
     return (
         minutes.join(_unambiguous_wins(matches), list(FIXTURE))
+        .where(F.least("home_score", "away_score") > 0)
         .withColumn("lead", F.sum(swing).over(Window.partitionBy(*FIXTURE).orderBy("minute")))
         .groupBy(*FIXTURE, "match_id", "home_score", "away_score")
         .agg(

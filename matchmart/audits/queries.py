@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.audits import duplicates, estimates, links, names, profiles, renames
 from matchmart.audits.identity import resolve_identities
-from matchmart.audits.sampling import sample_by_key
 from matchmart.domain import SIDES
+from matchmart.operators.ranking import with_lowest_values
 from matchmart.plans.feed import typed_reports
 from matchmart.plans.mart import Mart, clean_tables
 from matchmart.plans.silver import team_spellings
@@ -114,9 +114,12 @@ def goal_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_check_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """Draw the same few matches every time from each decade, in and outside the World Cup."""
-    matches = clean_tables(spark, data_dir).stored(MATCHES)
-    return sample_by_key(matches, ["decade", "is_world_cup"], "match_id", size)
+    """Draw a few matches from each decade, in and outside the World Cup, to check by hand.
+
+    The lowest keys are drawn. As hashes they favour nothing, and they need no seed to repeat.
+    """
+    matches = clean_tables(spark, data_dir).rows(MATCHES)
+    return with_lowest_values(matches, ["decade", "is_world_cup"], "match_id", size)
 
 
 def approx_decade_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:

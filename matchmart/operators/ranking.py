@@ -28,9 +28,10 @@ def top_n(
     return rows.withColumn(position, number).where(F.col(position) <= n)
 
 
-def lowest_values(rows: DataFrame, group: Sequence[str], value: str, n: int) -> DataFrame:
-    """The ``n`` lowest distinct values of each group, however often any of them repeats."""
-    return top_n(rows.select(*group, value).distinct(), group, [value], n).drop("position")
+def with_lowest_values(rows: DataFrame, group: Sequence[str], value: str, n: int) -> DataFrame:
+    """The rows with one of their group's ``n`` lowest values, cut early as in :func:`top_n`."""
+    place = F.dense_rank().over(Window.partitionBy(*group).orderBy(value))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
 class Ranking(NamedTuple):

@@ -36,7 +36,7 @@ LOAD_STAGES = (
     (PARTICIPANTS, EDITIONS),
 )
 
-# How each table is derived. An input that is read more than once is taken in stored form.
+# How each table is derived. The name map feeds many joins, so it is always taken in stored form.
 _RECIPES: dict[Table, Callable[[Mart], DataFrame]] = {
     NAME_MAP: lambda mart: silver.team_name_map(mart.delivery),
     MATCHES: lambda mart: silver.clean_matches(mart.delivery, mart.stored(NAME_MAP)),
@@ -44,7 +44,7 @@ _RECIPES: dict[Table, Callable[[Mart], DataFrame]] = {
     ROSTER: lambda mart: silver.clean_roster(mart.delivery.roster),
     MATCH_FACTS: lambda mart: mart.rows(MATCHES),
     WORLD_CUP_FACTS: lambda mart: gold.world_cup_matches(mart.rows(MATCHES)),
-    TEAM_STATS: lambda mart: gold.team_stats(mart.stored(MATCHES)),
+    TEAM_STATS: lambda mart: gold.team_stats(mart.rows(MATCHES)),
     PARTICIPANTS: lambda mart: gold.participants(mart.rows(ROSTER), mart.rows(TEAM_STATS)),
     EDITIONS: lambda mart: gold.team_editions(mart.rows(WORLD_CUP_FACTS)),
 }

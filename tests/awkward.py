@@ -11,7 +11,7 @@ import random
 from tests.support import day, moment
 
 TEAMS = ["Avalon", "Borduria", "Carpania", "Old Carpania", "Île d'Or", "LONE ISLE", "U.S.X.", "Zed"]
-ODD_TEAMS = [None, "", "  ", "Avalon\t", "Avalon ", "Avallon", "Avalo", "A|B", "Ze𝔡", "Zeｄ"]
+ODD_TEAMS = [None, "", "  ", "Avalon\t", "Avalon\xa0", "Avallon", "Avalo", "A|B", "Ze𝔡", "Zeｄ"]
 YEARS = [1929, 1930, 1950, 1954, 1958, 1960, 2017, 2018, 2022]
 ODD_DATES = [None, "", " ", "unknown", "31/02/1990", "1994-6-7", " 1950-06-01", "+11950-06-01"]
 ODD_SCORES = [None, "NA", "", " 2", "02", "+1", "-1", "2.0", "3 (aet)", "2147483647", "2147483648"]
