@@ -10,12 +10,13 @@ from matchmart.functions.measures import date_span, is_played, ratio, sum_where
 from matchmart.operators.lookups import enrich
 from matchmart.operators.ranking import top_n
 from matchmart.operators.sides import is_win, latest_first, named_sides, two_sided
+from matchmart.operators.skew import NameJoiner
 from matchmart.sources.scratch import materialize
 
 
 def coverage(cup_matches: DataFrame, goals: DataFrame) -> DataFrame:
-    """Per edition, how many matches, teams and goal lists exist. ``cup_matches`` is read twice."""
-    listed = goals.select(*FIXTURE).join(cup_matches, list(FIXTURE), "left_semi").distinct()
+    """Per edition, how many matches, teams and goal lists exist."""
+    listed = goals.select(*FIXTURE).distinct()
     once = F.col("is_home")
     return (
         two_sided(enrich(cup_matches, listed, FIXTURE, "has_goal_rows"))
@@ -74,6 +75,9 @@ def records_before_editions(matches: DataFrame, span: int = RECENT_MATCHES) -> D
     the ``span`` latest results of each. ``matches`` is read several times.
     """
     sides, stretch = named_sides(matches), ["team", "opening_date"]
+    results = sides.select(
+        "team", "date", "match_id", "is_home", "goals_for", "goals_against", "result"
+    )
     calendars = materialize(
         sides.where(F.col("is_world_cup"))
         .groupBy("team", "year")
@@ -83,7 +87,8 @@ def records_before_editions(matches: DataFrame, span: int = RECENT_MATCHES) -> D
     )
     next_opening = F.array_min(F.filter("openings", lambda opening: opening > F.col("date")))
     leading_up = (
-        sides.join(calendars, "team")
+        NameJoiner(results, ["team"])
+        .left_join(results, "team", calendars.toDF("_team", "openings"))
         .where(F.col("date") < F.array_max("openings"))
         .withColumn("opening_date", next_opening)
     )

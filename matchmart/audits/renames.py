@@ -12,6 +12,7 @@ from matchmart.operators.frames import union_all
 from matchmart.operators.graph import follow_chains
 from matchmart.operators.ranking import top_n
 from matchmart.operators.sequences import daily_timeline
+from matchmart.operators.skew import NameJoiner
 from matchmart.sources.scratch import materialize
 
 _RULE = ("current", "former", "start_date", "end_date")
@@ -86,10 +87,13 @@ def _name_timelines(former_names: DataFrame, results: DataFrame, name_map: DataF
     mentions = results.select(
         parse_date("date").alias("day"), F.explode(F.array(*SIDES)).alias("former")
     )
+    joiner = NameJoiner(results, SIDES)
+    repaired = repair_names(mentions.dropna(subset="day"), name_map, ["former"], joiner)
+    listed = former_names.select(F.col("former").alias("listed")).distinct()
     uses = (
-        repair_names(mentions.dropna(subset="day"), name_map, ["former"])
-        .join(former_names, "former", "left_semi")
-        .withColumn("uses", F.lit(1))
+        joiner.left_join(repaired, "former", listed)
+        .dropna(subset="listed")
+        .select("former", "day", F.lit(1).alias("uses"))
     )
     periods = former_names.where(F.col("start_date") <= F.col("end_date"))
     is_sound = F.col("current").isNotNull().cast("int")

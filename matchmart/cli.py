@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.plans.dictionary import data_dictionary
-from matchmart.plans.mart import RefreshedMart
+from matchmart.plans.mart import Mart, RefreshedMart
 from matchmart.plans.refresh import refresh
 from matchmart.plans.tables import ALL_TABLES, GOLD, NAME_MAP, SILVER
-from matchmart.quality.outcomes import outcome_table, review_layers
+from matchmart.quality.outcomes import gate, outcome_table, review, review_layers
+from matchmart.quality.suites import check_gold, check_silver
 from matchmart.registry import PACKAGES, named_queries, purpose
 from matchmart.session import build_session
 from matchmart.sources.delivery import Delivery
@@ -21,10 +22,18 @@ from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import reports, results
 from matchmart.streaming.sinks import StreamJob
 
-# The exit status of a refresh whose gate closed, so that a scheduler can tell it from a crash.
+# The exit status when a rule closes the gate, so that a scheduler can tell it from a crash.
 GATE_CLOSED = 3
 
-_STREAMS = ("matches", "name-map", "tournament-goals", "latest-reports", "team-totals", "feed-quality")
+_TABLES = {table.name: table for table in ALL_TABLES}
+_STREAMS = (
+    "matches",
+    "name-map",
+    "tournament-goals",
+    "latest-reports",
+    "team-totals",
+    "feed-quality",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,17 +59,28 @@ def _run(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> int:
     """Load a delivery into Silver and, if the quality gate stays open, into Gold."""
-    spark = _session(options)
-    if options.format == "catalog":
-        delivery = Delivery.from_catalog(spark, options.input)
-    else:
-        delivery = Delivery.from_folder(spark, options.input, options.format)
-    warehouse = Warehouse(spark, options.warehouse, options.run_id)
-    report = refresh(delivery, warehouse, strict_gate=options.strict)
+    mart = _mart(options, options.run_id)
+    report = refresh(mart.delivery, mart.warehouse, strict_gate=options.strict)
     report.summary().orderBy("layer", "table_name", ascending=[False, True]).show(truncate=False)
     return GATE_CLOSED if report.blocking_rules else 0
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Load single tables from the stored ones that they depend on, without consulting the gate."""
+    _mart(options).load(*[_TABLES[name] for name in options.tables])
+
+
+def _check(options: argparse.Namespace) -> int:
+    """Run a layer's rules on its stored tables, store the outcomes and show them."""
+    mart = _mart(options)
+    if options.layer == SILVER:
+        outcomes = check_silver(mart, allow_casing_twins=not options.count_casing_twins)
+    else:
+        outcomes = check_gold(mart)
+    _emit(review(outcomes), options)
+    return GATE_CLOSED if gate(outcomes, options.strict) else 0
+
+
 def _review(options: argparse.Namespace) -> None:
     """Show the stored rule outcomes, failures first."""
     warehouse = Warehouse(_session(options), options.warehouse)
@@ -103,18 +123,21 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
     arriving = Delivery.from_landing(spark, options.landing)
+    landed = Delivery.landed_so_far(spark, options.landing)
     warehouse = Warehouse(spark, options.warehouse)
     match options.job:
         case "matches":
             if options.lookups is None:
                 raise SystemExit("The matches job needs --lookups")
-            lookups = Delivery.from_folder(spark, options.lookups)
+            lookups = Delivery.from_folder(spark, options.lookups).with_results(landed.results)
             name_map = RefreshedMart(warehouse).stored(NAME_MAP)
             return results.matches_job(arriving.results, lookups, name_map, warehouse)
         case "name-map":
             return results.name_map_job(arriving.results, warehouse)
         case "tournament-goals":
-            return results.tournament_goals_job(arriving.goals, arriving.results, warehouse)
+            return results.tournament_goals_job(
+                arriving.goals, arriving.results, warehouse, past_goals=landed.goals
+            )
         case "latest-reports":
             return reports.latest_reports_job(arriving.feed, warehouse)
         case "team-totals":
@@ -127,6 +150,15 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
 
 
+def _mart(options: argparse.Namespace, run_id: str | None = None) -> Mart:
+    spark = _session(options)
+    if options.format == "catalog":
+        delivery = Delivery.from_catalog(spark, options.input)
+    else:
+        delivery = Delivery.from_folder(spark, options.input, options.format)
+    return Mart(delivery, Warehouse(spark, options.warehouse, run_id))
+
+
 def _loaded_tables(warehouse: Warehouse) -> list[Table]:
     known = (*ALL_TABLES, outcome_table(SILVER), outcome_table(GOLD))
     loaded = list(filter(warehouse.is_loaded, known))
@@ -148,6 +180,13 @@ def _parser() -> argparse.ArgumentParser:
     spark.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
     stored = argparse.ArgumentParser(add_help=False, parents=[spark])
     stored.add_argument("--warehouse", required=True, help="the root folder of the stored tables")
+    raw = argparse.ArgumentParser(add_help=False)
+    raw.add_argument("--input", required=True, help="the folder or database of the raw tables")
+    raw.add_argument(
+        "--format", default="parquet", choices=("parquet", "orc", "json", "csv", "catalog")
+    )
+    gated = argparse.ArgumentParser(add_help=False)
+    gated.add_argument("--strict", action="store_true", help="close the gate on empty tables too")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write all rows to this new Parquet folder")
     result.add_argument("--rows", type=int, default=30, help="how many rows to print otherwise")
@@ -167,13 +206,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=named_queries(), metavar="query")
     run.add_argument("--input", required=True, help="raw tables; reports also take a warehouse")
 
-    load = add(_refresh, stored)
-    load.add_argument("--input", required=True, help="the folder or database of the raw tables")
-    load.add_argument(
-        "--format", default="parquet", choices=("parquet", "orc", "json", "csv", "catalog")
+    add(_refresh, stored, raw, gated).add_argument(
+        "--run-id", help="repeat it after a crash to keep the finished tables"
+    )
+    add(_load, stored, raw).add_argument("tables", nargs="+", choices=_TABLES, metavar="table")
+
+    check = add(_check, stored, raw, gated, result)
+    check.add_argument("layer", choices=(SILVER, GOLD))
+    check.add_argument(
+        "--count-casing-twins",
+        action="store_true",
+        help="expect a match even for a source row that repeats another in different casing",
     )
-    load.add_argument("--run-id", help="repeat it after a crash to keep the finished tables")
-    load.add_argument("--strict", action="store_true", help="close the gate on empty tables too")
 
     add(_review, stored, result)
     add(_describe, stored, result)

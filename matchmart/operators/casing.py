@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import is_all_caps, is_blank
 from matchmart.operators.frames import stack_values, trim_columns
+from matchmart.operators.skew import NameJoiner
 
 
 def count_spellings(sources: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -41,18 +42,22 @@ def elect_canonical(spellings: DataFrame) -> DataFrame:
     )
 
 
-def repair_names(rows: DataFrame, name_map: DataFrame, columns: Sequence[str]) -> DataFrame:
+def repair_names(
+    rows: DataFrame, name_map: DataFrame, columns: Sequence[str], joiner: NameJoiner | None = None
+) -> DataFrame:
     """Trim the named columns and replace each name that the map knows by its canonical one.
 
-    Entries that change nothing are left out of the joins, which keeps the lookup small.
+    Entries that change nothing are left out of the joins, which keeps the lookup small. A stream
+    needs a ``joiner`` over rows at rest, since its own names can't be counted in advance.
     """
+    joiner = joiner or NameJoiner(rows, columns)
     corrections = name_map.where(F.col("raw_name") != F.col("canonical_name")).select(
         F.col("raw_name").alias("_wrong"), F.col("canonical_name").alias("_right")
     )
     rows = trim_columns(rows, columns)
     for name in columns:
         rows = (
-            rows.join(corrections, F.col(name) == F.col("_wrong"), "left")
+            joiner.left_join(rows, name, corrections)
             .withColumn(name, F.coalesce("_right", name))
             .drop("_wrong", "_right")
         )

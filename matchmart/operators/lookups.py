@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.skew import NameJoiner
+
 
 def enrich(rows: DataFrame, side: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the side's columns and a never-null ``flag`` that says whether the row found a partner.
@@ -18,7 +20,11 @@ def enrich(rows: DataFrame, side: DataFrame, keys: Sequence[str], flag: str) ->
 
 
 def rename_as_of(
-    rows: DataFrame, former_names: DataFrame, columns: Sequence[str], date: str = "date"
+    rows: DataFrame,
+    former_names: DataFrame,
+    columns: Sequence[str],
+    joiner: NameJoiner | None = None,
+    date: str = "date",
 ) -> DataFrame:
     """Replace a ``former`` name by its ``current`` one where the row's date lies in its period.
 
@@ -26,13 +32,14 @@ def rename_as_of(
     a null ``current`` keeps the name, and overlapping periods multiply the row, which the key
     checks then report. The join is on the name, with the period as a filter on its matches.
     """
+    joiner = joiner or NameJoiner(rows, columns)
     periods = former_names.where(F.col("start_date") <= F.col("end_date"))
     periods = periods.select("former", "current", "start_date", "end_date")
     periods = periods.toDF("_former", "_current", "_start", "_end")
     in_period = F.col(date).between(F.col("_start"), F.col("_end"))
     for name in columns:
         rows = (
-            rows.join(periods, (F.col(name) == F.col("_former")) & in_period, "left")
+            joiner.left_join(rows, name, periods, in_period)
             .withColumn(name, F.coalesce("_current", name))
             .drop(*periods.columns)
         )

@@ -13,6 +13,7 @@ from matchmart.functions.parsing import parse_bool, parse_date, parse_int
 from matchmart.operators.casing import count_spellings, elect_canonical, repair_names
 from matchmart.operators.frames import conform, trim_columns
 from matchmart.operators.lookups import enrich, rename_as_of
+from matchmart.operators.skew import NameJoiner
 from matchmart.plans.tables import GOALS, MATCHES, NAME_MAP, ROSTER
 from matchmart.sources.delivery import Delivery
 
@@ -60,14 +61,17 @@ def dated_results(results: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame
 
 
 def distinct_results(
-    results: DataFrame, name_map: DataFrame, first_year: int = FIRST_YEAR
+    results: DataFrame,
+    name_map: DataFrame,
+    first_year: int = FIRST_YEAR,
+    joiner: NameJoiner | None = None,
 ) -> DataFrame:
     """The dated results, still text, once each after their team names are repaired.
 
     Rows are compared before they are typed. A match sent in two date formats thus stays twice
     and fails the key check, instead of one version winning unseen.
     """
-    return repair_names(dated_results(results, first_year), name_map, SIDES).distinct()
+    return repair_names(dated_results(results, first_year), name_map, SIDES, joiner).distinct()
 
 
 def shootout_winners(delivery: Delivery, name_map: DataFrame) -> DataFrame:
@@ -75,15 +79,19 @@ def shootout_winners(delivery: Delivery, name_map: DataFrame) -> DataFrame:
 
     The winner is renamed here and not among the matches, where it is null in nearly every row.
     """
-    shootouts = repair_names(delivery.shootouts, name_map, SHOOTOUT_TEAMS)
-    renamed = rename_as_of(shootouts, delivery.former_names, ["winner"])
+    joiner = NameJoiner(delivery.shootouts, SHOOTOUT_TEAMS)
+    shootouts = repair_names(delivery.shootouts, name_map, SHOOTOUT_TEAMS, joiner)
+    renamed = rename_as_of(shootouts, delivery.former_names, ["winner"], joiner)
     return renamed.select(*FIXTURE, F.col("winner").alias("shootout_winner"))
 
 
-def finish_matches(results: DataFrame, winners: DataFrame, former_names: DataFrame) -> DataFrame:
+def finish_matches(
+    results: DataFrame, winners: DataFrame, former_names: DataFrame, joiner: NameJoiner
+) -> DataFrame:
     """Turn distinct, case-repaired results into Silver rows. A shootout changes no result."""
     typed = trim_columns(results.withColumns(typed_result_columns()), ["city", "country"])
-    matches = rename_as_of(enrich(typed, winners, FIXTURE, "had_shootout"), former_names, SIDES)
+    with_shootouts = enrich(typed, winners, FIXTURE, "had_shootout")
+    matches = rename_as_of(with_shootouts, former_names, SIDES, joiner)
     derived = {
         "match_id": surrogate_key(MATCH_KEY_PARTS),
         "result_home": outcome("home_score", "away_score"),
@@ -98,18 +106,21 @@ def clean_matches(
     delivery: Delivery, name_map: DataFrame, first_year: int = FIRST_YEAR
 ) -> DataFrame:
     """One typed, renamed and keyed row per match, played or not."""
+    joiner = NameJoiner(delivery.results, SIDES)
     return finish_matches(
-        distinct_results(delivery.results, name_map, first_year),
+        distinct_results(delivery.results, name_map, first_year, joiner),
         shootout_winners(delivery, name_map),
         delivery.former_names,
+        joiner,
     )
 
 
 def clean_goals(delivery: Delivery, name_map: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """One typed, renamed and keyed row per goal, whether or not its match is known."""
     dated = delivery.goals.where(since_year("date", first_year))
-    distinct = repair_names(dated, name_map, GOAL_TEAMS).distinct()
-    typed = rename_as_of(distinct, delivery.former_names, GOAL_TEAMS).withColumns(
+    joiner = NameJoiner(dated, GOAL_TEAMS)
+    distinct = repair_names(dated, name_map, GOAL_TEAMS, joiner).distinct()
+    typed = rename_as_of(distinct, delivery.former_names, GOAL_TEAMS, joiner).withColumns(
         {"scorer": F.trim("scorer"), "minute": parse_int("minute"), "year": F.year("date")}
     )
     goal_id = surrogate_key(GOAL_KEY_PARTS, GOAL_KEY_NULL_TOKENS)

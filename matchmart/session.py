@@ -11,23 +11,29 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # The jobs build many plans from the same pieces: keep their compiled code, and don't record
-    # a Python call site for every column expression.
+    # The jobs build many plans from the same pieces: keep their compiled code, share it with the
+    # sessions that streams clone, and don't record a Python call site for every expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No job hints a broadcast. Spark picks one from measured sizes, and where a side is too large
-    # for that it splits the partitions of a dominant team instead.
+    # Lookups are never hinted. Spark broadcasts one that it measures to be under this size, and
+    # otherwise splits the partitions of a dominant key, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept rows however late they come, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -41,6 +47,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams keep their state in RocksDB, off the heap, unless the session says otherwise."""
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once, so executors don't idle while one ends; return results."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

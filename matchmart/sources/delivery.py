@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,10 +42,24 @@ RAW_SCHEMAS = {
     ),
 }
 
+FILES_PER_BATCH = 1_000
+
+
+def stream_files(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
+    """The named raw table as a stream of the Parquet files in and below a folder.
+
+    By default Spark would skip a file that is a week older than the newest one it has read.
+    """
+    return (
+        spark.readStream.schema(RAW_SCHEMAS[name])
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+        .parquet(folder)
+    )
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """One full delivery of raw tables. A table is opened only when a job asks for it."""
+    """One full delivery of raw tables. A table's files are listed once, when a job first asks."""
 
     read: Callable[[str], DataFrame]
 
@@ -60,7 +75,7 @@ class Delivery:
             reader = reader.options(mode="FAILFAST", header=True, enforceSchema=False, escape='"')
             return reader.load(f"{folder}/{name}.{file_format}")
 
-        return cls(read)
+        return cls(cache(read))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Delivery:
@@ -73,16 +88,20 @@ class Delivery:
 
     @classmethod
     def from_landing(
-        cls, spark: SparkSession, folder: str, files_per_batch: int = 1_000
+        cls, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
     ) -> Delivery:
-        """Streams of the Parquet files that arrive under ``<folder>/<table>``, in bounded batches."""
+        """Streams of the Parquet files that arrive in ``<folder>/<table>``, in bounded batches."""
+        return cls(lambda name: stream_files(spark, name, f"{folder}/{name}", files_per_batch))
+
+    @classmethod
+    def landed_so_far(cls, spark: SparkSession, folder: str) -> Delivery:
+        """What a landing folder holds at this moment, as tables at rest."""
 
         def read(name: str) -> DataFrame:
-            reader = spark.readStream.schema(RAW_SCHEMAS[name])
-            reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+            reader = spark.read.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True)
             return reader.parquet(f"{folder}/{name}")
 
-        return cls(read)
+        return cls(cache(read))
 
     def with_results(self, results: DataFrame) -> Delivery:
         """The same delivery with other match results."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current between full refreshes.
 
 Results and corrections arrive years late and still count, so no job sets a watermark. Their state
-grows with the distinct keys seen and belongs in RocksDB; see :mod:`matchmart.session`.
+grows with the distinct keys seen, so it is kept in RocksDB unless the session names another store.
 """

@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matchmart.sources.delivery import Delivery
-from matchmart.sources.files import Location
+from matchmart.sources.delivery import FILES_PER_BATCH, Delivery, stream_files
 from matchmart.sources.scratch import scratch_path
 from matchmart.streaming.sinks import StreamJob
 
 
-class Replay:
-    """A landing folder in scratch space, in which the archive's named tables arrive bit by bit."""
-
-    def __init__(self, spark: SparkSession, archive: Delivery, tables: Sequence[str]) -> None:
-        self._archived = {name: archive.read(name) for name in tables}
-        self._folder = Location(spark, scratch_path(spark, "replay"))
-        for name in tables:
-            (self._folder / f"landing/{name}").make_folder()
-        self.streams = Delivery.from_landing(spark, f"{self._folder.uri}/landing")
-
-    def run(self, job: StreamJob, instalments: int = 3) -> DataFrame:
-        """Deliver every row, unchanged, to a job on :attr:`streams`; return the job's table.
-
-        The job stops after each instalment and resumes from its checkpoint, as on a schedule.
-        """
-        instalment = F.pmod(F.monotonically_increasing_id(), F.lit(instalments))
-        for name, rows in self._archived.items():
-            writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
-            writer.parquet(f"{self._folder.uri}/waiting/{name}")
-        for number in range(instalments):
-            for name in self._archived:
-                waiting = self._folder / f"waiting/{name}/instalment={number}"
-                if waiting.exists():
-                    waiting.move_to(self._folder / f"landing/{name}/{number}")
-            job.catch_up()
-        return job.read()
+def archive_as_streams(spark: SparkSession, data_dir: str, batches: int = 3) -> Delivery:
+    """The raw Parquet tables of a folder as streams, each spread over ``batches`` or more batches.
+
+    A batch is made of whole files. A table with enough of them is streamed where it lies; one
+    with fewer is first cut into smaller files in scratch space, with its rows unchanged.
+    """
+    archive = Delivery.from_folder(spark, data_dir)
+
+    def read(name: str) -> DataFrame:
+        rows, folder = archive.read(name), f"{data_dir}/{name}.parquet"
+        files = len(rows.inputFiles())
+        if files < max(batches, 2):
+            folder = scratch_path(spark, "replay")
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        return stream_files(spark, name, folder, min(max(files // batches, 1), FILES_PER_BATCH))
+
+    return Delivery(read)
+
+
+def backfill(job: StreamJob) -> DataFrame:
+    """Use up the job's streams and return its table.
+
+    The job is stopped after one batch and resumed, so a checkpoint from which it couldn't recover
+    shows at the start of a long backfill and not after a crash near its end.
+    """
+    job.run_one_batch()
+    job.catch_up()
+    return job.read()

@@ -11,6 +11,7 @@ from matchmart.functions.parsing import parse_date, parse_int
 from matchmart.functions.text import name_key
 from matchmart.operators.casing import count_spellings, elect_canonical, repair_names
 from matchmart.operators.merge import upsert
+from matchmart.operators.skew import NameJoiner, Shards, crowded_keys
 from matchmart.plans.feed import REPORT_FIXTURE
 from matchmart.plans.silver import dated_results, finish_matches, shootout_winners
 from matchmart.sources.delivery import Delivery
@@ -18,7 +19,12 @@ from matchmart.sources.scratch import materialize
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming.dedupe import distinct_stream
 from matchmart.streaming.sinks import StreamJob, UpsertTable, append_job
-from matchmart.streaming.tables import LIVE_MATCHES, LIVE_NAME_MAP, TOURNAMENT_GOALS
+from matchmart.streaming.tables import (
+    CROWDED_FIXTURES,
+    LIVE_MATCHES,
+    LIVE_NAME_MAP,
+    TOURNAMENT_GOALS,
+)
 
 
 def matches_job(
@@ -27,15 +33,17 @@ def matches_job(
     """Clean arriving results with the steps of the batch load and add the new ones to a table.
 
     The name map and the shootouts and former names of ``lookups`` stay fixed while the job runs.
+    The results of ``lookups`` only tell which teams dominate, in case a lookup must be sharded.
     """
     winners = materialize(shootout_winners(lookups, name_map))
-    distinct = distinct_stream(repair_names(dated_results(results), name_map, SIDES))
-    matches = finish_matches(distinct, winners, lookups.former_names)
+    joiner = NameJoiner(lookups.results, SIDES)
+    distinct = distinct_stream(repair_names(dated_results(results), name_map, SIDES, joiner))
+    matches = finish_matches(distinct, winners, lookups.former_names, joiner)
     return append_job(matches, warehouse, LIVE_MATCHES)
 
 
 def name_map_job(results: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Count spellings as results arrive, and hold a new election for each name that was mentioned."""
+    """Count spellings as results arrive, and hold a new election for each name mentioned."""
     name_map = UpsertTable(warehouse, LIVE_NAME_MAP)
 
     def revise(counted: DataFrame, batch_id: int) -> None:
@@ -49,14 +57,19 @@ def name_map_job(results: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def tournament_goals_job(
-    goals: DataFrame, results: DataFrame, warehouse: Warehouse, spread: int = 1
+    goals: DataFrame, results: DataFrame, warehouse: Warehouse, past_goals: DataFrame
 ) -> StreamJob:
     """Give each goal the tournament of its match, whichever of the two arrives first.
 
-    Both sides lose their repeats before the join, so copies never multiply. For a source that files
-    a large share of its goals under one fixture, ``spread`` shares each fixture's goals among that
-    many tasks. It must stay the same for the life of the table.
+    Both sides lose their repeats before the join, so copies never multiply. A fixture that holds
+    a large share of ``past_goals`` is sharded. The join's state depends on the shards, so they are
+    measured when the table is first created and then kept with it.
     """
+    fixture = F.struct(*REPORT_FIXTURE)
+    if not warehouse.is_loaded(CROWDED_FIXTURES):
+        warehouse.sync(CROWDED_FIXTURES, crowded_keys(_by_fixture(past_goals), fixture))
+    shards = Shards(warehouse.read(CROWDED_FIXTURES))
+
     scored = _by_fixture(goals).select(
         *REPORT_FIXTURE,
         name_key("team").alias("team_key"),
@@ -68,12 +81,8 @@ def tournament_goals_job(
     played = _by_fixture(results.withColumn("date", parse_date("date"))).select(
         *REPORT_FIXTURE, F.trim("tournament").alias("tournament_clean")
     )
-    own_share = F.pmod(F.hash("team_key", "scorer", "minute"), F.lit(spread))
-    every_share = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
-    joined = (
-        distinct_stream(scored)
-        .withColumn("share", own_share)
-        .join(distinct_stream(played).withColumn("share", every_share), [*REPORT_FIXTURE, "share"])
+    joined = shards.scatter(distinct_stream(scored), fixture, "shard").join(
+        shards.replicate(distinct_stream(played), fixture, "shard"), [*REPORT_FIXTURE, "shard"]
     )
     return append_job(joined, warehouse, TOURNAMENT_GOALS)
 

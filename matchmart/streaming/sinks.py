@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchmart.operators.frames import conform, union_all
+from matchmart.session import keep_state_on_disk
 from matchmart.sources.table import Table, TableFolder
 from matchmart.sources.warehouse import Warehouse
 
@@ -32,6 +33,15 @@ class StreamJob:
         """Process all that has arrived since the job last ran, then stop."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
+    def run_one_batch(self) -> None:
+        """Process the next batch of arrivals, then stop."""
+        query = self.follow("1 day")
+        try:
+            while query.lastProgress is None and not query.awaitTermination(timeout=0.05):
+                continue
+        finally:
+            query.stop()
+
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals in the background until the returned query is stopped."""
         return self.writer.trigger(processingTime=interval).start()
@@ -42,8 +52,7 @@ def append_job(rows: DataFrame, warehouse: Warehouse, table: Table) -> StreamJob
     folder = TableFolder(warehouse.root, table)
     folder.create()
     data = folder.location / "rows"
-    writer = conform(rows, table.schema).writeStream.format("parquet")
-    writer = writer.options(path=data.uri, checkpointLocation=_checkpoint(folder))
+    writer = _writer(conform(rows, table.schema), folder).format("parquet").option("path", data.uri)
     return StreamJob(writer, lambda: folder.read(["rows"] if data.exists() else []))
 
 
@@ -90,8 +99,7 @@ class UpsertTable:
             finally:
                 batch.unpersist()
 
-        writer = changes.writeStream.outputMode("update")
-        writer = writer.option("checkpointLocation", _checkpoint(self._folder))
+        writer = _writer(changes, self._folder).outputMode("update")
         return writer.foreachBatch(apply_cached if apply else self.upsert)
 
     def _parts(self, before_batch: int | None) -> list[str]:
@@ -120,5 +128,6 @@ class UpsertTable:
         )
 
 
-def _checkpoint(folder: TableFolder) -> str:
-    return f"{folder.location.uri}/_checkpoint"
+def _writer(rows: DataFrame, folder: TableFolder) -> DataStreamWriter:
+    keep_state_on_disk(rows.sparkSession)
+    return rows.writeStream.option("checkpointLocation", f"{folder.location.uri}/_checkpoint")

@@ -85,3 +85,14 @@ TOURNAMENT_GOALS = Table(
         *MATCHES.pick("tournament_clean"),
     ),
 )
+
+CROWDED_FIXTURES = Table(
+    LIVE,
+    "tournament_goals_shards",
+    "The fixtures whose goals are shared among several tasks when they are joined to results.",
+    key=("key_hash",),
+    fields=(
+        Field("key_hash", "bigint", "A hash of the fixture's date and team keys."),
+        Field("shards", "int", "How many parts the fixture's goals are split into."),
+    ),
+)

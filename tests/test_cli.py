@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from matchmart.cli import GATE_CLOSED, main
+from matchmart.plans.tables import ALL_TABLES, GOLD_TABLES, SILVER_TABLES
 from matchmart.registry import named_queries
-from tests.support import full_roster, write_rows, write_tables
+from matchmart.sources.warehouse import Warehouse
+from tests.support import bag, full_roster, write_rows, write_tables
 from tests.worked_example import RESULTS, TABLES
 
 
@@ -32,6 +34,17 @@ def test_a_closed_gate_sets_the_exit_status(spark, empty_dir, tmp_path):
     assert main(["refresh", "--input", empty_dir, "--warehouse", str(tmp_path)]) == GATE_CLOSED
 
 
+def test_loading_and_checking_step_by_step_equals_a_refresh(spark, raw_dir, warehouse_dir, tmp_path):
+    folders = ["--input", raw_dir, "--warehouse", str(tmp_path)]
+    for layer, layer_tables in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
+        assert main(["load", *[table.name for table in layer_tables], *folders]) == 0
+        assert main(["check", layer, *folders]) == 0
+    stepwise, refreshed = Warehouse(spark, str(tmp_path)), Warehouse(spark, warehouse_dir)
+    for table in ALL_TABLES:
+        assert bag(stepwise.read(table)) == bag(refreshed.read(table))
+    assert main(["check", "silver", "--count-casing-twins", *folders]) == GATE_CLOSED
+
+
 @pytest.mark.parametrize(
     ("command", "expected"),
     [

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import matchmart
 from matchmart.operators.casing import repair_names
@@ -39,6 +41,16 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session with neither broadcasts nor adaptive execution, as large stateful streams have."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -75,17 +87,20 @@ def test_rules_scan_each_table_once(mart):
     assert plan_of(evaluate(gold_rules(), stored)).count("FileScan") == len(stored)
 
 
-def test_lookups_split_a_dominant_team(cramped):
+@pytest.mark.parametrize("city", ["md5(string(id))", "'always the same'"])
+def test_lookups_split_a_dominant_team(unaided, city):
     team = "if(id % 3 = 0, 'HOT', concat('team ', id)) AS team"
-    rows = cramped.range(90_000).selectExpr(team, "md5(string(id)) AS city", "current_date() AS date")
-    names = cramped.range(1).selectExpr("'HOT' AS raw_name", "'Hot' AS canonical_name")
-    renames = cramped.range(1).selectExpr(
-        "'Warm' AS current", "'Hot' AS former", "date'2000' AS start_date", "date'9000' AS end_date"
-    )
+    rows = unaided.range(0, 90_000, 1, 32).selectExpr(team, f"{city} AS city", "date'2020' AS date")
+    names = unaided.range(1).selectExpr("'HOT' AS raw_name", "'Hot' AS canonical_name")
+    renames = unaided.range(1).selectExpr("'Warm'", "'Hot'", "date'2000'", "date'9000'")
+    renames = renames.toDF("current", "former", "start_date", "end_date")
     repaired = repair_names(rows, materialize(names), ["team"])
     renamed = rename_as_of(repaired, materialize(renames), ["team"])
     assert sum(row.team == "Warm" for row in renamed.collect()) == 30_000
-    assert plan_of(renamed).count("SortMergeJoin(skew=true)") == 2
+    assert plan_of(renamed).count("SortMergeJoin") == 2
+    for joined in (repaired, renamed):
+        rows_per_task = Counter(joined.select(F.spark_partition_id()).collect())
+        assert max(rows_per_task.values()) < 9_000
 
 
 def test_no_job_forces_a_broadcast_or_keeps_results_on_executors():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,9 @@ from matchmart.plans.tables import MATCHES, NAME_MAP
 from matchmart.sources.delivery import Delivery
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import reports, results
+from matchmart.streaming.replay import archive_as_streams, backfill
 from matchmart.streaming.sinks import UpsertTable
-from matchmart.streaming.tables import TEAM_TOTALS
+from matchmart.streaming.tables import CROWDED_FIXTURES, TEAM_TOTALS
 from tests.support import bag, day, moment, result, write_rows, write_tables
 from tests.worked_example import RESULTS, TABLES
 
@@ -63,9 +65,10 @@ def test_a_new_winner_replaces_the_old_for_all_spellings(step, warehouse):
     assert bag(second) == bag([("ISLE", "isle", 1), ("isle", "isle", 2), ("Other", "Other", 1)])
 
 
-def test_goals_and_results_meet_in_either_order(step, warehouse):
+def test_goals_and_results_meet_in_either_order(spark, step, warehouse, tmp_path):
     def job(streams):
-        return results.tournament_goals_job(streams.goals, streams.results, warehouse, spread=3)
+        landed = Delivery.landed_so_far(spark, str(tmp_path / "landing"))
+        return results.tournament_goals_job(streams.goals, streams.results, warehouse, landed.goals)
 
     def goals(home):
         return [(day("2000-01-01"), home, "B", "B", "P", str(m), False, None) for m in range(9)]
@@ -75,6 +78,30 @@ def test_goals_and_results_meet_in_either_order(step, warehouse):
     joined = step(job, goalscorers=goals("Early") + goals("late"), raw_results=[late, early])
     expected = itertools.product(["early", "late"], range(9))
     assert bag(joined.select("home_key", "minute")) == bag(expected)
+    assert bag(warehouse.read(CROWDED_FIXTURES).select("shards")) == bag([(16,)])
+
+
+def test_a_file_written_long_ago_still_counts(step, warehouse, tmp_path):
+    def job(streams):
+        return results.name_map_job(streams.results, warehouse)
+
+    step(job, raw_results=[result(None, "New", None)])
+    old_file = tmp_path / "landing" / "raw_results" / "old.parquet"
+    write_rows(old_file, "raw_results", [result(None, "Old", None)])
+    os.utime(old_file, (0, moment("2001-01-01").timestamp()))
+    assert bag(step(job).select("raw_name")) == bag([("New",), ("Old",)])
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_an_archive_arrives_in_several_batches(spark, warehouse, tmp_path, files):
+    rows = [result(None, f"Team {number}", None) for number in range(6)]
+    for part in range(files):
+        path = tmp_path / "raw" / "raw_results.parquet" / f"{part}.parquet"
+        write_rows(path, "raw_results", rows[part::files])
+    job = results.name_map_job(archive_as_streams(spark, str(tmp_path / "raw")).results, warehouse)
+    job.run_one_batch()
+    assert job.read().count() == 2
+    assert bag(backfill(job).select("occurrences")) == bag([(1,)] * 6)
 
 
 def test_an_older_report_never_replaces_a_newer(step, warehouse):
