@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.audits import duplicates, estimates, links, names, profiles, renames
+from matchmart.audits import deliveries, duplicates, estimates, links, names, profiles, renames
 from matchmart.audits.identity import resolve_identities
+from matchmart.audits.roster_names import suggest_teams
 from matchmart.domain import SIDES
 from matchmart.operators.ranking import with_lowest_values
 from matchmart.plans.feed import typed_reports
 from matchmart.plans.mart import Mart, clean_tables
 from matchmart.plans.silver import team_spellings
-from matchmart.plans.tables import GOALS, MATCHES, NAME_MAP
+from matchmart.plans.tables import GOALS, MATCHES, NAME_MAP, PARTICIPANTS, TEAM_STATS
 from matchmart.sources.delivery import Delivery
 
 
@@ -58,6 +59,29 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a delivery is loaded, find the match keys that would repeat and say why."""
+    return duplicates.colliding_match_keys(Delivery.from_folder(spark, data_dir))
+
+
+def fixture_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fixtures that were added, withdrawn, played or corrected since the last delivery."""
+    current = Mart.open(spark, data_dir)
+    return deliveries.corrections(current.earlier().rows(MATCHES), current.rows(MATCHES))
+
+
+def feed_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each fixture's latest reported score with the full delivery."""
+    delivery = Delivery.from_folder(spark, data_dir)
+    return deliveries.compare_with_feed(delivery.results, delivery.feed)
+
+
+def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check against the goals whether dates such as 05/06/1950 really put the day first."""
+    delivery = Delivery.from_folder(spark, data_dir)
+    return deliveries.audit_date_order(delivery.results, delivery.goals)
+
+
 def conflicting_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of teams that meet twice on a day: likely one match entered in two ways."""
     return duplicates.same_day_meetings(clean_tables(spark, data_dir).stored(MATCHES))
@@ -86,6 +110,13 @@ def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_identities(Delivery.from_folder(spark, data_dir))
 
 
+def roster_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the known team behind each qualified team that seems to have no history."""
+    mart = Mart.open(spark, data_dir)
+    stats = mart.stored(TEAM_STATS)
+    return suggest_teams(mart.stored(PARTICIPANTS), stats, mart.delivery.former_names)
+
+
 def former_names_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each rename rule's period, and count the uses of the old name in and out of it."""
     mart = Mart.open(spark, data_dir)

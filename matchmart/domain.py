@@ -17,3 +17,6 @@ FIXTURE = ("date", "home_team", "away_team")
 
 # The columns that name the two sides of a match.
 SIDES = ("home_team", "away_team")
+
+# The columns that hold the goals of those two sides.
+SCORES = ("home_score", "away_score")

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.domain import SIDES
+from matchmart.domain import SCORES, SIDES
 from matchmart.functions.measures import is_played, outcome
 
 PAIR = ("team_a", "team_b")
 
-_SCORES = ("home_score", "away_score")
-
 
 def two_sided(matches: DataFrame, teams: Sequence[str] = SIDES) -> DataFrame:
     """A home and an away row for every match, in one scan.
@@ -24,7 +22,7 @@ def two_sided(matches: DataFrame, teams: Sequence[str] = SIDES) -> DataFrame:
     sides = matches.withColumn("is_home", F.explode(F.lit([True, False]))).withColumns(
         {
             **_in_order(is_home, teams, ("team", "opponent")),
-            **_in_order(is_home, _SCORES, ("goals_for", "goals_against")),
+            **_in_order(is_home, SCORES, ("goals_for", "goals_against")),
         }
     )
     return sides.withColumn("result", outcome("goals_for", "goals_against"))
@@ -46,7 +44,7 @@ def as_pairs(matches: DataFrame) -> DataFrame:
     return matches.withColumns(
         {
             **_in_order(home_first, SIDES, PAIR),
-            **_in_order(home_first, _SCORES, ("a_score", "b_score")),
+            **_in_order(home_first, SCORES, ("a_score", "b_score")),
         }
     )
 

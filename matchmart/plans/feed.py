@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.domain import SCORES, SIDES
 from matchmart.functions.measures import outcome
 from matchmart.functions.text import name_key
 from matchmart.plans.silver import typed_result_columns
@@ -35,15 +36,15 @@ REPORTS = Table(
 )
 
 
+def with_team_keys(rows: DataFrame) -> DataFrame:
+    """Add ``home_key`` and ``away_key``, by which rows are matched where no name map is at hand."""
+    return rows.withColumns({key: name_key(side) for key, side in zip(REPORT_SIDES, SIDES)})
+
+
 def with_typed_columns(feed: DataFrame) -> DataFrame:
     """Every feed row typed, with its original texts kept in the struct ``raw``."""
-    typed = feed.withColumns(
-        {
-            "raw": F.struct(*RESULT_COLUMNS),
-            "home_key": name_key("home_team"),
-            "away_key": name_key("away_team"),
-            **typed_result_columns(),
-        }
+    typed = with_team_keys(feed).withColumns(
+        {"raw": F.struct(*RESULT_COLUMNS), **typed_result_columns()}
     )
     decided = typed.withColumn("result_home", outcome("home_score", "away_score"))
     return decided.select(*REPORTS.columns, "raw")
@@ -52,3 +53,15 @@ def with_typed_columns(feed: DataFrame) -> DataFrame:
 def typed_reports(feed: DataFrame) -> DataFrame:
     """One typed row per report, however broken it is and however often it was delivered."""
     return with_typed_columns(feed).drop("raw").distinct()
+
+
+def latest_reports(feed: DataFrame) -> DataFrame:
+    """The last-issued report on each fixture. As a maximum, it ignores order and redeliveries."""
+    report = F.struct("reported_at", "report_id", *SCORES, "result_home", "tournament_clean")
+    return (
+        with_typed_columns(feed)
+        .dropna(subset=list(REPORT_FIXTURE))
+        .groupBy(*REPORT_FIXTURE)
+        .agg(F.max(report).alias("report"))
+        .select(*REPORT_FIXTURE, "report.*")
+    )

@@ -62,6 +62,10 @@ class Mart:
         """A mart over the raw tables in ``data_dir``; by default it stores into scratch space."""
         return cls(Delivery.from_folder(spark, data_dir), Warehouse(spark, warehouse_dir))
 
+    def earlier(self) -> Mart:
+        """A mart in scratch space over the delivery with the previous set of match results."""
+        return Mart(self.delivery.earlier(), Warehouse(self.warehouse.spark))
+
     def derive(self, table: Table) -> DataFrame:
         """The plan that computes the table from its inputs, whatever is stored for it."""
         return _RECIPES[table](self)

@@ -143,4 +143,4 @@ def _load_in_turn(spark: SparkSession, data_dir: str, *wanted: Table) -> DataFra
 def _both_deliveries(spark: SparkSession, data_dir: str) -> tuple[Mart, Mart]:
     """Separate marts for the earlier and the current delivery."""
     current = Mart.open(spark, data_dir)
-    return Mart(current.delivery.earlier(), Warehouse(spark)), current
+    return current.earlier(), current

@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.plans.feed import FEED
-from matchmart.plans.mart import Mart
+from matchmart.plans.mart import Mart, clean_tables
 from matchmart.plans.tables import (
     ALL_TABLES,
     GOLD,
@@ -26,7 +26,7 @@ from matchmart.plans.tables import (
 )
 from matchmart.quality.feed import check_feed, quarantine_reports
 from matchmart.quality.outcomes import OUTCOME_COLUMNS, gate, outcome_table, review, review_layers
-from matchmart.quality.suites import check_gold, check_silver, silver_rules
+from matchmart.quality.suites import check_gold, check_silver, silver_rules, silver_violations
 from matchmart.session import run_together
 from matchmart.sources.warehouse import Warehouse
 
@@ -41,6 +41,14 @@ def silver_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_outcomes(mart.warehouse, SILVER)
 
 
+def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys of the Silver rows behind each failed rule.
+
+    ``data_dir`` may also be a warehouse, such as one whose gate has just closed.
+    """
+    return silver_violations(clean_tables(spark, data_dir))
+
+
 def gold_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Gold, run its sixteen rules and list the stored outcomes, failures first."""
     mart = Mart.open(spark, data_dir)

@@ -11,26 +11,13 @@ from matchmart.functions.text import is_all_caps
 from matchmart.operators.frames import union_all
 from matchmart.operators.merge import with_keys
 from matchmart.operators.sides import is_win, played_sides
-from matchmart.plans.feed import REPORT_FIXTURE, REPORT_SIDES, with_typed_columns
+from matchmart.plans.feed import REPORT_FIXTURE, REPORT_SIDES, latest_reports, with_typed_columns
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming.dedupe import distinct_stream
 from matchmart.streaming.sinks import StreamJob, UpsertTable
 from matchmart.streaming.tables import COUNTED_SCORES, FEED_QUALITY, LATEST_REPORTS, TEAM_TOTALS
 
 
-def latest_reports(feed: DataFrame) -> DataFrame:
-    """The last-issued report on each fixture. As a maximum, it ignores order and redeliveries."""
-    order = ["reported_at", "report_id"]
-    details = [name for name in LATEST_REPORTS.columns if name not in (*REPORT_FIXTURE, *order)]
-    return (
-        with_typed_columns(feed)
-        .dropna(subset=list(REPORT_FIXTURE))
-        .groupBy(*REPORT_FIXTURE)
-        .agg(F.max(F.struct(*order, *details)).alias("report"))
-        .select(*REPORT_FIXTURE, "report.*")
-    )
-
-
 def latest_reports_job(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep one current result per fixture."""
     latest = UpsertTable(warehouse, LATEST_REPORTS)

@@ -12,7 +12,7 @@ from matchmart.functions.text import name_key
 from matchmart.operators.casing import count_spellings, elect_canonical, repair_names
 from matchmart.operators.merge import upsert
 from matchmart.operators.skew import NameJoiner, Shards, crowded_keys
-from matchmart.plans.feed import REPORT_FIXTURE
+from matchmart.plans.feed import REPORT_FIXTURE, REPORT_SIDES, with_team_keys
 from matchmart.plans.silver import dated_results, finish_matches, shootout_winners
 from matchmart.sources.delivery import Delivery
 from matchmart.sources.scratch import materialize
@@ -89,5 +89,5 @@ def tournament_goals_job(
 
 def _by_fixture(rows: DataFrame) -> DataFrame:
     """The rows that can be matched at all, with their fixture's keys. The rest take no state."""
-    keyed = rows.withColumns({"home_key": name_key("home_team"), "away_key": name_key("away_team")})
-    return keyed.where(since_year("date", FIRST_YEAR)).dropna(subset=["home_key", "away_key"])
+    dated = rows.where(since_year("date", FIRST_YEAR))
+    return with_team_keys(dated).dropna(subset=list(REPORT_SIDES))
