@@ -9,9 +9,11 @@ SELECT
     if(pedigree IS NULL, NULL, rank() OVER (ORDER BY pedigree DESC NULLS LAST))::INTEGER
         AS pedigree_rank,
     if(
-        win_pct IS NULL, NULL, rank() OVER (PARTITION BY group_name ORDER BY win_pct DESC NULLS LAST)
+        win_pct IS NULL, NULL,
+        rank() OVER (PARTITION BY group_name ORDER BY win_pct DESC NULLS LAST)
     )::INTEGER AS group_win_rank
 FROM (
-    SELECT *, recent_win_pct_last20 AS form, clean_sheet_pct AS defence, wc_goal_difference AS pedigree
+    SELECT *, recent_win_pct_last20 AS form, clean_sheet_pct AS defence,
+        wc_goal_difference AS pedigree
     FROM $fct_cup_participants
 )

@@ -18,7 +18,7 @@ from matchmart.operators.merge import with_keys
 from matchmart.operators.sides import PAIR, as_pairs
 from matchmart.plans.mart import Mart
 from matchmart.plans.tables import MATCHES, SILVER
-from matchmart.sources.delivery import RESULT_COLUMNS
+from matchmart.sources.delivery import RESULT_COLUMNS, Delivery
 from matchmart.sources.scratch import materialize
 from matchmart.sources.table import Field, Table
 from matchmart.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ def result_groups(results: DataFrame, name_map: DataFrame) -> DataFrame:
 
 
 def duplicate_counts() -> list[Column]:
-    """Aggregates over :func:`result_groups`: surplus rows that are exact repeats or casing twins."""
+    """Aggregates over :func:`result_groups`: the surplus exact repeats and casing twins."""
     return [
         total(F.col("copies") - F.col("raw_variants")).alias("exact_duplicates"),
         total(F.col("raw_variants") - 1).alias("casing_duplicates"),

@@ -1,11 +1,11 @@
-"""Profiles from sketches: one pass, a fixed amount of memory per group, and a small known error."""
+"""Profiles from sketches: one pass, fixed memory per group, and a small known error."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.dates import decade, seconds_since
@@ -15,6 +15,10 @@ from matchmart.functions.text import name_key
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _REGISTER_BITS = 14
 
+# Every input partition yields a sketch. They are first merged in this many lanes, so that with a
+# million partitions no task has to read more than about a thousand.
+_LANES = 1_024
+
 
 def cardinalities_by_decade(goals: DataFrame) -> DataFrame:
     """Estimated distinct teams, scorers and matches in raw goals; a null decade means overall.
@@ -27,20 +31,22 @@ def cardinalities_by_decade(goals: DataFrame) -> DataFrame:
         "scorers": name_key("scorer"),
         "matches": F.when(home.isNotNull() & away.isNotNull(), F.xxhash64("date", home, away)),
     }
+    merged = [
+        total("goal_rows").alias("goal_rows"),
+        *[F.hll_union_agg(name).alias(name) for name in counted],
+    ]
     decades = (
         goals.dropna(subset="date")
-        .withColumns({"decade": decade("date"), **counted})
-        .groupBy("decade")
+        .withColumns({"decade": decade("date"), "lane": _lane(), **counted})
+        .groupBy("decade", "lane")
         .agg(
             F.count("*").alias("goal_rows"),
             *[F.hll_sketch_agg(name, _REGISTER_BITS).alias(name) for name in counted],
         )
+        .groupBy("decade")
+        .agg(*merged)
     )
-    overall = decades.agg(
-        total("goal_rows").alias("goal_rows"),
-        *[F.hll_union_agg(name).alias(name) for name in counted],
-    )
-    return decades.unionByName(overall, allowMissingColumns=True).withColumns(
+    return decades.unionByName(decades.agg(*merged), allowMissingColumns=True).withColumns(
         {name: F.hll_sketch_estimate(name) for name in counted}
     )
 
@@ -52,16 +58,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     tracks so many values that its error stays far inside that margin.
     """
     candidates = math.ceil(2 / share)
+    tracked = F.lit(20 * candidates)
     sketches = [
-        F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(20 * candidates))
+        F.call_function("approx_top_k_accumulate", name_key(name), tracked).alias(name)
         for name in columns
     ]
-    leaders = rows.select(*[name_key(name).alias(name) for name in columns]).agg(
-        F.count("*").alias("all_rows"),
-        *[sketch.alias(name) for sketch, name in zip(sketches, columns, strict=True)],
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
-        leaders.unpivot("all_rows", list(columns), "column_name", "leaders")
+        rows.withColumn("_lane", _lane())
+        .groupBy("_lane")
+        .agg(F.count("*").alias("all_rows"), *sketches)
+        .unpivot("all_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("all_rows").alias("all_rows"), leaders.alias("leaders"))
         .select("all_rows", "column_name", F.inline("leaders"))
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("all_rows")))
         .select("column_name", F.col("item").alias("value"), F.col("count").alias("estimated_rows"))
@@ -82,3 +92,7 @@ def report_delays(reports: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
     )
     marks = [F.col("marks")[index].alias(f"p{p}_delay") for index, p in enumerate(percentiles)]
     return months.select("report_month", "reports", *marks, "max_delay")
+
+
+def _lane() -> Column:
+    return F.spark_partition_id() % _LANES

@@ -99,9 +99,9 @@ def _from_both_sides(pairings: DataFrame) -> DataFrame:
 
 def _name_profiles(spellings: DataFrame, pairings: DataFrame) -> DataFrame:
     """Per name: its mentions, usual spelling, active dates and most used home ground."""
+    commonest = F.min(F.struct(-F.col("occurrences"), "canonical_name"))
     usage = spellings.groupBy("name").agg(
-        F.sum("occurrences").alias("mentions"),
-        F.min(F.struct(-F.col("occurrences"), "canonical_name"))["canonical_name"].alias("spelling"),
+        F.sum("occurrences").alias("mentions"), commonest["canonical_name"].alias("spelling")
     )
     spans = _from_both_sides(pairings).groupBy("name")
     spans = spans.agg(

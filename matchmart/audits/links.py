@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmart.domain import FIXTURE, SIDES
 from matchmart.functions.measures import is_played, sum_where
-from matchmart.operators.casing import repair_names
+from matchmart.operators.casing import distinct_repaired, repair_names
 from matchmart.operators.frames import union_all
 from matchmart.plans.silver import SHOOTOUT_TEAMS, typed_result_columns
 
@@ -16,8 +16,7 @@ def audit_shootouts(shootouts: DataFrame, results: DataFrame, name_map: DataFram
     """Each distinct shootout, with whether it follows a drawn match and one of its sides won it."""
     shootout = (*FIXTURE, "winner")
     fixtures = (
-        repair_names(results, name_map, SIDES)
-        .distinct()
+        distinct_repaired(results, name_map, SIDES)
         .withColumns(typed_result_columns())
         .groupBy(*FIXTURE)
         .agg(F.count("*"), F.count_if(F.col("home_score") == F.col("away_score")))
@@ -50,7 +49,7 @@ def audit_shootouts(shootouts: DataFrame, results: DataFrame, name_map: DataFram
 def reconcile_goals(matches: DataFrame, goals: DataFrame) -> DataFrame:
     """Per fixture, its scores beside its listed goals, and whether they agree.
 
-    Both tables go into one aggregation, so a fixture that repeats on either side multiplies nothing.
+    Both tables go into one aggregation, so a fixture that repeats in either multiplies nothing.
     """
     team = F.col("team")
     side = F.when(team == F.col("home_team"), "home").when(team == F.col("away_team"), "away")

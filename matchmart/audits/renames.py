@@ -84,17 +84,16 @@ def final_names(former_names: DataFrame) -> DataFrame:
 
 def _name_timelines(former_names: DataFrame, results: DataFrame, name_map: DataFrame) -> DataFrame:
     """Per old name and day: its ``uses`` and the sound periods ``opened`` and ``closed``."""
-    mentions = results.select(
-        parse_date("date").alias("day"), F.explode(F.array(*SIDES)).alias("former")
+    mentions = (
+        results.select(parse_date("date").alias("day"), F.explode(F.array(*SIDES)).alias("former"))
+        .dropna()
+        .groupBy("former", "day")
+        .agg(F.count("*").alias("uses"))
     )
     joiner = NameJoiner(results, SIDES)
-    repaired = repair_names(mentions.dropna(subset="day"), name_map, ["former"], joiner)
+    repaired = repair_names(mentions, name_map, ["former"], joiner)
     listed = former_names.select(F.col("former").alias("listed")).distinct()
-    uses = (
-        joiner.left_join(repaired, "former", listed)
-        .dropna(subset="listed")
-        .select("former", "day", F.lit(1).alias("uses"))
-    )
+    uses = joiner.left_join(repaired, "former", listed).dropna(subset="listed").drop("listed")
     periods = former_names.where(F.col("start_date") <= F.col("end_date"))
     is_sound = F.col("current").isNotNull().cast("int")
     starts = periods.select("former", F.col("start_date").alias("day"), is_sound.alias("opened"))

@@ -1,5 +1,7 @@
 WITH uses AS (
-    SELECT match_day, unnest([home, away]) AS name FROM $repaired_results WHERE match_day IS NOT NULL
+    SELECT match_day, unnest([home, away]) AS name
+    FROM $repaired_results
+    WHERE match_day IS NOT NULL
 ),
 rules AS (
     SELECT "current", former, start_date, end_date, count(*) AS copies

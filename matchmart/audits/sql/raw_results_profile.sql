@@ -1,6 +1,8 @@
 WITH results AS $repaired_results,
 names AS (
-    SELECT unnest([trim(home_team, ' '), trim(away_team, ' ')]) AS raw, unnest([home, away]) AS fixed
+    SELECT
+        unnest([trim(home_team, ' '), trim(away_team, ' ')]) AS raw,
+        unnest([home, away]) AS fixed
     FROM results
 )
 SELECT

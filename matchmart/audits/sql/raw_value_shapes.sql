@@ -9,7 +9,8 @@ WITH cells AS (
 SELECT
     column_name,
     regexp_replace(
-        regexp_replace(regexp_replace(cell, '[0-9]', '9', 'g'), '[A-Z]', 'A', 'g'), '[a-z]', 'a', 'g'
+        regexp_replace(regexp_replace(cell, '[0-9]', '9', 'g'), '[A-Z]', 'A', 'g'),
+        '[a-z]', 'a', 'g'
     ) AS shape,
     count(*) AS row_count,
     count(DISTINCT cell) AS distinct_values,

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.plans.dictionary import data_dictionary
+from matchmart.plans.feed import FEED
 from matchmart.plans.mart import Mart, RefreshedMart
 from matchmart.plans.refresh import refresh
 from matchmart.plans.tables import ALL_TABLES, GOLD, NAME_MAP, SILVER
@@ -54,7 +57,12 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a named query."""
-    _emit(named_queries()[options.query](_session(options), options.input), options)
+    query = named_queries()[options.query]
+    if options.warehouse:
+        if "warehouse_dir" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.query} keeps no tables in a warehouse; use --output")
+        query = partial(query, warehouse_dir=options.warehouse)
+    _emit(query(_session(options), options.input), options)
 
 
 def _refresh(options: argparse.Namespace) -> int:
@@ -84,7 +92,7 @@ def _check(options: argparse.Namespace) -> int:
 def _review(options: argparse.Namespace) -> None:
     """Show the stored rule outcomes, failures first."""
     warehouse = Warehouse(_session(options), options.warehouse)
-    outcomes = {layer: warehouse.read(outcome_table(layer)) for layer in (SILVER, GOLD)}
+    outcomes = {layer: warehouse.read(outcome_table(layer)) for layer in (SILVER, GOLD, FEED)}
     _emit(review_layers(outcomes).orderBy("layer", "position", ascending=[False, True]), options)
 
 
@@ -160,8 +168,7 @@ def _mart(options: argparse.Namespace, run_id: str | None = None) -> Mart:
 
 
 def _loaded_tables(warehouse: Warehouse) -> list[Table]:
-    known = (*ALL_TABLES, outcome_table(SILVER), outcome_table(GOLD))
-    loaded = list(filter(warehouse.is_loaded, known))
+    loaded = warehouse.loaded_tables()
     if not loaded:
         raise SystemExit(f"No table has been loaded into {warehouse.root.uri}")
     return loaded
@@ -205,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, spark, result)
     run.add_argument("query", choices=named_queries(), metavar="query")
     run.add_argument("--input", required=True, help="raw tables; reports also take a warehouse")
+    run.add_argument("--warehouse", help="where a job that stores tables is to keep them")
 
     add(_refresh, stored, raw, gated).add_argument(
         "--run-id", help="repeat it after a crash to keep the finished tables"

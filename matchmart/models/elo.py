@@ -57,4 +57,5 @@ def yearly_ratings(matches: DataFrame) -> DataFrame:
 
 def _with_ratings(meetings: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add the ``rating`` and the ``opponent_rating`` with which two teams meet."""
-    return meetings.join(ratings, "team").join(ratings.toDF("opponent", "opponent_rating"), "opponent")
+    opponents = ratings.toDF("opponent", "opponent_rating")
+    return meetings.join(ratings, "team").join(opponents, "opponent")

@@ -43,7 +43,7 @@ def match_features(matches: DataFrame) -> DataFrame:
 
 
 def predict_outcomes(matches: DataFrame, cutoff: datetime.date) -> DataFrame:
-    """Fit a logistic model to the results before ``cutoff`` and predict all matches from then on."""
+    """Fit a logistic model to the results before ``cutoff`` and predict all later matches."""
     label = F.array_position(F.lit(list(OUTCOMES)), F.col("result_home")) - 1
     examples = materialize(
         match_features(matches).select("match_id", "date", "result_home", "features")
@@ -66,7 +66,7 @@ def predict_outcomes(matches: DataFrame, cutoff: datetime.date) -> DataFrame:
 
 
 def _strength_by_year(matches: DataFrame) -> DataFrame:
-    """For each year with a match of a team, its mean goal margin in all and in recent years before."""
+    """Per team and year with a match, its mean goal margin in all and in recent years before."""
     margin = F.col("goals_for").cast("bigint") - F.col("goals_against")
     bounded = F.signum(margin) * F.least(F.abs(margin), F.lit(_WIDEST_MARGIN))
     years = (

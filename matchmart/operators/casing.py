@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import is_all_caps, is_blank
 from matchmart.operators.frames import stack_values, trim_columns
-from matchmart.operators.skew import NameJoiner
+from matchmart.operators.skew import NameJoiner, is_broadcastable
 
 
 def count_spellings(sources: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -62,3 +62,16 @@ def repair_names(
             .drop("_wrong", "_right")
         )
     return rows
+
+
+def distinct_repaired(
+    rows: DataFrame, name_map: DataFrame, columns: Sequence[str], joiner: NameJoiner | None = None
+) -> DataFrame:
+    """The rows once each, compared after their names are repaired.
+
+    If the map is too large to broadcast, exact copies are collapsed before its joins shuffle them.
+    """
+    joiner = joiner or NameJoiner(rows, columns)
+    if not is_broadcastable(name_map):
+        rows = rows.distinct()
+    return repair_names(rows, name_map, columns, joiner).distinct()

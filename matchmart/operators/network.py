@@ -93,13 +93,19 @@ def solve_damped(
         return stepped.withColumns({"previous": F.col("value"), "value": passed_on}).drop("inflow")
 
     # Scaling up the first step is exact where no credit leaks away, which is the slowest part.
-    scaled = {"first_step": F.col("value"), "value": F.col("value") / (1 - damping**passes)}
+    decay = damping**passes
+    scaled = {"first_step": F.col("value"), "value": F.col("value") / (1 - decay)}
     state = materialize(step(network.nodes.withColumn("value", F.lit(0.0))).withColumns(scaled))
-    error_bound = F.max(F.abs(F.col("value") - F.col("previous")) / F.col("first_step"))
+
+    # Overshooting each change saves about a quarter of the steps. This much can't diverge.
+    overshoot = 1 / (1 - min(decay / 2, (1 - decay) / 3))
+    change = F.col("value") - F.col("previous")
+    error_bound = F.max(F.abs(change) / F.col("first_step"))
     for _ in range(max_steps):
         state, (error,) = materialize_and_measure(step(state), error_bound)
         if error is None or error <= tolerance:
             return state.select(*network.nodes.columns, "value")
+        state = state.withColumn("value", F.col("previous") + overshoot * change)
     raise NotConverged(f"The error may still be {error:.2g} after {max_steps} steps")
 
 

@@ -39,7 +39,7 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
         .distinct()
         .join(packed.toDF("_id", "one"), "_id")
         .join(packed.toDF("_other", "other"), "_other")
-        .where(F.levenshtein(one[text], other[text]) == 1)
+        .where(F.levenshtein(one[text], other[text], threshold=1) == 1)
         .select(
             F.when(in_order, one).otherwise(other).alias("a"),
             F.when(in_order, other).otherwise(one).alias("b"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import name_key
 from matchmart.operators.frames import stack_values
+from matchmart.session import SHUFFLE_PARTITIONS
 
 # A shard holds at most this share of the rows that an even shuffle gives one task.
 _TASK_SHARE = 0.25
@@ -26,7 +27,7 @@ def crowded_keys(rows: DataFrame, key: Column) -> DataFrame:
 
     There are under four such keys per shuffle partition, whatever the size of ``rows``.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
     rows_per_shard = F.ceil(counts.agg(F.sum("count")).scalar() / partitions * _TASK_SHARE)
     needed = counts.withColumn("needed", F.col("count") / rows_per_shard).where("needed > 1")
@@ -37,9 +38,11 @@ class Shards:
     """The short list of :func:`crowded_keys`, written into plans. Other keys have one shard."""
 
     def __init__(self, crowded: DataFrame) -> None:
-        self._hashes: dict[int, list[int]] = defaultdict(list)
+        hashes_by_count = defaultdict(list)
         for key_hash, shards in sorted(crowded.collect()):
-            self._hashes[shards].append(key_hash)
+            hashes_by_count[shards].append(key_hash)
+        listed = [F.when(F.col("_hash").isin(hashes), n) for n, hashes in hashes_by_count.items()]
+        self._count = F.coalesce(*listed, F.lit(1))
 
     def scatter(self, rows: DataFrame, key: Column, shard: str) -> DataFrame:
         """Put every row in one ``shard`` of its key.
@@ -47,22 +50,25 @@ class Shards:
         The choice rests on the row and its partition, not on row order, so a retry repeats it.
         """
         ticket = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn(shard, F.pmod(ticket, self._count(key)).cast("int"))
+        hashed = rows.withColumn("_hash", F.xxhash64(key))
+        return hashed.withColumn(shard, F.pmod(ticket, self._count).cast("int")).drop("_hash")
 
     def replicate(self, rows: DataFrame, key: Column, shard: str) -> DataFrame:
         """Put every row in each ``shard`` of its key, so it meets each scattered row just once."""
-        return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), self._count(key) - 1)))
+        every_shard = F.explode(F.sequence(F.lit(0), self._count - 1))
+        hashed = rows.withColumn("_hash", F.xxhash64(key))
+        return hashed.withColumn(shard, every_shard).drop("_hash")
 
-    def _count(self, key: Column) -> Column:
-        key_hash = F.xxhash64(key)
-        known = [F.when(key_hash.isin(hashes), shards) for shards, hashes in self._hashes.items()]
-        return F.coalesce(*known, F.lit(1))
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins; for a stored table it follows from that of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def is_broadcastable(lookup: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size lies within the session's broadcast limit."""
+    """Whether the table lies within the session's limit, so that Spark will broadcast it."""
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(lookup) <= limit
 
 
 class NameJoiner:

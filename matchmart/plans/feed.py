@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.domain import SCORES, SIDES
+from matchmart.domain import SCORES
 from matchmart.functions.measures import outcome
 from matchmart.functions.text import name_key
 from matchmart.plans.silver import typed_result_columns
@@ -38,7 +38,7 @@ REPORTS = Table(
 
 def with_team_keys(rows: DataFrame) -> DataFrame:
     """Add ``home_key`` and ``away_key``, by which rows are matched where no name map is at hand."""
-    return rows.withColumns({key: name_key(side) for key, side in zip(REPORT_SIDES, SIDES)})
+    return rows.withColumns({"home_key": name_key("home_team"), "away_key": name_key("away_team")})
 
 
 def with_typed_columns(feed: DataFrame) -> DataFrame:

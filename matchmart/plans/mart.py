@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,7 @@ class Mart:
 
     delivery: Delivery
     warehouse: Warehouse
+    _first_load: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Mart:
@@ -76,8 +78,9 @@ class Mart:
 
     def stored(self, table: Table) -> DataFrame:
         """The table for several passes: it is loaded first if it has never been."""
-        if not self.warehouse.is_loaded(table):
-            self._load_one(table)
+        with self._first_load:
+            if not self.warehouse.is_loaded(table):
+                self._load_one(table)
         return self.warehouse.read(table)
 
     def load(self, *tables: Table) -> None:

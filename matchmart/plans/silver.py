@@ -10,7 +10,12 @@ from matchmart.functions.dates import decade, since_year
 from matchmart.functions.keys import surrogate_key
 from matchmart.functions.measures import outcome
 from matchmart.functions.parsing import parse_bool, parse_date, parse_int
-from matchmart.operators.casing import count_spellings, elect_canonical, repair_names
+from matchmart.operators.casing import (
+    count_spellings,
+    distinct_repaired,
+    elect_canonical,
+    repair_names,
+)
 from matchmart.operators.frames import conform, trim_columns
 from matchmart.operators.lookups import enrich, rename_as_of
 from matchmart.operators.skew import NameJoiner
@@ -71,7 +76,7 @@ def distinct_results(
     Rows are compared before they are typed. A match sent in two date formats thus stays twice
     and fails the key check, instead of one version winning unseen.
     """
-    return repair_names(dated_results(results, first_year), name_map, SIDES, joiner).distinct()
+    return distinct_repaired(dated_results(results, first_year), name_map, SIDES, joiner)
 
 
 def shootout_winners(delivery: Delivery, name_map: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def clean_goals(delivery: Delivery, name_map: DataFrame, first_year: int = FIRST
     """One typed, renamed and keyed row per goal, whether or not its match is known."""
     dated = delivery.goals.where(since_year("date", first_year))
     joiner = NameJoiner(dated, GOAL_TEAMS)
-    distinct = repair_names(dated, name_map, GOAL_TEAMS, joiner).distinct()
+    distinct = distinct_repaired(dated, name_map, GOAL_TEAMS, joiner)
     typed = rename_as_of(distinct, delivery.former_names, GOAL_TEAMS, joiner).withColumns(
         {"scorer": F.trim("scorer"), "minute": parse_int("minute"), "year": F.year("date")}
     )

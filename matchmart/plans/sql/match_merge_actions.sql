@@ -5,7 +5,11 @@ source AS (
 )
 SELECT
     match_id,
-    CASE WHEN held IS NULL THEN 'insert' WHEN sent IS NULL THEN 'delete' ELSE 'update' END AS action,
+    CASE
+        WHEN held IS NULL THEN 'insert'
+        WHEN sent IS NULL THEN 'delete'
+        ELSE 'update'
+    END AS action,
     ifnull(len(held), 0) AS target_rows,
     ifnull(len(sent), 0) AS source_rows,
     held IS DISTINCT FROM sent AS changed

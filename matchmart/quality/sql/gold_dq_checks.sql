@@ -24,8 +24,14 @@ findings AS (
             sum(if(wins + draws + losses <> matches_played, 1, 0)), 0
         ),
         ('no_negative_goals', 'error', sum(if(least(goals_for, goals_against) < 0, 1, 0)), 0),
-        ('clean_sheets_not_exceed_matches', 'error', sum(if(clean_sheets > matches_played, 1, 0)), 0),
-        ('recent_form_in_range', 'error', sum(if(recent_win_pct_last20 NOT BETWEEN 0 AND 1, 1, 0)), 0),
+        (
+            'clean_sheets_not_exceed_matches', 'error',
+            sum(if(clean_sheets > matches_played, 1, 0)), 0
+        ),
+        (
+            'recent_form_in_range', 'error',
+            sum(if(recent_win_pct_last20 NOT BETWEEN 0 AND 1, 1, 0)), 0
+        ),
         (
             'goals_reconcile_with_silver', 'error',
             sum(goals_for), (SELECT sum(home_score::BIGINT + away_score) FROM matches)

@@ -10,7 +10,8 @@ findings AS (
         ('result_in_domain_W_D_L', 'error', sum(if(result_home NOT IN ('W', 'D', 'L'), 1, 0)), 0),
         (
             'result_consistent_with_score', 'warn',
-            sum(if(strpos('LDW', result_home) - 2 <> sign(home_score::BIGINT - away_score), 1, 0)), 0
+            sum(if(strpos('LDW', result_home) - 2 <> sign(home_score::BIGINT - away_score), 1, 0)),
+            0
         ),
         ('neutral_not_null', 'warn', sum(if(neutral IS NULL, 1, 0)), 0)
     ]) AS finding

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ PACKAGES = ("plans", "quality", "audits", "analytics", "models", "streaming")
 
 def named_queries(*packages: str) -> dict[str, Query]:
     """The queries of the given packages, by default of all, under their names."""
-    modules = [importlib.import_module(f"matchmart.{name}.queries") for name in packages or PACKAGES]
+    modules = [import_module(f"matchmart.{name}.queries") for name in packages or PACKAGES]
     return {
         name: member
         for module in modules

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,14 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_settings_lock = threading.Lock()
 
 
 def build_session(
@@ -47,11 +44,25 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have streams keep their state in RocksDB, off the heap, unless the session says otherwise."""
-    for name, value in _STATE_ON_DISK.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def temporary_settings(
+    spark: SparkSession, overrides: Mapping[str, str], defaults: Mapping[str, str]
+) -> Iterator[None]:
+    """Briefly apply the ``overrides``, and those ``defaults`` that the session leaves unset."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in (*defaults, *overrides)}
+        missing = {name: value for name, value in defaults.items() if before[name] is None}
+        applied = {**missing, **overrides}
+        try:
+            for name, value in applied.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in applied:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -53,12 +53,8 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
-
-    def move_to(self, target: Location) -> None:
-        """Give this file or folder a path that is not yet taken."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not move {self.uri} to {target.uri}")
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise FileExistsError(f"Could not create {self.uri}; is another job writing there?")
 
 
 class OwnedFolder(Location):

@@ -11,6 +11,7 @@ import itertools
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -68,6 +69,17 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     return stored, tuple(measures[name] for name in named)
 
 
+@contextlib.contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows just for the length of a block, as a job that never ends must."""
+    folder = OwnedFolder(spark, shared_folder(spark), "matchmart-staged")
+    try:
+        rows.write.parquet(f"{folder.uri}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    finally:
+        folder.remove()
+
+
 class Snapshots:
     """The successive states of an iteration, materialized so that they read as one table."""
 

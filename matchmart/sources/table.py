@@ -26,6 +26,8 @@ _TYPES = {
     )
 }
 
+DECLARATION_FILE = "_table.json"
+
 
 class SchemaMismatch(ValueError):
     """A stored table has other columns than the job declares."""
@@ -67,6 +69,17 @@ class Table:
             ]
         )
 
+    @classmethod
+    def from_json(cls, text: str) -> Table:
+        """The declaration that :meth:`to_json` wrote."""
+        stored = json.loads(text)
+        fields = tuple(Field(*field) for field in stored["fields"])
+        return cls(**{**stored, "key": tuple(stored["key"]), "fields": fields})
+
+    def to_json(self) -> str:
+        """The declaration as it is kept beside the table's rows."""
+        return json.dumps(asdict(self), indent=2)
+
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields, for a table that carries them over."""
         return tuple(self.fields[self.columns.index(name)] for name in names)
@@ -82,7 +95,7 @@ class TableFolder:
     def __init__(self, root: Location, table: Table) -> None:
         self.table = table
         self.location = root / f"{table.layer}/{table.name}"
-        self._declaration = self.location / "_table.json"
+        self._declaration = self.location / DECLARATION_FILE
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -90,14 +103,12 @@ class TableFolder:
 
     def declaration(self) -> Table:
         """The table as it was declared when it was created."""
-        stored = json.loads(self._declaration.read_text())
-        fields = tuple(Field(*field) for field in stored["fields"])
-        return Table(**{**stored, "key": tuple(stored["key"]), "fields": fields})
+        return Table.from_json(self._declaration.read_text())
 
     def create(self) -> None:
         """Create the table empty. An existing one is left alone, but its columns must agree."""
         if not self.exists():
-            self._declaration.write_text(json.dumps(asdict(self.table), indent=2))
+            self._declaration.write_text(self.table.to_json())
             return
         stored = self.declaration().schema.simpleString()
         declared = self.table.schema.simpleString()

@@ -21,7 +21,7 @@ from matchmart.operators.frames import conform
 from matchmart.operators.merge import replace_keys, upsert
 from matchmart.sources.files import Location
 from matchmart.sources.scratch import scratch_path
-from matchmart.sources.table import Table, TableFolder
+from matchmart.sources.table import DECLARATION_FILE, Table, TableFolder
 
 _RUN_ID = r"[A-Za-z0-9_.-]+"
 _VERSION = re.compile(rf"v(?P<number>[0-9]{{10}})(-(?P<run_id>{_RUN_ID}))?")
@@ -51,6 +51,13 @@ class Warehouse:
         """The columns and comments that are kept with the stored table."""
         return TableFolder(self.root, table).declaration()
 
+    def loaded_tables(self) -> list[Table]:
+        """Every table that a batch job has loaded under the root, as it is declared there."""
+        layers = [self.root / layer for layer in self.root.names()]
+        files = [layer / name / DECLARATION_FILE for layer in layers for name in layer.names()]
+        declared = [Table.from_json(file.read_text()) for file in files if file.exists()]
+        return list(filter(self.is_loaded, declared))
+
     def is_loaded(self, table: Table) -> bool:
         """Whether any load of the table has finished."""
         return _current_version(TableFolder(self.root, table)) is not None

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 
 
 def distinct_stream(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, when it first arrives.
+    """Each distinct row of a stream, once, when it first arrives."""
+    return thin_out_copies(rows).dropDuplicates()
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one copy of a row per Arrow batch, without a shuffle.
 
     Unlike its batch form, a streaming ``dropDuplicates`` shuffles every copy of a row to one task.
-    So copies are first thinned out within each Arrow batch, where they are read.
+    This step does the partial aggregation that it lacks.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -21,4 +26,4 @@ def distinct_stream(rows: DataFrame) -> DataFrame:
             distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
             yield from distinct.cast(table.schema).to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+    return rows.mapInArrow(thin_out, rows.schema)

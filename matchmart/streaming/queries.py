@@ -11,44 +11,44 @@ from matchmart.plans.mart import Mart
 from matchmart.plans.tables import NAME_MAP
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import reports, results
-from matchmart.streaming.replay import archive_as_streams, backfill
+from matchmart.streaming.replay import Replay
 
 
 def stream_silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean results as they arrive; the table ends with the same rows as a full load."""
-    mart, arriving = Mart.open(spark, data_dir), archive_as_streams(spark, data_dir)
+    mart, replay = Mart.open(spark, data_dir), Replay(spark, data_dir)
     name_map = mart.stored(NAME_MAP)
-    return backfill(results.matches_job(arriving.results, mart.delivery, name_map, mart.warehouse))
+    job = results.matches_job(replay.streams.results, mart.delivery, name_map, mart.warehouse)
+    return replay.run(job)
 
 
 def stream_team_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the casing map current, changing a canonical spelling when another overtakes it."""
-    arriving = archive_as_streams(spark, data_dir)
-    return backfill(results.name_map_job(arriving.results, Warehouse(spark)))
+    replay = Replay(spark, data_dir)
+    return replay.run(results.name_map_job(replay.streams.results, Warehouse(spark)))
 
 
 def stream_goals_with_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach goals to their match's tournament while both arrive as separate streams."""
-    mart, arriving = Mart.open(spark, data_dir), archive_as_streams(spark, data_dir)
-    job = results.tournament_goals_job(
-        arriving.goals, arriving.results, mart.warehouse, past_goals=mart.delivery.goals
-    )
-    return backfill(job)
+    replay = Replay(spark, data_dir)
+    goals, played = replay.streams.goals, replay.streams.results
+    job = results.tournament_goals_job(goals, played, Warehouse(spark), replay.archive.goals)
+    return replay.run(job)
 
 
 def stream_latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current result of each fixture from notices, scores and corrections."""
-    arriving = archive_as_streams(spark, data_dir)
-    return backfill(reports.latest_reports_job(arriving.feed, Warehouse(spark)))
+    replay = Replay(spark, data_dir)
+    return replay.run(reports.latest_reports_job(replay.streams.feed, Warehouse(spark)))
 
 
 def stream_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live team records from which a corrected or struck-out score leaves no trace."""
-    arriving = archive_as_streams(spark, data_dir)
-    return backfill(reports.team_totals_job(arriving.feed, Warehouse(spark)))
+    replay = Replay(spark, data_dir)
+    return replay.run(reports.team_totals_job(replay.streams.feed, Warehouse(spark)))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's defects per day, so that a bad source shows before the next refresh."""
-    arriving = archive_as_streams(spark, data_dir)
-    return backfill(reports.feed_quality_job(arriving.feed, Warehouse(spark)))
+    replay = Replay(spark, data_dir)
+    return replay.run(reports.feed_quality_job(replay.streams.feed, Warehouse(spark)))

@@ -6,37 +6,52 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchmart.operators.skew import estimated_bytes
+from matchmart.session import SHUFFLE_PARTITIONS
 from matchmart.sources.delivery import FILES_PER_BATCH, Delivery, stream_files
 from matchmart.sources.scratch import scratch_path
 from matchmart.streaming.sinks import StreamJob
 
+# A state partition writes several files per batch, so it should get at least this much input.
+_BYTES_PER_STATE_PARTITION = 4 * 2**20
 
-def archive_as_streams(spark: SparkSession, data_dir: str, batches: int = 3) -> Delivery:
-    """The raw Parquet tables of a folder as streams, each spread over ``batches`` or more batches.
 
-    A batch is made of whole files. A table with enough of them is streamed where it lies; one
-    with fewer is first cut into smaller files in scratch space, with its rows unchanged.
-    """
-    archive = Delivery.from_folder(spark, data_dir)
+class Replay:
+    """The raw Parquet tables of a folder as ``streams``, each in ``batches`` or more batches."""
 
-    def read(name: str) -> DataFrame:
-        rows, folder = archive.read(name), f"{data_dir}/{name}.parquet"
-        files = len(rows.inputFiles())
-        if files < max(batches, 2):
-            folder = scratch_path(spark, "replay")
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-            files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return stream_files(spark, name, folder, min(max(files // batches, 1), FILES_PER_BATCH))
-
-    return Delivery(read)
+    def __init__(self, spark: SparkSession, data_dir: str, batches: int = 3) -> None:
+        self.archive = Delivery.from_folder(spark, data_dir)
+        self.streams = Delivery(self._stream)
+        self._spark = spark
+        self._data_dir = data_dir
+        self._batches = batches
+        self._streamed_bytes = 0
 
+    def run(self, job: StreamJob) -> DataFrame:
+        """Let a job on :attr:`streams` use them up, and return its table.
 
-def backfill(job: StreamJob) -> DataFrame:
-    """Use up the job's streams and return its table.
+        The job is stopped after one batch and resumed, so a checkpoint from which it couldn't
+        recover shows at the start of a long backfill and not after a crash near its end.
+        """
+        job.run_one_batch(self._state_partitions())
+        job.catch_up()
+        return job.read()
 
-    The job is stopped after one batch and resumed, so a checkpoint from which it couldn't recover
-    shows at the start of a long backfill and not after a crash near its end.
-    """
-    job.run_one_batch()
-    job.catch_up()
-    return job.read()
+    def _stream(self, name: str) -> DataFrame:
+        """A table where it lies or, with too few files for the batches, cut into smaller ones."""
+        rows, folder = self.archive.read(name), f"{self._data_dir}/{name}.parquet"
+        self._streamed_bytes += estimated_bytes(rows)
+        files = len(rows.inputFiles())
+        if files < max(self._batches, 2):
+            folder = scratch_path(self._spark, "replay")
+            rows_per_file = math.ceil(rows.count() / self._batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+            files = len(self._spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        files_per_batch = min(max(files // self._batches, 1), FILES_PER_BATCH)
+        return stream_files(self._spark, name, folder, files_per_batch)
+
+    def _state_partitions(self) -> int:
+        """The session's shuffle partitions, less those that neither cores nor data call for."""
+        filled = self._streamed_bytes // _BYTES_PER_STATE_PARTITION
+        useful = max(filled, self._spark.sparkContext.defaultParallelism)
+        return min(useful, int(self._spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -21,7 +21,7 @@ from matchmart.streaming.tables import COUNTED_SCORES, FEED_QUALITY, LATEST_REPO
 def latest_reports_job(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep one current result per fixture."""
     latest = UpsertTable(warehouse, LATEST_REPORTS)
-    return StreamJob(latest.writer(latest_reports(feed)), latest.read)
+    return StreamJob(warehouse.spark, latest.writer(latest_reports(feed)), latest.read)
 
 
 def team_totals_job(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -46,7 +46,7 @@ def team_totals_job(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
         totals.upsert(adjusted.withColumn("win_pct", ratio("wins", "matches_played")), batch_id)
 
     writer = totals.writer(latest_reports(feed).select(*COUNTED_SCORES.columns), adjust)
-    return StreamJob(writer, lambda: totals.read().where(F.col("matches_played") > 0))
+    return StreamJob(warehouse.spark, writer, lambda: totals.read().where("matches_played > 0"))
 
 
 def feed_quality_job(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -70,7 +70,7 @@ def feed_quality_job(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
         .agg(F.count("*").alias("reports"), *[F.count_if(name).alias(name) for name in defects])
     )
     quality = UpsertTable(warehouse, FEED_QUALITY)
-    return StreamJob(quality.writer(days), quality.read)
+    return StreamJob(warehouse.spark, quality.writer(days), quality.read)
 
 
 def _contributions(fixtures: DataFrame, sign: int) -> DataFrame:

@@ -17,7 +17,7 @@ from matchmart.plans.silver import dated_results, finish_matches, shootout_winne
 from matchmart.sources.delivery import Delivery
 from matchmart.sources.scratch import materialize
 from matchmart.sources.warehouse import Warehouse
-from matchmart.streaming.dedupe import distinct_stream
+from matchmart.streaming.dedupe import distinct_stream, thin_out_copies
 from matchmart.streaming.sinks import StreamJob, UpsertTable, append_job
 from matchmart.streaming.tables import (
     CROWDED_FIXTURES,
@@ -37,7 +37,8 @@ def matches_job(
     """
     winners = materialize(shootout_winners(lookups, name_map))
     joiner = NameJoiner(lookups.results, SIDES)
-    distinct = distinct_stream(repair_names(dated_results(results), name_map, SIDES, joiner))
+    arrivals = thin_out_copies(dated_results(results))
+    distinct = repair_names(arrivals, name_map, SIDES, joiner).dropDuplicates()
     matches = finish_matches(distinct, winners, lookups.former_names, joiner)
     return append_job(matches, warehouse, LIVE_MATCHES)
 
@@ -53,7 +54,8 @@ def name_map_job(results: DataFrame, warehouse: Warehouse) -> StreamJob:
         candidates = upsert(rivals.drop("canonical_name"), counted, LIVE_NAME_MAP.key)
         name_map.upsert(elect_canonical(candidates), batch_id)
 
-    return StreamJob(name_map.writer(count_spellings([(results, SIDES)]), revise), name_map.read)
+    writer = name_map.writer(count_spellings([(results, SIDES)]), revise)
+    return StreamJob(warehouse.spark, writer, name_map.read)
 
 
 def tournament_goals_job(

@@ -10,41 +10,62 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchmart.operators.frames import conform, union_all
-from matchmart.session import keep_state_on_disk
+from matchmart.session import SHUFFLE_PARTITIONS, temporary_settings
+from matchmart.sources.scratch import staged
 from matchmart.sources.table import Table, TableFolder
 from matchmart.sources.warehouse import Warehouse
 
 _PART = re.compile(r"b(?P<batch>[0-9]{10})-(?P<kind>changes|whole)-[0-9a-f]+")
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming query, ready to start, and the way to read the table that it maintains."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def catch_up(self) -> None:
         """Process all that has arrived since the job last ran, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+
+    def follow(self, interval: str = "1 minute") -> StreamingQuery:
+        """Keep processing arrivals in the background until the returned query is stopped."""
+        return self._start(self.writer.trigger(processingTime=interval))
+
+    def run_one_batch(self, state_partitions: int | None = None) -> None:
+        """Process the next batch of arrivals, then stop.
 
-    def run_one_batch(self) -> None:
-        """Process the next batch of arrivals, then stop."""
-        query = self.follow("1 day")
+        A job's first batch fixes its ``state_partitions`` for good; by default they are as many as
+        the session's shuffle partitions.
+        """
+        query = self._start(self.writer.trigger(processingTime="1 day"), state_partitions)
         try:
             while query.lastProgress is None and not query.awaitTermination(timeout=0.05):
                 continue
         finally:
             query.stop()
 
-    def follow(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep processing arrivals in the background until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+    def _start(self, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
+        """A query copies the settings as it starts, so the caller's session ends up unchanged."""
+        overrides = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        with temporary_settings(self.spark, overrides, defaults=_STATE_ON_DISK):
+            return writer.start()
 
 
 def append_job(rows: DataFrame, warehouse: Warehouse, table: Table) -> StreamJob:
@@ -53,7 +74,9 @@ def append_job(rows: DataFrame, warehouse: Warehouse, table: Table) -> StreamJob
     folder.create()
     data = folder.location / "rows"
     writer = _writer(conform(rows, table.schema), folder).format("parquet").option("path", data.uri)
-    return StreamJob(writer, lambda: folder.read(["rows"] if data.exists() else []))
+    return StreamJob(
+        warehouse.spark, writer, lambda: folder.read(["rows"] if data.exists() else [])
+    )
 
 
 class UpsertTable:
@@ -90,17 +113,17 @@ class UpsertTable:
     def writer(
         self, changes: DataFrame, apply: Callable[[DataFrame, int], None] | None = None
     ) -> DataStreamWriter:
-        """Upsert the rows that a streaming aggregation updates, or hand them to ``apply``."""
+        """Upsert the rows that a streaming aggregation updates, or hand them to ``apply``.
+
+        ``apply`` gets them in stored form, so it can read them often without touching the state.
+        """
 
-        def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                apply(batch, batch_id)
-            finally:
-                batch.unpersist()
+        def apply_staged(batch: DataFrame, batch_id: int) -> None:
+            with staged(self._folder.location.spark, batch) as stored:
+                apply(stored, batch_id)
 
         writer = _writer(changes, self._folder).outputMode("update")
-        return writer.foreachBatch(apply_cached if apply else self.upsert)
+        return writer.foreachBatch(apply_staged if apply else self.upsert)
 
     def _parts(self, before_batch: int | None) -> list[str]:
         """One complete folder per batch, oldest first, from the last whole table on."""
@@ -129,5 +152,4 @@ class UpsertTable:
 
 
 def _writer(rows: DataFrame, folder: TableFolder) -> DataStreamWriter:
-    keep_state_on_disk(rows.sparkSession)
     return rows.writeStream.option("checkpointLocation", f"{folder.location.uri}/_checkpoint")

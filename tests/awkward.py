@@ -44,7 +44,7 @@ class _Draw(random.Random):
         return (
             *(text, self.spelling(home), self.spelling(away)),
             *[self.mostly(str(score), ODD_SCORES) for score in scores],
-            *(self.choice(TOURNAMENTS), self.choice(CITIES), self.choice(CITIES), self.choice(FLAGS)),
+            *map(self.choice, (TOURNAMENTS, CITIES, CITIES, FLAGS)),
         )
 
     def goals(self, match: tuple) -> list[tuple]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from matchmart.cli import GATE_CLOSED, main
-from matchmart.plans.tables import ALL_TABLES, GOLD_TABLES, SILVER_TABLES
+from matchmart.plans.tables import ALL_TABLES, GOALS, GOLD_TABLES, MATCHES, NAME_MAP, SILVER_TABLES
 from matchmart.registry import named_queries
 from matchmart.sources.warehouse import Warehouse
 from tests.support import bag, full_roster, write_rows, write_tables
@@ -34,7 +34,7 @@ def test_a_closed_gate_sets_the_exit_status(spark, empty_dir, tmp_path):
     assert main(["refresh", "--input", empty_dir, "--warehouse", str(tmp_path)]) == GATE_CLOSED
 
 
-def test_loading_and_checking_step_by_step_equals_a_refresh(spark, raw_dir, warehouse_dir, tmp_path):
+def test_loading_step_by_step_equals_a_refresh(spark, raw_dir, warehouse_dir, tmp_path):
     folders = ["--input", raw_dir, "--warehouse", str(tmp_path)]
     for layer, layer_tables in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
         assert main(["load", *[table.name for table in layer_tables], *folders]) == 0
@@ -63,6 +63,22 @@ def test_a_report_is_written_whole(spark, warehouse_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "pairs")).count() == 5
 
 
+def test_a_job_keeps_its_table_where_sql_finds_it(spark, raw_dir, tmp_path, capsys):
+    stored = ["--warehouse", str(tmp_path)]
+    main(["run", "rejected_results", "--input", raw_dir, *stored])
+    main(["sql", "SELECT upper(max(reason)) FROM silver.rejected_results", *stored])
+    assert "UNPARSED_DATE" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        main(["run", "head_to_head", "--input", raw_dir, *stored])
+
+
+def test_tables_loaded_together_share_one_name_map(spark, raw_dir, tmp_path):
+    main(["load", MATCHES.name, GOALS.name, "--input", raw_dir, "--warehouse", str(tmp_path)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert set(warehouse.loaded_tables()) == {NAME_MAP, MATCHES, GOALS}
+    assert not warehouse.superseded(NAME_MAP)
+
+
 def test_a_stream_catches_up_with_its_landing_folder(raw_dir, warehouse_dir, tmp_path, capsys):
     write_rows(tmp_path / "raw_results" / "first.parquet", "raw_results", RESULTS)
     folders = ["--landing", str(tmp_path), "--lookups", raw_dir, "--warehouse", warehouse_dir]

@@ -26,7 +26,8 @@ GROUP BY ROLLUP (1)
 """
 
 EXACT_SHARES = """
-SELECT name, lower(trim(cell, ' ')) AS value, count(*) AS held, (SELECT count(*) FROM raw_results) AS n
+SELECT name, lower(trim(cell, ' ')) AS value, count(*) AS held,
+    (SELECT count(*) FROM raw_results) AS n
 FROM raw_results UNPIVOT (cell FOR name IN (home_team, away_team, tournament, city, country))
 WHERE trim(cell, ' ') <> ''
 GROUP BY 1, 2
@@ -67,7 +68,8 @@ def test_cardinalities(spark, folder):
 def test_frequent_values(spark, folder):
     reported = {row[:2]: row[2] for row in queries.approx_frequent_values(spark, folder).collect()}
     for exact in run_sql(folder, EXACT_SHARES).to_pylist():
-        estimate, share = reported.pop((exact["name"], exact["value"]), None), exact["held"] / exact["n"]
+        estimate = reported.pop((exact["name"], exact["value"]), None)
+        share = exact["held"] / exact["n"]
         if estimate is None:
             assert share < 0.01
         else:
@@ -76,7 +78,7 @@ def test_frequent_values(spark, folder):
 
 
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE string(id) END"
+    value = "if(id % 100 = 0, 'often', if(id % 250 = 1, 'seldom', string(id)))"
     (found,) = frequent_values(spark.range(400_000).selectExpr(f"{value} AS v"), ["v"]).collect()
     assert (found.value, found.estimated_rows) == ("often", pytest.approx(4_000, abs=1_000))
 

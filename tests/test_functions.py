@@ -75,7 +75,8 @@ def test_name_forms(spark):
 
 
 def test_surrogate_key_skips_or_replaces_nulls(spark):
-    rows = literal_rows(spark, [(day("1950-06-01"), None, "É", True)], "a date, b int, c string, d boolean")
+    schema = "a date, b int, c string, d boolean"
+    rows = literal_rows(spark, [(day("1950-06-01"), None, "É", True)], schema)
     keys = rows.select(surrogate_key(rows.columns), surrogate_key(rows.columns, {"b": "NA"}))
     texts = ["1950-06-01|É|true", "1950-06-01|NA|É|true"]
     assert list(keys.first()) == [hashlib.sha256(value.encode()).hexdigest() for value in texts]

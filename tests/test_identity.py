@@ -18,9 +18,10 @@ def seasons(team, years, city, opponent="Guest"):
 @pytest.fixture(scope="module")
 def proposals(spark, tmp_path_factory):
     # The teams and their typing errors are made up for the test.
+    variants = ("AVALON", "Ávalon\t", "Avallon")
     results = [
         *seasons("Avalon", range(1950, 1970), "Apple"),
-        *[result("1960-01-01", name, "Guest", city="Apple") for name in ("AVALON", "Ávalon\t", "Avallon")],
+        *[result("1960-01-01", name, "Guest", city="Apple") for name in variants],
         *seasons("Zambra", range(1950, 1970), "Zed"),
         *seasons("Gambra", range(1950, 1965), "Gee"),
         *seasons("Nambra", [1960], "Zed", opponent="Zambra"),
@@ -59,7 +60,8 @@ def test_lookalikes_and_neighbours_stay_apart(proposals, team):
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_spelling_gets_one_identity(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    spellings = run_sql(folder, crosscheck.expand("SELECT raw_name, occurrences FROM $team_spellings"))
+    statement = crosscheck.expand("SELECT raw_name, occurrences FROM $team_spellings")
+    spellings = run_sql(folder, statement)
     proposed = team_identity_resolution(spark, folder).dropna(subset=["identity", "evidence"])
     assert bag(proposed.select("raw_name", "occurrences")) == bag(spellings)
 
@@ -75,6 +77,5 @@ def test_hidden_renames_are_found_again(spark, medium_dir):
     right = sum(informed[row.raw_name] == informed.get(row.identity) for row in proposed)
     listed = {row[:2] for row in whole.former_names.collect() if set(row[:2]) <= guessed.keys()}
     found = sum(guessed[current] == guessed[former] for current, former in listed)
-    print("precision", right / len(proposed), "recall", found / len(listed))
     assert right / len(proposed) >= 0.9
     assert found / len(listed) >= 0.5

@@ -75,11 +75,13 @@ def test_adjusted_ratings_solve_their_equations(spark, request, folder):
 
 def test_elo_equals_a_year_by_year_loop(spark, odd_dir):
     ratings, expected = defaultdict(lambda: 1500.0), {}
-    for year, sides in sql_frame(odd_dir, "FROM $played_sides WHERE team <> opponent").groupby("year"):
+    contested = sql_frame(odd_dir, "FROM $played_sides WHERE team <> opponent")
+    for year, sides in contested.groupby("year"):
         start = ratings.copy()
         for team, own in sides.groupby("team"):
             scored = own.result.map({"W": 1, "D": 0.5, "L": 0}).sum()
-            due = sum(1 / (1 + 10 ** ((start[other] - start[team]) / 400)) for other in own.opponent)
+            deficits = [start[other] - start[team] for other in own.opponent]
+            due = sum(1 / (1 + 10 ** (deficit / 400)) for deficit in deficits)
             ratings[team] += 20 * (scored - due) / max(1, len(own) / 10)
             expected[team, year] = pytest.approx((len(own), start[team], ratings[team]), rel=1e-12)
     rows = queries.yearly_elo_ratings(spark, odd_dir).collect()
@@ -128,7 +130,8 @@ def test_predictions_ignore_scores_from_their_own_day_on(spark, awkward_dir):
     def predictions(rows):
         chances = predict_outcomes(rows, cutoff).where(F.col("date") == cutoff)
         goals = predict_goals(rows, cutoff).select(*EXPECTED)
-        return sorted(value for row in chances.select(*PROBABILITIES).collect() + goals.collect() for value in row)
+        predicted = chances.select(*PROBABILITIES).collect() + goals.collect()
+        return sorted(value for row in predicted for value in row)
 
     assert predictions(rewritten) == pytest.approx(predictions(matches), rel=1e-6)
 
@@ -154,7 +157,11 @@ def test_style_clusters_are_tight_and_stable(spark, medium_dir):
 
 @pytest.mark.parametrize("distinct_points", [0, 3, 5, 6])
 def test_few_distinct_styles_use_as_many_clusters_as_they_can(spark, distinct_points):
-    rows = [(f"{p} {n}", 20, p / 10, 1.0, 1.0, 0.0) for p in range(distinct_points) for n in range(3**p)]
+    rows = [
+        (f"{point} {copy}", 20, point / 10, 1.0, 1.0, 0.0)
+        for point in range(distinct_points)
+        for copy in range(3**point)
+    ]
     schema = "team string, matches_played int, " + ", ".join(f"{m} double" for m in STYLE_METRICS)
     clustered = cluster_styles(literal_rows(spark, rows, schema)).collect()
     assert len(clustered) == len(rows)

@@ -48,7 +48,8 @@ def test_look_ahead_crosses_block_borders(numbered, block_rows):
         }
 
     blocked = sequences.look_ahead(numbered, ["key"], "n", 4, columns, block_rows)
-    assert bag(blocked) == bag(numbered.withColumns(columns(Window.partitionBy("key").orderBy("n"))))
+    plain = numbered.withColumns(columns(Window.partitionBy("key").orderBy("n")))
+    assert bag(blocked) == bag(plain)
 
 
 def test_look_ahead_refuses_blocks_shorter_than_its_reach(numbered):
@@ -101,14 +102,16 @@ def test_one_edit_pairs_are_exactly_those_of_all_pairs(spark):
     texts = ["".join(word) for n in (1, 2, 3) for word in itertools.product("aé𝔡\t", repeat=n)]
     texts += ["x" * 3000, "x" * 3001, "x" * 2999 + "y", "y" + "x" * 2998 + "y"]
     pairs = one_edit_pairs(literal_rows(spark, zip(texts), "text string"), "text")
-    expected = [p for p in itertools.combinations(sorted(texts), 2) if one_edit(*sorted(p, key=len))]
+    candidates = itertools.combinations(sorted(texts), 2)
+    expected = [pair for pair in candidates if one_edit(*sorted(pair, key=len))]
     assert bag(pairs.select("a.text", F.col("b.text").alias("other"))) == bag(expected)
 
 
 def test_chains_of_any_length_end_and_loops_are_marked(spark):
     chain = [(node, node + 1) for node in range(300)]
     loop_with_tail = [(1000, 1001), (1001, 1002), (1002, 1000), (1003, 1000), (1004, 1003)]
-    followed = graph.follow_chains(literal_rows(spark, chain + loop_with_tail, "node int, target int"))
+    links = literal_rows(spark, chain + loop_with_tail, "node int, target int")
+    followed = graph.follow_chains(links)
     assert bag(followed.where("ended")) == bag((n, 300, 300 - n, True) for n, _ in chain)
     assert bag(followed.where("NOT ended").select("node")) == bag((n,) for n, _ in loop_with_tail)
 

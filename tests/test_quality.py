@@ -1,4 +1,4 @@
-"""Each rule passes on sound tables and fails on tables damaged in the way that it guards against."""
+"""Each rule passes on sound tables and fails on the damage that it guards against."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def sound_tables(spark, tmp_path_factory):
     goals = [(day("1930-01-01"), "Team 0", "Guest", "Team 0", "P One", "9", False, False)]
     folder = tmp_path_factory.mktemp("sound")
     mart = Mart.open(
-        spark, write_tables(folder, raw_results=results, goalscorers=goals, cup_roster=full_roster())
+        spark,
+        write_tables(folder, raw_results=results, goalscorers=goals, cup_roster=full_roster()),
     )
     mart.load(*ALL_TABLES)
     stored = {table.name: mart.stored(table) for table in ALL_TABLES}
@@ -91,9 +92,13 @@ def test_damage_fails_the_rule(rules, sound_tables, table, name):
 
 
 def test_only_the_strict_gate_closes_on_an_empty_table(spark):
-    rules = [Rule("t", "filled", checks.not_null("id")), Rule("t", "some", checks.non_empty(), WARN)]
+    rules = [
+        Rule("t", "filled", checks.not_null("id")),
+        Rule("t", "some", checks.non_empty(), WARN),
+    ]
     outcomes = evaluate(rules, {"t": spark.range(0)})
-    assert [(o.metric_value, o.passed) for o in review(outcomes).collect()] == [(None, None), (0, False)]
+    reviewed = review(outcomes).select("metric_value", "passed").collect()
+    assert reviewed == [(None, None), (0, False)]
     assert (gate(outcomes), gate(outcomes, strict=True)) == ([], ["t.filled"])
 
 

@@ -79,7 +79,8 @@ def test_a_failed_load_leaves_the_table_as_it_was(warehouse, scores):
 
 def test_files_of_an_unfinished_load_are_not_read(warehouse, scores):
     warehouse.sync(SCORES, scores(("a", 1)))
-    unmarked = scores(("b", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unmarked = scores(("b", 2)).write.option(marker, False)
     unmarked.parquet(f"{warehouse.root.uri}/silver/scores/v0000000002")
     assert bag(warehouse.read(SCORES)) == bag([("a", 1)])
 
@@ -89,7 +90,8 @@ def test_comments_are_kept_in_the_files_and_reach_the_catalog(spark, warehouse,
     assert spark.read.parquet(*map(unquote, stored.inputFiles())).schema == SCORES.schema
     name = warehouse.publish(SCORES, "league")
     assert spark.catalog.getTable(name).description == SCORES.comment
-    assert [column.description for column in spark.catalog.listColumns(name)] == ["Who.", "How many."]
+    comments = [column.description for column in spark.catalog.listColumns(name)]
+    assert comments == ["Who.", "How many."]
     assert bag(spark.table(name)) == bag([("a", 1)])
     warehouse.sync(SCORES, scores(("b", 2)))
     assert bag(spark.table(warehouse.publish(SCORES, "league"))) == bag([("b", 2)])
@@ -107,7 +109,8 @@ def test_other_file_formats_deliver_the_same_rows(spark, awkward_dir, tmp_path,
     exact_text = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     for name in ("raw_results", "goalscorers", "cup_roster"):
         rows = original.read(name)
-        rows.write.save(str(tmp_path / f"{name}.{file_format}"), file_format, header=True, **exact_text)
+        path = str(tmp_path / f"{name}.{file_format}")
+        rows.write.save(path, file_format, header=True, **exact_text)
         assert bag(copy.read(name)) == bag(rows.replace("", None) if file_format == "csv" else rows)
 
 

@@ -14,7 +14,7 @@ from matchmart.plans.tables import MATCHES, NAME_MAP
 from matchmart.sources.delivery import Delivery
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import reports, results
-from matchmart.streaming.replay import archive_as_streams, backfill
+from matchmart.streaming.replay import Replay
 from matchmart.streaming.sinks import UpsertTable
 from matchmart.streaming.tables import CROWDED_FIXTURES, TEAM_TOTALS
 from tests.support import bag, day, moment, result, write_rows, write_tables
@@ -98,10 +98,21 @@ def test_an_archive_arrives_in_several_batches(spark, warehouse, tmp_path, files
     for part in range(files):
         path = tmp_path / "raw" / "raw_results.parquet" / f"{part}.parquet"
         write_rows(path, "raw_results", rows[part::files])
-    job = results.name_map_job(archive_as_streams(spark, str(tmp_path / "raw")).results, warehouse)
+    replay = Replay(spark, str(tmp_path / "raw"))
+    job = results.name_map_job(replay.streams.results, warehouse)
     job.run_one_batch()
     assert job.read().count() == 2
-    assert bag(backfill(job).select("occurrences")) == bag([(1,)] * 6)
+    assert bag(replay.run(job).select("occurrences")) == bag([(1,)] * 6)
+
+
+def test_state_goes_to_rocksdb_and_the_session_stays_as_it_was(spark, warehouse, tmp_path):
+    replay = Replay(spark, write_tables(tmp_path / "raw", **TABLES))
+    job, settings = results.name_map_job(replay.streams.results, warehouse), spark.conf.getAll
+    job.run_one_batch(state_partitions=3)
+    job.catch_up()
+    state = tmp_path / "warehouse" / "live" / "team_name_map" / "_checkpoint" / "state"
+    assert {file.parent.name for file in state.rglob("3.changelog")} == {"0", "1", "2"}
+    assert spark.conf.getAll == settings
 
 
 def test_an_older_report_never_replaces_a_newer(step, warehouse):

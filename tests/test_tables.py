@@ -65,7 +65,8 @@ def test_keys_are_hashes_of_the_final_values(example):
 
 def test_fact_tables_keep_unplayed_matches(example):
     assert bag(example.stored(tables.MATCH_FACTS)) == bag(example.stored(tables.MATCHES))
-    assert bag(example.stored(tables.WORLD_CUP_FACTS).select("year")) == bag(zip([1950, 1950, 2026]))
+    cup_years = example.stored(tables.WORLD_CUP_FACTS).select("year")
+    assert bag(cup_years) == bag(zip([1950, 1950, 2026]))
 
 
 def test_team_stats(example):
@@ -119,7 +120,8 @@ def test_dictionary_counts_agree_with_sql(spark, request, folder):
         rows = run_sql(folder, crosscheck.sql_for(table.name))
         for position, name in enumerate(rows.column_names, start=1):
             expected.append((table.name, name, position, len(rows), rows[name].null_count))
-    counts = stored_table_catalog(spark, folder).drop("data_type", "table_comment", "column_comment")
+    catalog = stored_table_catalog(spark, folder)
+    counts = catalog.drop("data_type", "table_comment", "column_comment")
     assert bag(counts) == bag(expected)
 
 
@@ -145,7 +147,8 @@ def test_spelling_elections(varied):
     names = ["avalon", "avalon", "Avalon", "AB-CD EF", "Tie", "tie", *["LOUD"] * 3, "loud"]
     results = [result("2000-01-01", name, None) for name in names]
     name_map = varied(raw_results=results, goalscorers=[], shootouts=[]).rows(tables.NAME_MAP)
-    assert {row.canonical_name for row in name_map.collect()} == {"avalon", "Ab-cd Ef", "Tie", "loud"}
+    winners = {row.canonical_name for row in name_map.collect()}
+    assert winners == {"avalon", "Ab-cd Ef", "Tie", "loud"}
 
 
 def test_form_breaks_a_tie_at_its_edge_by_match_key(varied):
@@ -154,5 +157,6 @@ def test_form_breaks_a_tie_at_its_edge_by_match_key(varied):
     matches = varied(raw_results=draws + tied).stored(tables.MATCHES)
     a_wins = sha256("2000-01-01|A|B|Friendly|1|0") < sha256("2000-01-01|A|B|Friendly|0|1")
     for partitions in (1, 5):
-        form = gold.team_stats(matches.repartition(partitions)).select("team", "recent_win_pct_last20")
+        stats = gold.team_stats(matches.repartition(partitions))
+        form = stats.select("team", "recent_win_pct_last20")
         assert dict(form.collect()) == {"A": 0.05 * a_wins, "B": 0.05 * (not a_wins)}

@@ -8,6 +8,7 @@ from __future__ import annotations
 from tests.support import day, result
 
 CUP = "FIFA World Cup"
+QUALIFIER = f"{CUP} qualification"
 
 RESULTS = [
     result("1950-06-01", "Avalon", "Borduria", "2", "0", CUP),
@@ -15,7 +16,7 @@ RESULTS = [
     result("1950-06-01", "AVALON", "Borduria", "2", "0", CUP),
     result("05/06/1950", "Old Carpania", "Avalon", "1", "1", CUP, neutral="TRUE"),
     result("1959-12-31", "Borduria", "Old Carpania", "0", "3", neutral="false"),
-    result("1960-01-01", "Old Carpania", "Borduria", "0", "1", f"{CUP} qualification", neutral="yes"),
+    result("1960-01-01", "Old Carpania", "Borduria", "0", "1", QUALIFIER, neutral="yes"),
     result("1929-12-31", "Avalon", "Borduria", "5", "0"),
     result("1930-01-01", "LONE ISLE", "Avalon", "0", "0"),
     result("2026-06-11", "Avalon", "Carpania", "NA", "NA", CUP, neutral="TRUE"),
