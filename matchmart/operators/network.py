@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.measures import total
+from matchmart.session import fixed_partitions
 from matchmart.sources.scratch import materialize, materialize_and_measure
 
 # About the most links of one node that a task handles. A larger hub is cut into shards.
@@ -50,9 +52,13 @@ def open_network(
     """
     # A weightless link to itself gives every node a row in every pass.
     links = links.unionByName(nodes.select(name, name, F.lit(0.0)).toDF(*links.columns))
-    shards = F.ceil(F.count("*") / links_per_shard).cast("int")
-    sizes = links.groupBy(F.col("source").alias(name)).agg(shards.alias("shards"))
-    nodes = materialize(nodes.join(sizes, name).withColumn("id", F.monotonically_increasing_id()))
+    degrees = links.groupBy(F.col("source").alias(name)).agg(F.count("*").alias("degree"))
+    shards = F.ceil(F.col("degree") / links_per_shard).cast("int")
+    numbered = nodes.join(degrees, name).withColumns(
+        {"shards": shards, "id": F.monotonically_increasing_id()}
+    )
+    nodes, (all_links,) = materialize_and_measure(numbered, total("degree"))
+    partitions = fixed_partitions(nodes.sparkSession, all_links // links_per_shard)
 
     numbers = nodes.select(name, "id", "shards")
     sharded = (
@@ -63,13 +69,13 @@ def open_network(
             F.pmod(F.hash("id"), "source_shards").alias("shard"),
             *("id", "shards", "weight"),
         )
-        .repartition("source", "shard")
+        .repartition(partitions, "source", "shard")
         .sortWithinPartitions("source", "shard")
         .persist()
     )
     try:
         sharded.count()
-        yield Network(nodes, sharded)
+        yield Network(nodes.drop("degree"), sharded)
     finally:
         sharded.unpersist()
 

@@ -44,6 +44,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fixed_partitions(spark: SparkSession, filled: int) -> int:
+    """How many partitions to give a cache or state that adaptive execution can't coalesce later.
+
+    That is as many as the data has ``filled`` and at least one per core, but never more than the
+    session's shuffle partitions.
+    """
+    useful = max(filled, spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 @contextmanager
 def temporary_settings(
     spark: SparkSession, overrides: Mapping[str, str], defaults: Mapping[str, str]

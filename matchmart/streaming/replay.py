@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators.skew import estimated_bytes
-from matchmart.session import SHUFFLE_PARTITIONS
+from matchmart.session import fixed_partitions
 from matchmart.sources.delivery import FILES_PER_BATCH, Delivery, stream_files
 from matchmart.sources.scratch import scratch_path
 from matchmart.streaming.sinks import StreamJob
@@ -33,7 +33,8 @@ class Replay:
         The job is stopped after one batch and resumed, so a checkpoint from which it couldn't
         recover shows at the start of a long backfill and not after a crash near its end.
         """
-        job.run_one_batch(self._state_partitions())
+        filled = self._streamed_bytes // _BYTES_PER_STATE_PARTITION
+        job.run_one_batch(fixed_partitions(self._spark, filled))
         job.catch_up()
         return job.read()
 
@@ -49,9 +50,3 @@ class Replay:
             files = len(self._spark.read.schema(rows.schema).parquet(folder).inputFiles())
         files_per_batch = min(max(files // self._batches, 1), FILES_PER_BATCH)
         return stream_files(self._spark, name, folder, files_per_batch)
-
-    def _state_partitions(self) -> int:
-        """The session's shuffle partitions, less those that neither cores nor data call for."""
-        filled = self._streamed_bytes // _BYTES_PER_STATE_PARTITION
-        useful = max(filled, self._spark.sparkContext.defaultParallelism)
-        return min(useful, int(self._spark.conf.get(SHUFFLE_PARTITIONS)))
