@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from matchmart.domain import SCORES
 from matchmart.operators.sequences import look_ahead, number_rows, running_totals
 from matchmart.plans.feed import REPORT_FIXTURE
 from matchmart.sources.scratch import materialize
@@ -12,17 +13,16 @@ from matchmart.sources.scratch import materialize
 
 def score_versions(reports: DataFrame) -> DataFrame:
     """One row per run of consecutive reports with the same score, with the time it was valid."""
-    scores = ["home_score", "away_score"]
     ordered = number_rows(
         reports.dropna(subset=list(REPORT_FIXTURE)),
         REPORT_FIXTURE,
         ["reported_at", "report_id"],
         "place",
-        ["reported_at", *scores],
+        ["reported_at", *SCORES],
     )
 
     def replacement(in_order: WindowSpec) -> dict[str, Column]:
-        score = F.struct(*scores)
+        score = F.struct(*SCORES)
         is_replaced = F.lead(score).over(in_order) != score
         return {"replaced_at": F.when(is_replaced, F.lead("reported_at").over(in_order))}
 
@@ -31,7 +31,7 @@ def score_versions(reports: DataFrame) -> DataFrame:
     version = (F.col("versions_ended") - ends_version + 1).cast("int")
     return (
         running_totals(marked, REPORT_FIXTURE, "place", {"versions_ended": ends_version})
-        .groupBy(*REPORT_FIXTURE, version.alias("version"), *scores)
+        .groupBy(*REPORT_FIXTURE, version.alias("version"), *SCORES)
         .agg(
             F.count("*").alias("reports"),
             F.min("reported_at").alias("valid_from"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.frames import union_all
 from matchmart.operators.sides import contests, is_win, two_sided
 from matchmart.sources.scratch import Snapshots, materialize
 
@@ -43,15 +44,18 @@ def yearly_ratings(matches: DataFrame) -> DataFrame:
     ]
 
     standings = Snapshots(matches.sparkSession)
-    teams = meetings.select("team").distinct().withColumn("rating", F.lit(START_RATING))
-
-    def close_year(played: DataFrame, ratings: DataFrame) -> DataFrame:
-        everyone = played.unionByName(ratings, allowMissingColumns=True)
-        return standings.add(everyone.groupBy("team").agg(*year_end)).select("team", "rating")
-
-    ratings = close_year(_with_ratings(meetings.limit(0), teams), teams)
+    opening = {
+        "year": F.lit(None).cast("int"),
+        "matches_played": F.lit(None).cast("bigint"),
+        "rating_before": F.lit(START_RATING),
+        "rating": F.lit(START_RATING),
+    }
+    latest = standings.add(meetings.select("team").distinct().withColumns(opening))
     for year in years:
-        ratings = close_year(_with_ratings(meetings.where(F.col("year") == year), ratings), ratings)
+        ratings = latest.select("team", "rating")
+        played = _with_ratings(meetings.where(F.col("year") == year), ratings)
+        # The bare ratings carry idle teams over, in rows without a year.
+        latest = standings.add(union_all([played, ratings]).groupBy("team").agg(*year_end))
     return standings.all().dropna(subset="year").withColumnRenamed("rating", "rating_after")
 
 

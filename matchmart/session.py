@@ -21,7 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lookups are never hinted. Spark broadcasts one that it measures to be under this size, and
+    # Lookups are never hinted. Spark broadcasts one that it finds to be under this size, and
     # otherwise splits the partitions of a dominant key, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",

@@ -7,10 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from matchmart import crosscheck
+from matchmart.plans.mart import Mart
+from matchmart.plans.tables import ALL_TABLES
 from matchmart.registry import named_queries
 from tests.support import assert_same_table, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if crosscheck.has_sql(name)}
+REPORTS = sorted(QUERIES.keys() & named_queries("analytics").keys() - {"fixture_score_history"})
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +22,7 @@ def computed(request, spark):
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
-        if item.module is request.module
+        if item.function is test_query_agrees_with_sql
     ]
 
     def compute(name: str, folder: str):
@@ -33,8 +36,21 @@ def computed(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def warehouse_dir(spark, awkward_dir):
+    mart = Mart.open(spark, awkward_dir)
+    mart.load(*ALL_TABLES)
+    return mart.warehouse.root.uri
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_query_agrees_with_sql(request, computed, name, tables):
     expected = run_sql(request.getfixturevalue(tables), crosscheck.sql_for(name))
     assert_same_table(computed[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("name", [*REPORTS, "silver_rule_violations"])
+def test_a_warehouse_gives_the_same_report(spark, awkward_dir, warehouse_dir, name):
+    expected = run_sql(awkward_dir, crosscheck.sql_for(name))
+    assert_same_table(QUERIES[name](spark, warehouse_dir).toArrow(), expected)
