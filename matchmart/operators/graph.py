@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.sources.scratch import materialize, materialize_and_measure
+from matchmart.operators.frames import union_all
+from matchmart.operators.skew import sharded_join
+from matchmart.sources.scratch import materialize, workspace
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -14,44 +18,55 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Gives each ``node`` that final ``target``, the ``hops`` to it and ``ended`` true. A node that
     lies on a loop or leads into one has ``ended`` false.
 
-    In each pass a node takes over its target's target, which doubles its reach. Every pass must
-    finish some node as long as a finite chain is left, so one that finishes none leaves only loops.
+    In each pass an unfinished node takes over its target's target, which doubles its reach. Every
+    pass must finish some node as long as a finite chain is left, so one that finishes none leaves
+    only loops. Finished nodes are set aside, and a target that many nodes share is sharded.
     """
     unfinished = F.count_if(~F.col("ended"))
     chains = links.select("node", "target", F.lit(1).alias("hops"), F.lit(False).alias("ended"))
-    chains, (left,) = materialize_and_measure(chains, unfinished)
-    left_before = None
-    while left and left != left_before:
-        onward = chains.toDF("target", "next_target", "next_hops", "next_ended")
-        jumped = chains.join(onward, "target", "left").select(
-            "node",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
-            F.coalesce("next_ended", F.lit(True)).alias("ended"),
-        )
-        left_before = left
-        chains, (left,) = materialize_and_measure(jumped, unfinished)
-    return chains
+    with workspace(links.sparkSession) as space:
+        chains, (left,) = space.store_and_measure(chains, unfinished)
+        finished, left_before = [], None
+        while left and left != left_before:
+            known = union_all([*finished, chains])
+            onward = known.toDF("target", "next_target", "next_hops", "next_ended")
+            jumped = sharded_join(chains.where("NOT ended"), onward, "target", "left").select(
+                "node",
+                F.coalesce("next_target", "target").alias("target"),
+                (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
+                F.coalesce("next_ended", F.lit(True)).alias("ended"),
+            )
+            finished.append(chains.where("ended"))
+            left_before = left
+            chains, (left,) = space.store_and_measure(jumped, unfinished)
+        return materialize(union_all([*finished, chains]))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``: the lowest node that a chain of edges joins it to.
+    """Add to each ``node`` its ``component``: the lowest node that a chain of edges joins it to."""
+    labelled = nodes.join(component_roots(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that a chain of edges joins to a lower one, and the lowest as ``component``.
 
     ``edges`` has two columns, whose order means nothing; edges with a null end are ignored.
 
-    In each phase a node attaches to its lowest neighbour if that is lower than itself, and each
-    resulting tree shrinks into its root. Two phases at least halve the nodes that still have an
-    edge, and well-connected graphs lose nearly all their edges in the first.
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a
+    star around its lowest node; neither adds to the number of edges. Only nodes that are not yet a
+    centre or a leaf are looked up, so the lookup soon fits a broadcast. Until then hubs are sharded.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
-    edges, (left,) = materialize_and_measure(_simplify(edges), F.count("*"))
-    while left:
-        lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
-        roots = follow_chains(lowest)
-        labelled = _relabel(labelled, "component", roots)
-        contracted = _relabel(_relabel(edges, "high", roots), "low", roots)
-        edges, (left,) = materialize_and_measure(_simplify(contracted), F.count("*"))
-    return materialize(labelled)
+    with workspace(edges.sparkSession) as space:
+        edges = space.store(_simplify(edges))
+        for star in itertools.cycle((_large_star, _small_star)):
+            unsettled, (left,) = space.store_and_measure(_unsettled_nodes(edges), F.count("*"))
+            if not left:
+                break
+            moved = space.store(_simplify(star(edges, unsettled)))
+            space.release(edges, unsettled)
+            edges = moved
+        return materialize(edges.toDF("node", "component"))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -62,7 +77,24 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return ends.where(F.col("high") != F.col("low")).distinct()
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    moves = roots.select(F.col("node").alias("_from"), F.col("target").alias("_to"))
-    moved = rows.join(moves, F.col(column) == F.col("_from"), "left")
-    return moved.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a lower neighbour and some other one, with its ``lowest``."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
+    return nodes.where("lowest < node AND degree > 1").drop("degree")
+
+
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Move the higher neighbours of each node to its lowest one."""
+    looked_up = sharded_join(edges, unsettled.toDF("low", "lowest"), "low", "left")
+    return looked_up.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Move the lower neighbours of each node to its lowest one, to which it stays joined itself."""
+    looked_up = sharded_join(edges, unsettled.toDF("high", "lowest"), "high", "left")
+    moves = F.col("low") != F.col("lowest")
+    return looked_up.select(
+        F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.coalesce("lowest", "low").alias("low"),
+    )

@@ -71,6 +71,34 @@ def is_broadcastable(lookup: DataFrame) -> bool:
     return estimated_bytes(lookup) <= limit
 
 
+class KeyJoiner:
+    """Joins lookups to ``rows``, or to rows whose ``key`` is spread like theirs, on that column.
+
+    Spark broadcasts a small lookup, so no row moves. Only for a large one are the keys counted,
+    once, and the dominant ones sharded. That reads ``rows``, which are therefore best stored.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows, self._key = rows, key
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The same rows as ``rows.join(lookup, key, how)``, for an inner or any left join."""
+        if is_broadcastable(lookup):
+            return rows.join(lookup, self._key, how)
+        scattered = self._shards.scatter(rows, F.col(self._key), "_shard")
+        replicated = self._shards.replicate(lookup, F.col(self._key), "_shard")
+        return scattered.join(replicated, [self._key, "_shard"], how).drop("_shard")
+
+    @cached_property
+    def _shards(self) -> Shards:
+        return Shards(crowded_keys(self._rows, F.col(self._key)))
+
+
+def sharded_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join one lookup on a ``key`` that may dominate ``rows``; see :class:`KeyJoiner`."""
+    return KeyJoiner(rows, key).join(rows, lookup, how)
+
+
 class NameJoiner:
     """Joins lookups to rows whose names are spread like those in the ``columns`` of ``source``.
 

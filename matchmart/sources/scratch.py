@@ -11,7 +11,7 @@ import itertools
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from matchmart.sources.files import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, OwnedFolder] = {}
 _lock = threading.Lock()
@@ -61,21 +62,74 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
     """Materialize the rows and evaluate aggregates over them in the same pass."""
+    return _measured(materialize, rows, aggregates)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Sequence[Column]
+) -> tuple[DataFrame, tuple]:
     observation = Observation()
     named = {f"measure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
     observed = rows.observe(observation, *[value.alias(name) for name, value in named.items()])
-    stored = materialize(observed)
+    stored = store(observed)
     measures = observation.get
     return stored, tuple(measures[name] for name in named)
 
 
+class Workspace:
+    """Holds the intermediate tables of a job of many steps; see :func:`workspace`."""
+
+    def __init__(self, folder: OwnedFolder) -> None:
+        self._folder = folder
+        self._tables: dict[DataFrame, OwnedFolder] = {}
+
+    def path(self, label: str) -> str:
+        """An unused path that lasts as long as the workspace."""
+        return f"{self._folder.uri}/{label}-{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, write them here and read them back."""
+        table = OwnedFolder(self._folder.spark, self._folder.uri, "table")
+        rows.write.parquet(f"{table.uri}/rows")
+        stored = self._folder.spark.read.schema(rows.schema).parquet(f"{table.uri}/rows")
+        self._tables[stored] = table
+        return stored
+
+    def store_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+        """Store the rows and evaluate aggregates over them in the same pass."""
+        return _measured(self.store, rows, aggregates)
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove stored tables that no later step reads, such as an iteration's earlier state."""
+        for rows in stored:
+            self._tables.pop(rows).remove()
+
+
+@contextlib.contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Scratch space for the length of a block. Use :func:`materialize` for what must outlive it.
+
+    A stored table makes the shuffles behind it needless, so unless the session says otherwise
+    Spark is told to drop their files at once. A job then needs the disk of its largest step only.
+    """
+    folder = OwnedFolder(spark, shared_folder(spark), "matchmart-work")
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield Workspace(folder)
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        folder.remove()
+
+
 @contextlib.contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize the rows just for the length of a block, as a job that never ends must."""
     folder = OwnedFolder(spark, shared_folder(spark), "matchmart-staged")
     try:
-        rows.write.parquet(f"{folder.uri}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+        yield Workspace(folder).store(rows)
     finally:
         folder.remove()
 
