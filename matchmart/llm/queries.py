@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchmart.llm import mixing, url_filters
+from matchmart.llm import decontamination, mixing, quality, token_files, toxicity, url_filters
 from matchmart.llm.corpus import read_table
+from matchmart.llm.training import is_held_out
+from matchmart.sources.scratch import scratch_path
+
+# A score from this value on predicts label 1.
+SCORE_THRESHOLD = 0.3
+
+# The number of folds, and the one whose labels a classifier never sees.
+_QUALITY_FOLD, _TOXICITY_FOLD = (5, 0), (4, 2)
 
 # Verdict, host and path prefix of each URL rule.
 URL_RULES = (
@@ -32,3 +41,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document."""
     plan = training_mix(read_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with a fifth of the labels held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), is_held_out(*_QUALITY_FOLD)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality.train_quality_model(documents, labels)
+    return _predictions(quality.score_quality(documents.select("doc_id", "text"), model), held_out)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the corpus and its labels, of which a quarter are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(*_TOXICITY_FOLD))
+    return toxicity.train_from_labels(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with a quarter of the labels held out."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(texts, toxicity_model(spark, data_dir))
+    return _predictions(scored, is_held_out(*_TOXICITY_FOLD))
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words and benchmark items with which it shares ten words in a row."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontamination.scan_for_leaks(*tables, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def encode_and_verify(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default to scratch space, and report each document as read back."""
+    spark = documents.sparkSession
+    folder = folder or scratch_path(spark, "tokens")
+    token_files.write_token_files(documents, folder, token_files.default_tokenizer_file(), end_id=0)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to files, and report their place, number and checksum."""
+    return encode_and_verify(read_table(spark, data_dir, "documents"))
