@@ -48,16 +48,17 @@ def unwrap_row(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*[F.col("row")[name].alias(name) for name in kept], *added)
 
 
-def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that a result can name by their id.
 
-    Rows without an id are left out. Of rows that share one, the row with the lowest hash stands
-    for all, so reruns agree. Finding out whether any id repeats reads just that column, and only
-    if one does are whole rows shuffled.
+    Rows without an id are left out. Of rows that share one, that with the greatest ``content``
+    stands for all, so reruns and all operators agree. Finding out whether any id repeats reads just
+    that column, and only if one does are whole rows shuffled.
     """
     named = rows.where(F.col(id_column).isNotNull())
     if named.groupBy(id_column).count().where("count > 1").isEmpty():
         return named
-    copies = Window.partitionBy(F.col("row")[id_column]).orderBy(F.xxhash64(F.to_json("row")))
+    row = F.col("row")
+    copies = Window.partitionBy(row[id_column]).orderBy(row[content].desc(), F.to_json(row))
     numbered = named.select(whole_row(named)).withColumn("copy", F.row_number().over(copies))
     return unwrap_row(numbered.where("copy = 1"))

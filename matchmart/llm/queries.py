@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm import decontamination, mixing, quality, token_files, toxicity, url_filters
+from matchmart.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    token_files,
+    toxicity,
+    url_filters,
+)
 from matchmart.llm.corpus import read_table
+from matchmart.llm.spans import words_in
 from matchmart.llm.training import is_held_out
 from matchmart.sources.scratch import scratch_path
 
@@ -51,17 +61,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(quality.score_quality(documents.select("doc_id", "text"), model), held_out)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """Learn toxicity from the corpus and its labels, of which a quarter are held out."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out(*_TOXICITY_FOLD))
-    return toxicity.train_from_labels(read_table(spark, data_dir, "documents"), labels)
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn toxicity from a corpus and its labels, of which a quarter are held out."""
+    return toxicity.train_from_labels(documents, labels.where(~is_held_out(*_TOXICITY_FOLD)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, with a quarter of the labels held out."""
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(texts, toxicity_model(spark, data_dir))
-    return _predictions(scored, is_held_out(*_TOXICITY_FOLD))
+    model = toxicity_model(texts, read_table(spark, data_dir, "labels"))
+    return _predictions(toxicity.score_toxicity(texts, model), is_held_out(*_TOXICITY_FOLD))
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
@@ -95,3 +104,22 @@ def encode_and_verify(documents: DataFrame, folder: str | None = None) -> DataFr
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to files, and report their place, number and checksum."""
     return encode_and_verify(read_table(spark, data_dir, "documents"))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that it repeats from earlier text, and what was cut."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_passages.remove_repeats(texts, repeated_passages.find_repeats(texts))
+    removed = words_in(F.col("removed_spans"))
+    return cleaned.select(
+        "doc_id",
+        (removed > 0).alias("has_repeats"),
+        removed.alias("removed_words"),
+        "removed_spans",
+        "text",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return near_duplicates.jaccard_join(read_table(spark, data_dir, "documents"), n=3, threshold=0.9)
