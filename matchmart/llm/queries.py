@@ -16,6 +16,7 @@ from matchmart.llm import (
     url_filters,
 )
 from matchmart.llm.corpus import read_table
+from matchmart.llm.nearest_neighbours import VectorIndex
 from matchmart.llm.spans import words_in
 from matchmart.llm.training import is_held_out
 from matchmart.sources.scratch import scratch_path
@@ -92,6 +93,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def encode_and_verify(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token files, by default to scratch space, and report each document as read back."""
     spark = documents.sparkSession
