@@ -52,7 +52,7 @@ def train_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    max_rows: int = 40_000,
+    max_rows: int = 20_000,
     settings: Boosting = Boosting(),
 ) -> Forest:
     """Fit a forest to the statistics of up to about ``max_rows`` labelled documents.

@@ -55,8 +55,8 @@ def link_similar_sets(
     lowest id that a chain of links leads to. An empty set links with nothing.
 
     Blocks hold about ``block_rows`` sets or ``block_elements`` elements at most. Rarity is judged
-    from 2 ** ``frequency_bits`` counters over all elements, which are broadcast. These three change
-    the cost, never the result.
+    from 2 ** ``frequency_bits`` counters over all elements, which every task receives. These three
+    change the cost, never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -92,14 +92,13 @@ def _profiles(
         return (hashes >> shift).view(np.int64)
 
     counts = count_cells(items, column, lambda each: cells(elements(each).values), 1 << frequency_bits)
-    by_rarity = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
-    ranks = items.sparkSession.sparkContext.broadcast(by_rarity)
+    ranks = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
 
     def profile(batches: Batches) -> Batches:
         for batch in batches:
             hashes, offsets = elements(batch[column])
             # With its cell's rank in place of the cell, a hash sorts by rarity and stays unique.
-            ranked = hashes ^ ((hashes >> shift ^ ranks.value[cells(hashes)]) << shift)
+            ranked = hashes ^ ((hashes >> shift ^ ranks[cells(hashes)]) << shift)
             sets = Ragged(ranked, offsets).sets()
             least_overlap = -(-sets.lengths * bar.numerator // bar.denominator)
             prefix = sets.lengths - least_overlap + 1 + sets.lengths // _ELEMENTS_PER_WITNESS

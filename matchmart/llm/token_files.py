@@ -68,15 +68,13 @@ def write_token_files(
     uri, definition = location.qualified_uri(), Path(tokenizer_file).read_text(encoding="utf-8")
     is_narrow = max(TextEncoder(definition).highest_id, end_id) < 1 << 16
     layout = Layout(chunk_ids, 2 if is_narrow else 4, plane_bits)
-    shared_definition = spark.sparkContext.broadcast(definition)
 
     def write(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}.bin"
-        encoder = TextEncoder(shared_definition.value)
-        parts = _encode(itertools.chain([first], batches), encoder, end_id)
+        parts = _encode(itertools.chain([first], batches), TextEncoder(definition), end_id)
         files, path = _resolve(f"{uri}/{name}")
         with files.open_output_stream(path) as sink:
             written = write_shard(sink, parts, layout, level)

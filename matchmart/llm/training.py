@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import ArrowColumn, chunks, limit_batch_bytes
+from matchmart.sources.scratch import materialize
 
 
 def is_held_out(folds: int, fold: int) -> Column:
@@ -33,8 +34,8 @@ def bounded_sample(rows: DataFrame, n_rows: int, limit: int) -> DataFrame:
 
 
 def texts_of(documents: DataFrame, sample: DataFrame) -> DataFrame:
-    """The rows of a :func:`bounded_sample` of ids, which is safe to broadcast, with their text."""
-    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    """A sample of ids with their texts. Once stored, Spark sees that it is small enough to ship."""
+    return documents.select("doc_id", "text").join(materialize(sample.hint("rebalance")), "doc_id")
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
