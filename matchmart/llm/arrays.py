@@ -141,6 +141,11 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The places that sort keys below 2^31 and keep equal ones in order, faster than ``argsort``."""
+    return np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_1

@@ -59,7 +59,7 @@ class VectorIndex:
         links = descend(nodes, n_nodes, block_count(nodes, n_nodes, dimensions), degree, tolerance)
         return cls(rows, nodes, links, n_nodes, dimensions)
 
-    def search(self, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = 256) -> DataFrame:
         """The ``k`` nearest rows found for each query (vec_id, embedding), but that of its own id.
 
         Returns query_id, ``rank`` from 1, vec_id and the exact ``score``. Ties go to the lower

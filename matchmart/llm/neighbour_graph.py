@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrays import ArrowColumn, Ragged, numbers, run_offsets, run_starts
+from matchmart.llm.arrays import ArrowColumn, Ragged, numbers, run_offsets, run_starts, stable_order
 from matchmart.operators.ranking import top_n
 from matchmart.sources.scratch import materialize, workspace
 
@@ -54,9 +54,14 @@ def best_per_owner(owners: np.ndarray, nodes: np.ndarray, scores: np.ndarray, n:
 
     Of equal scores the lower node comes first, and of a node's repeats the first place counts.
     """
-    places = np.lexsort((nodes, owners))
-    places = places[run_starts(owners[places], nodes[places])]
-    places = places[np.lexsort((-scores[places], owners[places]))]
+    owners, nodes, ranks = (np.unique_inverse(each)[1] for each in (owners, nodes, -scores))
+
+    def within_owners(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        places = places[stable_order(keys[places])]
+        return places[stable_order(owners[places])]
+
+    places = within_owners(np.arange(len(nodes)), nodes)
+    places = within_owners(places[run_starts(owners[places], nodes[places])], ranks)
     return Ragged(places, run_offsets(owners[places])).heads(n)
 
 
