@@ -9,7 +9,8 @@ of link then join them, and two names that ever played each other are never link
 ``listed_rename``
     An entry of the former names, whatever its casing and period.
 ``unlisted_rename``
-    A name that ends and the next that begins at the same home ground, with opponents in common.
+    A name that ends and one that later begins at the same home ground, with opponents in common.
+    The longer the pause between them, the more of their opponents they must share.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from matchmart.operators.frames import union_all
 from matchmart.operators.graph import connected_components
 from matchmart.operators.ranking import top_n
 from matchmart.operators.similarity import one_edit_pairs
+from matchmart.operators.skew import sharded_join
 from matchmart.plans.silver import team_spellings, typed_result_columns
 from matchmart.session import run_together
 from matchmart.sources.delivery import Delivery
@@ -34,8 +36,9 @@ MISSPELLING, LISTED_RENAME, UNLISTED_RENAME = "misspelling", "listed_rename", "u
 
 # A name must be mentioned this many times as often as another to pass for its right spelling.
 _DOMINANCE = 3
-# The longest pause between a team's last match under one name and its first under the next.
-_LONGEST_PAUSE_DAYS = 5 * 365
+# The pause between two names that halves the weight of all evidence for a rename, and the least
+# weight with which one is proposed. The same ground and opponents without a pause weigh 1.
+_HALVING_PAUSE_DAYS, _LEAST_SUPPORT = 3 * 365, 0.025
 
 
 def resolve_identities(delivery: Delivery) -> DataFrame:
@@ -115,21 +118,31 @@ def _name_profiles(spellings: DataFrame, pairings: DataFrame) -> DataFrame:
 def _accepted_links(names: DataFrame, pairings: DataFrame, former_names: DataFrame) -> DataFrame:
     """At most one link from each ``name`` ``to`` another, with its kind and shared opponents."""
     certain = materialize(union_all([_misspellings(names), _listed_renames(former_names)]))
-    candidates = materialize(union_all([certain, _successions(names, certain)]))
-    opponents = _from_both_sides(pairings).select("name", "opponent").distinct()
+    candidates, opponents = run_together(
+        names.sparkSession,
+        lambda: materialize(union_all([certain, _successions(names, pairings, certain)])),
+        lambda: materialize(_from_both_sides(pairings).select("name", "opponent").distinct()),
+    )
     theirs = opponents.toDF("to", "opponent").withColumn("is_shared", F.lit(True))
+    shared = F.count("is_shared")
+    # Both the share of the opponents and their number speak for a rename, the latter without limit.
+    support = F.col("closeness") * F.try_divide(shared, F.count("opponent")) * F.sqrt(shared)
     weighed = (
-        candidates.join(opponents, "name", "left")
+        union_all([sharded_join(opponents, candidates, "name"), candidates])
         .join(theirs, ["to", "opponent"], "left")
         .groupBy(*candidates.columns)
         .agg(
-            F.count("is_shared").alias("shared_opponents"),
+            shared.alias("shared_opponents"),
+            support.alias("support"),
             F.count_if(F.col("opponent") == F.col("to")).alias("have_met"),
         )
         .where((F.col("have_met") == 0) & (F.col("is_supported") | (F.col("shared_opponents") > 0)))
+        .where((F.col("link") != UNLISTED_RENAME) | (F.col("support") >= _LEAST_SUPPORT))
     )
-    best_first = ["link", F.desc("shared_opponents"), "to"]
-    best = top_n(weighed, ["name"], best_first, 1)
+    # A name has one forerunner at most, but any number of misspellings.
+    rivals = F.when(F.col("link") != UNLISTED_RENAME, F.struct("link", "name"))
+    heirs = top_n(weighed.withColumn("rivals", rivals), ["to", "rivals"], [F.desc("support"), "name"], 1)
+    best = top_n(heirs, ["name"], ["link", F.desc("support"), F.desc("shared_opponents"), "to"], 1)
     return materialize(best.select("name", "to", "link", "shared_opponents"))
 
 
@@ -158,31 +171,54 @@ def _listed_renames(former_names: DataFrame) -> DataFrame:
     return renames.withColumns({"link": F.lit(LISTED_RENAME), "is_supported": F.lit(True)})
 
 
-def _successions(names: DataFrame, explained: DataFrame) -> DataFrame:
-    """Names whose last match is directly followed by another name's first at their home ground.
+def _successions(names: DataFrame, pairings: DataFrame, explained: DataFrame) -> DataFrame:
+    """Names that end before another begins at one of their home grounds, with their ``closeness``.
 
-    Names that ``explained`` already accounts for stay out, as do days on which several names end
-    or begin, since nothing tells those apart. The calendar bounds each ground's window.
+    That is the lesser share of the ground in either's home matches, lowered by the pause between
+    them. Names that ``explained`` already accounts for stay out. Neighbours in time are sought at
+    each ground, and also among the hosts of each guest there, which tells apart names that change
+    on the same day.
     """
     typos = explained.where(F.col("link") == MISSPELLING).select("name")
     heirs = explained.where(F.col("link") == LISTED_RENAME).select("to")
-    grounded = names.dropna(subset=["ground", "first_match"])
-    ends = grounded.join(explained, "name", "left_anti").select(
-        "ground", F.date_add("last_match", 1).alias("day"), F.lit(False).alias("begins"), "name"
-    )
-    beginnings = grounded.join(typos.union(heirs), "name", "left_anti").select(
-        "ground", F.col("first_match").alias("day"), F.lit(True).alias("begins"), "name"
+    hosted = pairings.dropna(subset="ground").withColumnRenamed("home_team", "name")
+    at_ground = hosted.groupBy("name", "ground").agg(F.sum("matches").alias("here"))
+    at_home = hosted.groupBy("name").agg(F.sum("matches").alias("anywhere"))
+    tenures = at_ground.join(at_home, "name").join(names.drop("ground"), "name")
+    any_or_own_guest = F.explode(F.array(F.lit(None), "away_team")).alias("guest")
+    tenures = materialize(
+        hosted.select("name", "ground", any_or_own_guest)
+        .distinct()
+        .join(tenures.dropna(subset="first_match"), ["name", "ground"])
+        .withColumn("share", F.col("here") / F.col("anywhere"))
     )
-    events = (
-        ends.union(beginnings)
-        .groupBy("ground", "day", "begins")
-        .agg(F.when(F.count("*") == 1, F.max("name")).alias("to"))
+    ends = tenures.join(explained, "name", "left_anti")
+    beginnings = tenures.join(typos.union(heirs), "name", "left_anti")
+    events = ends.withColumns({"day": F.date_add("last_match", 1), "begins": F.lit(False)}).unionByName(
+        beginnings.withColumns({"day": F.col("first_match"), "begins": F.lit(True)})
     )
-    in_order = Window.partitionBy("ground").orderBy("day", "begins")
+    pause = F.datediff("new.day", "old.day") / _HALVING_PAUSE_DAYS
     return (
-        events.withColumn("before", F.lag(F.struct("day", "begins", "to")).over(in_order))
-        .where(F.col("begins") & ~F.col("before.begins") & (F.col("to") != F.col("before.to")))
-        .where(F.datediff("day", "before.day") <= _LONGEST_PAUSE_DAYS)
-        .select(F.col("before.to").alias("name"), "to")
+        _neighbours_in_time(events)
+        .groupBy(F.col("old.name").alias("name"), F.col("new.name").alias("to"))
+        .agg(F.max(F.least("old.share", "new.share") / (1 + pause**2)).alias("closeness"))
         .withColumns({"link": F.lit(UNLISTED_RENAME), "is_supported": F.lit(False)})
     )
+
+
+def _neighbours_in_time(events: DataFrame) -> DataFrame:
+    """Pair each ending name, ``old``, with the next to begin, and each ``new`` with the last to end.
+
+    Every event gives one pair at most, and the calendar bounds the window of a ground and guest.
+    """
+    moment = ["ground", "guest", "day", "begins"]
+    events = events.select(F.struct(*moment).alias("moment"), F.struct("day", "share", "name").alias("own"))
+    days = events.groupBy("moment").agg(F.max("own").alias("likeliest"))
+    begins, block = F.col("moment.begins"), Window.partitionBy("moment.ground", "moment.guest")
+    last_end = F.max(F.when(~begins, F.col("likeliest"))).over(block.orderBy("moment"))
+    next_beginning = F.min(F.when(begins, F.col("likeliest"))).over(block.orderBy(F.desc("moment")))
+    nearest = days.select("moment", F.when(begins, last_end).otherwise(next_beginning).alias("other"))
+    return events.join(nearest.where("other IS NOT NULL"), "moment").select(
+        F.when(begins, F.col("other")).otherwise(F.col("own")).alias("old"),
+        F.when(begins, F.col("own")).otherwise(F.col("other")).alias("new"),
+    )

@@ -31,6 +31,17 @@ def proposals(spark, tmp_path_factory):
         *seasons("New Quiet", range(1956, 1960), "Harbour"),
         *seasons("Much Later", range(1990, 1995), "Harbour"),
         *seasons("Stranger", range(1996, 1999), "Harbour", opponent="Other Guest"),
+        *seasons("Before Pause", range(1950, 1955), "Cliff"),
+        *seasons("After Pause", range(1961, 1966), "Cliff"),
+        *[
+            match
+            for guest in ("North", "South")
+            for match in seasons(f"Former {guest}", range(1950, 1955), "Shared", guest)
+            + seasons(f"Present {guest}", range(1955, 1960), "Shared", guest)
+        ],
+        *seasons("Old Mover", range(1950, 1956), "Inland"),
+        *seasons("Old Mover", range(1956, 1959), "Coast"),
+        *seasons("New Mover", range(1959, 1965), "Coast"),
     ]
     renames = [("New Listed", "OLD LISTED", None, day("1954-12-31"))]
     folder = write_tables(tmp_path_factory.mktemp("raw"), raw_results=results, former_names=renames)
@@ -46,6 +57,10 @@ def proposals(spark, tmp_path_factory):
         ("Avallon", "Avalon", "misspelling"),
         ("Old Listed", "New Listed", "listed_rename"),
         ("Old Quiet", "New Quiet", "unlisted_rename"),
+        ("Before Pause", "After Pause", "unlisted_rename"),
+        ("Former North", "Present North", "unlisted_rename"),
+        ("Former South", "Present South", "unlisted_rename"),
+        ("Old Mover", "New Mover", "unlisted_rename"),
     ],
 )
 def test_variants_join_their_team(proposals, spelling, identity, evidence):
@@ -77,5 +92,5 @@ def test_hidden_renames_are_found_again(spark, medium_dir):
     right = sum(informed[row.raw_name] == informed.get(row.identity) for row in proposed)
     listed = {row[:2] for row in whole.former_names.collect() if set(row[:2]) <= guessed.keys()}
     found = sum(guessed[current] == guessed[former] for current, former in listed)
-    assert right / len(proposed) >= 0.9
-    assert found / len(listed) >= 0.5
+    assert right / len(proposed) >= 0.95
+    assert found / len(listed) >= 0.7
