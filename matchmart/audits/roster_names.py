@@ -26,12 +26,15 @@ def suggest_teams(participants: DataFrame, stats: DataFrame, former_names: DataF
     known = stats.select(F.col("team").alias("suggestion"), "matches_played")
     known = known.withColumn("meant", name_key("suggestion")).dropna()
 
-    names = unmatched.select("written").union(known.select("meant")).distinct()
-    neighbours = materialize(one_edit_pairs(names, "written"))
+    names = unmatched.select("written", F.lit(True).alias("is_sought"))
+    names = names.union(known.select("meant", F.lit(False)))
+    names = names.groupBy("written").agg(F.max("is_sought").alias("is_sought"))
+    neighbours = one_edit_pairs(names, "written", probe=F.col("is_sought"))
+    neighbours = materialize(neighbours.select("a.written", F.col("b.written").alias("meant")))
     links = {
         "casing": unmatched.select("written", "written"),
         "renamed": former_names.select(name_key("former"), name_key("current")).distinct(),
-        "one_keystroke": neighbours.select("a.*", "b.*").union(neighbours.select("b.*", "a.*")),
+        "one_keystroke": neighbours.union(neighbours.select("meant", "written")),
     }
     candidates = union_all(
         pairs.toDF("written", "meant").withColumn("reason", F.lit(reason))

@@ -2,46 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.sources.scratch import materialize
 
 
-def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
+def one_edit_pairs(rows: DataFrame, text: str, probe: Column | None = None) -> DataFrame:
     """Pair the rows whose texts differ by one inserted, deleted or replaced character.
 
     ``text`` must be unique and not empty. Each pair comes once, as the structs ``a``, which has
-    the lower text, and ``b``.
+    the lower text, and ``b``. With a ``probe``, only the partners of the rows that meet it are sought.
 
     Every text is hashed once per character, with that character left out. Two texts differ by a
     replacement if they agree in such a hash and its position, and by an insertion if one's hash is
     that of the whole other text. So texts meet in a join only if they are a pair, short of a hash
-    collision, which the last step removes. The joins move numbers, never the texts.
+    collision, which the last step removes. The joins move numbers, never the texts, and the work
+    is linear in a text's length.
     """
-    numbered = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    value, gap = F.col(text), F.col("gap")
-    shortened = F.concat(F.left(value, gap - 1), F.substr(value, gap + 1))
-    gaps = numbered.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(value)))).select(
-        "_id", "gap", F.xxhash64(shortened).alias("hash")
-    )
-    wholes = numbered.select(F.col("_id").alias("_other"), F.xxhash64(value).alias("hash"))
+    marks = {"_id": F.monotonically_increasing_id(), "_probe": F.lit(True) if probe is None else probe}
+    numbered = materialize(rows.withColumns(marks))
+    hashes = materialize(_hashes(numbered, text))
+    probes = hashes.where("_probe").drop("_probe")
+    others = hashes.toDF("_other", "_other_probe", "_other_gap", "hash")
+    is_whole, other_is_whole = F.col("gap") == 0, F.col("_other_gap") == 0
 
-    replaced = gaps.join(gaps.withColumnRenamed("_id", "_other"), ["hash", "gap"])
-    replaced = replaced.where(F.col("_id") < F.col("_other")).select("_id", "_other")
-    inserted = gaps.join(wholes, "hash").select("_id", "_other")
+    replaced = probes.where(~is_whole).join(others, "hash").where("gap = _other_gap")
+    shortened = probes.where(~is_whole).join(others.where(other_is_whole), "hash")
+    lengthened = probes.where(is_whole).join(others.where(~other_is_whole), "hash")
+    # Two probes find each other from both sides, and any gap in a run of one letter gives the same.
+    pairs = replaced.union(shortened).union(lengthened).where("_id < _other OR NOT _other_probe")
+    pairs = pairs.dropDuplicates(["_id", "_other"])
 
     packed = numbered.select("_id", F.struct(*rows.columns))
     one, other = F.col("one"), F.col("other")
     in_order = one[text] < other[text]
     return (
-        replaced.union(inserted)
-        .distinct()
-        .join(packed.toDF("_id", "one"), "_id")
+        pairs.join(packed.toDF("_id", "one"), "_id")
         .join(packed.toDF("_other", "other"), "_other")
-        .where(F.levenshtein(one[text], other[text], threshold=1) == 1)
+        .where(_without(one[text], F.col("gap")) == _without(other[text], F.col("_other_gap")))
         .select(
             F.when(in_order, one).otherwise(other).alias("a"),
             F.when(in_order, other).otherwise(one).alias("b"),
         )
     )
+
+
+def _hashes(numbered: DataFrame, text: str) -> DataFrame:
+    """Each text's ``hash`` without the character at ``gap``; with a gap of 0, that of all of it.
+
+    A hash is the XOR of one number per character and place. Characters before the gap keep their
+    places and later ones move up, so two running XORs give the hashes for all gaps in one pass.
+    """
+    characters = F.array_prepend(F.regexp_extract_all(text, F.lit("(?s)."), 0), "")
+    rows = numbered.repartition("_id").select("_id", "_probe", F.posexplode(characters))
+    is_real = F.col("pos") > 0
+    in_place = F.when(is_real, F.xxhash64("col", "pos")).otherwise(0)
+    moved_up = F.when(is_real, F.xxhash64("col", F.col("pos") - 1)).otherwise(0)
+    whole = Window.partitionBy("_id").orderBy("pos")
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    hashed = F.when(is_real, before.bitwiseXOR(after)).otherwise(F.bit_xor(in_place).over(whole))
+    return rows.select("_id", "_probe", F.col("pos").alias("gap"), hashed.alias("hash"))
+
+
+def _without(text: Column, gap: Column) -> Column:
+    return F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))

@@ -107,6 +107,15 @@ def test_one_edit_pairs_are_exactly_those_of_all_pairs(spark):
     assert bag(pairs.select("a.text", F.col("b.text").alias("other"))) == bag(expected)
 
 
+def test_very_long_names_pair_and_a_probe_finds_only_its_own_partners(spark):
+    long = "".join(random.Random(3).choices("abcdé", k=100_000))
+    texts = [long, long[:70_000] + "z" + long[70_001:], long[1:], long + "\n", "ab", "ac"]
+    rows = literal_rows(spark, enumerate(texts), "number int, text string")
+    pairs = one_edit_pairs(rows, "text", probe=F.col("number") == 0)
+    numbers = pairs.select(F.least("a.number", "b.number"), F.greatest("a.number", "b.number"))
+    assert bag(numbers) == bag([(0, 1), (0, 2), (0, 3)])
+
+
 def test_chains_of_any_length_end_and_loops_are_marked(spark):
     chain = [(node, node + 1) for node in range(300)]
     loop_with_tail = [(1000, 1001), (1001, 1002), (1002, 1000), (1003, 1000), (1004, 1003)]
