@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.domain import FIXTURE, SCORES
-from matchmart.functions.measures import is_played, sum_where, total, varies
+from matchmart.domain import FIRST_YEAR, FIXTURE, SCORES
+from matchmart.functions.dates import since_year
+from matchmart.functions.keys import bag_checksum
+from matchmart.functions.measures import is_played, sum_where, total
 from matchmart.functions.parsing import DAY_FIRST_DATE, parse_date
 from matchmart.operators.merge import row_tallies
 from matchmart.plans.feed import REPORT_FIXTURE, REPORT_SIDES, latest_reports, with_team_keys
@@ -23,7 +25,8 @@ def corrections(old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
 
     Scores are part of the match key, so a merge sees a corrected result as one match deleted and
     another inserted. Here the two are brought together by date and teams, nulls alike. Matches
-    that both states hold are left out, also of the row counts and the summed scores.
+    that both states hold are left out, also of the row counts and the summed scores. A column
+    differs if the fixture's old and new matches don't hold the same values equally often.
     """
     surplus = F.col("source_rows") - F.col("target_rows")
     copies = {"old": F.greatest(-surplus, F.lit(0)), "new": F.greatest(surplus, F.lit(0))}
@@ -33,15 +36,18 @@ def corrections(old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
     def summed(state: str, score: str) -> Column:
         return F.sum(F.when(copies[state] > 0, copies[state] * F.col(score)))
 
+    def differs(*columns: str) -> Column:
+        return bag_checksum(columns, surplus) != 0
+
     change = (
         F.when(rows["old"] == 0, "added")
         .when(rows["new"] == 0, "withdrawn")
         .when((played["old"] == 0) & (played["new"] > 0), "played")
         .when((played["old"] > 0) & (played["new"] == 0), "struck_out")
-        .when(varies(F.struct(*SCORES)), "score_corrected")
+        .when(differs(*SCORES), "score_corrected")
         .otherwise("details_corrected")
     )
-    differing = F.concat_ws(",", *[F.when(varies(name), name) for name in _DETAILS])
+    differing = F.concat_ws(",", *[F.when(differs(name), name) for name in _DETAILS])
     compared = (*FIXTURE, *_DETAILS)
     return (
         row_tallies(old_matches.select(*compared), new_matches.select(*compared))
@@ -57,27 +63,33 @@ def corrections(old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
 
 
 def compare_with_feed(results: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each fixture whose latest report has a score, and whether the raw results agree with it.
+    """Each reported fixture that has a score on either side, and whether the two sides agree.
 
-    Where they don't, the next refresh will contradict what the live tables have been showing.
+    With any status but ``agrees``, the next refresh will contradict what the live tables have been
+    showing. That includes a score which the latest report withholds but the delivery holds
+    (``reported_unplayed``), and a match so early that a refresh drops it (``too_early``).
     """
     delivered = (
         with_team_keys(results.withColumns(typed_result_columns()))
         .groupBy(*REPORT_FIXTURE, F.when(is_played(), F.struct(*SCORES)).alias("delivered"))
         .agg(F.count("*").alias("copies"))
     )
+    is_loaded = since_year("date", FIRST_YEAR)
+    is_counted = is_played() | (is_loaded & (F.count("delivered") > 0))
     status = (
-        F.when(F.count("copies") == 0, "not_delivered")
+        F.when(~is_played(), "reported_unplayed")
+        .when(~is_loaded, "too_early")
+        .when(F.count("copies") == 0, "not_delivered")
         .when(F.count("delivered") == 0, "delivered_unplayed")
         .when(F.bool_or(F.col("delivered") == F.struct(*SCORES)), "agrees")
         .otherwise("score_differs")
     )
     return (
         latest_reports(feed)
-        .where(is_played())
         .join(delivered, list(REPORT_FIXTURE), "left")
         .groupBy(*REPORT_FIXTURE, "report_id", *SCORES)
-        .agg(total("copies").alias("result_rows"), status.alias("status"))
+        .agg(total("copies").alias("result_rows"), F.when(is_counted, status).alias("status"))
+        .dropna(subset="status")
     )
 
 

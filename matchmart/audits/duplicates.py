@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.domain import FIRST_YEAR, SIDES
+from matchmart.domain import FIRST_YEAR, FIXTURE, SIDES
 from matchmart.functions.dates import since_year
 from matchmart.functions.measures import distinct_rows, sum_where, total, varies
 from matchmart.functions.parsing import parse_date
@@ -16,7 +16,9 @@ from matchmart.operators.casing import repair_names
 from matchmart.operators.frames import union_all
 from matchmart.operators.merge import with_keys
 from matchmart.operators.sides import PAIR, as_pairs
+from matchmart.operators.skew import NameJoiner
 from matchmart.plans.mart import Mart
+from matchmart.plans.silver import distinct_results, shootout_winners
 from matchmart.plans.tables import MATCHES, SILVER
 from matchmart.sources.delivery import RESULT_COLUMNS, Delivery
 from matchmart.sources.scratch import materialize
@@ -80,30 +82,46 @@ def collapsed_groups(results: DataFrame, name_map: DataFrame) -> DataFrame:
     return result_groups(results, name_map).where(F.col("copies") > 1).drop("miscased")
 
 
-def reconcile_row_counts(results: DataFrame, name_map: DataFrame, matches: DataFrame) -> DataFrame:
+def reconcile_row_counts(delivery: Delivery, name_map: DataFrame, matches: DataFrame) -> DataFrame:
     """Per year, the way from the number of raw results to the number of Silver matches.
 
-    ``multiplied_rows`` is what Silver holds beyond the results that survive. Repeated shootouts
-    and overlapping renames cause that; a negative number would mean that the load lost rows.
+    Every step is counted from the raw tables alone, so the figures add up to ``silver_rows`` only
+    if the load has lost and invented nothing.
     """
-    groups = result_groups(results, name_map).select(
+    groups = result_groups(delivery.results, name_map).select(
         F.year(parse_date("date")).alias("year"), "copies", "raw_variants"
     )
     loaded = matches.select("year", F.lit(True).alias("loaded"))
     surviving = F.count(F.when(F.col("year") >= FIRST_YEAR, F.col("copies")))
     return (
-        union_all([groups, loaded])
+        union_all([groups, loaded, _extra_rows(delivery, name_map)])
         .groupBy("year")
         .agg(
             total("copies").alias("raw_rows"),
             *duplicate_counts(),
             (F.count("copies") - surviving).alias("dropped_rows"),
-            (F.count("loaded") - surviving).alias("multiplied_rows"),
+            total("extra").alias("multiplied_rows"),
             F.count("loaded").alias("silver_rows"),
         )
     )
 
 
+def _extra_rows(delivery: Delivery, name_map: DataFrame) -> DataFrame:
+    """Each surviving result's ``year``, and the ``extra`` rows that several lookup hits add to it."""
+    results = distinct_results(delivery.results, name_map).withColumn("date", parse_date("date"))
+    shootouts = shootout_winners(delivery, name_map).groupBy(*FIXTURE).count()
+    hits = results.select(*FIXTURE).join(shootouts, list(FIXTURE), "left")
+    rows = F.coalesce("count", F.lit(1))
+    periods = F.collect_list(F.struct("start_date", "end_date"))
+    joiner = NameJoiner(delivery.results, SIDES)
+    for side in SIDES:
+        rules = delivery.former_names.groupBy("former").agg(periods).toDF("former", f"{side}_rules")
+        hits = joiner.left_join(hits, side, rules).drop("former")
+        covering = F.filter(f"{side}_rules", lambda p: F.col("date").between(p.start_date, p.end_date))
+        rows *= F.greatest(F.array_size(covering), F.lit(1))
+    return hits.select(F.year("date").alias("year"), (rows - 1).alias("extra"))
+
+
 def key_collisions(rows: DataFrame, key: str) -> DataFrame:
     """Each key that several dated rows share, with the columns in which they disagree."""
     differing = [F.when(varies(name), name) for name in rows.columns if name != key]

@@ -54,9 +54,7 @@ def duplicate_result_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, year by year, the difference between the raw and the Silver row count."""
     mart = Mart.open(spark, data_dir)
-    return duplicates.reconcile_row_counts(
-        mart.delivery.results, mart.stored(NAME_MAP), mart.rows(MATCHES)
-    )
+    return duplicates.reconcile_row_counts(mart.delivery, mart.stored(NAME_MAP), mart.rows(MATCHES))
 
 
 def match_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,7 @@ def fixture_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each fixture's latest reported score with the full delivery."""
+    """Compare each fixture's latest report with the full delivery."""
     delivery = Delivery.from_folder(spark, data_dir)
     return deliveries.compare_with_feed(delivery.results, delivery.feed)
 

@@ -21,7 +21,8 @@ SELECT
         WHEN bool_and(NOT is_new) THEN 'withdrawn'
         WHEN bool_and(is_new) FILTER (played) THEN 'played'
         WHEN bool_and(NOT is_new) FILTER (played) THEN 'struck_out'
-        WHEN count(DISTINCT [home_score, away_score]) > 1 THEN 'score_corrected'
+        WHEN list_sort(list([home_score, away_score]) FILTER (is_new))
+            IS DISTINCT FROM list_sort(list([home_score, away_score]) FILTER (NOT is_new)) THEN 'score_corrected'
         ELSE 'details_corrected'
     END AS change,
     count(*) FILTER (NOT is_new) AS old_rows,
@@ -32,12 +33,18 @@ SELECT
     (sum(away_score) FILTER (is_new))::BIGINT AS new_away_score,
     CASE WHEN count(DISTINCT is_new) = 2 THEN concat_ws(
         ',',
-        if(count(DISTINCT [home_score]) > 1, 'home_score', NULL),
-        if(count(DISTINCT [away_score]) > 1, 'away_score', NULL),
-        if(count(DISTINCT [tournament_clean]) > 1, 'tournament_clean', NULL),
-        if(count(DISTINCT [city]) > 1, 'city', NULL),
-        if(count(DISTINCT [country]) > 1, 'country', NULL),
-        if(count(DISTINCT [neutral]) > 1, 'neutral', NULL)
+        if(list_sort(list([home_score]) FILTER (is_new))
+            IS DISTINCT FROM list_sort(list([home_score]) FILTER (NOT is_new)), 'home_score', NULL),
+        if(list_sort(list([away_score]) FILTER (is_new))
+            IS DISTINCT FROM list_sort(list([away_score]) FILTER (NOT is_new)), 'away_score', NULL),
+        if(list_sort(list([tournament_clean]) FILTER (is_new))
+            IS DISTINCT FROM list_sort(list([tournament_clean]) FILTER (NOT is_new)), 'tournament_clean', NULL),
+        if(list_sort(list([city]) FILTER (is_new))
+            IS DISTINCT FROM list_sort(list([city]) FILTER (NOT is_new)), 'city', NULL),
+        if(list_sort(list([country]) FILTER (is_new))
+            IS DISTINCT FROM list_sort(list([country]) FILTER (NOT is_new)), 'country', NULL),
+        if(list_sort(list([neutral]) FILTER (is_new))
+            IS DISTINCT FROM list_sort(list([neutral]) FILTER (NOT is_new)), 'neutral', NULL)
     ) END AS differing_columns
 FROM (SELECT *, home_score IS NOT NULL AND away_score IS NOT NULL AS played FROM differing)
 GROUP BY date, home_team, away_team

@@ -21,6 +21,16 @@ def since_year(date: ColumnOrName, year: int) -> Column:
     return as_column(date) >= F.lit(datetime.date(year, 1, 1))
 
 
+def before_day(day: datetime.date) -> Column:
+    """Whether a match's ``date`` lies before the day; the test of its ``decade`` skips folders."""
+    return (F.col("date") < day) & (F.col("decade") <= day.year)
+
+
+def from_day(day: datetime.date) -> Column:
+    """Whether a match's ``date`` is the day or later; the test of its ``decade`` skips folders."""
+    return (F.col("date") >= day) & (F.col("decade") > day.year - 10)
+
+
 def seconds_since(day: ColumnOrName, moment: ColumnOrName) -> Column:
     """Whole seconds, rounded down, from the start of ``day`` to a timestamp without zone."""
     days = F.datediff(as_column(moment).cast("date"), day).cast("bigint")

@@ -17,3 +17,21 @@ def surrogate_key(columns: Sequence[str], null_tokens: Mapping[str, str] | None
     for name, token in (null_tokens or {}).items():
         parts[name] = F.coalesce(parts[name], F.lit(token))
     return F.sha2(F.concat_ws("|", *parts.values()), 256)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """32 bytes that stand for all these values, so that rows of any width compare cheaply.
+
+    Unlike :func:`surrogate_key`, it tells which of them are null and where each ends.
+    """
+    exact = {
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    }
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact), 256))
+
+
+def bag_checksum(columns: Sequence[str], copies: Column | int = 1) -> Column:
+    """An aggregate that depends on the rows' values and ``copies`` but not on their order."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.sum(row_hash.cast("decimal(19, 0)") * copies)

@@ -17,6 +17,8 @@ def test_corrections_are_told_from_additions_and_withdrawals(spark, tmp_path):
         result(DATE, "Struck", "B"),
         result(DATE, "Rescored", "B"),
         result(DATE, "Moved", "B"),
+        result(DATE, "Twice", "B"),
+        result(DATE, "Twice", "B", "2", "2"),
     ]
     later = [
         result("01/01/2000", "Kept", "B"),
@@ -25,6 +27,8 @@ def test_corrections_are_told_from_additions_and_withdrawals(spark, tmp_path):
         result(DATE, "Struck", "B", "NA", "NA"),
         result(DATE, "Rescored", "B", "4"),
         result(DATE, "Moved", "B", city="Elsewhere"),
+        result(DATE, "Twice", "B", city="Elsewhere"),
+        result(DATE, "Twice", "B", "2", "2", city="Elsewhere"),
     ]
     folder = write_tables(tmp_path, raw_results_prior=earlier, raw_results=later)
     shown = ["home_team", "change", "old_home_score", "new_home_score", "differing_columns"]
@@ -36,19 +40,22 @@ def test_corrections_are_told_from_additions_and_withdrawals(spark, tmp_path):
             ("Struck", "struck_out", 1, None, "home_score,away_score"),
             ("Rescored", "score_corrected", 1, 4, "home_score"),
             ("Moved", "details_corrected", 1, 1, "city"),
+            ("Twice", "details_corrected", 3, 3, "city"),
         ]
     )
 
 
 def test_only_the_latest_report_is_compared_with_the_delivery(spark, tmp_path):
     reported = [("Same", "9"), ("Same", "1"), ("Other", "1"), ("Open", "1"), ("Lost", "1")]
-    reported += [("Struck", "1"), ("Struck", "NA")]
+    reported += [("Struck", "1"), ("Struck", "NA"), ("Gone", "1"), ("Gone", "NA")]
     feed = [
         (number, moment("2025-01-01"), *result(DATE, home, "B", score))
         for number, (home, score) in enumerate(reported)
     ]
-    delivered = [(" SAME", "1"), ("Same", "01"), ("Other", "2"), ("Open", "NA")]
+    delivered = [(" SAME", "1"), ("Same", "01"), ("Other", "2"), ("Open", "NA"), ("Struck", "1")]
     results = [result(DATE, home, "B", score) for home, score in delivered]
+    results.append(result("1920-01-01", "Early", "B"))
+    feed.append((99, moment("2025-01-01"), *results[-1]))
     folder = write_tables(tmp_path, result_feed=feed, raw_results=results)
     compared = queries.feed_result_reconciliation(spark, folder)
     assert bag(compared.select("home_key", "result_rows", "status")) == bag(
@@ -57,6 +64,8 @@ def test_only_the_latest_report_is_compared_with_the_delivery(spark, tmp_path):
             ("other", 1, "score_differs"),
             ("open", 1, "delivered_unplayed"),
             ("lost", 0, "not_delivered"),
+            ("struck", 1, "reported_unplayed"),
+            ("early", 1, "too_early"),
         ]
     )
 
