@@ -1,22 +1,24 @@
 """Encode many texts with a tokenizer of the ``tokenizers`` library, each distinct word once.
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across those splits.
-Two kinds of places are always among them: the end of ASCII letters or digits before any other ASCII
-character, and a space before a character that isn't white space. The ids of a text are therefore
-those of its pieces between such places, and most pieces have been seen before.
+Two kinds of places, seams, are always among them: the end of ASCII letters or digits before any
+other ASCII character, and a space before a character that isn't white space. The ids of a text are
+therefore those of its pieces between seams, and most pieces have been seen before.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from matchmart.llm.arrays import ArrowColumn, Ragged, numbers, pieces
+from matchmart.llm.arrays import ArrowColumn, Ragged, numbers, run_starts
 
 _ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 
@@ -25,14 +27,17 @@ _STARTS_VISIBLE = bytes(
     0x20 < byte < 0x7F or (byte > 0xC2 and not 0xE1 <= byte <= 0xE3) for byte in range(256)
 )
 
-_MEMO_BYTES, _BYTES_PER_ENTRY = 128 << 20, 140
-_BYTES_PER_CALL = 1 << 15
+# The known pieces are forgotten when they take this many bytes.
+_MEMO_BYTES = 12 << 20
+
+# The tokenizer is fastest on strings of about this length.
+_JOINED_BYTES = 2_048
 
 
 class TextEncoder:
     """Gives exactly the ids of ``encode(text, add_special_tokens=False)``, never truncated.
 
-    Any tokenizer works; one that isn't plainly byte-level is given whole texts.
+    Any tokenizer works; one that isn't a plain byte-level BPE is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -41,57 +46,91 @@ class TextEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._can_cut = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
+        vocabulary = tokenizer.get_vocab()
+        self.highest_id = max(vocabulary.values())
+        self._has_seams = _is_plain_byte_level(tokenizer, vocabulary)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    @property
-    def highest_id(self) -> int:
-        """The highest id that a text can give."""
-        return max(self._tokenizer.get_vocab().values())
+        # A byte-level vocabulary writes each byte as one character, but added tokens as they are.
+        self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token in self._added:
+            self._token_bytes[vocabulary[token]] = len(token.encode())
+        self._forget()
 
     def encode(self, column: ArrowColumn) -> Ragged:
         """The ids of each text. A null text is empty."""
         texts = Ragged.from_binary(column)
-        cuts = self._cuts(column, texts)
-        coded = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = numbers(coded.dictionary.cast(pa.string())).tolist()
-        self._learn(distinct)
-        known = pa.array([self._memo[piece] for piece in distinct], pa.large_binary())
-        ids = Ragged.from_binary(known, np.uint32).take(numbers(coded.indices))
+        if not self._has_seams:
+            return self._encode_each(texts)
+        if self._known.nbytes > _MEMO_BYTES:
+            self._forget()
+        is_cut = self._seams(texts)
+        for token in self._added_in(texts):
+            spells_it = numbers(pc.match_substring(column, token).fill_null(False))
+            is_cut[:-1] &= ~np.repeat(spells_it, texts.lengths)
+        is_cut[texts.offsets] = True
+        cuts, n_known = np.flatnonzero(is_cut), len(self._known)
+
+        # Values are numbered as they first appear, so the known pieces keep their numbers.
+        coded = pa.chunked_array([self._known, Ragged(texts.values, cuts).to_binary()])
+        coded = coded.combine_chunks().dictionary_encode()
+        new = self._encode_joined(Ragged.from_binary(coded.dictionary[n_known:]))
+        offsets = np.append(self._ids.offsets[:-1], new.offsets + len(self._ids.values))
+        self._known, self._ids = coded.dictionary, Ragged(np.append(self._ids.values, new.values), offsets)
+        ids = self._ids.take(numbers(coded.indices[n_known:]))
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _cuts(self, column: ArrowColumn, texts: Ragged) -> np.ndarray:
-        """The offsets of the pieces. A text that spells out an added token stays whole."""
-        is_cut = np.zeros(len(texts.values) + 1, bool)
-        if self._can_cut:
-            data = texts.values.tobytes()
-            visible = np.frombuffer(data.translate(_STARTS_VISIBLE) + b"\0", bool).copy()
-            visible[texts.offsets] = False
-            alphanumeric = np.frombuffer(data.translate(_ALPHANUMERIC), bool)
-            is_cut[:-1] = (texts.values == ord(" ")) & visible[1:]
-            is_cut[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (texts.values[1:] < 0x80)
-            for token in (token for token in self._added if token.encode() in data):
-                spells_it = numbers(pc.match_substring(column, token).fill_null(False))
-                is_cut[:-1] &= ~np.repeat(spells_it, texts.lengths)
-        is_cut[texts.offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def _learn(self, distinct: list[str]) -> None:
-        """Make sure that the memo, which is emptied when it is full, holds these pieces."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [piece for piece in distinct if piece not in self._memo]
-        lengths = np.fromiter(map(len, new), np.int64, len(new))
-        for part in pieces(lengths, _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(new[part], add_special_tokens=False)
-            packed = (np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings)
-            self._memo.update(zip(new[part], packed, strict=True))
-        self._memo_bytes += _BYTES_PER_ENTRY * len(new) + 4 * int(lengths.sum())
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.binary())
+        self._ids = Ragged.from_binary(self._known, np.uint32)
+
+    def _added_in(self, texts: Ragged) -> list[str]:
+        """The added tokens that are spelt out. The tokenizer matches them across seams."""
+        data = texts.values.tobytes()
+        return [token for token in self._added if token.encode() in data]
+
+    @staticmethod
+    def _seams(texts: Ragged) -> np.ndarray:
+        """Marks the seams, also those between two texts if these were written together."""
+        data, is_seam = texts.values.tobytes(), np.zeros(len(texts.values) + 1, bool)
+        visible = np.frombuffer(data.translate(_STARTS_VISIBLE) + b"\0", bool).copy()
+        visible[texts.offsets] = False
+        alphanumeric = np.frombuffer(data.translate(_ALPHANUMERIC), bool)
+        is_seam[:-1] = (texts.values == ord(" ")) & visible[1:]
+        is_seam[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (texts.values[1:] < 0x80)
+        return is_seam
+
+    def _encode_joined(self, pieces: Ragged) -> Ragged:
+        """The ids of each piece. Pieces that meet in a seam go to the tokenizer as one string."""
+        is_break = ~self._seams(pieces)[pieces.offsets] | run_starts(pieces.offsets // _JOINED_BYTES)
+        is_break |= bool(self._added_in(pieces))
+        ids = self._encode_each(Ragged(pieces.values, pieces.offsets[is_break])).values
+        ends = np.cumsum(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(ends, pieces.offsets, side="right"))
+
+    def _encode_each(self, texts: Ragged) -> Ragged:
+        lengths = []
+
+        def encode(text: str) -> list[int]:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            lengths.append(len(encoding))
+            return encoding.ids
+
+        strings = numbers(texts.to_binary().cast(pa.string()))
+        ids = np.fromiter(itertools.chain.from_iterable(map(encode, strings)), np.uint32)
+        return Ragged.of_lengths(ids, np.array(lengths, np.int64))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
+    """Whether it splits by the standard pattern, and its tokens spell out exactly the text."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and not any(t.lstrip or t.rstrip for t in tokenizer.get_added_tokens_decoder().values())
+    )
