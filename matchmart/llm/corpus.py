@@ -11,6 +11,9 @@ from matchmart.functions.columns import ColumnOrName, as_column
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A Bloom filter has at most this many 64-bit words, which is 8 MB, and sets so many bits per id.
+_FILTER_WORDS, _BITS_PER_ID = 1 << 20, 3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet`` in the folder."""
@@ -62,3 +65,19 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     copies = Window.partitionBy(row[id_column]).orderBy(row[content].desc(), F.to_json(row))
     numbered = named.select(whole_row(named)).withColumn("copy", F.row_number().over(copies))
     return unwrap_row(numbered.where("copy = 1"))
+
+
+def may_be_among(chosen: DataFrame, n_chosen: int, id_column: str) -> Column:
+    """A Bloom filter: true for the ids of the ``chosen`` rows, and for few others.
+
+    Applied before a join, it keeps the texts that have no partner out of the shuffle. Its size is
+    bounded, so beyond some ten million ids it lets more and more through.
+    """
+    n_words = min(n_chosen // 2 + 1, _FILTER_WORDS)
+    word = F.pmod(F.xxhash64(id_column), F.lit(n_words))
+    bits = [f"shiftleft(1L, hash({id_column}, {n}))" for n in range(_BITS_PER_ID)]
+    mask = F.expr(" | ".join(bits))
+    blank = chosen.sparkSession.range(0, n_words, 1, 1).selectExpr("id AS word", "0L AS mask")
+    words = blank.union(chosen.select(word, mask)).groupBy("word").agg(F.bit_or("mask").alias("mask"))
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "mask"))).mask).scalar()
+    return F.get(in_order, word.cast("int")).bitwiseAND(mask) == mask

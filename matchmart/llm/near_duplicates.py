@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.llm.arrays import ArrowColumn, Ragged
 from matchmart.llm.corpus import one_row_per_id
 from matchmart.llm.set_join import link_similar_sets
 from matchmart.llm.words import shingles, split_words
+from matchmart.sources.scratch import materialize, workspace
 
 
 def jaccard_join(documents: DataFrame, n: int = 5, threshold: float = 0.8, **tuning: int) -> DataFrame:
@@ -22,14 +24,12 @@ def jaccard_join(documents: DataFrame, n: int = 5, threshold: float = 0.8, **tun
     without an id are left out and a repeated id counts once. Other columns are ignored, and no
     documents give no rows.
     """
+
+    def shingled(column: ArrowColumn) -> Ragged:
+        return shingles(split_words(column).hashes, n)
+
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
-    linked = link_similar_sets(
-        texts.withColumnRenamed("doc_id", "id"),
-        "text",
-        lambda column: shingles(split_words(column).hashes, n),
-        threshold,
-        **tuning,
-    )
-    return linked.select("id", "size", "component", "n_links").toDF(
-        "doc_id", "n_shingles", "component_id", "n_links"
-    )
+    with workspace(documents.sparkSession) as space:
+        items = texts.toDF("id", "text")
+        groups = link_similar_sets(space, items, "text", shingled, threshold, **tuning).groups()
+        return materialize(groups.toDF("doc_id", "n_shingles", "component_id", "n_links"))

@@ -8,7 +8,6 @@ et al., 2003). Every copy of a passage then has the same anchors, wherever it st
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -72,9 +71,9 @@ class Cutter(NamedTuple):
         """The length of an anchored paragraph, and the least for a line to count as one."""
         return self.passage_words - self.stride + 1
 
-    def most_paragraphs(self, n_bytes: int) -> int:
-        """About how many paragraphs so much text gives if its words are very short."""
-        return math.ceil(n_bytes / self.stride)
+    def paragraphs_in(self, n_bytes: int) -> int:
+        """About how many paragraphs so much text gives: two per stride of five-byte words."""
+        return 2 * n_bytes // (5 * self.stride)
 
     def cut(self, column: ArrowColumn) -> Paragraphs:
         """The lines and the anchored paragraphs of each text."""

@@ -9,19 +9,18 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, map_chunks, mix, numbers, run_starts
-from matchmart.llm.corpus import one_row_per_id, unwrap_row, whole_row
+from matchmart.llm.corpus import may_be_among, one_row_per_id, unwrap_row, whole_row
 from matchmart.llm.paragraphs import Banding, Cutter
-from matchmart.llm.set_join import link_similar_sets
+from matchmart.llm.set_join import exact_threshold, link_similar_sets, unpack
 from matchmart.llm.shared_keys import shared_keys
 from matchmart.llm.spans import merge_spans
+from matchmart.operators.frames import union_all
 from matchmart.operators.graph import component_roots
 from matchmart.operators.skew import sharded_join
 from matchmart.session import run_together
@@ -58,11 +57,14 @@ def find_repeats(
         raise ValueError("A passage must be at least two shingles long")
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text")).toDF("id", "text")
     with workspace(documents.sparkSession) as space:
-        collisions = space.store(_colliding_keys(texts, cutter, banding))
-        paragraphs = space.store(_colliding_paragraphs(texts.join(collisions, "id"), cutter, banding))
+        collisions = _colliding_keys(texts, cutter, banding)
+        collisions, (n_texts,) = space.store_and_measure(collisions, F.count("*"))
+        suspects = texts.where(may_be_among(collisions, n_texts, "id")).join(collisions, "id")
+        paragraphs = space.store(_colliding_paragraphs(suspects, cutter, banding))
+        space.release(collisions)
         classes = space.store(_classes(paragraphs))
         places = space.store(paragraphs.drop("shingles", "keys"))
-        space.release(collisions, paragraphs)
+        space.release(paragraphs)
 
         roots = component_roots(_similar_classes(space, classes, threshold, max_bucket))
         clustered = classes.join(roots.toDF("id", "cluster"), "id", "left").select(
@@ -109,15 +111,15 @@ def _colliding_keys(texts: DataFrame, cutter: Cutter, banding: Banding) -> DataF
         keys = banding.keys(own_shingles)
         # Overlapping paragraphs share keys without repeating anything; one of them stands for all.
         is_echo = np.zeros(keys.shape, bool)
-        for band, band_keys in enumerate(keys.T):
-            leaders = np.maximum.accumulate(run_starts(owners, band_keys) * np.arange(len(keys)))
-            is_echo[:, band] = (leaders != np.arange(len(keys))) & (starts < ends[leaders])
+        for band, of_band in enumerate(keys.T):
+            begins_run = run_starts(owners, of_band)
+            first_of_run = np.maximum.accumulate(begins_run * np.arange(len(keys)))
+            is_echo[:, band] = ~begins_run & (starts < ends[first_of_run])
         offsets = np.searchsorted(owners, np.arange(len(column) + 1)) * banding.bands
         return Ragged(keys.ravel(), offsets).where(~is_echo.ravel())
 
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    entries = shared_keys(texts, "text", band_keys, cutter.most_paragraphs(n_bytes) * banding.bands)
-    return entries.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    return shared_keys(texts, "text", band_keys, cutter.paragraphs_in(n_bytes) * banding.bands)
 
 
 def _colliding_paragraphs(texts: DataFrame, cutter: Cutter, banding: Banding) -> DataFrame:
@@ -160,36 +162,34 @@ def _similar_classes(
     """Edges that connect all colliding classes whose shingles are similar enough."""
     members = classes.select("id", F.explode("keys").alias("key"))
     buckets = members.groupBy("key").count().where("count > 1")
-    members = space.store(sharded_join(members, buckets, "key"))
+    is_crowded = F.col("count") > max_bucket
+    members = sharded_join(members, buckets, "key")
+    members, (n_crowded,) = space.store_and_measure(members, F.count_if(is_crowded))
     sets = classes.select("id", "shingles")
 
     def verify_small_buckets() -> DataFrame:
-        small = members.where(F.col("count") <= max_bucket).select("key", "id")
+        small = members.where(~is_crowded).select("key", "id")
         pairs = small.join(small.toDF("key", "other"), "key").where("id < other")
         pairs = pairs.select("id", "other").distinct()
         compared = pairs.join(sets, "id").join(sets.toDF("other", "other_shingles"), "other")
         return space.store(_verified(compared, threshold))
 
     def join_crowded_buckets() -> DataFrame:
-        crowded = sets.join(members.where(F.col("count") > max_bucket), "id", "left_semi")
-        linked = link_similar_sets(space.store(crowded), "shingles", _unpack, threshold)
-        return linked.select("id", "component")
-
-    verified, joined = run_together(classes.sparkSession, verify_small_buckets, join_crowded_buckets)
-    return verified.union(joined)
-
+        crowded = space.store(sets.join(members.where(is_crowded), "id", "left_semi"))
+        linked = link_similar_sets(space, crowded, "shingles", unpack, threshold)
+        return linked.links.select("id", "root").toDF("id", "other")
 
-def _unpack(column: ArrowColumn) -> Ragged:
-    return Ragged.from_binary(column, np.uint64)
+    jobs = [verify_small_buckets, *([join_crowded_buckets] if n_crowded else [])]
+    return union_all(run_together(classes.sparkSession, *jobs))
 
 
 def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
     """The ``id`` and ``other`` of the pairs whose exact Jaccard similarity reaches the threshold."""
-    bar = Fraction(threshold).limit_denominator(1_000_000)
+    bar = exact_threshold(threshold)
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            both = _unpack(batch["both"])
+            both = unpack(batch["both"])
             union = both.sets().lengths
             is_similar = (both.lengths - union) * bar.denominator >= union * bar.numerator
             yield batch.drop_columns("both").filter(is_similar)

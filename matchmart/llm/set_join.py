@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, count_cells, map_chunks
+from matchmart.llm.corpus import may_be_among
 from matchmart.llm.shared_keys import shared_keys
 from matchmart.llm.tiles import lowest_linked, similar_pairs
 from matchmart.operators.graph import component_roots
 from matchmart.operators.skew import sharded_join
 from matchmart.session import run_together
-from matchmart.sources.scratch import materialize, workspace
+from matchmart.sources.scratch import Workspace, materialize, workspace
 
 # Gives each value of a column its elements: well-mixed 64-bit hashes, in any order, repeats allowed.
 Elements = Callable[[ArrowColumn], Ragged]
@@ -40,7 +42,38 @@ Elements = Callable[[ArrowColumn], Ragged]
 _ELEMENTS_PER_WITNESS = 20
 
 
+class SetLinks(NamedTuple):
+    """Stored tables: a profile per item, a matrix row per distinct set, and what the tiles found.
+
+    ``links`` has, per tile and linked row, its ``n_links`` there and a ``root`` it is joined to.
+    """
+
+    profiles: DataFrame
+    rows: DataFrame
+    links: DataFrame
+
+    def groups(self) -> DataFrame:
+        """Per item its ``id``, the ``size`` of its set, its ``component`` and its ``n_links``.
+
+        The component is the lowest id that a chain of links leads to.
+        """
+        roots = component_roots(self.links.select("id", "root")).toDF("id", "component")
+        totals = self.links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+        component = F.coalesce("component", "id").alias("component")
+        n_links = F.zeroifnull("n_links")
+        outcomes = (
+            self.rows.join(totals, "id", "left")
+            .join(roots, "id", "left")
+            .select("fingerprint", component, (n_links + F.col("copies") - 1).alias("n_links"))
+            .where("n_links > 0")
+        )
+        items = self.profiles.select("id", "fingerprint", "size")
+        joined = sharded_join(items, outcomes, "fingerprint", "left")
+        return joined.select("id", "size", component, n_links.alias("n_links"))
+
+
 def link_similar_sets(
+    space: Workspace,
     items: DataFrame,
     column: str,
     elements: Elements,
@@ -48,37 +81,42 @@ def link_similar_sets(
     block_rows: int = 512,
     block_elements: int = 1 << 18,
     frequency_bits: int = 20,
-) -> DataFrame:
+) -> SetLinks:
     """Link the items, each with a unique ``id``, whose sets reach a Jaccard ``threshold``.
 
-    Returns per item its ``id``, the ``size`` of its set, its ``n_links`` and its ``component``: the
-    lowest id that a chain of links leads to. An empty set links with nothing.
-
-    Blocks hold about ``block_rows`` sets or ``block_elements`` elements at most. Rarity is judged
-    from 2 ** ``frequency_bits`` counters over all elements, which every task receives. These three
-    change the cost, never the result.
+    An empty set links with nothing. Blocks hold about ``block_rows`` sets or ``block_elements``
+    elements at most. Rarity is judged from 2 ** ``frequency_bits`` counters over all elements,
+    which every task receives. These three change the cost, never the result.
     """
+    bar = exact_threshold(threshold)
+    profiles = space.store(_profiles(items, column, elements, bar, frequency_bits))
+    prefix_bytes = F.zeroifnull(F.sum(F.length("prefix")))
+    rows, (n_bytes,) = space.store_and_measure(_distinct_sets(profiles), prefix_bytes)
+
+    sharing = rows.join(shared_keys(rows, "prefix", unpack, n_bytes // 8), "id")
+    linkable = sharing.where("size(keys) >= needed").drop("fingerprint", "prefix")
+    linkable, (n_linkable,) = space.store_and_measure(linkable, F.count("*"))
+    led = space.store(_with_leaders(linkable))
+    members = space.store(_deal_blocks(led, block_rows, block_elements))
+
+    candidates = items.where(may_be_among(members, n_linkable, "id"))
+    tiles, blocks = run_together(
+        items.sparkSession,
+        lambda: space.store(_possible_tiles(members, bar)),
+        lambda: space.store(_block_matrices(candidates, column, elements, members)),
+    )
+    return SetLinks(profiles, rows, space.store(_multiply(tiles, blocks, bar)))
+
+
+def exact_threshold(threshold: float) -> Fraction:
+    """The threshold as a fraction, so that a similarity of exactly that much is never missed."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    spark, bar = items.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
-    with workspace(spark) as space:
-        profiles = space.store(_profiles(items, column, elements, bar, frequency_bits))
-        rows, (n_entries,) = space.store_and_measure(
-            _distinct_sets(profiles), F.zeroifnull(F.sum(F.length("prefix") / 8)).cast("long")
-        )
-        entries = space.store(shared_keys(rows, "prefix", _unpack, n_entries))
-        members = space.store(_linkable_rows(entries, rows))
-        members = space.store(_deal_blocks(members, block_rows, block_elements))
-        tiles, blocks = run_together(
-            spark,
-            lambda: space.store(_possible_tiles(entries, members, bar)),
-            lambda: space.store(_block_matrices(items, column, elements, members)),
-        )
-        links = space.store(_multiply(tiles, blocks, bar))
-        return materialize(_components(profiles, rows, links))
+    return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _unpack(column: ArrowColumn) -> Ragged:
+def unpack(column: ArrowColumn) -> Ragged:
+    """The sets of a binary column of packed 64-bit hashes."""
     return Ragged.from_binary(column, np.uint64)
 
 
@@ -122,16 +160,13 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
-def _linkable_rows(entries: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows that share enough of their prefix, each with its most shared element as ``leader``."""
-    popularity = entries.groupBy("key").count()
-    sharing = (
-        sharded_join(entries, popularity, "key")
-        .groupBy("id")
-        .agg(F.count("*").alias("shared"), F.max(F.struct("count", "key")).key.alias("leader"))
-    )
-    linkable = rows.join(sharing, "id").where("shared >= needed")
-    return linkable.select("id", "size", "needed", "copies", "leader")
+def _with_leaders(rows: DataFrame) -> DataFrame:
+    """Add each row's ``leader``: the most shared of its ``keys``, on which near copies agree."""
+    entries = rows.select("id", F.explode("keys").alias("key"))
+    # The fraction breaks ties, and unlike a struct it keeps the aggregation hash-based.
+    standing = F.col("count") + F.pmod("key", F.lit(1 << 20)) / (1 << 20)
+    counted = sharded_join(entries, entries.groupBy("key").count(), "key")
+    return rows.join(counted.groupBy("id").agg(F.max_by("key", standing).alias("leader")), "id")
 
 
 def _deal_blocks(members: DataFrame, block_rows: int, block_elements: int) -> DataFrame:
@@ -139,14 +174,14 @@ def _deal_blocks(members: DataFrame, block_rows: int, block_elements: int) -> Da
     filled = F.greatest(F.count("*") / block_rows, F.sum("size") / block_elements)
     leaders = members.groupBy("leader").agg(F.ceil(filled).alias("n_blocks"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), "n_blocks"))
-    dealt = sharded_join(members, leaders, "leader")
-    return dealt.select("id", "size", "needed", "copies", block.alias("block"))
+    dealt = sharded_join(members, leaders, "leader").withColumn("block", block)
+    return dealt.drop("leader", "n_blocks")
 
 
-def _possible_tiles(entries: DataFrame, members: DataFrame, bar: Fraction) -> DataFrame:
+def _possible_tiles(members: DataFrame, bar: Fraction) -> DataFrame:
     """The pairs of blocks, ``left`` <= ``right``, whose sizes and prefixes allow a link."""
     incidence = (
-        entries.join(members, "id")
+        members.withColumn("key", F.explode("keys"))
         .groupBy("key", "block")
         .agg(
             F.count("*").alias("n_rows"),
@@ -159,10 +194,11 @@ def _possible_tiles(entries: DataFrame, members: DataFrame, bar: Fraction) -> Da
         f"{one}.largest * {bar.denominator} >= {other}.smallest * {bar.numerator}"
         for one, other in ("ab", "ba")
     )
+    has_pairs = "a.block < b.block OR a.block = b.block AND a.n_rows + b.n_rows > 2"
     return (
         incidence.alias("a")
         .join(incidence.alias("b"), "key")
-        .where(f"(a.block < b.block OR a.block = b.block AND a.n_rows > 1) AND {sizes_fit}")
+        .where(f"({has_pairs}) AND {sizes_fit}")
         .groupBy(F.col("a.block").alias("left"), F.col("b.block").alias("right"))
         .agg((F.count("*") >= F.min(F.greatest("a.needed", "b.needed"))).alias("is_possible"))
         .where("is_possible")
@@ -186,7 +222,7 @@ def _block_matrices(
 
 
 def _multiply(tiles: DataFrame, blocks: DataFrame, bar: Fraction) -> DataFrame:
-    """Per tile and linked row: its ``n_links`` to other sets, and a ``root`` it is joined to."""
+    """Bring each tile its two blocks, and spread the tiles evenly, however many share a block."""
     halves = tiles.join(blocks.toDF("left", "left_rows"), "left")
     operands = halves.join(blocks.toDF("right", "right_rows"), "right")
     spread = operands.repartition("left", "right")
@@ -196,7 +232,7 @@ def _multiply(tiles: DataFrame, blocks: DataFrame, bar: Fraction) -> DataFrame:
 def _tile_links(bar: Fraction, batches: Batches) -> Batches:
     def operand(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, Ragged]:
         ids, copies, sets = rows.values.flatten()
-        return ids.to_numpy(), copies.to_numpy(), _unpack(sets)
+        return ids.to_numpy(), copies.to_numpy(), unpack(sets)
 
     def links(left_rows: pa.ListScalar, right_rows: pa.ListScalar) -> np.ndarray:
         (ids, copies, left), (right_ids, right_copies, right) = map(operand, (left_rows, right_rows))
@@ -213,26 +249,3 @@ def _tile_links(bar: Fraction, batches: Batches) -> Batches:
     for batch in batches:
         found = np.hstack(list(map(links, batch["left_rows"], batch["right_rows"])))
         yield pa.record_batch(list(found), names=["id", "n_links", "root"])
-
-
-def _components(profiles: DataFrame, rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Carry each matrix row's links and component back to all items with its set."""
-    roots = component_roots(links.select("id", "root")).toDF("id", "component")
-    totals = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    outcomes = (
-        rows.join(totals, "id", "left")
-        .join(roots, "id", "left")
-        .select(
-            "fingerprint",
-            (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component"),
-        )
-        .where("n_links > 0")
-    )
-    items = profiles.select("id", "fingerprint", "size")
-    return sharded_join(items, outcomes, "fingerprint", "left").select(
-        "id",
-        "size",
-        F.zeroifnull("n_links").alias("n_links"),
-        F.coalesce("component", "id").alias("component"),
-    )

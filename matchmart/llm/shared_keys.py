@@ -11,6 +11,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, map_chunks, mix, numbers, run_offsets
 from matchmart.session import SHUFFLE_PARTITIONS
@@ -24,10 +25,19 @@ _REMEMBERED_KEYS = 1 << 18
 def shared_keys(
     rows: DataFrame, column: str, keys_of: Callable[[ArrowColumn], Ragged], n_entries: int
 ) -> DataFrame:
-    """The ``id`` and ``key`` of every entry whose key some other row has too.
+    """Per ``id``, those of its ``keys`` that some other entry has too, if there are any.
 
-    ``keys_of`` gives the distinct 64-bit keys of each value in the column. The estimate
-    ``n_entries`` only sets the number of buckets.
+    ``keys_of`` gives the 64-bit keys of each value in the column. The estimate ``n_entries`` only
+    sets the number of buckets.
+    """
+    entries = shared_entries(rows, column, keys_of, n_entries)
+    return entries.repartition("id").groupBy("id").agg(F.collect_list("key").alias("keys"))
+
+
+def shared_entries(
+    rows: DataFrame, column: str, keys_of: Callable[[ArrowColumn], Ragged], n_entries: int
+) -> DataFrame:
+    """The same as :func:`shared_keys`, with one row per ``id`` and ``key``.
 
     A task that meets a key twice knows it to be shared. It sends one such entry to the key's bucket,
     to tell the others, and scatters the rest by id, so a dominant key fills no bucket.
@@ -52,7 +62,7 @@ def shared_keys(
 
     schema = "bucket long, keys binary, ids binary, known binary"
     packed = map_chunks(rows.select("id", column), column, send, schema)
-    return packed.groupBy("bucket").applyInArrow(_shared_entries, "id long, key long")
+    return packed.groupBy("bucket").applyInArrow(_shared_in_bucket, "id long, key long")
 
 
 def _has_equal_neighbour(ascending: np.ndarray) -> np.ndarray:
@@ -69,7 +79,7 @@ def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], **values})
 
 
-def _shared_entries(bucket: pa.Table) -> pa.Table:
+def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     keys, ids = (Ragged.from_binary(bucket[name], np.int64).values for name in ("keys", "ids"))
     order = np.argsort(keys)
     is_shared = Ragged.from_binary(bucket["known"], bool).values.copy()
