@@ -142,7 +142,7 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """The places that sort keys below 2^31 and keep equal ones in order, faster than ``argsort``."""
+    """A faster stable ``argsort`` for keys from 0 to 2^31."""
     return np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 
@@ -209,8 +209,9 @@ def count_cells(
         return pa.table({"first": stripe["first"][:1], "n": [totals.astype(np.int64).tobytes()]})
 
     partial = map_chunks(rows.select(column), column, count, "first long, places binary, n binary")
+    summed = partial.groupBy("first").applyInArrow(add_up, "first long, n binary")
     totals = np.zeros(n_cells, np.int64)
-    for first, packed in partial.groupBy("first").applyInArrow(add_up, "first long, n binary").collect():
+    for first, packed in summed.collect():
         stripe = np.frombuffer(packed, np.int64)
         totals[first : first + len(stripe)] = stripe
     return totals

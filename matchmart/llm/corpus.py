@@ -78,6 +78,8 @@ def may_be_among(chosen: DataFrame, n_chosen: int, id_column: str) -> Column:
     bits = [f"shiftleft(1L, hash({id_column}, {n}))" for n in range(_BITS_PER_ID)]
     mask = F.expr(" | ".join(bits))
     blank = chosen.sparkSession.range(0, n_words, 1, 1).selectExpr("id AS word", "0L AS mask")
-    words = blank.union(chosen.select(word, mask)).groupBy("word").agg(F.bit_or("mask").alias("mask"))
+    words = blank.union(chosen.select(word, mask)).groupBy("word").agg(
+        F.bit_or("mask").alias("mask")
+    )
     in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "mask"))).mask).scalar()
     return F.get(in_order, word.cast("int")).bitwiseAND(mask) == mask

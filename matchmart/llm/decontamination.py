@@ -16,10 +16,14 @@ def scan_for_leaks(
 ) -> DataFrame:
     """:func:`find_leaks` with an index that is built for this one search and then dropped."""
     with workspace(documents.sparkSession) as space:
-        return find_leaks(PhraseIndex.build(documents, space.path("index")), benchmark, window, slop)
+        return find_leaks(
+            PhraseIndex.build(documents, space.path("index")), benchmark, window, slop
+        )
 
 
-def find_leaks(index: PhraseIndex, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+def find_leaks(
+    index: PhraseIndex, benchmark: DataFrame, window: int = 10, slop: int = 0
+) -> DataFrame:
     """Search the indexed documents for every ``window`` consecutive words of every item.
 
     ``benchmark`` has ``item_id`` and ``text``. A shorter item is one window. With a ``slop``, so

@@ -121,7 +121,9 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     copies = copies.select("row", "size", words_left.alias("words"))
 
     is_cut, words = F.col("words") < F.col("size"), F.col("words").cast("int")
-    beginning = F.array_join(F.slice(F.split("row.text", F.lit(_WORD_END), words + 1), 1, words), "")
+    beginning = F.array_join(
+        F.slice(F.split("row.text", F.lit(_WORD_END), words + 1), 1, words), ""
+    )
     cut = F.col("row").withField("text", beginning)
     if "n_chars" in documents.columns:
         n_chars = F.length(beginning).cast(documents.schema["n_chars"].dataType)

@@ -12,7 +12,9 @@ from matchmart.llm.words import shingles, split_words
 from matchmart.sources.scratch import materialize, workspace
 
 
-def jaccard_join(documents: DataFrame, n: int = 5, threshold: float = 0.8, **tuning: int) -> DataFrame:
+def jaccard_join(
+    documents: DataFrame, n: int = 5, threshold: float = 0.8, **tuning: int
+) -> DataFrame:
     """Link all documents (doc_id, text) whose sets of ``n``-word shingles are that similar.
 
     Words lie between ASCII white space and have A to Z in lower case. Returns per document its

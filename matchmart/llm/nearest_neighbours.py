@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import Batches, Ragged, limit_batch_bytes, numbers, pieces, run_offsets
@@ -52,7 +52,9 @@ class VectorIndex:
         longest = F.coalesce(F.max(F.size("vector")), F.lit(1))
         rows, (dimensions,) = materialize_and_measure(_usable(embeddings), longest)
         rows = rows.withColumn("vector", _resized(dimensions))
-        distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.lit(0).alias("list"))
+        distinct = rows.groupBy("vector").agg(
+            F.min("vec_id").alias("vec_id"), F.lit(0).alias("list")
+        )
         numbered = number_rows(distinct, ["list"], ["vec_id"], "number", ["vector"])
         nodes = numbered.select((F.col("number") - 1).alias("node"), "vector")
         nodes, (n_nodes,) = materialize_and_measure(nodes, F.count("*"))
@@ -75,7 +77,7 @@ class VectorIndex:
             found = found.select("vec_id", F.inline("best")).toDF("query_id", "node", "score")
             # Of equal vectors only the lowest ids can be among the nearest.
             members = top_n(self.rows, ["vector"], ["vec_id"], k + 1).join(self.nodes, "vector")
-            others = found.join(members.select("node", "vec_id"), "node").where("vec_id != query_id")
+            others = found.join(members.drop("vector"), "node").where("vec_id != query_id")
             ranked = top_n(others, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
             return materialize(ranked.select("query_id", "rank", "vec_id", "score"))
 
@@ -88,53 +90,59 @@ class VectorIndex:
         by_node = F.sort_array(F.collect_list(F.struct("node", "vector")))
         blocks = self.nodes.groupBy((F.col("node") % n_blocks).alias("block"))
         blocks = space.store(blocks.agg(F.flatten(by_node.vector).alias("vector")))
-        vector = f"vector {queries.schema['vector'].dataType.simpleString()}"
 
-        entries = F.array_compact(F.array_append(random_nodes("query", beam, self.n_nodes), F.col("node")))
+        entries = F.array_append(random_nodes("query", beam, self.n_nodes), F.col("node"))
         beams = queries.join(self.nodes, "vector", "left").select(
             "query",
             "vector",
             F.array().cast("array<long>").alias("nodes"),
             F.array().cast("array<double>").alias("scores"),
-            entries.alias("fresh"),
+            F.lit(-math.inf).alias("floor"),
+            F.array_compact(entries).alias("fresh"),
         )
-        n_walking = F.count_if(F.size("fresh") > 0)
-        beams, (walking,) = space.store_and_measure(beams.where(F.lit(self.n_nodes > 0)), n_walking)
+        is_walking = F.size("fresh") > 0
+        beams = beams.where(F.lit(self.n_nodes > 0))
+        beams, (walking,) = space.store_and_measure(beams, F.count_if(is_walking))
         most_links = self.links.agg(F.max(F.size("links"))).first()[0] or 1
-        limit_batch_bytes(queries.sparkSession)
         finished = []
         while walking:
-            finished.append(beams.where("size(fresh) = 0"))
+            finished.append(beams.where(~is_walking))
             n_lanes = math.ceil(walking * beam * most_links / _LINKS_PER_LANE)
             lane = F.pmod(F.xxhash64("query"), F.lit(n_lanes))
-            active = beams.where("size(fresh) > 0").withColumn("lane", lane)
-            steps = beams.select("query", F.explode("fresh").alias("node")).join(self.links, "node", "left")
-            reached = steps.select(
-                F.col("query").alias("walker"),
-                lane.alias("lane"),
-                F.array_append(F.coalesce("links", F.array().cast("array<long>")), F.col("node")).alias("links"),
-            )
-            requests = active.groupBy("lane").cogroup(reached.groupBy("lane")).applyInArrow(
-                partial(_requests, n_blocks, beam),
-                f"block long, query long, {vector}, floor double, nodes array<long>",
-            )
-            scored = (
-                union_all([requests, blocks])
-                .repartition("block")
-                .sortWithinPartitions("block", F.isnotnull("query"))
-                .mapInArrow(partial(_score, n_blocks), "query long, nodes array<long>, scores array<double>")
-                .withColumn("lane", lane)
+            scored = self._score_links(beams.where(is_walking), lane, blocks, n_blocks)
+            advanced = _by_lane(beams.where(is_walking), scored, lane).applyInArrow(
+                partial(_advance, wanted, beam), beams.schema
             )
-            advanced = active.groupBy("lane").cogroup(scored.groupBy("lane")).applyInArrow(
-                partial(_advance, wanted, beam),
-                f"query long, {vector}, nodes array<long>, scores array<double>, fresh array<long>",
-            )
-            beams, (walking,) = space.store_and_measure(advanced, n_walking)
+            beams, (walking,) = space.store_and_measure(advanced, F.count_if(is_walking))
         return union_all([*finished, beams])
 
+    def _score_links(
+        self, beams: DataFrame, lane: Column, blocks: DataFrame, n_blocks: int
+    ) -> DataFrame:
+        """Those of the fresh nodes and their links that are good enough for each query's beam."""
+        steps = beams.select("query", F.explode("fresh").alias("node"))
+        links = F.array_append(F.coalesce("links", F.array().cast("array<long>")), F.col("node"))
+        reached = steps.join(self.links, "node", "left").select("query", links.alias("links"))
+        vector = beams.schema["vector"].dataType.simpleString()
+        requests = _by_lane(beams, reached, lane).applyInArrow(
+            partial(_requests, n_blocks),
+            f"block long, query long, vector {vector}, floor double, nodes array<long>",
+        )
+        limit_batch_bytes(beams.sparkSession)
+        served = union_all([requests, blocks]).repartition("block")
+        return served.sortWithinPartitions("block", F.isnotnull("query")).mapInArrow(
+            partial(_score, n_blocks), "query long, nodes array<long>, scores array<double>"
+        )
+
+
+def _by_lane(beams: DataFrame, news: DataFrame, lane: Column) -> PandasCogroupedOps:
+    """Bring a bounded number of beams together with the rows that concern their queries."""
+    renamed = news.toDF(*news.columns).withColumn("lane", lane)
+    return beams.withColumn("lane", lane).groupBy("lane").cogroup(renamed.groupBy("lane"))
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    """The ``vec_id`` and ``vector`` of the rows that take part. Single precision travels as it is."""
+    """The ``vec_id`` and ``vector`` of the rows that take part, in their own precision."""
     kind = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
     rows = embeddings.selectExpr("vec_id::long AS vec_id", f"embedding::array<{kind}> AS vector")
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
@@ -147,25 +155,23 @@ def _resized(dimensions: int) -> Column:
     return F.slice(F.concat("vector", padding), 1, dimensions).alias("vector")
 
 
-def _requests(n_blocks: int, beam: int, beams: pa.Table, reached: pa.Table) -> pa.Table:
+def _requests(n_blocks: int, beams: pa.Table, reached: pa.Table) -> pa.Table:
     """One row per query and block, with the nodes to score there and the score to reach."""
-    beams, reached = beams.sort_by("query"), reached.sort_by("walker")
+    beams, reached = beams.sort_by("query"), reached.sort_by("query")
     links = Ragged.from_list(reached["links"])
     # Numbered block by block, a query's nodes sort into one run per block.
     stride = links.values.max() // n_blocks + 1
     by_block = links.values % n_blocks * stride + links.values // n_blocks
-    candidates = Ragged(by_block, links.offsets[run_offsets(numbers(reached["walker"]))]).sets()
+    candidates = Ragged(by_block, links.offsets[run_offsets(numbers(reached["query"]))]).sets()
     blocks, slots = np.divmod(candidates.values, stride)
     offsets = run_offsets(candidates.owners, blocks)
     askers = candidates.owners[offsets[:-1]]
-    scores = Ragged.from_list(beams["scores"])
-    floors = [row[-1] if len(row) == beam else -math.inf for row in scores.rows()]
     return pa.table(
         {
             "block": blocks[offsets[:-1]],
             "query": beams["query"].take(askers),
             "vector": beams["vector"].take(askers),
-            "floor": np.array(floors)[askers],
+            "floor": beams["floor"].take(askers),
             "nodes": Ragged(slots * n_blocks + blocks, offsets).to_list(),
         }
     )
@@ -203,12 +209,14 @@ def _advance(wanted: int, beam: int, beams: pa.Table, scored: pa.Table) -> pa.Ta
     n_old, leading = nodes.offsets[len(beams)], places.heads(wanted)
     goes_on = leading.sums(leading.values >= n_old) > 0
     kept = Ragged(nodes.values[places.values], places.offsets)
+    worst = scores.values[places.values[places.offsets[1:] - 1]]
     return pa.table(
         {
             "query": beams["query"],
             "vector": beams["vector"],
             "nodes": kept.to_list(),
             "scores": Ragged(scores.values[places.values], places.offsets).to_list(),
+            "floor": np.where(places.lengths == beam, worst, -np.inf),
             "fresh": kept.where((places.values >= n_old) & goes_on[places.owners]).to_list(),
         }
     )

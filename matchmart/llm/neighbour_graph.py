@@ -78,7 +78,9 @@ def descend(
     links = nodes.select("node", random_nodes("node", 2 * degree, n_nodes).alias("links"))
     with workspace(nodes.sparkSession) as space:
         lists = space.store(
-            nodes.selectExpr("node", "array()::array<long> AS neighbours", "array()::array<double> AS scores")
+            nodes.selectExpr(
+                "node", "array()::array<long> AS neighbours", "array()::array<double> AS scores"
+            )
         )
         replaced = math.inf
         while replaced > tolerance * degree * n_nodes:
@@ -107,7 +109,9 @@ def descend(
 def _both_directions(lists: DataFrame, degree: int) -> DataFrame:
     """A hub's incoming links are cut to the best before the shuffle; their owners keep them."""
     edges = lists.select("node", F.inline(F.arrays_zip("neighbours", "scores")))
-    best = top_n(edges.toDF("chooser", "node", "score"), ["node"], [F.desc("score"), "chooser"], degree)
+    best = top_n(
+        edges.toDF("chooser", "node", "score"), ["node"], [F.desc("score"), "chooser"], degree
+    )
     incoming = best.groupBy("node").agg(F.collect_list("chooser").alias("choosers"))
     links = F.array_union("neighbours", F.coalesce("choosers", F.array()))
     return lists.join(incoming, "node", "left").select("node", F.sort_array(links).alias("links"))
@@ -118,8 +122,8 @@ def _introduce(pivots: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     if not len(members):
         return _as_lists(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), degree)[0]
     members = members.sort_by("node")
-    nodes, floors, vectors = numbers(members["node"]), numbers(members["floor"]), matrix(members["vector"])
-    links = Ragged.from_list(pivots["links"])
+    nodes, floors = numbers(members["node"]), numbers(members["floor"])
+    vectors, links = matrix(members["vector"]), Ragged.from_list(pivots["links"])
     width = links.lengths.max()
     is_seated = np.arange(width) < links.lengths[:, None]
     seats = np.zeros(is_seated.shape, np.int64)
@@ -134,7 +138,9 @@ def _introduce(pivots: pa.Table, members: pa.Table, degree: int) -> pa.Table:
         bar = np.sort(scores, axis=2)[:, :, -min(_INTRODUCTIONS, width)]
         bar = np.maximum(bar, np.nextafter(floors[group], np.inf))
         pivot, one, other = np.nonzero(scores >= bar[:, :, None])
-        found.append((nodes[group[pivot, one]], nodes[group[pivot, other]], scores[pivot, one, other]))
+        found.append(
+            (nodes[group[pivot, one]], nodes[group[pivot, other]], scores[pivot, one, other])
+        )
     return _as_lists(*map(np.concatenate, zip(*found, strict=True)), degree)[0]
 
 
@@ -144,7 +150,9 @@ def _merge(degree: int, lists: pa.Table, proposals: pa.Table) -> pa.Table:
     neighbours, scores = Ragged.from_list(both["neighbours"]), Ragged.from_list(both["scores"])
     owners = numbers(both["node"])[neighbours.owners]
     merged, kept = _as_lists(owners, neighbours.values, scores.values, degree)
-    return merged.append_column("replaced", [kept.sums(kept.values >= neighbours.offsets[len(lists)])])
+    return merged.append_column(
+        "replaced", [kept.sums(kept.values >= neighbours.offsets[len(lists)])]
+    )
 
 
 def _as_lists(

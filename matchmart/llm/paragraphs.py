@@ -84,13 +84,14 @@ class Cutter(NamedTuple):
         line_starts = lines.values - words.hashes.offsets[lines.owners]
         line_ends = line_starts + np.diff(lines.values, append=len(words.starts))
         owners, starts = self._anchors(grams)
-        spans = np.hstack(
-            [(lines.owners, line_starts, line_ends), (owners, starts, starts + self.paragraph_words)]
-        )
-        spans = spans[:, (spans[2] - spans[1] >= self.paragraph_words) & (spans[2] <= n_words[spans[0]])]
+        anchored = (owners, starts, starts + self.paragraph_words)
+        owners, starts, ends = spans = np.hstack([(lines.owners, line_starts, line_ends), anchored])
+        spans = spans[:, (ends - starts >= self.paragraph_words) & (ends <= n_words[owners])]
         spans = spans[:, np.lexsort(spans[::-1])]
         owners, starts, ends = spans[:, run_starts(*spans)]
-        own = slices(grams.values, grams.offsets[owners] + starts, ends - starts - self.shingle_words + 1)
+        own = slices(
+            grams.values, grams.offsets[owners] + starts, ends - starts - self.shingle_words + 1
+        )
         return Paragraphs(owners, starts, ends, own)
 
     def _anchors(self, grams: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -100,11 +101,13 @@ class Cutter(NamedTuple):
             return owners[:0], owners[:0]
         lowest = _sliding(np.minimum, grams.values, self.stride)
         lowest[owners[: len(lowest)] != owners[reach:]] = 0
-        anchors = np.flatnonzero(_sliding(np.maximum, np.pad(lowest, reach), self.stride) == grams.values)
+        anchors = np.flatnonzero(
+            _sliding(np.maximum, np.pad(lowest, reach), self.stride) == grams.values
+        )
         owners = owners[anchors]
         starts = anchors - grams.offsets[owners]
 
-        # Where a few words repeat over and over, every shingle is lowest. Thin equal paragraphs out.
+        # Where a word repeats over and over, every shingle is lowest. Thin equal paragraphs out.
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(grams.values)))
         ends = np.minimum(anchors + self.paragraph_words - self.shingle_words + 1, len(sums) - 1)
         is_new = run_starts(owners, sums[ends] - sums[anchors], 2 * starts // self.stride)

@@ -24,7 +24,9 @@ from matchmart.llm.corpus import one_row_per_id
 from matchmart.llm.words import ALPHANUMERIC, split_words
 from matchmart.sources.scratch import materialize, materialize_and_measure
 
-_INDEX_SCHEMA = "segment long, term long, n long, gaps binary, doc_ids array<long>, words array<long>"
+_INDEX_SCHEMA = (
+    "segment long, term long, n long, gaps binary, doc_ids array<long>, words array<long>"
+)
 _MATCH_COLUMNS = ("doc_id", "phrase_id", "start", "end")
 
 # Bounds on what one task holds: phrases per segment, and positions being tested.
@@ -185,7 +187,8 @@ def _search_segment(segment: pa.Table, probes: pa.Table, slop: int) -> pa.Table:
     found = [np.empty((len(_MATCH_COLUMNS), 0), np.int64)]
     if len(probes):
         postings, phrases = _PostingLists(segment), Ragged.from_list(probes["terms"])
-        doc_ids, phrase_ids = Ragged.from_list(segment["doc_ids"]).values, numbers(probes["phrase_id"])
+        phrase_ids = numbers(probes["phrase_id"])
+        doc_ids = Ragged.from_list(segment["doc_ids"]).values
         doc_starts = np.concatenate(([0], np.cumsum(Ragged.from_list(segment["words"]).values)))
         for length in np.unique(phrases.lengths):
             alike = np.flatnonzero(phrases.lengths == length)
@@ -210,7 +213,8 @@ def _occurrences(
     origin = anchors.values - by_rarity[phrase, 0]
     for rank in range(1, length):
         slot = by_rarity[phrase, rank]
-        is_near = postings.first_from(lists[phrase, slot], origin + slot - slop) <= origin + slot + slop
+        expected = origin + slot
+        is_near = postings.first_from(lists[phrase, slot], expected - slop) <= expected + slop
         phrase, origin = phrase[is_near], origin[is_near]
     if slop == 0:
         return np.stack([phrase, origin, origin + length - 1])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import string
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, map_chunks, mix, numbers, run_starts

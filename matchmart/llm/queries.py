@@ -76,7 +76,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +131,6 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
-    return near_duplicates.jaccard_join(read_table(spark, data_dir, "documents"), n=3, threshold=0.9)
+    return near_duplicates.jaccard_join(
+        read_table(spark, data_dir, "documents"), n=3, threshold=0.9
+    )

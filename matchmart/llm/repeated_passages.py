@@ -55,7 +55,7 @@ def find_repeats(
     cutter, banding = Cutter(passage_words, shingle_words), Banding.tuned(threshold, recall)
     if cutter.stride < max(shingle_words, 2):
         raise ValueError("A passage must be at least two shingles long")
-    texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text")).toDF("id", "text")
+    texts = one_row_per_id(documents.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
     with workspace(documents.sparkSession) as space:
         collisions = _colliding_keys(texts, cutter, banding)
         collisions, (n_texts,) = space.store_and_measure(collisions, F.count("*"))
@@ -92,7 +92,9 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
         return ~F.exists("spans", lambda span: (span.start <= place) & (place < span.end))
 
     documents = one_row_per_id(documents)
-    marked = documents.select("doc_id", whole_row(documents)).join(merge_spans(repeats), "doc_id", "left")
+    marked = documents.select("doc_id", whole_row(documents)).join(
+        merge_spans(repeats), "doc_id", "left"
+    )
     words = F.filter(F.regexp_extract_all("row.text", F.lit(_WORD_AND_SPACE), 0), stays)
     rest = F.concat(F.regexp_extract("row.text", _LEADING_SPACE, 0), F.array_join(words, ""))
     text = F.when(F.col("spans").isNotNull(), rest).otherwise(F.col("row.text"))
@@ -132,8 +134,11 @@ def _colliding_paragraphs(texts: DataFrame, cutter: Cutter, banding: Banding) ->
             collides = np.isin(keys, Ragged.from_list(batch["keys"]).values)
             chosen = np.flatnonzero(collides.any(axis=1))
             sets = own_shingles.take(chosen).sets()
-            halves = [np.add.reduceat(each, sets.offsets[:-1]) for each in (sets.values, mix(sets.values))]
+            halves = [
+                np.add.reduceat(each, sets.offsets[:-1]) for each in (sets.values, mix(sets.values))
+            ]
             fingerprints = Ragged(np.column_stack(halves).ravel(), 2 * np.arange(len(chosen) + 1))
+            shared = Ragged.of_lengths(keys[collides], collides.sum(axis=1)[chosen])
             yield pa.record_batch(
                 {
                     "doc_id": numbers(batch["id"])[owners[chosen]],
@@ -141,11 +146,12 @@ def _colliding_paragraphs(texts: DataFrame, cutter: Cutter, banding: Banding) ->
                     "end": ends[chosen],
                     "fingerprint": fingerprints.to_binary(),
                     "shingles": sets.to_binary(),
-                    "keys": Ragged.of_lengths(keys[collides], collides.sum(axis=1)[chosen]).to_list(),
+                    "keys": shared.to_list(),
                 }
             )
 
-    schema = "doc_id long, start long, end long, fingerprint binary, shingles binary, keys array<long>"
+    place = "doc_id long, start long, end long"
+    schema = f"{place}, fingerprint binary, shingles binary, keys array<long>"
     return map_chunks(texts, "text", rebuild, schema)
 
 
@@ -184,7 +190,7 @@ def _similar_classes(
 
 
 def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The ``id`` and ``other`` of the pairs whose exact Jaccard similarity reaches the threshold."""
+    """The ``id`` and ``other`` of the pairs whose exact similarity reaches the threshold."""
     bar = exact_threshold(threshold)
 
     def verify(batches: Batches) -> Batches:

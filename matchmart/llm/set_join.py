@@ -33,9 +33,9 @@ from matchmart.llm.tiles import lowest_linked, similar_pairs
 from matchmart.operators.graph import component_roots
 from matchmart.operators.skew import sharded_join
 from matchmart.session import run_together
-from matchmart.sources.scratch import Workspace, materialize, workspace
+from matchmart.sources.scratch import Workspace
 
-# Gives each value of a column its elements: well-mixed 64-bit hashes, in any order, repeats allowed.
+# Gives each value of a column its elements: well-mixed 64-bit hashes, which may repeat.
 Elements = Callable[[ArrowColumn], Ragged]
 
 # Similar sets are made to share one more prefix element for every so many elements they must share.
@@ -123,13 +123,15 @@ def unpack(column: ArrowColumn) -> Ragged:
 def _profiles(
     items: DataFrame, column: str, elements: Elements, bar: Fraction, frequency_bits: int
 ) -> DataFrame:
-    """Each set's fingerprint, size and rarest elements, ``needed`` of which a similar set shares."""
+    """Each set's fingerprint, size and rarest elements, of which a link shares ``needed``."""
     shift = np.uint64(64 - frequency_bits)
 
     def cells(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> shift).view(np.int64)
 
-    counts = count_cells(items, column, lambda each: cells(elements(each).values), 1 << frequency_bits)
+    counts = count_cells(
+        items, column, lambda each: cells(elements(each).values), 1 << frequency_bits
+    )
     ranks = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
 
     def profile(batches: Batches) -> Batches:
@@ -235,7 +237,9 @@ def _tile_links(bar: Fraction, batches: Batches) -> Batches:
         return ids.to_numpy(), copies.to_numpy(), unpack(sets)
 
     def links(left_rows: pa.ListScalar, right_rows: pa.ListScalar) -> np.ndarray:
-        (ids, copies, left), (right_ids, right_copies, right) = map(operand, (left_rows, right_rows))
+        (ids, copies, left), (right_ids, right_copies, right) = map(
+            operand, (left_rows, right_rows)
+        )
         linked = similar_pairs(left, right, bar) & (ids[:, None] != right_ids)
         ends, other_ends = np.nonzero(linked)
         n_links = linked @ right_copies

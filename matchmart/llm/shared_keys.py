@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, map_chunks, mix, numbers, run_offsets
+from matchmart.llm.arrays import (
+    ArrowColumn,
+    Batches,
+    Ragged,
+    map_chunks,
+    mix,
+    numbers,
+    run_offsets,
+    stable_order,
+)
 from matchmart.session import SHUFFLE_PARTITIONS
 
 _ENTRIES_PER_BUCKET = 1 << 19
@@ -39,8 +48,8 @@ def shared_entries(
 ) -> DataFrame:
     """The same as :func:`shared_keys`, with one row per ``id`` and ``key``.
 
-    A task that meets a key twice knows it to be shared. It sends one such entry to the key's bucket,
-    to tell the others, and scatters the rest by id, so a dominant key fills no bucket.
+    A task that meets a key twice knows it to be shared. It sends one such entry to the key's
+    bucket, to tell the others, and scatters the rest by id, so a dominant key fills no bucket.
     """
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     n_buckets = np.uint64(max(n_entries // _ENTRIES_PER_BUCKET, 4 * partitions))
@@ -73,7 +82,7 @@ def _has_equal_neighbour(ascending: np.ndarray) -> np.ndarray:
 
 def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket, with its values of each column as one binary value."""
-    order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
+    order = stable_order(buckets)
     offsets = run_offsets(buckets[order])
     values = {name: Ragged(each[order], offsets).to_binary() for name, each in columns.items()}
     return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], **values})

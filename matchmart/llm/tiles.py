@@ -62,7 +62,9 @@ def lowest_linked(n_nodes: int, ends: np.ndarray, other_ends: np.ndarray) -> np.
 
 def _transpose(sets: Ragged, columns: np.ndarray, n_columns: int) -> Ragged:
     """The rows that hold each column."""
-    return Ragged.of_lengths(sets.owners[np.argsort(columns)], np.bincount(columns, None, n_columns))
+    return Ragged.of_lengths(
+        sets.owners[np.argsort(columns)], np.bincount(columns, None, n_columns)
+    )
 
 
 def _dense(strip: Ragged, width: int) -> np.ndarray:

@@ -81,7 +81,9 @@ def write_token_files(
         sizes = {"n_documents": [len(written)], "n_tokens": [written["n_tokens"].sum()]}
         yield pa.record_batch({"shard": [shard], "file": [name], **sizes})
 
-    shards = shards or fixed_partitions(spark, estimated_bytes(documents) // _INPUT_BYTES_PER_SHARD + 1)
+    shards = shards or fixed_partitions(
+        spark, estimated_bytes(documents) // _INPUT_BYTES_PER_SHARD + 1
+    )
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     # The window sees one row per task.

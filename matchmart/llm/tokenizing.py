@@ -76,7 +76,9 @@ class TextEncoder:
         coded = coded.combine_chunks().dictionary_encode()
         new = self._encode_joined(Ragged.from_binary(coded.dictionary[n_known:]))
         offsets = np.append(self._ids.offsets[:-1], new.offsets + len(self._ids.values))
-        self._known, self._ids = coded.dictionary, Ragged(np.append(self._ids.values, new.values), offsets)
+        self._known, self._ids = coded.dictionary, Ragged(
+            np.append(self._ids.values, new.values), offsets
+        )
         ids = self._ids.take(numbers(coded.indices[n_known:]))
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
@@ -102,7 +104,9 @@ class TextEncoder:
 
     def _encode_joined(self, pieces: Ragged) -> Ragged:
         """The ids of each piece. Pieces that meet in a seam go to the tokenizer as one string."""
-        is_break = ~self._seams(pieces)[pieces.offsets] | run_starts(pieces.offsets // _JOINED_BYTES)
+        is_break = ~self._seams(pieces)[pieces.offsets] | run_starts(
+            pieces.offsets // _JOINED_BYTES
+        )
         is_break |= bool(self._added_in(pieces))
         ids = self._encode_each(Ragged(pieces.values, pieces.offsets[is_break])).values
         ends = np.cumsum(self._token_bytes[ids])

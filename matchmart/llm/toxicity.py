@@ -62,7 +62,10 @@ class ToxicityModel(NamedTuple):
 
 
 def train_from_labels(
-    documents: DataFrame, labels: DataFrame, label: str = "toxic", settings: PuTraining = PuTraining()
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    settings: PuTraining = PuTraining(),
 ) -> ToxicityModel:
     """Train on the documents labelled 1. Those labelled 0 serve only to estimate the prior.
 
@@ -135,7 +138,7 @@ def minimise_pu_risk(
     Whenever the second part is negative, the step raises it again instead. Steps follow Adam.
     """
     positives, unlabelled = (
-        np.column_stack([rates, np.ones(len(rates), rates.dtype)]) for rates in (positives, unlabelled)
+        np.pad(rates, ((0, 0), (0, 1)), constant_values=1) for rates in (positives, unlabelled)
     )
     per_positive, per_unlabelled = prior / max(len(positives), 1), 1 / max(len(unlabelled), 1)
     weights = np.zeros(positives.shape[1], np.float32)
@@ -207,7 +210,9 @@ def _select_cues(
     cells = np.flatnonzero(in_positives)
     seen = in_positives[cells]
     # No cell can be rarer in the corpus than its toxic documents alone make it.
-    expected = np.maximum((in_unlabelled[cells] + 1) / (n_unlabelled + 1) * n_positives, seen * prior)
+    expected = np.maximum(
+        (in_unlabelled[cells] + 1) / (n_unlabelled + 1) * n_positives, seen * prior
+    )
     evidence = seen * np.log(seen / expected) - seen + expected
     stands_out = (seen >= min(_MIN_LIFT, prior**-0.5) * expected) & (evidence >= _MIN_EVIDENCE)
     best = np.argsort(-evidence[stands_out], kind="stable")[:limit]

@@ -43,12 +43,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def with_scores(rows: DataFrame, text: str, score: Callable[[ArrowColumn], np.ndarray]) -> DataFrame:
+def with_scores(
+    rows: DataFrame, text: str, score: Callable[[ArrowColumn], np.ndarray]
+) -> DataFrame:
     """Add the ``score`` of each row's text, without a shuffle."""
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        parts = [score(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})], "text")]
+        parts = [
+            score(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})], "text")
+        ]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     limit_batch_bytes(rows.sparkSession)

@@ -28,7 +28,7 @@ _SHORT_WORD_BYTES = 48
 
 
 class Words(NamedTuple):
-    """The words of some texts. ``hashes`` has one row per text; the rest stand beside its values."""
+    """The words of some texts. ``hashes`` has a row per text, the others a value per word."""
 
     hashes: Ragged
     starts: np.ndarray
@@ -69,7 +69,9 @@ def split_words(column: ArrowColumn, alphabet: bytes = NON_SPACE) -> Words:
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + n_bytes[word]])
-    return Words(Ragged(hashes, np.searchsorted(starts, texts.offsets)), starts, n_bytes, first_bytes)
+    return Words(
+        Ragged(hashes, np.searchsorted(starts, texts.offsets)), starts, n_bytes, first_bytes
+    )
 
 
 def shingles(words: Ragged, n: int) -> Ragged:

@@ -60,7 +60,10 @@ def test_the_prior_corrects_for_toxic_rows_among_the_unlabelled():
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "least_accuracy"),
-    [(queries.quality_scores, "quality", (5, 0), 0.95), (queries.toxicity_scores, "toxic", (4, 2), 0.9)],
+    [
+        (queries.quality_scores, "quality", (5, 0), 0.95),
+        (queries.toxicity_scores, "toxic", (4, 2), 0.9),
+    ],
 )
 def test_held_out_labels_are_predicted_but_never_learnt(
     spark, medium_dir, tmp_path, query, label, fold, least_accuracy
@@ -68,7 +71,9 @@ def test_held_out_labels_are_predicted_but_never_learnt(
     scores = query(spark, medium_dir).toPandas().set_index("doc_id").sort_index()
     labels = pd.read_parquet(f"{medium_dir}/labels.parquet").set_index("doc_id")
     assert len(scores) == read_table(spark, medium_dir, "documents").count()
-    assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % fold[0] == fold[1] for n in scores.index]
+    assert list(scores.held_out) == [
+        zlib.crc32(b"%d" % n) % fold[0] == fold[1] for n in scores.index
+    ]
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.3)).all()
     tested = labels.join(scores).query("held_out")
     assert (tested.predicted == tested[label]).mean() >= least_accuracy
@@ -97,7 +102,9 @@ def test_quality_on_odd_rows(spark):
 
 
 def test_toxicity_on_odd_rows_and_unseen_forms_of_a_word(spark):
-    rows = [(n, prose(n, 40) + ("" if n % 5 else f" Grumblix{n}, grumblix{n}!")) for n in range(300)]
+    rows = [
+        (n, prose(n, 40) + ("" if n % 5 else f" Grumblix{n}, grumblix{n}!")) for n in range(300)
+    ]
     documents = table(spark, [*rows, rows[0], *ODD_ROWS])
     labels = table(spark, [(n, 1, int(n % 5 == 0)) for n in [0, *range(150)]] + ODD_LABELS, LABELS)
     model = toxicity.train_from_labels(documents, labels)
@@ -112,11 +119,13 @@ def test_without_labels_scores_are_constant(spark, rows):
     documents, labels = table(spark, rows), table(spark, [], LABELS)
     good = quality.score_quality(documents, quality.train_quality_model(documents, labels))
     toxic = toxicity.score_toxicity(documents, toxicity.train_from_labels(documents, labels))
-    assert bag(good.select("score").union(toxic.select("score"))) == bag([(0.5,), (0.0,)] * len(rows))
+    assert bag(good.union(toxic).select("score")) == bag([(0.5,), (0.0,)] * len(rows))
 
 
 def test_a_sample_is_bounded_and_ignores_partitions(spark):
     ids = spark.range(10_000).toDF("doc_id")
     sample = bag(bounded_sample(ids, 10_000, 500))
-    assert 400 < len(sample) < 600 and sample == bag(bounded_sample(ids.repartition(3), 10_000, 500))
+    assert 400 < len(sample) < 600 and sample == bag(
+        bounded_sample(ids.repartition(3), 10_000, 500)
+    )
     assert bounded_sample(ids, 10_000, 10_000).count() == 10_000

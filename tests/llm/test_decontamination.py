@@ -35,7 +35,9 @@ def shortest_spans(words, phrase, slop):
 def test_the_index_finds_exactly_the_occurrences(at_scale, index, slop, monkeypatch):
     monkeypatch.setattr(phrase_index, "_PHRASES_PER_LANE", 10)
     phrases = {n: prose(-n, 1 + n % 6, vocabulary=6) for n in range(40)}
-    asked = table(at_scale, [*phrases.items(), (98, None), (None, "w1")], "phrase_id long, text string")
+    asked = table(
+        at_scale, [*phrases.items(), (98, None), (None, "w1")], "phrase_id long, text string"
+    )
     expected = [
         (doc_id, phrase_id, *span)
         for doc_id, text in TEXTS.items()
@@ -57,7 +59,9 @@ def test_leaks_in_odd_rows(spark):
         (6, ""),
         (None, item),
     ]
-    items = [(10, item), (10, item), (9, "one two three four"), (None, "short"), (8, None), (7, "?")]
+    items = [
+        (10, item), (10, item), (9, "one two three four"), (None, "short"), (8, None), (7, "?")
+    ]
     leaks = scan_for_leaks(table(spark, documents), table(spark, items, ITEMS), window=4)
     assert {row[0]: (row[1], list(map(tuple, row[2])), *row[3:]) for row in leaks.collect()} == {
         1: (10, [(1, 5), (6, 10)], 8, [9, 10]),

@@ -94,5 +94,7 @@ def test_copies_of_a_passage_share_a_paragraph_wherever_they_stand(vocabulary):
         passage = prose(seed, 50, vocabulary)
         texts = [passage, None, f"{prose(-1, seed % 40)} {passage}\n{prose(-2, seed % 7)}"]
         cut = Cutter(passage_words=50, shingle_words=5).cut(pa.array(texts))
-        found = [(owner, row.tobytes()) for owner, row in zip(cut.owners, cut.shingles.sets().rows())]
+        found = [
+            (owner, row.tobytes()) for owner, row in zip(cut.owners, cut.shingles.sets().rows())
+        ]
         assert {row for owner, row in found if owner == 0} & {row for owner, row in found if owner}

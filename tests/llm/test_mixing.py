@@ -58,7 +58,8 @@ def test_a_part_of_an_epoch_is_a_random_prefix_with_one_cut(documents):
     weights = mixing.named_weights({"a": 3, None: 1, "B": -1})
     planned = mixing.plan_mix(documents, weights, share=0.025, seed=7)
     rows = planned.orderBy(F.xxhash64("doc_id", F.lit(7))).collect()
-    assert [row.taken for row in rows if row.source == "a" and row.size] == [10] * 41 + [3] + [0] * 58
+    taken = [row.taken for row in rows if row.source == "a" and row.size]
+    assert taken == [10] * 41 + [3] + [0] * 58
     assert [row.taken for row in rows if row.source is None] == [90, 48] + [0] * 8
     assert sum(row.taken for row in rows) == 413 + 138
 

@@ -60,7 +60,9 @@ def test_a_dominant_key_is_spread_over_the_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = "unhex(lpad(hex(if(id % 3 = 0, 0, if(id = 8999, 1, id))), 16, '0')) AS keys"
     rows = session.range(0, 9_000, 1, 4).selectExpr("id", key)
-    shared = shared_entries(rows, "keys", lambda column: Ragged.from_binary(column, np.uint64), 9_000)
+    shared = shared_entries(
+        rows, "keys", lambda column: Ragged.from_binary(column, np.uint64), 9_000
+    )
     found = shared.select("id", F.spark_partition_id()).collect()
     assert sorted(doc_id for doc_id, _ in found) == sorted([1, 8_999, *range(0, 9_000, 3)])
     assert max(Counter(task for _, task in found).values()) < 1_000

@@ -18,14 +18,17 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def brute_force(vectors: dict[int, np.ndarray], asked, k: int) -> list[tuple]:
     def nearest(query):
-        scores = [(-float(vectors[query] @ vector), n) for n, vector in vectors.items() if n != query]
+        scores = [
+            (-float(vectors[query] @ vector), n) for n, vector in vectors.items() if n != query
+        ]
         return [(query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
 
     return [row for query in asked for row in nearest(query)]
 
 
 def recall(found, expected) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) / len(expected)
+    pairs = {(row[0], row[2]) for row in found}
+    return sum((row[0], row[2]) in pairs for row in expected) / len(expected)
 
 
 def test_the_query_finds_nine_tenths_of_the_true_neighbours(spark, small_dir):

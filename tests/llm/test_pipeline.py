@@ -20,7 +20,8 @@ def write_corpus(spark, folder, rows) -> str:
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in (*CLEAN, *TOXIC)]
     table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = table(spark, [(1, ITEM)], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -30,7 +31,9 @@ def outputs(spark, tmp_path_factory):
     texts |= {n: f"{prose(n, 60)} grumblix grumblix" for n in TOXIC}
     texts |= {200: texts[0], 201: edited(texts[1], 50), 300: f"{prose(300, 50)} {ITEM}"}
     rows = [(n, text, ["a", None][n % 2]) for n, text in (texts | {400: None, 401: ""}).items()]
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[2], (None, "x", "a")])
+    folder = write_corpus(
+        spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[2], (None, "x", "a")]
+    )
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     stored = {"documents": docs}
     for name, stage in corpus_pipeline.STAGES:

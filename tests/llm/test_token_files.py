@@ -46,7 +46,9 @@ def test_encoding_in_pieces_equals_encoding_whole(name):
 
 def shard_of(ids: np.ndarray, layout: Layout) -> bytes:
     sink = pa.BufferOutputStream()
-    parts = [(np.array([(7, len(part), True)], DOCUMENT), part) for part in np.split(ids, [3, 3, 500])]
+    parts = [
+        (np.array([(7, len(part), True)], DOCUMENT), part) for part in np.split(ids, [3, 3, 500])
+    ]
     write_shard(sink, parts, layout, level=3)
     return sink.getvalue().to_pybytes()
 

@@ -20,7 +20,7 @@ JUDGED = ("url", "host", "path", "rule", "verdict")
 def test_odd_urls(spark):
     long_host = "a." * 20_000 + "com"
     expected = [
-        ("HTTP://WWW.Example.ORG/en/17?x#y", "www.example.org", "/en/17", "example.org/en/1", "block"),
+        ("HTTP://M.Example.ORG/en/17?x#y", "m.example.org", "/en/17", "example.org/en/1", "block"),
         ("http://example.org/EN/1", "example.org", "/EN/1", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
         ("http://example.org", "example.org", "", None, "allow"),
@@ -41,7 +41,9 @@ def test_colliding_hash_prefixes_and_a_dominant_host_change_nothing(at_scale):
     hosts = [".".join(parts) for n in (1, 2, 3) for parts in itertools.product("abc", repeat=n)]
     paths = ["", "/", "/x", "/xy", "/x/y", "/y/x"]
     places = list(itertools.product(hosts, paths))
-    rules = [("block" if n % 3 else "allow", *place) for n, place in enumerate(places) if n % 5 == 1]
+    rules = [
+        ("block" if n % 3 else "allow", *place) for n, place in enumerate(places) if n % 5 == 1
+    ]
     rules += [("allow", *rules[0][1:]), rules[0]]
     ignored = [("block", None, "/"), ("block", "", ""), (None, "a", "/"), ("maybe", "a", "/")]
 
@@ -56,7 +58,9 @@ def test_colliding_hash_prefixes_and_a_dominant_host_change_nothing(at_scale):
 
     expected = [judge(*place) for place in places + [places[50]] * 150]
     pages = table(at_scale, [(1, row[0], 0) for row in expected], PAGES)
-    judged = judge_urls(pages, table(at_scale, rules + ignored, RULES), default="block", prefix_bytes=1)
+    judged = judge_urls(
+        pages, table(at_scale, rules + ignored, RULES), default="block", prefix_bytes=1
+    )
     assert bag(judged.select(*JUDGED)) == bag(expected)
 
 
