@@ -15,6 +15,7 @@ from matchmart.plans.feed import FEED
 from matchmart.plans.mart import Mart, RefreshedMart
 from matchmart.plans.refresh import refresh
 from matchmart.plans.tables import ALL_TABLES, GOLD, NAME_MAP, SILVER
+from matchmart.plans.upgrade import describe_upgrade, upgrade_gold
 from matchmart.quality.outcomes import gate, outcome_table, review, review_layers
 from matchmart.quality.suites import check_gold, check_silver
 from matchmart.registry import PACKAGES, named_queries, purpose
@@ -23,7 +24,7 @@ from matchmart.sources.delivery import Delivery
 from matchmart.sources.table import Table
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import reports, results
-from matchmart.streaming.sinks import StreamJob
+from matchmart.streaming.sinks import StreamJob, UpsertTable
 
 # The exit status when a rule closes the gate, so that a scheduler can tell it from a crash.
 GATE_CLOSED = 3
@@ -89,6 +90,29 @@ def _check(options: argparse.Namespace) -> int:
     return GATE_CLOSED if gate(outcomes, options.strict) else 0
 
 
+def _promote(options: argparse.Namespace) -> int:
+    """Release tables that were loaded one by one to reports, if the Silver rules allow it."""
+    mart = _mart(options)
+    if gate(check_silver(mart, allow_casing_twins=True), options.strict):
+        return GATE_CLOSED
+    mart.warehouse.promote(ALL_TABLES)
+    return 0
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Name Silver and Gold in Spark's catalog; every later load keeps the names current."""
+    warehouse = Warehouse(_session(options), options.warehouse)
+    for layer in (SILVER, GOLD):
+        warehouse.publish(layer, f"{options.prefix}{layer}")
+
+
+def _upgrade(options: argparse.Namespace) -> None:
+    """Add and fill the Gold tables and columns that an earlier layout lacks."""
+    mart = _mart(options)
+    columns = describe_upgrade(mart.warehouse, upgrade_gold(mart))
+    _emit(columns.where("change != 'kept'").orderBy("table_name", "position"), options)
+
+
 def _review(options: argparse.Namespace) -> None:
     """Show the stored rule outcomes, failures first."""
     warehouse = Warehouse(_session(options), options.warehouse)
@@ -107,15 +131,15 @@ def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL on the stored tables, named like gold.dim_team_stats."""
     warehouse = Warehouse(_session(options), options.warehouse)
     for table in _loaded_tables(warehouse):
-        warehouse.publish(table)
+        warehouse.register(table)
     _emit(warehouse.spark.sql(options.statement), options)
 
 
 def _superseded(options: argparse.Namespace) -> None:
     """List the folders of old table versions, which may be expired. Deletes nothing."""
     warehouse = Warehouse(_session(options), options.warehouse)
-    for table in _loaded_tables(warehouse):
-        for folder in warehouse.superseded(table):
+    for table in warehouse.declared_tables():
+        for folder in warehouse.superseded(table) + UpsertTable(warehouse, table).superseded():
             print(folder)
 
 
@@ -143,9 +167,7 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
         case "name-map":
             return results.name_map_job(arriving.results, warehouse)
         case "tournament-goals":
-            return results.tournament_goals_job(
-                arriving.goals, arriving.results, warehouse, past_goals=landed.goals
-            )
+            return results.tournament_goals_job(arriving.goals, arriving.results, warehouse)
         case "latest-reports":
             return reports.latest_reports_job(arriving.feed, warehouse)
         case "team-totals":
@@ -227,6 +249,9 @@ def _parser() -> argparse.ArgumentParser:
         help="expect a match even for a source row that repeats another in different casing",
     )
 
+    add(_promote, stored, raw, gated)
+    add(_publish, stored).add_argument("--prefix", default="", help="put before each layer's name")
+    add(_upgrade, stored, raw, result)
     add(_review, stored, result)
     add(_describe, stored, result)
     add(_sql, stored, result).add_argument("statement")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.operators.frames import union_all
 from matchmart.operators.sides import contests, is_win, two_sided
-from matchmart.sources.scratch import Snapshots, materialize
+from matchmart.operators.skew import Shards, crowded_keys, is_broadcastable
+from matchmart.session import without_adaptive_planning
+from matchmart.sources.files import Location
+from matchmart.sources.scratch import materialize, workspace
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -16,50 +19,89 @@ RATING_SCALE = 400
 POINTS_PER_MATCH = 20
 MATCHES_PER_YEAR = 10
 
+# So many years are chained in one plan before their ratings are stored.
+_YEARS_PER_PLAN = 6
+_MEETINGS_PER_TASK = 100_000
+_HISTORY = "team string, ratings array<double>, span int"
+
 
 def yearly_ratings(matches: DataFrame) -> DataFrame:
     """Each team's rating before and after every year in which it played.
 
-    A year needs the ratings of the year before, so each is one Spark job. It reads only its own
-    meetings, already summed per pair of teams, and stores the standings that it ends with.
+    A year needs the ratings of the year before, so years run in turn, a span of them per plan. A
+    span reads only its own meetings, already summed per pair of teams and year, and shuffles and
+    stores only the teams that play in it, each with the list of its ratings.
     """
+    spark = matches.sparkSession
     points = F.when(is_win(), 1.0).when(F.col("result") == "D", 0.5).otherwise(0.0)
-    meetings = materialize(
-        two_sided(contests(matches))
-        .groupBy("year", "team", "opponent")
-        .agg(F.count("*").alias("matches"), F.sum(points).alias("points")),
-        partition_by="year",
-    )
-    years = sorted(row.year for row in meetings.select("year").distinct().collect())
+    step = (F.col("year") % _YEARS_PER_PLAN).alias("step")
+    with workspace(spark) as space:
+        pairs, history = space.path("meetings"), space.path("ratings")
+        summed = (
+            two_sided(contests(matches))
+            .groupBy((F.col("year") - step).alias("span"), step, "team", "opponent")
+            .agg(F.count("*").alias("matches"), F.sum(points).alias("points"))
+        )
+        summed.hint("rebalance", "span").write.partitionBy("span").parquet(pairs)
+        meetings = spark.read.schema(summed.schema).parquet(pairs)
+        hubs = None if is_broadcastable(meetings) else Shards(crowded_keys(meetings, F.col("team")))
+        spans = meetings.groupBy("span").agg(F.sort_array(F.collect_set("step")), F.count("*"))
 
-    deficit = F.col("opponent_rating") - F.col("rating")
-    expected = F.col("matches") / (1 + F.pow(10.0, deficit / RATING_SCALE))
-    crowding = F.greatest(F.lit(1), F.sum("matches") / MATCHES_PER_YEAR)
-    change = POINTS_PER_MATCH * F.sum(F.col("points") - expected) / crowding
-    year_end = [
-        F.max("year").alias("year"),
-        F.sum("matches").alias("matches_played"),
-        F.max("rating").alias("rating_before"),
-        (F.max("rating") + F.zeroifnull(change)).alias("rating"),
-    ]
+        Location(spark, history).make_folder()
+        for span, steps, n_rows in sorted(spans.collect()):
+            session = without_adaptive_planning(spark, n_rows // len(steps) // _MEETINGS_PER_TASK)
+            own = session.read.schema(summed.drop("span").schema).parquet(f"{pairs}/span={span}")
+            earlier = session.read.schema(_HISTORY).parquet(history)
+            standings = _opening_standings(own.select("team"), earlier)
+            for number in steps:
+                standings = _next_year(standings, own, number, hubs)
+            standings.write.parquet(f"{history}/span={span}")
 
-    standings = Snapshots(matches.sparkSession)
-    opening = {
-        "year": F.lit(None).cast("int"),
-        "matches_played": F.lit(None).cast("bigint"),
-        "rating_before": F.lit(START_RATING),
-        "rating": F.lit(START_RATING),
-    }
-    latest = standings.add(meetings.select("team").distinct().withColumns(opening))
-    for year in years:
-        ratings = latest.select("team", "rating")
-        played = _with_ratings(meetings.where(F.col("year") == year), ratings)
-        # The bare ratings carry idle teams over, in rows without a year.
-        latest = standings.add(union_all([played, ratings]).groupBy("team").agg(*year_end))
-    return standings.all().dropna(subset="year").withColumnRenamed("rating", "rating_after")
+        rated = spark.read.schema(_HISTORY).parquet(history)
+        played = meetings.groupBy("team", "span", "step")
+        played = played.agg(F.sum("matches").alias("matches_played"))
+        return materialize(
+            played.join(rated, ["team", "span"]).select(
+                "team",
+                (F.col("span") + F.col("step")).alias("year"),
+                "matches_played",
+                F.get("ratings", "step").alias("rating_before"),
+                F.get("ratings", F.col("step") + 1).alias("rating_after"),
+            )
+        )
 
 
-def _with_ratings(meetings: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add the ``rating`` and the ``opponent_rating`` with which two teams meet."""
-    opponents = ratings.toDF("opponent", "opponent_rating")
-    return meetings.join(ratings, "team").join(opponents, "opponent")
+def _opening_standings(teams: DataFrame, rated: DataFrame) -> DataFrame:
+    """Each team with the last rating that it has in the earlier spans, if any."""
+    last = F.max_by(F.element_at("ratings", -1), "span")
+    standings = union_all([teams.withColumn("plays", F.lit(True)), rated]).groupBy("team")
+    standings = standings.agg(F.max("plays").alias("plays"), last.alias("rating")).where("plays")
+    return standings.select(
+        "team", F.array(F.coalesce("rating", F.lit(START_RATING))).alias("ratings")
+    )
+
+
+def _next_year(
+    standings: DataFrame, meetings: DataFrame, step: int, hubs: Shards | None
+) -> DataFrame:
+    """Extend each team's ``ratings``, one per year of the span, to the end of the year ``step``.
+
+    The two sides of a meeting tell each other their ratings in a window. The standings are thus
+    read once, and a plan of many years grows by a step per year instead of doubling.
+    """
+    team, rating = F.col("team"), F.element_at("ratings", -1)
+    meetings = meetings.where(F.col("step") == step)
+    if hubs is None:
+        sides = standings.join(meetings, "team", "left")
+    else:
+        scattered = hubs.scatter(meetings, team, "shard")
+        sides = hubs.replicate(standings, team, "shard").join(scattered, ["team", "shard"], "left")
+    pair = Window.partitionBy(F.least(team, "opponent"), F.greatest(team, "opponent"))
+    sides = sides.withColumn("deficit", F.sum(rating).over(pair) - 2 * rating)
+    expected = F.col("matches") / (1 + F.pow(10.0, F.col("deficit") / RATING_SCALE))
+    crowding = F.greatest(F.lit(1), F.sum("matches") / MATCHES_PER_YEAR)
+    change = F.zeroifnull(POINTS_PER_MATCH * F.sum(F.col("points") - expected) / crowding)
+    changed = sides.groupBy("team", "ratings").agg(change.alias("change"))
+    skipped_years = F.array_repeat(rating, step + 1 - F.size("ratings"))
+    extended = F.concat("ratings", skipped_years, F.array(rating + F.col("change")))
+    return changed.select("team", extended.alias("ratings"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.keys import row_digest
+
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
@@ -29,10 +31,12 @@ def key_changes(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Dat
     """One row per key of either side: its merge ``action``, row counts and whether it ``changed``.
 
     A key is unchanged if both sides hold the same rows for it equally often; null is a key like
-    any other. Two aggregations do the work, so a repeated key never meets itself in a join.
+    any other. Two aggregations do the work, so a repeated key never meets itself in a join, and
+    they shuffle only the key and a digest of each row.
     """
+    compared = [*key, row_digest(target.columns).alias("_digest")]
     per_key = (
-        row_tallies(target, source)
+        row_tallies(target.select(compared), source.select(compared))
         .groupBy(*key)
         .agg(
             F.sum("target_rows").alias("target_rows"),

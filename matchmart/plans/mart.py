@@ -90,24 +90,34 @@ class Mart:
             run_together(self.warehouse.spark, *loads)
 
     def _load_one(self, table: Table) -> None:
-        if self.warehouse.is_loaded_by_this_run(table):
-            logger.info("Keeping %s, which this run has loaded before", table.name)
+        origin = self._origin()
+        if self.warehouse.is_loaded_by_this_run(table, origin):
+            logger.info("Keeping %s, which this run has loaded from the same rows", table.name)
+            self.warehouse.update_names(table)
             return
-        self.warehouse.sync(table, self.derive(table))
+        self.warehouse.sync(table, self.derive(table), origin)
         logger.info("Loaded %s", table.name)
 
+    def _origin(self) -> str | None:
+        """Only a run with an id can be resumed, so only it has to recognise its delivery."""
+        if self.warehouse.run_id is None:
+            return None
+        with self._first_load:
+            return self.delivery.fingerprint
+
 
-@dataclass(frozen=True)
 class RefreshedMart:
-    """The tables of a refreshed warehouse, read only. Nothing is derived past a closed gate."""
+    """A warehouse's tables as they were last promoted, read only. A closed gate changes none."""
 
-    warehouse: Warehouse
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self._versions = warehouse.promoted()
 
     def stored(self, table: Table) -> DataFrame:
-        """The table as the last refresh that loaded it left it."""
-        if not self.warehouse.is_loaded(table):
-            raise LookupError(f"{table.name} has not been loaded into {self.warehouse.root.uri}")
-        return self.warehouse.read(table)
+        """The table of the last delivery that passed the gate."""
+        if table.name not in self._versions:
+            raise LookupError(f"{table.name} has not been promoted in {self.warehouse.root.uri}")
+        return self.warehouse.read(table, self._versions[table.name])
 
     rows = stored
 
@@ -120,3 +130,9 @@ def clean_tables(spark: SparkSession, data_dir: str) -> Mart | RefreshedMart:
     """
     warehouse = Warehouse(spark, data_dir)
     return RefreshedMart(warehouse) if warehouse.is_loaded(MATCHES) else Mart.open(spark, data_dir)
+
+
+def latest_tables(spark: SparkSession, data_dir: str) -> Callable[[Table], DataFrame]:
+    """Reads tables for a diagnosis: as :func:`clean_tables`, but also if the gate rejected them."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read if warehouse.is_loaded(MATCHES) else Mart.open(spark, data_dir).rows

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import changes, tables
+from matchmart.plans import changes, tables, upgrade
 from matchmart.plans.dictionary import data_dictionary
 from matchmart.plans.feed import typed_reports
 from matchmart.plans.mart import Mart
@@ -121,7 +121,9 @@ def incremental_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the earlier team statistics up to date by replacing only the teams that changed."""
     earlier, current = _both_deliveries(spark, data_dir)
     _, matches = run_together(
-        spark, lambda: earlier.stored(tables.TEAM_STATS), lambda: current.stored(tables.MATCHES)
+        spark,
+        lambda: earlier.load(tables.MATCHES, tables.TEAM_STATS),
+        lambda: current.stored(tables.MATCHES),
     )
     return changes.update_team_stats(earlier.warehouse, earlier.stored(tables.MATCHES), matches)
 
@@ -133,6 +135,15 @@ def stored_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_dictionary(mart.warehouse, tables.ALL_TABLES)
 
 
+def gold_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse an upgrade: store Gold in its earlier layout, complete it, and list every column."""
+    mart = Mart.open(spark, data_dir)
+    mart.load(*tables.SILVER_TABLES)
+    for table, earlier in upgrade.EARLIER_LAYOUT.items():
+        mart.warehouse.sync(earlier, mart.derive(table))
+    return upgrade.describe_upgrade(mart.warehouse, upgrade.upgrade_gold(mart))
+
+
 def _load_in_turn(spark: SparkSession, data_dir: str, *wanted: Table) -> DataFrame:
     """Store the tables and return the stored rows of the last."""
     mart = Mart.open(spark, data_dir)

@@ -49,6 +49,7 @@ MATCHES = Table(
         Field("year", "int", "The year of the date."),
         Field("decade", "int", "The first year of the date's decade."),
     ),
+    partition_by="decade",
 )
 
 GOALS = Table(
@@ -94,6 +95,7 @@ WORLD_CUP_FACTS = replace(
     layer=GOLD,
     name="fct_wc_only",
     comment="The matches of the World Cup finals, scheduled ones included.",
+    partition_by=None,
 )
 
 TEAM_STATS = Table(

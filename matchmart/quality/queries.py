@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.plans.feed import FEED
-from matchmart.plans.mart import Mart, clean_tables
+from matchmart.plans.mart import Mart, latest_tables
 from matchmart.plans.tables import (
     ALL_TABLES,
     GOLD,
@@ -46,7 +46,7 @@ def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``data_dir`` may also be a warehouse, such as one whose gate has just closed.
     """
-    return silver_violations(clean_tables(spark, data_dir))
+    return silver_violations(latest_tables(spark, data_dir))
 
 
 def gold_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,20 @@ def fixed_partitions(spark: SparkSession, filled: int) -> int:
     return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def without_adaptive_planning(spark: SparkSession, filled: int) -> SparkSession:
+    """A copy of the session that runs a long chain of shuffles as one job, planned once.
+
+    Adaptive execution would stop and plan anew after each of them. Shuffles get as many partitions
+    as the data has ``filled``, within the session's number.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(
+        SHUFFLE_PARTITIONS, min(max(filled, 1), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    )
+    return session
+
+
 @contextmanager
 def temporary_settings(
     spark: SparkSession, overrides: Mapping[str, str], defaults: Mapping[str, str]

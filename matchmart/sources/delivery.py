@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchmart.operators.frames import conform
+from matchmart.functions.keys import bag_checksum
+from matchmart.operators.frames import conform, union_all
 
 RESULT_COLUMNS = (
     "date",
@@ -42,6 +44,9 @@ RAW_SCHEMAS = {
     ),
 }
 
+# The tables that a refresh reads.
+_REFRESHED_FROM = ("raw_results", "goalscorers", "shootouts", "former_names", "cup_roster")
+
 FILES_PER_BATCH = 1_000
 
 
@@ -111,6 +116,19 @@ class Delivery:
         """The delivery as it stood with the previous set of match results."""
         return self.with_results(self.read("raw_results_prior"))
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A text that changes with any row that a refresh reads, but not with the rows' order.
+
+        It costs one scan of each table and no shuffle.
+        """
+        tables = {name: self.read(name) for name in _REFRESHED_FROM}
+        checksums = union_all(
+            rows.agg(F.concat_ws(" ", F.lit(name), bag_checksum(rows.columns)).alias("line"))
+            for name, rows in tables.items()
+        )
+        return "\n".join(sorted(row.line for row in checksums.collect()))
+
     @property
     def results(self) -> DataFrame:
         """Matches, all text, with repeats and without a key."""

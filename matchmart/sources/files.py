@@ -33,6 +33,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in and below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import atexit
 import contextlib
-import itertools
 import tempfile
 import threading
 import uuid
@@ -44,19 +43,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_run_folders[parent].uri}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to scratch space and read them from there.
 
     This cuts lineage as ``checkpoint()`` does. Parquet also lets later steps read only the columns
-    they need, or the values of ``partition_by``, and it shows Spark the true size of the rows when
-    it chooses how to join them.
+    they need, and it shows Spark the true size of the rows when it chooses how to join them.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -134,25 +129,6 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-class Snapshots:
-    """The successive states of an iteration, materialized so that they read as one table."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._folder = scratch_path(spark, "snapshots")
-        self._reader = spark.read.option("recursiveFileLookup", True)
-        self._numbers = itertools.count()
-
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Store the next state, which has the columns of the others, and read it back."""
-        path = f"{self._folder}/{next(self._numbers)}"
-        rows.write.parquet(path)
-        return self._reader.schema(rows.schema).parquet(path)
-
-    def all(self) -> DataFrame:
-        """The rows of all states so far."""
-        return self._reader.parquet(self._folder)
-
-
 @atexit.register
 def release_scratch() -> None:
     """Remove what this process put in scratch space; DataFrames that read it become unusable.

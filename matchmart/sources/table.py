@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ _TYPES = {
 }
 
 DECLARATION_FILE = "_table.json"
+_LATER_DECLARATIONS = "_upgrades"
 
 
 class SchemaMismatch(ValueError):
@@ -45,7 +47,8 @@ class Field(NamedTuple):
 class Table:
     """A table's place, description, columns and the key by which loads match its rows.
 
-    The key is not enforced: repeated keys are stored, and the quality rules report them.
+    The key is not enforced: repeated keys are stored, and the quality rules report them. A table
+    may be kept in one folder per value of its last column, which ``partition_by`` then names.
     """
 
     layer: str
@@ -53,6 +56,7 @@ class Table:
     comment: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -84,6 +88,10 @@ class Table:
         """The named fields, for a table that carries them over."""
         return tuple(self.fields[self.columns.index(name)] for name in names)
 
+    def without(self, *names: str) -> Table:
+        """The same table without the named columns."""
+        return replace(self, fields=tuple(each for each in self.fields if each.name not in names))
+
 
 class TableFolder:
     """A table's declaration in ``_table.json``, next to Parquet folders that are written once.
@@ -102,8 +110,14 @@ class TableFolder:
         return self._declaration.exists()
 
     def declaration(self) -> Table:
-        """The table as it was declared when it was created."""
-        return Table.from_json(self._declaration.read_text())
+        """The table as it was last declared."""
+        later = (self.location / _LATER_DECLARATIONS).names()
+        later = [f"{_LATER_DECLARATIONS}/{name}" for name in later if name.endswith(".json")]
+        return Table.from_json((self.location / max(later, default=DECLARATION_FILE)).read_text())
+
+    def redeclare(self, part: str) -> None:
+        """Make this declaration the table's, as of a Parquet folder that has its columns."""
+        (self.location / f"{_LATER_DECLARATIONS}/{part}.json").write_text(self.table.to_json())
 
     def create(self) -> None:
         """Create the table empty. An existing one is left alone, but its columns must agree."""
@@ -119,11 +133,14 @@ class TableFolder:
         """Whether the write of that Parquet folder finished."""
         return (self.location / f"{part}/_SUCCESS").exists()
 
-    def write(self, part: str, rows: DataFrame) -> None:
-        """Write a new Parquet folder with the declared columns, types and comments."""
-        writer = conform(rows, self.table.schema).write
+    def write(self, part: str, rows: DataFrame, options: Mapping[str, int] | None = None) -> None:
+        """Write a new Parquet folder with the declared columns, types and comments.
+
+        Every task writes its own rows of each partition, so none has to take a whole one.
+        """
+        writer = conform(rows, self.table.schema).write.options(**options or {})
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.location.uri}/{part}")
+        writer.parquet(f"{self.location.uri}/{part}", partitionBy=self.table.partition_by)
 
     def read(self, parts: list[str]) -> DataFrame:
         """The rows of the given Parquet folders."""

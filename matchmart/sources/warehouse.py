@@ -6,25 +6,31 @@ halfway. So every load writes the table's next version beside the current one::
     <root>/<layer>/<table>/_table.json
     <root>/<layer>/<table>/v0000000001/
     <root>/<layer>/<table>/v0000000002-<run id>/
+    <root>/_promoted/0000000001.json
 
-Readers take the latest complete version. Nothing is ever deleted; :meth:`Warehouse.superseded`
-lists what a retention policy may expire. A table takes one writer at a time.
+Loads and checks take the latest complete version, and reports the versions that were last promoted
+together. Nothing is ever deleted; :meth:`Warehouse.superseded` lists what a retention policy may
+expire. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators.frames import conform
 from matchmart.operators.merge import replace_keys, upsert
+from matchmart.sources.catalog import name_layer, name_table
 from matchmart.sources.files import Location
 from matchmart.sources.scratch import scratch_path
 from matchmart.sources.table import DECLARATION_FILE, Table, TableFolder
 
 _RUN_ID = r"[A-Za-z0-9_.-]+"
 _VERSION = re.compile(rf"v(?P<number>[0-9]{{10}})(-(?P<run_id>{_RUN_ID}))?")
+_PROMOTED, _PUBLISHED, _ORIGIN = "_promoted", "_published", "_origin"
 
 
 class Warehouse:
@@ -51,42 +57,58 @@ class Warehouse:
         """The columns and comments that are kept with the stored table."""
         return TableFolder(self.root, table).declaration()
 
-    def loaded_tables(self) -> list[Table]:
-        """Every table that a batch job has loaded under the root, as it is declared there."""
-        layers = [self.root / layer for layer in self.root.names()]
+    def declared_tables(self) -> list[Table]:
+        """Every table under the root, as it is declared there."""
+        layers = [self.root / layer for layer in self.root.names() if not layer.startswith("_")]
         files = [layer / name / DECLARATION_FILE for layer in layers for name in layer.names()]
-        declared = [Table.from_json(file.read_text()) for file in files if file.exists()]
-        return list(filter(self.is_loaded, declared))
+        created = [Table.from_json(file.read_text()) for file in files if file.exists()]
+        return list(map(self.describe, created))
+
+    def loaded_tables(self) -> list[Table]:
+        """Those of the declared tables that a batch job has loaded."""
+        return list(filter(self.is_loaded, self.declared_tables()))
 
     def is_loaded(self, table: Table) -> bool:
         """Whether any load of the table has finished."""
         return _current_version(TableFolder(self.root, table)) is not None
 
-    def is_loaded_by_this_run(self, table: Table) -> bool:
-        """Whether the table's current rows were stored under this warehouse's run id."""
-        version = _current_version(TableFolder(self.root, table)) if self.run_id else None
-        return version is not None and _VERSION.fullmatch(version)["run_id"] == self.run_id
-
-    def read(self, table: Table) -> DataFrame:
-        """The current rows; none if never loaded. Later loads don't change the DataFrame."""
+    def is_loaded_by_this_run(self, table: Table, origin: str | None) -> bool:
+        """Whether the table's current rows were stored under this run id and from that input."""
+        folder = TableFolder(self.root, table)
+        version = _current_version(folder) if self.run_id else None
+        if version is None or _VERSION.fullmatch(version)["run_id"] != self.run_id:
+            return False
+        noted = folder.location / f"{version}/{_ORIGIN}"
+        return noted.exists() and noted.read_text() == origin
+
+    def read(self, table: Table, version: str | None = None) -> DataFrame:
+        """A version's rows, by default the current or none. Later loads don't change them."""
         folder = TableFolder(self.root, table)
-        version = _current_version(folder)
+        version = version or _current_version(folder)
         return folder.read([version] if version else [])
 
-    def sync(self, table: Table, source: DataFrame) -> DataFrame:
+    def sync(self, table: Table, source: DataFrame, origin: str | None = None) -> DataFrame:
         """Merge a full source into the table, creating it if absent; return the stored rows.
 
         Known keys are updated, new ones inserted and those that the source lacks deleted. That
-        leaves exactly the source's rows, so they are published without joining them to the old
-        ones. :func:`matchmart.operators.merge.key_changes` tells what happened to each key.
+        leaves exactly the source's rows, so they are stored without joining them to the old ones.
+        :func:`matchmart.operators.merge.key_changes` tells what happened to each key. ``origin``
+        is a fingerprint of the input, to be kept with the version.
         """
         folder = TableFolder(self.root, table)
         folder.create()
-        taken = [int(_VERSION.fullmatch(name)["number"]) for name in _versions(folder)]
-        version = f"v{max(taken, default=0) + 1:010d}" + (f"-{self.run_id}" if self.run_id else "")
-        folder.write(version, source)
+        version = self._write_version(folder, source)
+        if origin is not None:
+            (folder.location / f"{version}/{_ORIGIN}").write_text(origin)
+        self.update_names(table)
         return folder.read([version])
 
+    def migrate(self, table: Table, source: DataFrame) -> None:
+        """Load a stored table in a new layout, which takes effect once the rows are complete."""
+        folder = TableFolder(self.root, table)
+        folder.redeclare(self._write_version(folder, source))
+        self.update_names(table)
+
     def upsert(self, table: Table, source: DataFrame) -> DataFrame:
         """Update known keys and insert new ones, deleting none; return the stored rows."""
         return self.sync(table, upsert(self.read(table), conform(source, table.schema), table.key))
@@ -96,30 +118,73 @@ class Warehouse:
         source = conform(source, table.schema)
         return self.sync(table, replace_keys(self.read(table), source, touched, table.key))
 
+    def promote(self, tables: Iterable[Table]) -> None:
+        """Release the current versions of the tables, all at once, to reports."""
+        versions = {table.name: self._loaded_version(table) for table in tables}
+        release = self.root / f"{_PROMOTED}/{len(self._releases()) + 1:010d}.json"
+        release.write_text(json.dumps(self.promoted() | versions, indent=2))
+
+    def promoted(self) -> dict[str, str]:
+        """The last promoted version of each table, by its name."""
+        releases = self._releases()
+        return json.loads(releases[-1].read_text()) if releases else {}
+
+    def is_promoted(self, table: Table) -> bool:
+        """Whether reports see the table's current rows."""
+        current = _current_version(TableFolder(self.root, table))
+        return current is not None and self.promoted().get(table.name) == current
+
     def superseded(self, table: Table) -> list[str]:
         """The folders of earlier and failed loads, which no new reader will open."""
         folder = TableFolder(self.root, table)
-        current = _current_version(folder) or ""
-        return [f"{folder.location.uri}/{name}" for name in _versions(folder) if name < current]
+        current, promoted = _current_version(folder) or "", self.promoted().get(table.name)
+        unused = [name for name in _versions(folder) if name < current and name != promoted]
+        return [f"{folder.location.uri}/{name}" for name in unused]
 
-    def publish(self, table: Table, database: str | None = None) -> str:
-        """Point Spark's catalog at the current rows, with all comments, for use from SQL.
+    def register(self, table: Table, database: str | None = None) -> str:
+        """Name the current rows in Spark's catalog, this once, and return the SQL name.
 
-        The database is named after the table's layer unless given. Returns the table's SQL name.
+        The database is named after the table's layer unless given.
         """
-        folder = TableFolder(self.root, table)
-        version = _current_version(folder)
+        database = database or table.layer
+        name_layer(self.root, table.layer, database)
+        name_table(TableFolder(self.root, table), self._loaded_version(table), database)
+        return f"{database}.{table.name}"
+
+    def publish(self, layer: str, database: str | None = None) -> None:
+        """Keep all tables of a layer, present and future, current in a database of the catalog.
+
+        The warehouse remembers this, so every later load updates the names, whoever runs it.
+        """
+        database = database or layer
+        if not re.fullmatch(r"\w+", database):
+            raise ValueError(f"A database name takes only letters, digits and '_': {database!r}")
+        name_layer(self.root, layer, database)
+        (self.root / f"{_PUBLISHED}/{layer}/{database}").make_folder()
+        for table in self.loaded_tables():
+            if table.layer == layer:
+                self.register(table, database)
+
+    def update_names(self, table: Table) -> None:
+        """Point the names under which the table is published, if any, at its current rows."""
+        for database in (self.root / f"{_PUBLISHED}/{table.layer}").names():
+            self.register(table, database)
+
+    def _write_version(self, folder: TableFolder, source: DataFrame) -> str:
+        taken = [int(_VERSION.fullmatch(name)["number"]) for name in _versions(folder)]
+        version = f"v{max(taken, default=0) + 1:010d}" + (f"-{self.run_id}" if self.run_id else "")
+        folder.write(version, source)
+        return version
+
+    def _loaded_version(self, table: Table) -> str:
+        version = _current_version(TableFolder(self.root, table))
         if version is None:
             raise LookupError(f"{table.name} has not been loaded into {self.root.uri}")
-        database = database or table.layer
-        name, path = f"{database}.{table.name}", (folder.location / version).qualified_uri()
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, path])
-        else:
-            stored = folder.declaration()
-            self.spark.catalog.createTable(name, path, "parquet", stored.schema, stored.comment)
-        return name
+        return version
+
+    def _releases(self) -> list[Location]:
+        folder = self.root / _PROMOTED
+        return [folder / name for name in folder.names() if name.endswith(".json")]
 
 
 def _versions(folder: TableFolder) -> list[str]:

@@ -7,10 +7,18 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from matchmart.functions.keys import row_digest
+
 
 def distinct_stream(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, when it first arrives."""
-    return thin_out_copies(rows).dropDuplicates()
+    return first_arrivals(thin_out_copies(rows))
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Drop the rows that the stream has had before. The state keeps only a digest of each."""
+    digested = rows.withColumn("_digest", row_digest(rows.columns))
+    return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def team_totals_job(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def adjust(reported: DataFrame, batch_id: int) -> None:
         teams = reported.select(F.explode(F.array(*REPORT_SIDES)).alias("team_key"))
-        standing = totals.read(batch_id, lambda rows: with_keys(rows, teams, TEAM_TOTALS.key))
-        replaced = scores.read(batch_id, lambda rows: with_keys(rows, reported, REPORT_FIXTURE))
+        standing = with_keys(totals.read(batch_id, near=teams), teams, TEAM_TOTALS.key)
+        replaced = with_keys(scores.read(batch_id, near=reported), reported, REPORT_FIXTURE)
         added, taken_back = _contributions(reported, 1), _contributions(replaced, -1)
         adjusted = (
             union_all([standing, added, taken_back])

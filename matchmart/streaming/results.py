@@ -10,17 +10,18 @@ from matchmart.functions.dates import since_year
 from matchmart.functions.parsing import parse_date, parse_int
 from matchmart.functions.text import name_key
 from matchmart.operators.casing import count_spellings, elect_canonical, repair_names
-from matchmart.operators.merge import upsert
-from matchmart.operators.skew import NameJoiner, Shards, crowded_keys
+from matchmart.operators.frames import union_all
+from matchmart.operators.merge import upsert, with_keys
+from matchmart.operators.skew import NameJoiner, sharded_join
 from matchmart.plans.feed import REPORT_FIXTURE, REPORT_SIDES, with_team_keys
 from matchmart.plans.silver import dated_results, finish_matches, shootout_winners
 from matchmart.sources.delivery import Delivery
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import materialize, staged
 from matchmart.sources.warehouse import Warehouse
-from matchmart.streaming.dedupe import distinct_stream, thin_out_copies
+from matchmart.streaming.dedupe import first_arrivals, thin_out_copies
 from matchmart.streaming.sinks import StreamJob, UpsertTable, append_job
 from matchmart.streaming.tables import (
-    CROWDED_FIXTURES,
+    ARRIVED_SO_FAR,
     LIVE_MATCHES,
     LIVE_NAME_MAP,
     TOURNAMENT_GOALS,
@@ -38,19 +39,19 @@ def matches_job(
     winners = materialize(shootout_winners(lookups, name_map))
     joiner = NameJoiner(lookups.results, SIDES)
     arrivals = thin_out_copies(dated_results(results))
-    distinct = repair_names(arrivals, name_map, SIDES, joiner).dropDuplicates()
+    distinct = first_arrivals(repair_names(arrivals, name_map, SIDES, joiner))
     matches = finish_matches(distinct, winners, lookups.former_names, joiner)
     return append_job(matches, warehouse, LIVE_MATCHES)
 
 
 def name_map_job(results: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Count spellings as results arrive, and hold a new election for each name mentioned."""
-    name_map = UpsertTable(warehouse, LIVE_NAME_MAP)
+    name_map = UpsertTable(warehouse, LIVE_NAME_MAP, locality=F.lower("raw_name"))
 
     def revise(counted: DataFrame, batch_id: int) -> None:
         mentioned = counted.select(F.lower("raw_name").alias("mentioned"))
         is_rival = F.lower("raw_name") == F.col("mentioned")
-        rivals = name_map.read(batch_id, lambda known: known.join(mentioned, is_rival, "left_semi"))
+        rivals = name_map.read(batch_id, near=counted).join(mentioned, is_rival, "left_semi")
         candidates = upsert(rivals.drop("canonical_name"), counted, LIVE_NAME_MAP.key)
         name_map.upsert(elect_canonical(candidates), batch_id)
 
@@ -58,19 +59,35 @@ def name_map_job(results: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob(warehouse.spark, writer, name_map.read)
 
 
-def tournament_goals_job(
-    goals: DataFrame, results: DataFrame, warehouse: Warehouse, past_goals: DataFrame
-) -> StreamJob:
+def tournament_goals_job(goals: DataFrame, results: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Give each goal the tournament of its match, whichever of the two arrives first.
 
-    Both sides lose their repeats before the join, so copies never multiply. A fixture that holds
-    a large share of ``past_goals`` is sharded. The join's state depends on the shards, so they are
-    measured when the table is first created and then kept with it.
+    A table holds each distinct goal and result that has arrived, so copies never multiply. A batch
+    joins its new goals to all results of their fixtures, and its new results to the earlier goals.
+    These are batch joins, which shard a fixture whenever it comes to dominate. The batch reads the
+    table as it stood when it began, so a retry ends the same way.
     """
     fixture = F.struct(*REPORT_FIXTURE)
-    if not warehouse.is_loaded(CROWDED_FIXTURES):
-        warehouse.sync(CROWDED_FIXTURES, crowded_keys(_by_fixture(past_goals), fixture))
-    shards = Shards(warehouse.read(CROWDED_FIXTURES))
+    arrived = UpsertTable(warehouse, ARRIVED_SO_FAR, locality=fixture)
+    attached = UpsertTable(warehouse, TOURNAMENT_GOALS)
+
+    def attach(with_goals: DataFrame, with_results: DataFrame) -> DataFrame:
+        left = with_goals.where("is_goal").drop("tournament_clean").withColumn("fixture", fixture)
+        right = with_results.where("NOT is_goal").select(
+            fixture.alias("fixture"), "tournament_clean"
+        )
+        return sharded_join(left, right, "fixture")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        earlier = with_keys(arrived.read(batch_id, near=batch), batch, REPORT_FIXTURE)
+        ages = union_all(
+            [batch.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]
+        )
+        distinct = ages.groupBy(*ARRIVED_SO_FAR.key).agg(F.min("is_new").alias("is_new"))
+        with staged(warehouse.spark, distinct) as known:
+            new, old = known.where("is_new"), known.where("NOT is_new")
+            attached.upsert(attach(new, known).unionByName(attach(old, new)), batch_id)
+            arrived.upsert(new, batch_id)
 
     scored = _by_fixture(goals).select(
         *REPORT_FIXTURE,
@@ -83,13 +100,13 @@ def tournament_goals_job(
     played = _by_fixture(results.withColumn("date", parse_date("date"))).select(
         *REPORT_FIXTURE, F.trim("tournament").alias("tournament_clean")
     )
-    joined = shards.scatter(distinct_stream(scored), fixture, "shard").join(
-        shards.replicate(distinct_stream(played), fixture, "shard"), [*REPORT_FIXTURE, "shard"]
+    both = union_all(
+        [scored.withColumn("is_goal", F.lit(True)), played.withColumn("is_goal", F.lit(False))]
     )
-    return append_job(joined, warehouse, TOURNAMENT_GOALS)
+    return StreamJob(warehouse.spark, attached.writer(both, advance), attached.read)
 
 
 def _by_fixture(rows: DataFrame) -> DataFrame:
-    """The rows that can be matched at all, with their fixture's keys. The rest take no state."""
+    """The rows that can be matched at all, with their fixture's keys. The rest are not kept."""
     dated = rows.where(since_year("date", FIRST_YEAR))
     return with_team_keys(dated).dropna(subset=list(REPORT_SIDES))

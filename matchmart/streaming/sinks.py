@@ -8,19 +8,22 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchmart.operators.frames import conform, union_all
 from matchmart.session import SHUFFLE_PARTITIONS, temporary_settings
 from matchmart.sources.scratch import staged
-from matchmart.sources.table import Table, TableFolder
+from matchmart.sources.table import Field, Table, TableFolder
 from matchmart.sources.warehouse import Warehouse
 
-_PART = re.compile(r"b(?P<batch>[0-9]{10})-(?P<kind>changes|whole)-[0-9a-f]+")
+_PART = re.compile(r"b(?P<batch>[0-9]{10})-from(?P<first>[0-9]+)-[0-9a-f]+")
+
+# Rows are sorted into this many buckets, and files are cut into row groups of about this size.
+_BUCKETS, _ROW_GROUP_BYTES = 4_096, 8 << 20
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -80,35 +83,65 @@ def append_job(rows: DataFrame, warehouse: Warehouse, table: Table) -> StreamJob
 
 
 class UpsertTable:
-    """A keyed table to which each micro-batch writes only the rows that it changes.
+    """A keyed table of which each micro-batch reads and writes only the part that it touches.
 
-    Readers take each key from the latest batch that has it. Once ``compact_every`` folders have
-    piled up, the next batch writes the whole table instead, which keeps reads short.
+    Readers take each key from the latest batch that has it. Files are sorted by a hash bucket of
+    ``locality``, by default the key, so Parquet's statistics let a lookup skip all other buckets.
+    Once ``compact_every`` folders have piled up, the next batch takes in the later and smaller
+    ones. A large folder is rewritten only when about as much has come after it.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, compact_every: int = 32) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: Table,
+        compact_every: int = 32,
+        locality: Column | None = None,
+    ) -> None:
         self.table = table
         self.compact_every = compact_every
-        self._folder = TableFolder(warehouse.root, table)
-        self._folder.create()
+        self._bucket = F.pmod(F.hash(*(table.key if locality is None else [locality])), _BUCKETS)
+        TableFolder(warehouse.root, table).create()
+        bucket = Field("_bucket", "int", "The hash bucket by which the row is found.")
+        self._folder = TableFolder(warehouse.root, replace(table, fields=(*table.fields, bucket)))
 
-    def read(
-        self, before_batch: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before_batch: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that a batch found when it began.
 
-        ``only`` narrows the rows down by their key, before their versions are compared.
+        With ``near``, rows that share no bucket with one of its rows may be left out.
         """
-        versions = [self._folder.read([part]) for part in self._parts(before_batch)]
-        return self._latest(versions or [self._folder.read([])], only)
+        versions = [self._folder.read([part.string]) for part in self._parts(before_batch)]
+        if versions and near is not None:
+            touched = [str(row[0]) for row in near.select(self._bucket).distinct().collect()]
+            if len(touched) < _BUCKETS / 2:
+                is_touched = f"_bucket IN ({', '.join(touched or ['NULL'])})"
+                versions = [rows.where(is_touched) for rows in versions]
+        return self._latest(versions or [self._folder.read([])])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one per key. Storing a batch again replaces its first attempt."""
-        earlier, kind = self._parts(batch_id), "changes"
+        first, earlier = batch_id, self._parts(batch_id)
         if len(earlier) >= self.compact_every:
-            versions = [self._folder.read([part]) for part in earlier]
-            rows, kind = self._latest([*versions, conform(rows, self.table.schema)]), "whole"
-        self._folder.write(f"b{batch_id:010d}-{kind}-{uuid.uuid4().hex}", rows)
+            sizes = [(self._folder.location / part.string).size() for part in earlier]
+            small = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            taken_in = earlier[next(small, -1) :]
+            versions = [self._folder.read([part.string]) for part in taken_in]
+            first, rows = taken_in[0]["first"], self._latest(
+                [*versions, conform(rows, self.table.schema)]
+            )
+        self._folder.write(
+            f"b{batch_id:010d}-from{first}-{uuid.uuid4().hex}",
+            rows.withColumn("_bucket", self._bucket).sortWithinPartitions("_bucket"),
+            {"parquet.block.size": _ROW_GROUP_BYTES},
+        )
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a retry of the last batch will open again."""
+        current = self._parts(None)
+        last = int(current[-1]["batch"]) if current else 0
+        needed = {part.string for part in (*current, *self._parts(last))}
+        unused = [part for part in self._all_parts() if part.string not in needed]
+        return [f"{self._folder.location.uri}/{p.string}" for p in unused if int(p["batch"]) < last]
 
     def writer(
         self, changes: DataFrame, apply: Callable[[DataFrame, int], None] | None = None
@@ -125,30 +158,27 @@ class UpsertTable:
         writer = _writer(changes, self._folder).outputMode("update")
         return writer.foreachBatch(apply_staged if apply else self.upsert)
 
-    def _parts(self, before_batch: int | None) -> list[str]:
-        """One complete folder per batch, oldest first, from the last whole table on."""
-        parts: dict[int, str] = {}
-        for part in filter(None, map(_PART.fullmatch, reversed(self._folder.location.names()))):
-            batch_id = int(part["batch"])
-            is_due = batch_id not in parts and (before_batch is None or batch_id < before_batch)
+    def _all_parts(self) -> list[re.Match]:
+        return list(filter(None, map(_PART.fullmatch, self._folder.location.names())))
+
+    def _parts(self, before_batch: int | None) -> list[re.Match]:
+        """The complete folders that together hold each earlier batch once, oldest first."""
+        parts = []
+        for part in reversed(self._all_parts()):
+            is_due = before_batch is None or int(part["batch"]) < before_batch
             if is_due and self._folder.is_complete(part.string):
-                parts[batch_id] = part.string
-                if part["kind"] == "whole":
-                    break
-        return sorted(parts.values())
-
-    def _latest(
-        self, versions: list[DataFrame], only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+                parts.append(part)
+                before_batch = int(part["first"])
+        return parts[::-1]
+
+    def _latest(self, versions: list[DataFrame]) -> DataFrame:
         key = self.table.key
         values = [name for name in self.table.columns if name not in key]
         stacked = union_all(rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(versions))
-        return (
-            (only(stacked) if only else stacked)
-            .groupBy(*key)
-            .agg(*[F.min_by(name, "_age").alias(name) for name in values])
-            .select(*self.table.columns)
-        )
+        if not values:
+            return stacked.select(*self.table.columns).distinct()
+        latest = stacked.groupBy(*key).agg(*[F.min_by(name, "_age").alias(name) for name in values])
+        return latest.select(*self.table.columns)
 
 
 def _writer(rows: DataFrame, folder: TableFolder) -> DataStreamWriter:

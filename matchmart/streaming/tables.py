@@ -11,7 +11,11 @@ from matchmart.sources.table import Field, Table
 LIVE = "live"
 
 LIVE_MATCHES = replace(
-    MATCHES, layer=LIVE, name="matches", comment="Clean matches, added as their results arrive."
+    MATCHES,
+    layer=LIVE,
+    name="matches",
+    comment="Clean matches, added as their results arrive.",
+    partition_by=None,
 )
 
 LIVE_NAME_MAP = Table(
@@ -86,13 +90,13 @@ TOURNAMENT_GOALS = Table(
     ),
 )
 
-CROWDED_FIXTURES = Table(
+ARRIVED_SO_FAR = Table(
     LIVE,
-    "tournament_goals_shards",
-    "The fixtures whose goals are shared among several tasks when they are joined to results.",
-    key=("key_hash",),
+    "tournament_goals_arrivals",
+    "Each distinct goal and result that has arrived, so that its late partners can find it.",
+    key=(*TOURNAMENT_GOALS.key, "is_goal"),
     fields=(
-        Field("key_hash", "bigint", "A hash of the fixture's date and team keys."),
-        Field("shards", "int", "How many parts the fixture's goals are split into."),
+        *TOURNAMENT_GOALS.fields,
+        Field("is_goal", "boolean", "Whether this is a goal or else a result with its tournament."),
     ),
 )

@@ -40,6 +40,7 @@ def computed(request, spark):
 def warehouse_dir(spark, awkward_dir):
     mart = Mart.open(spark, awkward_dir)
     mart.load(*ALL_TABLES)
+    mart.warehouse.promote(ALL_TABLES)
     return mart.warehouse.root.uri
 
 

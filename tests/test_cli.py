@@ -32,6 +32,8 @@ def test_list_names_every_query(capsys):
 
 def test_a_closed_gate_sets_the_exit_status(spark, empty_dir, tmp_path):
     assert main(["refresh", "--input", empty_dir, "--warehouse", str(tmp_path)]) == GATE_CLOSED
+    assert main(["promote", "--input", empty_dir, "--warehouse", str(tmp_path)]) == GATE_CLOSED
+    assert not Warehouse(spark, str(tmp_path)).promoted()
 
 
 def test_loading_step_by_step_equals_a_refresh(spark, raw_dir, warehouse_dir, tmp_path):
@@ -39,9 +41,11 @@ def test_loading_step_by_step_equals_a_refresh(spark, raw_dir, warehouse_dir, tm
     for layer, layer_tables in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
         assert main(["load", *[table.name for table in layer_tables], *folders]) == 0
         assert main(["check", layer, *folders]) == 0
+    assert main(["promote", *folders]) == 0
     stepwise, refreshed = Warehouse(spark, str(tmp_path)), Warehouse(spark, warehouse_dir)
     for table in ALL_TABLES:
         assert bag(stepwise.read(table)) == bag(refreshed.read(table))
+        assert stepwise.is_promoted(table)
     assert main(["check", "silver", "--count-casing-twins", *folders]) == GATE_CLOSED
 
 

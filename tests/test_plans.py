@@ -10,14 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 import matchmart
+from matchmart.functions.dates import from_day
+from matchmart.operators import graph
 from matchmart.operators.casing import repair_names
 from matchmart.operators.lookups import rename_as_of
+from matchmart.operators.merge import key_changes
+from matchmart.operators.skew import sharded_join
 from matchmart.plans import tables
 from matchmart.plans.mart import Mart
 from matchmart.quality.rules import evaluate
 from matchmart.quality.suites import gold_rules
 from matchmart.registry import named_queries
 from matchmart.sources.scratch import materialize
+from tests.support import day
 
 REPORTS = sorted(set(named_queries("analytics")) - {"fixture_score_history"})
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
@@ -27,6 +32,7 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Sing
 def mart(spark, small_dir):
     loaded = Mart.open(spark, small_dir)
     loaded.load(*tables.ALL_TABLES)
+    loaded.warehouse.promote(tables.ALL_TABLES)
     return loaded
 
 
@@ -103,6 +109,36 @@ def test_lookups_split_a_dominant_team(unaided, city):
         assert max(rows_per_task.values()) < 9_000
 
 
+def test_a_cutoff_reads_only_the_decades_that_it_needs(mart, capsys):
+    later = mart.stored(tables.MATCH_FACTS).where(from_day(day("2018-01-01")))
+    later.explain("formatted")
+    assert re.search(r"PartitionFilters.*decade#\d+ > 2008", capsys.readouterr().out)
+    assert later.count() == mart.stored(tables.MATCHES).where("year >= 2018").count() > 0
+
+
+def test_a_merge_compares_keys_and_digests_not_rows(mart):
+    matches = mart.stored(tables.MATCHES)
+    plan = plan_of(key_changes(matches, mart.stored(tables.MATCH_FACTS), tables.MATCHES.key))
+    shuffled = " ".join(re.findall(r"Exchange hashpartitioning\((.*?)\)", plan))
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"match_id", "_digest"}
+
+
+@pytest.mark.parametrize("job", [graph.follow_chains, graph.component_roots])
+def test_the_hub_of_a_star_is_split(unaided, monkeypatch, job):
+    rows_per_task = []
+
+    def measured_join(*arguments):
+        joined = sharded_join(*arguments)
+        tasks = joined.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
+        rows_per_task.extend(Counter(tasks.to_pylist()).values())
+        return joined
+
+    monkeypatch.setattr(graph, "sharded_join", measured_join)
+    star = unaided.range(1, 30_001, 1, 4).selectExpr("id AS node", "if(id = 1, 0L, 1L) AS target")
+    assert Counter(job(star).toArrow()[1].to_pylist()) == {0: 30_000}
+    assert max(rows_per_task) < 3_000
+
+
 def test_no_job_forces_a_broadcast_or_keeps_results_on_executors():
     risky = re.compile(r"broadcast\(|crossJoin|localCheckpoint|toPandas|\.rdd\b")
     sources = Path(matchmart.__file__).parent.rglob("*.py")

@@ -88,13 +88,46 @@ def test_files_of_an_unfinished_load_are_not_read(warehouse, scores):
 def test_comments_are_kept_in_the_files_and_reach_the_catalog(spark, warehouse, scores):
     stored = warehouse.sync(SCORES, scores(("a", 1)))
     assert spark.read.parquet(*map(unquote, stored.inputFiles())).schema == SCORES.schema
-    name = warehouse.publish(SCORES, "league")
+    name = warehouse.register(SCORES, "league")
     assert spark.catalog.getTable(name).description == SCORES.comment
     comments = [column.description for column in spark.catalog.listColumns(name)]
     assert comments == ["Who.", "How many."]
     assert bag(spark.table(name)) == bag([("a", 1)])
     warehouse.sync(SCORES, scores(("b", 2)))
-    assert bag(spark.table(warehouse.publish(SCORES, "league"))) == bag([("b", 2)])
+    assert bag(spark.table(warehouse.register(SCORES, "league"))) == bag([("b", 2)])
+
+
+def test_a_published_layer_follows_every_load_whoever_runs_it(spark, warehouse, scores):
+    warehouse.publish("silver", "followed")
+    assert spark.catalog.getDatabase("followed").description
+    for points in (1, 2):
+        Warehouse(spark, warehouse.root.uri).sync(SCORES, scores(("a", points)))
+        assert bag(spark.table("followed.scores")) == bag([("a", points)])
+    wider = replace(SCORES, fields=(*SCORES.fields, Field("twice", "int", "Doubled.")))
+    warehouse.migrate(wider, scores(("a", 2)).selectExpr("*", "2 * points AS twice"))
+    assert bag(spark.table("followed.scores")) == bag([("a", 2, 4)])
+    assert spark.catalog.listColumns("followed.scores")[-1].description == "Doubled."
+
+
+def test_a_promoted_version_is_not_offered_for_expiry(warehouse, scores):
+    warehouse.sync(SCORES, scores(("a", 1)))
+    warehouse.promote([SCORES])
+    warehouse.sync(SCORES, scores(("a", 2)))
+    assert not warehouse.superseded(SCORES)
+    warehouse.promote([SCORES])
+    assert len(warehouse.superseded(SCORES)) == 1
+
+
+def test_a_workspace_frees_released_tables_at_once_and_the_rest_at_its_end(spark):
+    def exists(rows):
+        return [Path(unquote(file.removeprefix("file:"))).exists() for file in rows.inputFiles()]
+
+    settings = spark.conf.getAll
+    with scratch.workspace(spark) as space:
+        early, late = (space.store(spark.range(0, 3, 1, 1)) for _ in range(2))
+        space.release(early)
+        assert (exists(early), exists(late)) == ([False], [True])
+    assert exists(late) == [False] and spark.conf.getAll == settings
 
 
 def test_a_run_id_cannot_leave_the_table_folder(spark, tmp_path):

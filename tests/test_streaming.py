@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchmart.operators import skew
 from matchmart.operators.frames import literal_rows
 from matchmart.plans.mart import Mart
 from matchmart.plans.tables import MATCHES, NAME_MAP
@@ -16,7 +17,7 @@ from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import reports, results
 from matchmart.streaming.replay import Replay
 from matchmart.streaming.sinks import UpsertTable
-from matchmart.streaming.tables import CROWDED_FIXTURES, TEAM_TOTALS
+from matchmart.streaming.tables import TEAM_TOTALS
 from tests.support import bag, day, moment, result, write_rows, write_tables
 from tests.worked_example import RESULTS, TABLES
 
@@ -65,10 +66,9 @@ def test_a_new_winner_replaces_the_old_for_all_spellings(step, warehouse):
     assert bag(second) == bag([("ISLE", "isle", 1), ("isle", "isle", 2), ("Other", "Other", 1)])
 
 
-def test_goals_and_results_meet_in_either_order(spark, step, warehouse, tmp_path):
+def test_goals_and_results_meet_in_either_order(step, warehouse, monkeypatch):
     def job(streams):
-        landed = Delivery.landed_so_far(spark, str(tmp_path / "landing"))
-        return results.tournament_goals_job(streams.goals, streams.results, warehouse, landed.goals)
+        return results.tournament_goals_job(streams.goals, streams.results, warehouse)
 
     def goals(home):
         return [(day("2000-01-01"), home, "B", "B", "P", str(m), False, None) for m in range(9)]
@@ -78,7 +78,18 @@ def test_goals_and_results_meet_in_either_order(spark, step, warehouse, tmp_path
     joined = step(job, goalscorers=goals("Early") + goals("late"), raw_results=[late, early])
     expected = itertools.product(["early", "late"], range(9))
     assert bag(joined.select("home_key", "minute")) == bag(expected)
-    assert bag(warehouse.read(CROWDED_FIXTURES).select("shards")) == bag([(16,)])
+
+    shards = []
+
+    def noted_crowds(rows, key, crowded_keys=skew.crowded_keys):
+        shards.extend(row.shards for row in crowded_keys(rows, key).collect())
+        return crowded_keys(rows, key)
+
+    monkeypatch.setattr(skew, "is_broadcastable", lambda lookup: False)
+    monkeypatch.setattr(skew, "crowded_keys", noted_crowds)
+    flood = [(day("2000-01-01"), "Early", "B", "B", "Q", str(m), False, None) for m in range(640)]
+    assert step(job, goalscorers=flood).count() == 18 + 640
+    assert max(shards) == 32
 
 
 def test_a_file_written_long_ago_still_counts(step, warehouse, tmp_path):
@@ -166,3 +177,26 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, warehouse):
         assert dict(table.read().collect()) == expected
         assert dict(table.read(before_batch=batch_id).collect()) == before
         assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
+    in_use = {
+        file.split("/")[-2] for file in table.read().inputFiles() + table.read(6).inputFiles()
+    }
+    expired = {folder.split("/")[-1] for folder in table.superseded()}
+    assert expired and not expired & in_use and len(expired | in_use) == 7
+
+
+def test_a_small_batch_neither_scans_nor_rewrites_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = UpsertTable(Warehouse(session, str(tmp_path)), NAME_MAP, compact_every=2)
+    names = ["string(id) AS raw_name", "'old' AS canonical_name"]
+    table.upsert(session.range(0, 400_000, 1, 1).selectExpr(names), 0)
+    large_files = set(table.read().inputFiles())
+    one_row = literal_rows(session, [("7", "new")], NAME_MAP.schema)
+    for batch_id in (1, 2, 3):
+        table.upsert(one_row, batch_id)
+
+    near = table.read(near=one_row)
+    assert dict(near.collect())["7"] == "new" and large_files < set(near.inputFiles())
+    scans = near._jdf.queryExecution().executedPlan().collectLeaves()
+    scanned = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    assert sum(scanned) < 50_000
