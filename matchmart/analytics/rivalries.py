@@ -9,6 +9,7 @@ from matchmart.domain import FIXTURE
 from matchmart.functions.measures import date_span, is_played
 from matchmart.operators.sequences import daily_timeline
 from matchmart.operators.sides import PAIR, as_pairs, contests
+from matchmart.operators.skew import KeyJoiner
 from matchmart.sources.scratch import materialize
 
 
@@ -55,7 +56,7 @@ def previews(matches: DataFrame, stats: DataFrame) -> DataFrame:
     strength = stats.select("team", "win_pct", "recent_win_pct_last20")
     for side in ("home", "away"):
         of_side = strength.toDF(f"{side}_team", f"{side}_win_pct", f"{side}_form")
-        rows = rows.join(of_side, f"{side}_team", "left")
+        rows = KeyJoiner(fixtures, f"{side}_team").join(rows, of_side, "left")
 
     home_is_a = F.col("home_team") == F.col("team_a")
     a_wins, b_wins = F.zeroifnull("a_wins_before"), F.zeroifnull("b_wins_before")

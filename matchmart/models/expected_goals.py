@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.domain import SIDES
+from matchmart.functions.dates import before_day, from_day
+from matchmart.operators.network import NotConverged
 from matchmart.operators.sides import two_sided
-from matchmart.sources.scratch import materialize
+from matchmart.operators.skew import KeyJoiner, sharded_join
+from matchmart.sources.scratch import Workspace, materialize, workspace
 
 _VENUES = ("home", "away", "neutral")
 
 # Each factor starts with this many goals both scored and expected, which pulls it towards 1.
 _PRIOR_GOALS = 8.0
-# A score counts up to this many goals, so one mistyped number can't dominate a team.
-_HIGHEST_SCORE = 12
 
 
 @dataclass(frozen=True)
@@ -45,38 +46,78 @@ class GoalModel:
         return matches
 
 
-def fit_goal_model(matches: DataFrame, passes: int = 3) -> GoalModel:
-    """Fit attack and leakiness in turn, each to the other's latest values, then the venue rates."""
-    meetings = materialize(
-        two_sided(matches.where((F.col("home_score") >= 0) & (F.col("away_score") >= 0)))
-        .groupBy("team", "opponent", _venue(F.col("is_home")).alias("venue"))
-        .agg(
-            F.count("*").alias("matches"),
-            F.sum(F.least("goals_for", F.lit(_HIGHEST_SCORE))).alias("goals"),
-        )
-    )
-    plain_rates = _venue_rates(meetings, F.col("matches"))
-    usual_goals = F.col("matches") * _rate(plain_rates, F.col("venue"))
-
-    def refit(rows: DataFrame, owner: str, other_factor: Column) -> DataFrame:
-        expected = F.sum(usual_goals * F.coalesce(other_factor, F.lit(1.0)))
-        factor = (F.sum("goals") + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)
-        return materialize(rows.groupBy(owner).agg(factor.alias("factor")))
-
-    attack = refit(meetings, "team", F.lit(1.0))
-    leakiness = refit(meetings.join(attack, "team", "left"), "opponent", F.col("factor"))
-    for _ in range(passes - 1):
-        attack = refit(meetings.join(leakiness, "opponent", "left"), "team", F.col("factor"))
-        leakiness = refit(meetings.join(attack, "team", "left"), "opponent", F.col("factor"))
+def fit_goal_model(matches: DataFrame, tolerance: float = 0.01, max_passes: int = 200) -> GoalModel:
+    """Fit attack and leakiness in turn, each to the other's latest values, then the venue rates.
 
-    fitted = _with_strength(meetings, attack, leakiness)
-    return GoalModel(attack, leakiness, _venue_rates(fitted, F.col("matches") * F.col("strength")))
+    The fit ends when a pass changes no factor by more than the relative ``tolerance``.
+    """
+    sides = two_sided(matches.where((F.col("home_score") >= 0) & (F.col("away_score") >= 0)))
+    weight = _plausibility(sides)
+    with workspace(matches.sparkSession) as space:
+        meetings = space.store(
+            sides.groupBy("team", "opponent", _venue(F.col("is_home")).alias("venue")).agg(
+                F.sum(weight).alias("matches"), F.sum(weight * F.col("goals_for")).alias("goals")
+            )
+        )
+        usual_rate = _rate(_venue_rates(meetings, F.col("matches")), F.col("venue"))
+        rated = meetings.withColumn("usual_goals", F.col("matches") * usual_rate)
+        attack, leakiness = (_Factors(space, rated, owner) for owner in ("team", "opponent"))
+        for _ in range(max_passes):
+            change = max(attack.refit(leakiness), leakiness.refit(attack))
+            if change <= tolerance:
+                factors = materialize(attack.table), materialize(leakiness.table)
+                exposure = F.col("matches") * F.col("strength")
+                return GoalModel(
+                    *factors, _venue_rates(_with_strength(meetings, *factors), exposure)
+                )
+    raise NotConverged(f"Factors still change by {change:.2g} after {max_passes} passes")
+
+
+def _plausibility(sides: DataFrame) -> Column:
+    """A weight near 1 for scores like the data's own, which fades to 0 far beyond them.
+
+    One mistyped number thus can't dominate a team, yet no score is altered, and high scores count
+    in full where they are usual.
+    """
+    quantiles = sides.agg(F.percentile("goals_for", [0.5, 0.9])).first()[0]
+    median, high = quantiles or (0, 0)
+    half_weight = high + 5 * (high - median + 1)
+    return 1 / (1 + F.pow(F.col("goals_for") / half_weight, 8))
+
+
+class _Factors:
+    """The factor of each ``owner``, team or opponent, while the fit runs. They average 1."""
+
+    def __init__(self, space: Workspace, meetings: DataFrame, owner: str) -> None:
+        self._space, self._meetings, self._owner = space, meetings, owner
+        self._joiner = KeyJoiner(meetings, owner)
+        named = meetings.select(owner).dropna().distinct()
+        self.table = self._stored = space.store(named.withColumn("factor", F.lit(1.0)))
+        # The common level that has been taken out of the factors. Left in, it would settle slowly.
+        self._level = 1.0
+
+    def refit(self, other: _Factors) -> float:
+        """Fit these factors to the other side's, and return the largest relative change."""
+        other_factor = F.coalesce("factor", F.lit(1.0)) * self._level * other._level
+        expected = F.sum(F.col("usual_goals") * other_factor)
+        fitted = (
+            other._joiner.join(self._meetings, other.table, "left")
+            .groupBy(self._owner)
+            .agg(((F.sum("goals") + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)).alias("fitted"))
+            .join(self.table, self._owner)
+        )
+        change = F.max(F.abs(F.col("fitted") / F.col("factor") - 1))
+        stored, (mean, change) = self._space.store_and_measure(fitted, F.avg("fitted"), change)
+        self._space.release(self._stored)
+        self._stored, self._level = stored, self._level * (mean or 1.0)
+        self.table = stored.select(self._owner, (F.col("fitted") / (mean or 1.0)).alias("factor"))
+        return change or 0.0
 
 
 def predict_goals(matches: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Fit the model to the matches before ``cutoff`` and predict all matches from then on."""
-    model = fit_goal_model(matches.where(F.col("date") < cutoff))
-    return model.predict(matches.where(F.col("date") >= cutoff)).select(
+    model = fit_goal_model(matches.where(before_day(cutoff)))
+    return model.predict(matches.where(from_day(cutoff))).select(
         *("match_id", *SIDES, "neutral", "home_score", "away_score"),
         *("expected_home_goals", "expected_away_goals"),
     )
@@ -98,10 +139,13 @@ def _venue_rates(meetings: DataFrame, exposure: Column) -> dict[str, float]:
 
 def _with_strength(sides: DataFrame, attack: DataFrame, leakiness: DataFrame) -> DataFrame:
     """Add ``strength``: the attack of ``team`` times the leakiness of ``opponent``."""
+    joined = KeyJoiner(sides, "opponent").join(
+        sharded_join(sides, attack.toDF("team", "attack"), "team", "left"),
+        leakiness.toDF("opponent", "leakiness"),
+        "left",
+    )
     return (
-        sides.join(attack.withColumnRenamed("factor", "attack"), "team", "left")
-        .join(leakiness.withColumnRenamed("factor", "leakiness"), "opponent", "left")
-        .fillna(1.0, ["attack", "leakiness"])
+        joined.fillna(1.0, ["attack", "leakiness"])
         .withColumn("strength", F.col("attack") * F.col("leakiness"))
         .drop("attack", "leakiness")
     )

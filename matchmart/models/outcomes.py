@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from matchmart.domain import SIDES
 from matchmart.functions.measures import OUTCOMES, total
 from matchmart.operators.sides import two_sided
+from matchmart.operators.skew import KeyJoiner
 from matchmart.sources.scratch import materialize
 
 PROBABILITIES = ("p_home_win", "p_draw", "p_away_win")
 
 # Every team starts with this many imagined level matches, so a short record counts for little.
 _PRIOR_MATCHES = 10
-# A margin counts up to this many goals, so one rout or mistyped score can't dominate a record.
-_WIDEST_MARGIN = 4
 _FORM_YEARS = 4
 # No outcome is ever predicted to be less likely than this.
 _LEAST_CHANCE = 1e-4
@@ -31,9 +30,11 @@ def match_features(matches: DataFrame) -> DataFrame:
     Nothing of the match's own year is used. A team without a past counts as average.
     """
     strengths = materialize(_strength_by_year(matches))
-    for side in SIDES:
-        of_side = strengths.toDF(side, "year", f"{side}_level", f"{side}_form")
-        matches = matches.join(of_side, [side, "year"], "left")
+    seasons = {f"{side}_season": F.struct(F.col(side).alias("team"), "year") for side in SIDES}
+    matches = keyed = matches.withColumns(seasons)
+    for side, season in zip(SIDES, seasons, strict=True):
+        of_side = strengths.toDF(season, f"{side}_level", f"{side}_form")
+        matches = KeyJoiner(keyed, season).join(matches, of_side, "left").drop(season)
     level, form = (
         F.zeroifnull(f"home_team_{name}") - F.zeroifnull(f"away_team_{name}")
         for name in ("level", "form")
@@ -66,17 +67,21 @@ def predict_outcomes(matches: DataFrame, cutoff: datetime.date) -> DataFrame:
 
 
 def _strength_by_year(matches: DataFrame) -> DataFrame:
-    """Per team and year with a match, its mean goal margin in all and in recent years before."""
+    """Per team and year with a match, its mean goal margin in all and in recent years before.
+
+    Margins are taken on a logarithmic scale: every further goal counts, but less than the last.
+    """
     margin = F.col("goals_for").cast("bigint") - F.col("goals_against")
-    bounded = F.signum(margin) * F.least(F.abs(margin), F.lit(_WIDEST_MARGIN))
+    damped = F.signum(margin) * F.log1p(F.abs(margin))
     years = (
         two_sided(matches)
         .groupBy("team", "year")
-        .agg(F.count("result").alias("played"), total(bounded).alias("margin"))
+        .agg(F.count("result").alias("played"), total(damped).alias("margin"))
     )
     by_year = Window.partitionBy("team").orderBy("year")
     spans = [by_year.rangeBetween(start, -1) for start in (Window.unboundedPreceding, -_FORM_YEARS)]
     level, form = (
         F.sum("margin").over(span) / (F.sum("played").over(span) + _PRIOR_MATCHES) for span in spans
     )
-    return years.select("team", "year", level.alias("level"), form.alias("form"))
+    season = F.struct("team", "year").alias("season")
+    return years.select(season, level.alias("level"), form.alias("form"))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.models import ratings
 from matchmart.models.elo import yearly_ratings
 from matchmart.models.expected_goals import predict_goals
+from matchmart.models.group_stage import forecast_groups
 from matchmart.models.outcomes import predict_outcomes
 from matchmart.models.styles import cluster_styles
 from matchmart.plans.mart import clean_tables
-from matchmart.plans.tables import MATCHES, TEAM_STATS
+from matchmart.plans.tables import MATCHES, PARTICIPANTS, TEAM_STATS
 
 # By default, models learn from the matches before this day and predict the rest.
 CUTOFF = date(2018, 1, 1)
@@ -51,3 +52,10 @@ def expected_goals_model(spark: SparkSession, data_dir: str, cutoff: date = CUTO
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the teams with 20 or more matches into five groups of similar style."""
     return cluster_styles(clean_tables(spark, data_dir).rows(TEAM_STATS))
+
+
+def group_stage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each qualified team's points and its chances of leading or leaving its group."""
+    tables = clean_tables(spark, data_dir)
+    tables.stored(MATCHES)
+    return forecast_groups(tables.rows(PARTICIPANTS))

@@ -11,6 +11,7 @@ from matchmart.operators.frames import stack_values
 from matchmart.operators.graph import connected_components
 from matchmart.operators.network import open_network, solve_damped, solve_symmetric
 from matchmart.operators.sides import contests, record, two_sided
+from matchmart.operators.skew import sharded_join
 from matchmart.sources.scratch import materialize
 
 # Ratings lie within this share of the exact solution.
@@ -23,9 +24,9 @@ def pools(matches: DataFrame) -> DataFrame:
     """Each team's pool: all teams that a chain of played matches links, named by the lowest."""
     pairs = materialize(matches.where(is_played()).select(*SIDES).distinct())
     teams = stack_values([(pairs, SIDES)], "node").dropna().distinct()
-    members = connected_components(teams, pairs).toDF("team", "pool")
+    members = materialize(connected_components(teams, pairs).toDF("team", "pool"))
     sizes = materialize(members.groupBy("pool").agg(F.count("*").alias("pool_size")))
-    return members.join(sizes, "pool").select("team", "pool", "pool_size")
+    return sharded_join(members, sizes, "pool").select("team", "pool", "pool_size")
 
 
 def win_scores(matches: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -35,10 +36,9 @@ def win_scores(matches: DataFrame, damping: float = 0.85) -> DataFrame:
     final division by the total.
     """
     meetings, teams = _meetings_and_teams(matches)
-    defeats = (
-        meetings.where(F.col("losses") > 0)
-        .join(teams.select("team", F.col("losses").alias("all_losses")), "team")
-        .select("team", "opponent", F.col("losses") / F.col("all_losses"))
+    all_losses = teams.select("team", F.col("losses").alias("all_losses"))
+    defeats = sharded_join(meetings.where(F.col("losses") > 0), all_losses, "team").select(
+        "team", "opponent", F.col("losses") / F.col("all_losses")
     )
     with open_network(teams, "team", defeats.toDF("source", "target", "weight")) as network:
         solved = solve_damped(network, damping, TOLERANCE / 2)

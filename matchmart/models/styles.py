@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,16 +13,23 @@ from pyspark.sql import functions as F
 from matchmart.session import run_together
 from matchmart.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 STYLE_METRICS = ("win_pct", "avg_goals_for", "avg_goals_against", "clean_sheet_pct")
 
 
 def cluster_styles(
-    stats: DataFrame, clusters: int = 5, min_matches: int = 20, starts: int = 3
+    stats: DataFrame,
+    clusters: int = 5,
+    min_matches: int = 20,
+    starts: int = 3,
+    max_steps: int = 100,
 ) -> DataFrame:
     """Give each team with enough matches a ``cluster_id``, by k-means on standardised metrics.
 
     K-means can settle on a poor split or leave a cluster empty, so the best of several starts is
-    kept. With no more distinct points than clusters, each point is a cluster of its own.
+    kept. With no more distinct points than clusters, each point is a cluster of its own. A fit
+    that uses up its ``max_steps`` is reported in the log.
     """
     established = F.col("team").isNotNull() & (F.col("matches_played") >= min_matches)
     teams = materialize(stats.where(established).select("team", *STYLE_METRICS).hint("rebalance"))
@@ -36,11 +44,13 @@ def cluster_styles(
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")
     scaled = scaler.fit(assembled).transform(assembled)
     learners = [
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster_id")
+        KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=5e-3, predictionCol="cluster_id")
         for seed in range(starts)
     ]
     models = run_together(stats.sparkSession, *[partial(kmeans.fit, scaled) for kmeans in learners])
     best = max(
         models, key=lambda m: (sum(map(bool, m.summary.clusterSizes)), -m.summary.trainingCost)
     )
+    if best.summary.numIter >= max_steps:
+        logger.warning("The style clusters may not have settled after %d steps", max_steps)
     return best.transform(scaled).select(*teams.columns, "cluster_id")

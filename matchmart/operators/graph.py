@@ -55,7 +55,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a
     star around its lowest node; neither adds to the number of edges. Only nodes that are not yet a
-    centre or a leaf are looked up, so the lookup soon fits a broadcast. Until then hubs are sharded.
+    centre or a leaf are looked up, so the lookup soon fits a broadcast. Until then hubs are
+    sharded.
     """
     with workspace(edges.sparkSession) as space:
         edges = space.store(_simplify(edges))

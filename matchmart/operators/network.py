@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.measures import total
+from matchmart.operators.skew import KeyJoiner, sharded_join
 from matchmart.session import fixed_partitions
-from matchmart.sources.scratch import materialize, materialize_and_measure
+from matchmart.sources.scratch import materialize, materialize_and_measure, workspace
 
 # About the most links of one node that a task handles. A larger hub is cut into shards.
 LINKS_PER_SHARD = 20_000
@@ -48,7 +49,7 @@ def open_network(
     """Prepare ``source, target, weight`` links between named nodes for many passes.
 
     Names give way to numbers, hubs are sharded, and the links are cached partitioned as the passes
-    join them, so only node values are shuffled towards them. ``links`` is read twice.
+    join them, so only node values are shuffled towards them. ``links`` is read repeatedly.
     """
     # A weightless link to itself gives every node a row in every pass.
     links = links.unionByName(nodes.select(name, name, F.lit(0.0)).toDF(*links.columns))
@@ -61,9 +62,12 @@ def open_network(
     partitions = fixed_partitions(nodes.sparkSession, all_links // links_per_shard)
 
     numbers = nodes.select(name, "id", "shards")
+    from_number = sharded_join(
+        links, numbers.toDF("source", "source_id", "source_shards"), "source"
+    )
     sharded = (
-        links.join(numbers.toDF("source", "source_id", "source_shards"), "source")
-        .join(numbers.withColumnRenamed(name, "target"), "target")
+        KeyJoiner(links, "target")
+        .join(from_number, numbers.withColumnRenamed(name, "target"))
         .select(
             F.col("source_id").alias("source"),
             F.pmod(F.hash("id"), "source_shards").alias("shard"),
@@ -101,17 +105,21 @@ def solve_damped(
     # Scaling up the first step is exact where no credit leaks away, which is the slowest part.
     decay = damping**passes
     scaled = {"first_step": F.col("value"), "value": F.col("value") / (1 - decay)}
-    state = materialize(step(network.nodes.withColumn("value", F.lit(0.0))).withColumns(scaled))
-
     # Overshooting each change saves about a quarter of the steps. This much can't diverge.
     overshoot = 1 / (1 - min(decay / 2, (1 - decay) / 3))
     change = F.col("value") - F.col("previous")
     error_bound = F.max(F.abs(change) / F.col("first_step"))
-    for _ in range(max_steps):
-        state, (error,) = materialize_and_measure(step(state), error_bound)
-        if error is None or error <= tolerance:
-            return state.select(*network.nodes.columns, "value")
-        state = state.withColumn("value", F.col("previous") + overshoot * change)
+    with workspace(network.nodes.sparkSession) as space:
+        first = step(network.nodes.withColumn("value", F.lit(0.0))).withColumns(scaled)
+        state = earlier = space.store(first)
+        for _ in range(max_steps):
+            stored, (error,) = space.store_and_measure(step(state), error_bound)
+            if error is None or error <= tolerance:
+                return materialize(stored.select(*network.nodes.columns, "value"))
+            space.release(earlier)
+            state, earlier = stored.withColumn(
+                "value", F.col("previous") + overshoot * change
+            ), stored
     raise NotConverged(f"The error may still be {error:.2g} after {max_steps} steps")
 
 
@@ -145,23 +153,26 @@ def solve_symmetric(
     state = network.nodes.withColumns(
         {"value": F.lit(origin), "residual": right_side, "direction": zero, "image": zero}
     )
-    last_size, stride = float("inf"), 1.0
-    for _ in range(max_steps):
-        flows = network.inflow(state, scaled).drop("shards")
-        state, measured = materialize_and_measure(state.join(flows, "id"), *measures)
-        size, curvature, error, smallest = measured
-        if error is None or error <= max(tolerance * smallest, 1e-12):
-            return state.select(*network.nodes.columns, "value")
-
-        momentum, last_size = size / last_size, size
-        stride = size / (curvature - momentum * size / stride)
-        direction = scaled + momentum * F.col("direction")
-        image = residual - inflow + momentum * F.col("image")
-        advanced = {
-            "value": F.col("value") + stride * direction,
-            "residual": residual - stride * image,
-            "direction": direction,
-            "image": image,
-        }
-        state = state.withColumns(advanced).drop("inflow")
+    last_size, stride, earlier = float("inf"), 1.0, []
+    with workspace(network.nodes.sparkSession) as space:
+        for _ in range(max_steps):
+            flows = network.inflow(state, scaled).drop("shards")
+            state, measured = space.store_and_measure(state.join(flows, "id"), *measures)
+            space.release(*earlier)
+            earlier = [state]
+            size, curvature, error, smallest = measured
+            if error is None or error <= max(tolerance * smallest, 1e-12):
+                return materialize(state.select(*network.nodes.columns, "value"))
+
+            momentum, last_size = size / last_size, size
+            stride = size / (curvature - momentum * size / stride)
+            direction = scaled + momentum * F.col("direction")
+            image = residual - inflow + momentum * F.col("image")
+            advanced = {
+                "value": F.col("value") + stride * direction,
+                "residual": residual - stride * image,
+                "direction": direction,
+                "image": image,
+            }
+            state = state.withColumns(advanced).drop("inflow")
     raise NotConverged(f"The error may still be {error:.2g} after {max_steps} steps")

@@ -12,7 +12,8 @@ def one_edit_pairs(rows: DataFrame, text: str, probe: Column | None = None) -> D
     """Pair the rows whose texts differ by one inserted, deleted or replaced character.
 
     ``text`` must be unique and not empty. Each pair comes once, as the structs ``a``, which has
-    the lower text, and ``b``. With a ``probe``, only the partners of the rows that meet it are sought.
+    the lower text, and ``b``. With a ``probe``, only the partners of the rows that meet it are
+    sought.
 
     Every text is hashed once per character, with that character left out. Two texts differ by a
     replacement if they agree in such a hash and its position, and by an insertion if one's hash is
@@ -20,19 +21,23 @@ def one_edit_pairs(rows: DataFrame, text: str, probe: Column | None = None) -> D
     collision, which the last step removes. The joins move numbers, never the texts, and the work
     is linear in a text's length.
     """
-    marks = {"_id": F.monotonically_increasing_id(), "_probe": F.lit(True) if probe is None else probe}
+    marks = {
+        "_id": F.monotonically_increasing_id(), "_probe": F.lit(True) if probe is None else probe
+    }
     numbered = materialize(rows.withColumns(marks))
     hashes = materialize(_hashes(numbered, text))
-    probes = hashes.where("_probe").drop("_probe")
     others = hashes.toDF("_other", "_other_probe", "_other_gap", "hash")
-    is_whole, other_is_whole = F.col("gap") == 0, F.col("_other_gap") == 0
 
-    replaced = probes.where(~is_whole).join(others, "hash").where("gap = _other_gap")
-    shortened = probes.where(~is_whole).join(others.where(other_is_whole), "hash")
-    lengthened = probes.where(is_whole).join(others.where(~other_is_whole), "hash")
-    # Two probes find each other from both sides, and any gap in a run of one letter gives the same.
-    pairs = replaced.union(shortened).union(lengthened).where("_id < _other OR NOT _other_probe")
-    pairs = pairs.dropDuplicates(["_id", "_other"])
+    # A shortened text looks for partners that are shortened at the same place, and for whole ones.
+    seekers = hashes.where("gap > 0").withColumn("_other_gap", F.explode(F.array("gap", F.lit(0))))
+    pairs = seekers.where("_probe").join(others, ["hash", "_other_gap"])
+    if probe is not None:
+        sought = seekers.where("NOT _probe").join(
+            others.where("_other_probe"), ["hash", "_other_gap"]
+        )
+        pairs = pairs.union(sought)
+    # A replacement is found from both sides, and any gap in a run of one letter gives the same.
+    pairs = pairs.where("_id < _other OR _other_gap = 0").dropDuplicates(["_id", "_other"])
 
     packed = numbered.select("_id", F.struct(*rows.columns))
     one, other = F.col("one"), F.col("other")

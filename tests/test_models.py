@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from matchmart import crosscheck
 from matchmart.models import queries
-from matchmart.models.expected_goals import predict_goals
+from matchmart.models.elo import yearly_ratings
+from matchmart.models.expected_goals import fit_goal_model, predict_goals
+from matchmart.models.group_stage import forecast_groups
 from matchmart.models.outcomes import PROBABILITIES, predict_outcomes
 from matchmart.models.styles import STYLE_METRICS, cluster_styles
 from matchmart.operators.frames import literal_rows
+from matchmart.operators.network import NotConverged
 from matchmart.plans.mart import Mart
 from matchmart.plans.tables import MATCHES
 from tests.support import bag, day, run_sql
@@ -107,6 +111,63 @@ def test_goal_model_beats_the_means_on_later_matches(spark, medium_dir):
     assert error / error_of_means <= 0.95
 
 
+@pytest.fixture(scope="module")
+def sample_matches(spark, medium_dir):
+    return Mart.open(spark, medium_dir).stored(MATCHES)
+
+
+@pytest.mark.parametrize(("raised_by", "planted"), [(11, 0), (0, 2_000_000_000)])
+def test_goal_model_learns_high_scores_but_not_an_absurd_one(sample_matches, raised_by, planted):
+    matches = sample_matches.withColumns({name: F.col(name) + raised_by for name in SCORES})
+    earlier = matches.where("year < 2018").dropna(subset=SCORES)
+    *means, victim = earlier.agg(*map(F.avg, SCORES), F.min("match_id")).first()
+    typo = F.when(F.col("match_id") == victim, planted).otherwise(0)
+    matches = matches.withColumn("home_score", F.col("home_score") + typo)
+    later = predict_goals(matches, day("2018-01-01")).dropna(subset=SCORES).toPandas()
+    error = ((later[SCORES].to_numpy() - later[EXPECTED].to_numpy()) ** 2).sum()
+    assert error / ((later[SCORES] - means) ** 2).to_numpy().sum() <= 0.95
+
+
+def test_a_goal_model_that_has_not_settled_is_refused(sample_matches):
+    with pytest.raises(NotConverged):
+        fit_goal_model(sample_matches, max_passes=1)
+
+
+def test_sharding_the_teams_changes_no_rating_or_prediction(spark, awkward_dir):
+    def values(session):
+        matches = Mart.open(session, awkward_dir).stored(MATCHES).where("year >= 2014")
+        ratings = yearly_ratings(matches).select("rating_after").collect()
+        goals = predict_goals(matches, day("2018-01-01")).select(*EXPECTED).collect()
+        return sorted(value for row in ratings + goals for value in row)
+
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert values(without_broadcasts) == pytest.approx(values(spark))
+
+
+def test_group_forecasts_match_the_exact_chances(spark):
+    rows = [("A", "Strong", 3.0, 0.5), ("A", "Weak", None, 1.0), ("B", "Alone", 1.0, 1.0)]
+    rows += [("C", name, 0.0, -1.0) for name in "wxyz"] + [rows[0], (None, "v", 9.0, 9.0)]
+    schema = "group_name string, team string, avg_goals_for double, avg_goals_against double"
+    forecast = {
+        row.team: row[2:] for row in forecast_groups(literal_rows(spark, rows, schema)).collect()
+    }
+
+    def poisson(mean):
+        return [mean**goals * math.exp(-mean) / math.factorial(goals) for goals in range(30)]
+
+    scores = np.outer(poisson((3 + 1) / 2), poisson((4 / 6 + 0.5) / 2))
+    win, draw, loss = np.tril(scores, -1).sum(), np.trace(scores), np.triu(scores, 1).sum()
+    expected = {
+        "Strong": (3, 0.5, 3 * win + draw, win + draw / 2, 1),
+        "Weak": (4 / 6, 1, 3 * loss + draw, loss + draw / 2, 1),
+        "Alone": (1, 1, 0, 1, 1),
+        **dict.fromkeys("wxyz", (0, -1, 3, 0.25, 0.5)),
+    }
+    assert forecast == {team: pytest.approx(row, abs=0.01) for team, row in expected.items()}
+    assert forecast_groups(literal_rows(spark, [], schema)).isEmpty()
+
+
 def test_every_later_match_gets_sound_predictions(spark, odd_dir):
     later = run_sql(odd_dir, crosscheck.expand("FROM $silver_match_results WHERE year >= 2018"))
     chances = queries.match_outcome_model(spark, odd_dir).toPandas()

@@ -55,7 +55,10 @@ def test_the_size_check_follows_the_session(spark, without_broadcasts):
 
 @pytest.mark.parametrize(
     "name",
-    ["silver_goalscorers", "former_names_audit", "pre_edition_record", "stream_silver_matches"],
+    [
+        *("silver_goalscorers", "former_names_audit", "pre_edition_record", "fixture_preview"),
+        *("opponent_components", "stream_silver_matches", "stream_goals_with_matches"),
+    ],
 )
 def test_results_are_the_same_with_sharded_lookups(without_broadcasts, awkward_dir, name):
     rows = named_queries()[name](without_broadcasts, awkward_dir)
