@@ -107,7 +107,7 @@ def reconcile_row_counts(delivery: Delivery, name_map: DataFrame, matches: DataF
 
 
 def _extra_rows(delivery: Delivery, name_map: DataFrame) -> DataFrame:
-    """Each surviving result's ``year``, and the ``extra`` rows that several lookup hits add to it."""
+    """Each surviving result's ``year``, and the ``extra`` rows that several lookup hits add."""
     results = distinct_results(delivery.results, name_map).withColumn("date", parse_date("date"))
     shootouts = shootout_winners(delivery, name_map).groupBy(*FIXTURE).count()
     hits = results.select(*FIXTURE).join(shootouts, list(FIXTURE), "left")
@@ -117,7 +117,9 @@ def _extra_rows(delivery: Delivery, name_map: DataFrame) -> DataFrame:
     for side in SIDES:
         rules = delivery.former_names.groupBy("former").agg(periods).toDF("former", f"{side}_rules")
         hits = joiner.left_join(hits, side, rules).drop("former")
-        covering = F.filter(f"{side}_rules", lambda p: F.col("date").between(p.start_date, p.end_date))
+        covering = F.filter(
+            f"{side}_rules", lambda p: F.col("date").between(p.start_date, p.end_date)
+        )
         rows *= F.greatest(F.array_size(covering), F.lit(1))
     return hits.select(F.year("date").alias("year"), (rows - 1).alias("extra"))
 

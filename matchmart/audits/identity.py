@@ -141,7 +141,9 @@ def _accepted_links(names: DataFrame, pairings: DataFrame, former_names: DataFra
     )
     # A name has one forerunner at most, but any number of misspellings.
     rivals = F.when(F.col("link") != UNLISTED_RENAME, F.struct("link", "name"))
-    heirs = top_n(weighed.withColumn("rivals", rivals), ["to", "rivals"], [F.desc("support"), "name"], 1)
+    heirs = top_n(
+        weighed.withColumn("rivals", rivals), ["to", "rivals"], [F.desc("support"), "name"], 1
+    )
     best = top_n(heirs, ["name"], ["link", F.desc("support"), F.desc("shared_opponents"), "to"], 1)
     return materialize(best.select("name", "to", "link", "shared_opponents"))
 
@@ -194,12 +196,11 @@ def _successions(names: DataFrame, pairings: DataFrame, explained: DataFrame) ->
     )
     ends = tenures.join(explained, "name", "left_anti")
     beginnings = tenures.join(typos.union(heirs), "name", "left_anti")
-    events = ends.withColumns({"day": F.date_add("last_match", 1), "begins": F.lit(False)}).unionByName(
-        beginnings.withColumns({"day": F.col("first_match"), "begins": F.lit(True)})
-    )
+    ends = ends.withColumns({"day": F.date_add("last_match", 1), "begins": F.lit(False)})
+    beginnings = beginnings.withColumns({"day": F.col("first_match"), "begins": F.lit(True)})
     pause = F.datediff("new.day", "old.day") / _HALVING_PAUSE_DAYS
     return (
-        _neighbours_in_time(events)
+        _neighbours_in_time(ends.unionByName(beginnings))
         .groupBy(F.col("old.name").alias("name"), F.col("new.name").alias("to"))
         .agg(F.max(F.least("old.share", "new.share") / (1 + pause**2)).alias("closeness"))
         .withColumns({"link": F.lit(UNLISTED_RENAME), "is_supported": F.lit(False)})
@@ -207,17 +208,21 @@ def _successions(names: DataFrame, pairings: DataFrame, explained: DataFrame) ->
 
 
 def _neighbours_in_time(events: DataFrame) -> DataFrame:
-    """Pair each ending name, ``old``, with the next to begin, and each ``new`` with the last to end.
+    """Pair each ``old`` name with the next to begin, and each ``new`` one with the last to end.
 
     Every event gives one pair at most, and the calendar bounds the window of a ground and guest.
     """
     moment = ["ground", "guest", "day", "begins"]
-    events = events.select(F.struct(*moment).alias("moment"), F.struct("day", "share", "name").alias("own"))
+    events = events.select(
+        F.struct(*moment).alias("moment"), F.struct("day", "share", "name").alias("own")
+    )
     days = events.groupBy("moment").agg(F.max("own").alias("likeliest"))
     begins, block = F.col("moment.begins"), Window.partitionBy("moment.ground", "moment.guest")
     last_end = F.max(F.when(~begins, F.col("likeliest"))).over(block.orderBy("moment"))
     next_beginning = F.min(F.when(begins, F.col("likeliest"))).over(block.orderBy(F.desc("moment")))
-    nearest = days.select("moment", F.when(begins, last_end).otherwise(next_beginning).alias("other"))
+    nearest = days.select(
+        "moment", F.when(begins, last_end).otherwise(next_beginning).alias("other")
+    )
     return events.join(nearest.where("other IS NOT NULL"), "moment").select(
         F.when(begins, F.col("other")).otherwise(F.col("own")).alias("old"),
         F.when(begins, F.col("own")).otherwise(F.col("other")).alias("new"),

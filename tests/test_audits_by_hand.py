@@ -169,7 +169,9 @@ def test_the_sample_takes_the_twenty_lowest_keys_of_a_stratum_with_their_repeats
     teams = [f"Team {number}" for number in range(25)]
     results = [result(date, team, "B") for team in teams for date in ("2000-01-01", "01/01/2000")]
     results.append(result("2000-01-01", "Own Stratum", "B", tournament=None))
-    teams.sort(key=lambda team: hashlib.sha256(f"2000-01-01|{team}|B|Friendly|1|0".encode()).digest())
+    teams.sort(
+        key=lambda team: hashlib.sha256(f"2000-01-01|{team}|B|Friendly|1|0".encode()).digest()
+    )
     sample = QUERIES["spot_check_sample"](spark, write_tables(tmp_path, raw_results=results))
     assert bag(sample.select("home_team")) == bag(zip([*teams[:20] * 2, "Own Stratum"]))
 
