@@ -188,7 +188,7 @@ def count_cells(
     """How often ``cells_of`` names each of a fixed number of cells, over all rows.
 
     Every task counts on its own, and the counts are added up in stripes by many tasks. Only the
-    ``n_cells`` totals reach the application.
+    ``n_cells`` totals reach the application, in single precision.
     """
     bounds = np.append(np.arange(0, n_cells, _COUNTS_PER_STRIPE), n_cells)
 
@@ -206,12 +206,12 @@ def count_cells(
     def add_up(stripe: pa.Table) -> pa.Table:
         places = Ragged.from_binary(stripe["places"], np.uint16).values
         totals = np.bincount(places, Ragged.from_binary(stripe["n"], np.uint32).values)
-        return pa.table({"first": stripe["first"][:1], "n": [totals.astype(np.int64).tobytes()]})
+        return pa.table({"first": stripe["first"][:1], "n": [totals.astype(np.float32).tobytes()]})
 
     partial = map_chunks(rows.select(column), column, count, "first long, places binary, n binary")
     summed = partial.groupBy("first").applyInArrow(add_up, "first long, n binary")
-    totals = np.zeros(n_cells, np.int64)
+    totals = np.zeros(n_cells, np.float32)
     for first, packed in summed.collect():
-        stripe = np.frombuffer(packed, np.int64)
+        stripe = np.frombuffer(packed, np.float32)
         totals[first : first + len(stripe)] = stripe
     return totals

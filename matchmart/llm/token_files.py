@@ -66,15 +66,15 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     location.make_folder()
     uri, definition = location.qualified_uri(), Path(tokenizer_file).read_text(encoding="utf-8")
-    is_narrow = max(TextEncoder(definition).highest_id, end_id) < 1 << 16
-    layout = Layout(chunk_ids, 2 if is_narrow else 4, plane_bits)
 
     def write(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}.bin"
-        parts = _encode(itertools.chain([first], batches), TextEncoder(definition), end_id)
+        encoder = TextEncoder(definition)
+        layout = Layout(chunk_ids, 2 if max(encoder.highest_id, end_id) < 2**16 else 4, plane_bits)
+        parts = _encode(itertools.chain([first], batches), encoder, end_id)
         files, path = _resolve(f"{uri}/{name}")
         with files.open_output_stream(path) as sink:
             written = write_shard(sink, parts, layout, level)

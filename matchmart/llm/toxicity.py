@@ -41,8 +41,8 @@ class PuTraining(NamedTuple):
     ``l1`` is the loss, summed over the sample, that one unit of weight must save.
     """
 
-    max_positives: int = 10_000
-    max_unlabelled: int = 40_000
+    max_positives: int = 5_000
+    max_unlabelled: int = 20_000
     max_cues: int = 256
     steps: int = 300
     learning_rate: float = 0.1
