@@ -21,6 +21,7 @@ from matchmart.sources.scratch import materialize, workspace
 
 # A block has about this many vector components, however many dimensions there are.
 _BLOCK_COMPONENTS = 1 << 18
+_BLOCKS_PER_CORE = 3
 
 # Each member of a neighbourhood hears of its few best partners there.
 _INTRODUCTIONS = 3
@@ -33,9 +34,12 @@ _LISTS = "node long, neighbours array<long>, scores array<double>"
 
 
 def block_count(nodes: DataFrame, n_nodes: int, dimensions: int) -> int:
-    """Into how many blocks to deal the nodes: enough to bound their size and to use all cores."""
-    parallelism = nodes.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(n_nodes * dimensions / _BLOCK_COMPONENTS), min(parallelism, n_nodes), 1)
+    """Into how many blocks to deal the nodes: enough to bound their size, and a few per core.
+
+    A vector goes to more blocks the more there are, but never to more than it has neighbours.
+    """
+    for_cores = _BLOCKS_PER_CORE * nodes.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_nodes * dimensions / _BLOCK_COMPONENTS), min(for_cores, n_nodes), 1)
 
 
 def random_nodes(seed: str, n: int, n_nodes: int) -> Column:
