@@ -11,6 +11,8 @@ more often than the corpus does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +23,23 @@ from pyspark.sql import functions as F
 from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, count_cells, map_chunks, run_starts
 from matchmart.llm.corpus import one_row_per_id, unwrap_row, whole_row
 from matchmart.llm.training import binary_labels, bounded_sample, sigmoid, texts_of, with_scores
-from matchmart.llm.words import ALPHANUMERIC, GOLDEN, LEADING_BYTES, Words, split_words
+from matchmart.llm.words import ALPHANUMERIC, GOLDEN, LEADING_BYTES, Words, shingles, split_words
+from matchmart.operators.ranking import top_n
 from matchmart.session import run_together
 from matchmart.sources.scratch import workspace
 
+# The losses of calling texts with these margins clean, and their slopes.
+_Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 _CELL_BITS = 22
 _STEM_BYTES = range(3, 9)
 
 # A cue must stand out by this log-likelihood ratio, and be this many times as common as elsewhere.
 _MIN_EVIDENCE, _MIN_LIFT = 4.0, 2.0
 
+# Training counts so many copies of a text at most, which is too few to make its words cues.
+_COUNTED_COPIES = 3
+
 # A cue's rate is per so many words, in a text padded by a few so that one word can't dominate.
 _RATE_WORDS, _PADDING_WORDS = 200, 20
 
@@ -46,7 +55,7 @@ class PuTraining(NamedTuple):
     max_cues: int = 256
     steps: int = 300
     learning_rate: float = 0.1
-    l1: float = 1.5
+    l1: float = 0.7
 
 
 class ToxicityModel(NamedTuple):
@@ -61,6 +70,15 @@ class ToxicityModel(NamedTuple):
         return sigmoid((cue_rates(texts, self.cues) * self.weights).sum(axis=1) + self.bias)
 
 
+class _Sample(NamedTuple):
+    """Stored texts, their share of those drawn, and in how many of them each hash cell occurs."""
+
+    texts: DataFrame
+    n_texts: int
+    kept_share: float
+    counts: np.ndarray
+
+
 def train_from_labels(
     documents: DataFrame,
     labels: DataFrame,
@@ -90,24 +108,24 @@ def train_toxicity_model(
     spark, documents = documents.sparkSession, one_row_per_id(documents.select("doc_id", "text"))
     confirmed = confirmed.select("doc_id").distinct().join(documents, "doc_id", "left_semi")
     n_confirmed = confirmed.count()
-    if not n_confirmed:
+    if not n_confirmed or prior <= 0:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     positives = texts_of(documents, bounded_sample(confirmed, n_confirmed, settings.max_positives))
     unlabelled = bounded_sample(documents, documents.count(), settings.max_unlabelled)
 
     with workspace(spark) as space:
 
-        def survey(sample: DataFrame) -> tuple[DataFrame, tuple[np.ndarray, int]]:
-            texts, (n_texts,) = space.store_and_measure(sample.select("text"), F.count("*"))
-            return texts, (count_cells(texts, "text", _cells_present, 1 << _CELL_BITS), n_texts)
-
-        (positives, in_positives), (unlabelled, in_unlabelled) = run_together(
-            spark, lambda: survey(positives), lambda: survey(unlabelled)
-        )
-        cues = _select_cues(*in_positives, *in_unlabelled, prior, settings.max_cues)
-        rates = run_together(
-            spark, lambda: _collect_rates(positives, cues), lambda: _collect_rates(unlabelled, cues)
-        )
+        def prepare(sample: DataFrame) -> _Sample:
+            drawn, (n_drawn,) = space.store_and_measure(sample.select("text"), F.count("*"))
+            texts, (n_texts,) = space.store_and_measure(_with_few_copies(drawn), F.count("*"))
+            counts = count_cells(texts, "text", _cells_present, 1 << _CELL_BITS)
+            return _Sample(texts, n_texts, (n_texts + 1) / (n_drawn + 1), counts)
+
+        samples = run_together(spark, lambda: prepare(positives), lambda: prepare(unlabelled))
+        # Leaving out copies changes the share of toxic texts in what is left.
+        prior = min(prior * samples[0].kept_share / samples[1].kept_share, 1.0)
+        cues = _select_cues(*samples, prior, settings.max_cues)
+        rates = run_together(spark, *[partial(_collect_rates, s.texts, cues) for s in samples])
     return ToxicityModel(cues, *minimise_pu_risk(*rates, prior, settings))
 
 
@@ -132,11 +150,38 @@ def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def minimise_pu_risk(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, settings: PuTraining
 ) -> tuple[np.ndarray, float]:
-    """The weights, none below 0, and the bias that minimise the non-negative logistic risk.
+    """The weights, none below 0, and the bias that minimise the non-negative risk.
 
     That risk is ``prior * loss(P as toxic) + max(0, loss(U as clean) - prior * loss(P as clean))``.
-    Whenever the second part is negative, the step raises it again instead. Steps follow Adam.
+    A first fit uses the bounded sigmoid loss, which gains nothing from examples that are already
+    learnt. It sets the bias and drops the cues that stand out by chance, but also gives up on faint
+    examples. So the remaining weights are fitted again under the logistic loss, which doesn't.
     """
+    weights, bias = _descend(positives, unlabelled, prior, settings, _sigmoid_loss)
+    kept = weights > 0 if weights.any() else np.ones(len(weights), bool)
+    narrowed = (positives[:, kept], unlabelled[:, kept])
+    weights[kept], _ = _descend(*narrowed, prior, settings, _logistic_loss, fixed_bias=bias)
+    return weights, bias
+
+
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    losses = sigmoid(margins)
+    return losses, losses * (1 - losses)
+
+
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, margins), sigmoid(margins)
+
+
+def _descend(
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    settings: PuTraining,
+    loss: _Loss,
+    fixed_bias: float | None = None,
+) -> tuple[np.ndarray, float]:
+    """Minimise the risk under one loss by Adam, with a falling learning rate."""
     positives, unlabelled = (
         np.pad(rates, ((0, 0), (0, 1)), constant_values=1) for rates in (positives, unlabelled)
     )
@@ -145,15 +190,14 @@ def minimise_pu_risk(
     weights[-1] = np.log((prior + 1e-6) / (1 - prior + 1e-6))
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, settings.steps + 1):
-        toxic, mixed = positives @ weights, unlabelled @ weights
-        clean_risk = per_unlabelled * np.logaddexp(0, mixed).sum()
-        clean_risk -= per_positive * np.logaddexp(0, toxic).sum()
-        gradient = per_unlabelled * sigmoid(mixed) @ unlabelled
-        gradient -= per_positive * sigmoid(toxic) @ positives
-        if clean_risk < 0:
-            gradient = -gradient
-        else:
-            gradient -= per_positive * sigmoid(-toxic) @ positives
+        if fixed_bias is not None:
+            weights[-1] = fixed_bias
+        toxic = positives @ weights
+        as_clean, as_toxic, mixed = loss(toxic), loss(-toxic), loss(unlabelled @ weights)
+        gradient = -per_positive * as_toxic[1] @ positives
+        if per_unlabelled * mixed[0].sum() > per_positive * as_clean[0].sum():
+            gradient += per_unlabelled * mixed[1] @ unlabelled
+            gradient -= per_positive * as_clean[1] @ positives
         gradient[:-1] += settings.l1 * per_unlabelled
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
@@ -198,21 +242,26 @@ def _cells_present(texts: ArrowColumn) -> np.ndarray:
     return pairs[run_starts(pairs)] & ((1 << _CELL_BITS) - 1)
 
 
-def _select_cues(
-    in_positives: np.ndarray,
-    n_positives: int,
-    in_unlabelled: np.ndarray,
-    n_unlabelled: int,
-    prior: float,
-    limit: int,
-) -> np.ndarray:
+def _with_few_copies(texts: DataFrame) -> DataFrame:
+    """A few texts per MinHash, lest the words of a much-copied one crowd out all other cues."""
+
+    def sign(batches: Batches) -> Batches:
+        for batch in batches:
+            grams = shingles(split_words(batch["text"]).hashes, 5)
+            lowest = [row.view(np.int64).min(initial=2**63 - 1) for row in grams.rows()]
+            yield batch.append_column("minhash", pa.array(lowest, pa.int64()))
+
+    signed = map_chunks(texts, "text", sign, "text string, minhash long")
+    return top_n(signed, ["minhash"], ["text"], _COUNTED_COPIES).select("text")
+
+
+def _select_cues(positives: _Sample, unlabelled: _Sample, prior: float, limit: int) -> np.ndarray:
     """The cells, ascending, whose excess among the positives is hardest to explain by chance."""
-    cells = np.flatnonzero(in_positives)
-    seen = in_positives[cells]
+    cells = np.flatnonzero(positives.counts)
+    seen = positives.counts[cells]
+    usual_share = (unlabelled.counts[cells] + 1) / (unlabelled.n_texts + 1)
     # No cell can be rarer in the corpus than its toxic documents alone make it.
-    expected = np.maximum(
-        (in_unlabelled[cells] + 1) / (n_unlabelled + 1) * n_positives, seen * prior
-    )
+    expected = np.maximum(usual_share * positives.n_texts, seen * prior)
     evidence = seen * np.log(seen / expected) - seen + expected
     stands_out = (seen >= min(_MIN_LIFT, prior**-0.5) * expected) & (evidence >= _MIN_EVIDENCE)
     best = np.argsort(-evidence[stands_out], kind="stable")[:limit]

@@ -114,6 +114,16 @@ def test_toxicity_on_odd_rows_and_unseen_forms_of_a_word(spark):
     assert kept.columns == documents.columns and kept.count() == 240 + len(ODD_ROWS)
 
 
+def test_copies_of_one_toxic_text_do_not_hide_the_others(spark):
+    rows = [(n, prose(n, 40) + ("" if n % 5 else " grumblix grumblix")) for n in range(400)]
+    rows += [(n, prose("copied", 400) + " snarfle" * 8) for n in range(400, 600)]
+    toxic = [n for n, _ in rows if n % 5 == 0 or n >= 400]
+    confirmed = table(spark, zip(toxic[::2]), "doc_id long")
+    model = toxicity.train_toxicity_model(table(spark, rows), confirmed, len(toxic) / len(rows))
+    others = model.score(pa.array([text for _, text in rows[:400]]))
+    assert list(np.flatnonzero(others >= 0.3)) == list(range(0, 400, 5))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_labels_scores_are_constant(spark, rows):
     documents, labels = table(spark, rows), table(spark, [], LABELS)
