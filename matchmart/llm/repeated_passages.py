@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, map_chunks, mix, numbers, run_starts
+from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, map_chunks, mix, numbers, run_offsets
 from matchmart.llm.corpus import may_be_among, one_row_per_id, unwrap_row, whole_row
 from matchmart.llm.paragraphs import Banding, Cutter
 from matchmart.llm.set_join import exact_threshold, link_similar_sets, unpack
@@ -46,7 +46,8 @@ def find_repeats(
     A verbatim repeat of ``passage_words`` words or more is always found, but for a few words at its
     ends; nothing shorter than half of that is touched. Paragraphs that differ are linked only if
     their shingles reach the Jaccard ``threshold``, and then with a chance of at least ``recall``.
-    A key of more than ``max_bucket`` classes counts as crowded.
+    A key of more than ``max_bucket`` classes counts as crowded. The documents are read several
+    times and should be stored.
 
     Null, empty and short texts have no paragraphs, and long ones are read in full. A text may also
     repeat itself. Rows without an id are left out and a repeated id counts once. Other columns
@@ -62,8 +63,11 @@ def find_repeats(
         suspects = texts.where(may_be_among(collisions, n_texts, "id")).join(collisions, "id")
         paragraphs = space.store(_colliding_paragraphs(suspects, cutter, banding))
         space.release(collisions)
-        classes = space.store(_classes(paragraphs))
-        places = space.store(paragraphs.drop("shingles", "keys"))
+        classes, places = run_together(
+            documents.sparkSession,
+            lambda: space.store(_classes(paragraphs)),
+            lambda: space.store(paragraphs.drop("shingles", "keys")),
+        )
         space.release(paragraphs)
 
         roots = component_roots(_similar_classes(space, classes, threshold, max_bucket))
@@ -110,15 +114,16 @@ def _colliding_keys(texts: DataFrame, cutter: Cutter, banding: Banding) -> DataF
 
     def band_keys(column: ArrowColumn) -> Ragged:
         owners, starts, ends, own_shingles = cutter.cut(column)
-        keys = banding.keys(own_shingles)
-        # Overlapping paragraphs share keys without repeating anything; one of them stands for all.
-        is_echo = np.zeros(keys.shape, bool)
-        for band, of_band in enumerate(keys.T):
-            begins_run = run_starts(owners, of_band)
-            first_of_run = np.maximum.accumulate(begins_run * np.arange(len(keys)))
-            is_echo[:, band] = ~begins_run & (starts < ends[first_of_run])
+        keys = banding.keys(own_shingles).ravel()
+        # Overlapping paragraphs share keys without repeating anything; the first stands for all.
+        within_text = keys + np.repeat(owners, banding.bands).view(np.uint64)
+        order = np.argsort(within_text)
+        runs = Ragged(order // banding.bands, run_offsets(within_text[order]))
+        firsts = np.repeat(np.minimum.reduceat(runs.values, runs.offsets[:-1]), runs.lengths)
+        counts = np.empty(len(keys), bool)
+        counts[order] = (runs.values == firsts) | (starts[runs.values] >= ends[firsts])
         offsets = np.searchsorted(owners, np.arange(len(column) + 1)) * banding.bands
-        return Ragged(keys.ravel(), offsets).where(~is_echo.ravel())
+        return Ragged(keys, offsets).where(counts)
 
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     return shared_keys(texts, "text", band_keys, cutter.paragraphs_in(n_bytes) * banding.bands)
@@ -165,11 +170,15 @@ def _classes(paragraphs: DataFrame) -> DataFrame:
 def _similar_classes(
     space: Workspace, classes: DataFrame, threshold: float, max_bucket: int
 ) -> DataFrame:
-    """Edges that connect all colliding classes whose shingles are similar enough."""
-    members = classes.select("id", F.explode("keys").alias("key"))
-    buckets = members.groupBy("key").count().where("count > 1")
+    """Edges that connect all colliding classes whose shingles are similar enough.
+
+    Classes whose first paragraphs all overlap are cuts of one stretch of text and need no edge.
+    """
+    members = classes.select("id", "first.*", F.explode("keys").alias("key"))
+    are_apart = (F.min("doc_id") != F.max("doc_id")) | (F.max("start") >= F.min("end"))
+    buckets = members.groupBy("key").agg(F.when(are_apart, F.count("*")).alias("count")).dropna()
+    members = sharded_join(members.select("id", "key"), buckets, "key")
     is_crowded = F.col("count") > max_bucket
-    members = sharded_join(members, buckets, "key")
     members, (n_crowded,) = space.store_and_measure(members, F.count_if(is_crowded))
     sets = classes.select("id", "shingles")
 
