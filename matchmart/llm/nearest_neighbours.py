@@ -1,6 +1,6 @@
 """Find the vectors with the largest inner product by greedy search in a neighbour graph.
 
-Each query keeps a beam of the best nodes it has met. In every round all queries follow the links of
+Each query keeps a beam of the best nodes it has met. In every step all queries follow the links of
 the nodes that are new in their beams, and are sent to the blocks that hold the linked vectors. No
 task ever holds more of the graph than one block.
 """
@@ -82,7 +82,7 @@ class VectorIndex:
             return materialize(ranked.select("query_id", "rank", "vec_id", "score"))
 
     def _walk(self, space: Workspace, queries: DataFrame, wanted: int, beam: int) -> DataFrame:
-        """Each query's last beam. It stops when a round adds nothing to its ``wanted`` best nodes.
+        """Each query's last beam. It stops when a step adds nothing to its ``wanted`` best nodes.
 
         It starts from random nodes and, if the index holds the query's own vector, from that.
         """

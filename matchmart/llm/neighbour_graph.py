@@ -1,6 +1,6 @@
 """Build a graph of nearest neighbours by inner product with NN-descent (Dong et al., 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. Starting from random links, each round joins
+A neighbour of a neighbour is likely to be a neighbour. Starting from random links, each pass joins
 every node, the pivot, with the vectors of its neighbours in both directions and introduces these to
 one another. Pivots are handled in blocks, and a vector travels once to each block that needs it.
 """
@@ -75,7 +75,7 @@ def descend(
     """The ``links`` of each ``node``; the nodes are numbered from 0 and have a ``vector``.
 
     A node links to its ``degree`` best neighbours, to as many of the nodes that chose it, and to a
-    few random ones. Rounds go on until one replaces at most the share ``tolerance`` of all
+    few random ones. Passes go on until one replaces at most the share ``tolerance`` of all
     neighbours, which must happen because a neighbour only ever gives way to a better one.
     """
     block = (F.col("node") % n_blocks).alias("block")

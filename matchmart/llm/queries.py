@@ -19,6 +19,8 @@ from matchmart.llm.corpus import read_table
 from matchmart.llm.nearest_neighbours import VectorIndex
 from matchmart.llm.spans import words_in
 from matchmart.llm.training import is_held_out
+from matchmart.operators.frames import stack_values
+from matchmart.operators.lookups import enrich
 from matchmart.sources.scratch import scratch_path
 
 # A score from this value on predicts label 1.
@@ -116,17 +118,17 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that it repeats from earlier text, and what was cut."""
+    """Every document without the passages that it repeats from earlier text, and what was cut.
+
+    ``has_repeats`` also marks the documents that keep the first copy of a passage.
+    """
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = repeated_passages.remove_repeats(texts, repeated_passages.find_repeats(texts))
-    removed = words_in(F.col("removed_spans"))
-    return cleaned.select(
-        "doc_id",
-        (removed > 0).alias("has_repeats"),
-        removed.alias("removed_words"),
-        "removed_spans",
-        "text",
-    )
+    repeats = repeated_passages.find_repeats(texts)
+    involved = stack_values([(repeats, ["doc_id", "kept_doc_id"])], "doc_id").distinct()
+    cleaned = repeated_passages.remove_repeats(texts, repeats)
+    removed = words_in(F.col("removed_spans")).alias("removed_words")
+    marked = enrich(cleaned, involved, ["doc_id"], "has_repeats")
+    return marked.select("doc_id", "has_repeats", removed, "removed_spans", "text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

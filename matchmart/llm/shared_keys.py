@@ -50,6 +50,7 @@ def shared_entries(
 
     A task that meets a key twice knows it to be shared. It sends one such entry to the key's
     bucket, to tell the others, and scatters the rest by id, so a dominant key fills no bucket.
+    That depends on the order of the rows, so pass stored ones, which a retry reads alike.
     """
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     n_buckets = np.uint64(max(n_entries // _ENTRIES_PER_BUCKET, 4 * partitions))
