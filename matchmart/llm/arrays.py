@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -206,12 +207,13 @@ def count_cells(
     def add_up(stripe: pa.Table) -> pa.Table:
         places = Ragged.from_binary(stripe["places"], np.uint16).values
         totals = np.bincount(places, Ragged.from_binary(stripe["n"], np.uint32).values)
-        return pa.table({"first": stripe["first"][:1], "n": [totals.astype(np.float32).tobytes()]})
+        packed = zlib.compress(totals.astype(np.float32), level=1)
+        return pa.table({"first": stripe["first"][:1], "n": [packed]})
 
     partial = map_chunks(rows.select(column), column, count, "first long, places binary, n binary")
     summed = partial.groupBy("first").applyInArrow(add_up, "first long, n binary")
     totals = np.zeros(n_cells, np.float32)
     for first, packed in summed.collect():
-        stripe = np.frombuffer(packed, np.float32)
+        stripe = np.frombuffer(zlib.decompress(packed), np.float32)
         totals[first : first + len(stripe)] = stripe
     return totals

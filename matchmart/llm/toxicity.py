@@ -70,6 +70,21 @@ class ToxicityModel(NamedTuple):
         return sigmoid((cue_rates(texts, self.cues) * self.weights).sum(axis=1) + self.bias)
 
 
+class Examples(NamedTuple):
+    """Rows of cue ``rates``, each standing for some ``copies``."""
+
+    rates: np.ndarray
+    copies: np.ndarray
+
+    def shares(self) -> np.ndarray:
+        """Each row's share of all examples."""
+        return (self.copies / max(self.copies.sum(), 1)).astype(np.float32)
+
+    def with_constant(self) -> np.ndarray:
+        """The rates with a last column of ones, for the bias."""
+        return np.pad(self.rates, ((0, 0), (0, 1)), constant_values=1).astype(np.float32)
+
+
 class _Sample(NamedTuple):
     """Stored texts, their share of those drawn, and in how many of them each hash cell occurs."""
 
@@ -125,7 +140,7 @@ def train_toxicity_model(
         # Leaving out copies changes the share of toxic texts in what is left.
         prior = min(prior * samples[0].kept_share / samples[1].kept_share, 1.0)
         cues = _select_cues(*samples, prior, settings.max_cues)
-        rates = run_together(spark, *[partial(_collect_rates, s.texts, cues) for s in samples])
+        rates = [_collect_rates(sample.texts, cues) for sample in samples]
     return ToxicityModel(cues, *minimise_pu_risk(*rates, prior, settings))
 
 
@@ -148,7 +163,7 @@ def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def minimise_pu_risk(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, settings: PuTraining
+    positives: Examples, unlabelled: Examples, prior: float, settings: PuTraining
 ) -> tuple[np.ndarray, float]:
     """The weights, none below 0, and the bias that minimise the non-negative risk.
 
@@ -157,11 +172,13 @@ def minimise_pu_risk(
     learnt. It sets the bias and drops the cues that stand out by chance, but also gives up on faint
     examples. So the remaining weights are fitted again under the logistic loss, which doesn't.
     """
-    weights, bias = _descend(positives, unlabelled, prior, settings, _sigmoid_loss)
-    kept = weights > 0 if weights.any() else np.ones(len(weights), bool)
-    narrowed = (positives[:, kept], unlabelled[:, kept])
-    weights[kept], _ = _descend(*narrowed, prior, settings, _logistic_loss, fixed_bias=bias)
-    return weights, bias
+    descend = partial(_descend, positives, unlabelled, prior, settings)
+    no_weights = np.zeros(positives.rates.shape[1])
+    start = np.append(no_weights, np.log((prior + 1e-6) / (1 - prior + 1e-6)))
+    *weights, bias = descend(_sigmoid_loss, start, np.ones(len(start), bool))
+    kept = (np.array(weights) > 0) | (not any(weights))
+    refitted = descend(_logistic_loss, np.append(no_weights, bias), np.append(kept, False))
+    return refitted[:-1].astype(np.float64), float(bias)
 
 
 def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,37 +191,33 @@ def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _descend(
-    positives: np.ndarray,
-    unlabelled: np.ndarray,
+    positives: Examples,
+    unlabelled: Examples,
     prior: float,
     settings: PuTraining,
     loss: _Loss,
-    fixed_bias: float | None = None,
-) -> tuple[np.ndarray, float]:
-    """Minimise the risk under one loss by Adam, with a falling learning rate."""
-    positives, unlabelled = (
-        np.pad(rates, ((0, 0), (0, 1)), constant_values=1) for rates in (positives, unlabelled)
-    )
-    per_positive, per_unlabelled = prior / max(len(positives), 1), 1 / max(len(unlabelled), 1)
-    weights = np.zeros(positives.shape[1], np.float32)
-    weights[-1] = np.log((prior + 1e-6) / (1 - prior + 1e-6))
+    start: np.ndarray,
+    is_free: np.ndarray,
+) -> np.ndarray:
+    """Minimise the risk under one loss by Adam. The last of the weights is the bias."""
+    toxic_rates, mixed_rates = positives.with_constant(), unlabelled.with_constant()
+    toxic_shares, mixed_shares = prior * positives.shares(), unlabelled.shares()
+    weights = start.astype(np.float32)
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, settings.steps + 1):
-        if fixed_bias is not None:
-            weights[-1] = fixed_bias
-        toxic = positives @ weights
-        as_clean, as_toxic, mixed = loss(toxic), loss(-toxic), loss(unlabelled @ weights)
-        gradient = -per_positive * as_toxic[1] @ positives
-        if per_unlabelled * mixed[0].sum() > per_positive * as_clean[0].sum():
-            gradient += per_unlabelled * mixed[1] @ unlabelled
-            gradient -= per_positive * as_clean[1] @ positives
-        gradient[:-1] += settings.l1 * per_unlabelled
+        toxic = toxic_rates @ weights
+        as_clean, as_toxic, mixed = loss(toxic), loss(-toxic), loss(mixed_rates @ weights)
+        gradient = -(toxic_shares * as_toxic[1]) @ toxic_rates
+        if mixed_shares @ mixed[0] > toxic_shares @ as_clean[0]:
+            gradient += (mixed_shares * mixed[1]) @ mixed_rates
+            gradient -= (toxic_shares * as_clean[1]) @ toxic_rates
+        gradient[:-1] += settings.l1 / max(unlabelled.copies.sum(), 1)
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-        weights -= settings.learning_rate * (1 - step / settings.steps) * direction
+        weights -= settings.learning_rate * (1 - step / settings.steps) * direction * is_free
         weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights[:-1].astype(np.float64), float(weights[-1])
+    return weights
 
 
 def cue_rates(texts: ArrowColumn, cues: np.ndarray) -> np.ndarray:
@@ -268,8 +281,11 @@ def _select_cues(positives: _Sample, unlabelled: _Sample, prior: float, limit: i
     return np.sort(cells[stands_out][best])
 
 
-def _collect_rates(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """The cue rates of a bounded sample, in an order that doesn't depend on its partitions."""
+def _collect_rates(sample: DataFrame, cues: np.ndarray) -> Examples:
+    """The distinct cue rates of a bounded sample, in an order that its partitions don't change.
+
+    Most texts hold no cue at all and so become one row.
+    """
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
@@ -277,6 +293,7 @@ def _collect_rates(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
             rows = Ragged.of_lengths(rates.ravel(), np.full(len(rates), len(cues)))
             yield pa.record_batch({"rates": rows.to_binary()})
 
-    table = map_chunks(sample, "text", describe, "rates binary").toArrow().sort_by("rates")
-    rates = Ragged.from_binary(table["rates"], np.float16).values
-    return rates.reshape(len(table), len(cues)).astype(np.float32)
+    distinct = map_chunks(sample, "text", describe, "rates binary").groupBy("rates").count()
+    rows = sorted(distinct.collect())
+    rates = np.frombuffer(b"".join(packed for packed, _ in rows), np.float16)
+    return Examples(rates.reshape(len(rows), len(cues)), np.array([n for _, n in rows]))

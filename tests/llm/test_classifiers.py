@@ -51,10 +51,10 @@ def test_the_prior_corrects_for_toxic_rows_among_the_unlabelled():
 
     def rates(n, toxic_share):
         cue = (np.arange(n) < n * toxic_share) + draw.random(n) / 4
-        return np.column_stack([cue, draw.random((n, 5))]).astype(np.float32)
+        return toxicity.Examples(np.column_stack([cue, draw.random((n, 5))]), np.ones(n))
 
     fitted = toxicity.minimise_pu_risk(rates(300, 1), rates(3_000, 0.4), 0.4, toxicity.PuTraining())
-    scores = sigmoid(rates(1_000, 0.4) @ fitted[0] + fitted[1])
+    scores = sigmoid(rates(1_000, 0.4).rates @ fitted[0] + fitted[1])
     assert scores[:400].min() > 0.7 and scores[400:].max() < 0.3
 
 
