@@ -125,10 +125,10 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     repeats = repeated_passages.find_repeats(texts)
     involved = stack_values([(repeats, ["doc_id", "kept_doc_id"])], "doc_id").distinct()
-    cleaned = repeated_passages.remove_repeats(texts, repeats)
+    marked = enrich(texts, involved, ["doc_id"], "has_repeats")
+    cleaned = repeated_passages.remove_repeats(marked, repeats)
     removed = words_in(F.col("removed_spans")).alias("removed_words")
-    marked = enrich(cleaned, involved, ["doc_id"], "has_repeats")
-    return marked.select("doc_id", "has_repeats", removed, "removed_spans", "text")
+    return cleaned.select("doc_id", "has_repeats", removed, "removed_spans", "text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

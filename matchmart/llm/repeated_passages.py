@@ -29,6 +29,9 @@ from matchmart.sources.scratch import Workspace, materialize, workspace
 _WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 _LEADING_SPACE = r"^[\x20\x09-\x0D]*"
 
+# The widest shuffle, that of paragraphs into classes, runs in so many parts, to need less disk.
+_PARTS = 3
+
 
 def find_repeats(
     documents: DataFrame,
@@ -63,11 +66,8 @@ def find_repeats(
         suspects = texts.where(may_be_among(collisions, n_texts, "id")).join(collisions, "id")
         paragraphs = space.store(_colliding_paragraphs(suspects, cutter, banding))
         space.release(collisions)
-        classes, places = run_together(
-            documents.sparkSession,
-            lambda: space.store(_classes(paragraphs)),
-            lambda: space.store(paragraphs.drop("shingles", "keys")),
-        )
+        classes = union_all(space.store(_classes(paragraphs, part)) for part in range(_PARTS))
+        places = space.store(paragraphs.drop("shingles", "keys"))
         space.release(paragraphs)
 
         roots = component_roots(_similar_classes(space, classes, threshold, max_bucket))
@@ -160,11 +160,12 @@ def _colliding_paragraphs(texts: DataFrame, cutter: Cutter, banding: Banding) ->
     return map_chunks(texts, "text", rebuild, schema)
 
 
-def _classes(paragraphs: DataFrame) -> DataFrame:
-    """One row per set of shingles, with its ``first`` paragraph and, once stored, a lasting id."""
+def _classes(paragraphs: DataFrame, part: int) -> DataFrame:
+    """One row per set of shingles in the part: its ``first`` paragraph and, once stored, an id."""
     first = F.min(F.struct("doc_id", "start", "end")).alias("first")
-    classes = paragraphs.groupBy("fingerprint", "shingles", "keys").agg(first)
-    return classes.withColumn("id", F.monotonically_increasing_id())
+    own = paragraphs.where(F.pmod(F.xxhash64("fingerprint"), _PARTS) == part)
+    classes = own.groupBy("fingerprint", "shingles", "keys").agg(first)
+    return classes.withColumn("id", F.monotonically_increasing_id() * _PARTS + part)
 
 
 def _similar_classes(
@@ -180,7 +181,7 @@ def _similar_classes(
     members = sharded_join(members.select("id", "key"), buckets, "key")
     is_crowded = F.col("count") > max_bucket
     members, (n_crowded,) = space.store_and_measure(members, F.count_if(is_crowded))
-    sets = classes.select("id", "shingles")
+    sets = space.store(classes.select("id", "shingles").join(members, "id", "left_semi"))
 
     def verify_small_buckets() -> DataFrame:
         small = members.where(~is_crowded).select("key", "id")
