@@ -3,11 +3,15 @@
 Each query keeps a beam of the best nodes it has met. In every step all queries follow the links of
 the nodes that are new in their beams, and are sent to the blocks that hold the linked vectors. No
 task ever holds more of the graph than one block.
+
+How wide a beam must be depends on the number of vectors and on their structure. So every search
+measures its recall against an exact scan for some of its queries, and widens the beam as needed.
 """
 
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +33,11 @@ from matchmart.sources.scratch import Workspace, materialize, materialize_and_me
 # Bounds on what one task holds: links followed by its queries, and components being multiplied.
 _LINKS_PER_LANE, _COMPONENTS_AT_ONCE = 1 << 20, 1 << 17
 
+# Recall is measured on so many queries, and must clear its target by so many standard errors.
+_PROBES, _STANDARD_ERRORS = 256, 3
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -61,17 +70,19 @@ class VectorIndex:
         links = descend(nodes, n_nodes, block_count(nodes, n_nodes, dimensions), degree, tolerance)
         return cls(rows, nodes, links, n_nodes, dimensions)
 
-    def search(self, queries: DataFrame, k: int, beam: int = 256) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, beam: int = 256, recall: float = 0.95
+    ) -> DataFrame:
         """The ``k`` nearest rows found for each query (vec_id, embedding), but that of its own id.
 
         Returns query_id, ``rank`` from 1, vec_id and the exact ``score``. Ties go to the lower
-        vec_id. A wider ``beam`` finds more of the true neighbours at a higher cost. Queries are
-        read like the indexed rows, and equal ones are searched once.
+        vec_id. The ``beam`` is doubled until the search finds at least the share ``recall`` of the
+        true neighbours; every measurement is logged. Queries are read like the indexed rows, and
+        equal ones are searched once.
         """
         with workspace(queries.sparkSession) as space:
             asked = space.store(_usable(queries).select("vec_id", _resized(self.dimensions)))
-            distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
-            beams = self._walk(space, distinct, k + 1, max(beam, k + 1))
+            beams = self._widen(space, asked, k + 1, max(beam, k + 1), recall)
             best = F.slice(F.arrays_zip("nodes", "scores"), 1, k + 1).alias("best")
             found = sharded_join(asked, beams.select("vector", best), "vector")
             found = found.select("vec_id", F.inline("best")).toDF("query_id", "node", "score")
@@ -81,17 +92,62 @@ class VectorIndex:
             ranked = top_n(others, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
             return materialize(ranked.select("query_id", "rank", "vec_id", "score"))
 
-    def _walk(self, space: Workspace, queries: DataFrame, wanted: int, beam: int) -> DataFrame:
-        """Each query's last beam. It stops when a step adds nothing to its ``wanted`` best nodes.
-
-        It starts from random nodes and, if the index holds the query's own vector, from that.
-        """
+    def _widen(
+        self, space: Workspace, asked: DataFrame, wanted: int, beam: int, recall: float
+    ) -> DataFrame:
+        """The beams of the first walk that reaches the ``recall``, or that scores every node."""
         n_blocks = block_count(self.nodes, self.n_nodes, self.dimensions)
         by_node = F.sort_array(F.collect_list(F.struct("node", "vector")))
         blocks = self.nodes.groupBy((F.col("node") % n_blocks).alias("block"))
         blocks = space.store(blocks.agg(F.flatten(by_node.vector).alias("vector")))
+        queries = space.store(asked.groupBy("vector").agg(F.min("vec_id").alias("query")))
+        walk = partial(self._walk, space, queries, blocks, n_blocks, wanted)
+
+        drawn = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_PROBES)
+        probes = drawn.join(queries, "vector").collect() if beam < self.n_nodes else []
+        if not probes:
+            return walk(beam)
+        ids = [probe.query for probe in probes]
+        bars = self._exact_bars(np.array([probe.vector for probe in probes]), wanted)
+        while beam < self.n_nodes:
+            beams = walk(beam)
+            probed = beams.where(F.col("query").isin(ids))
+            scores = dict(probed.select("query", F.slice("scores", 1, wanted)).collect())
+            shares = [_share_found(scores[query], bars[n], wanted) for n, query in enumerate(ids)]
+            mean, error = np.mean(shares), np.std(shares) / math.sqrt(len(shares))
+            _log.info("%d nodes, beam %d: recall %.4f +- %.4f", self.n_nodes, beam, mean, error)
+            if mean - _STANDARD_ERRORS * error >= recall:
+                return beams
+            space.release(beams)
+            beam *= 2
+        return walk(beam)
+
+    def _exact_bars(self, probes: np.ndarray, wanted: int) -> list[float]:
+        """For each probe, the score of the last of its ``wanted`` best nodes, by one scan."""
+        limit_batch_bytes(self.nodes.sparkSession)
+        scores = self.nodes.select("vector").mapInArrow(
+            partial(_best_scores, probes, wanted), "probe long, score double"
+        )
+        best = top_n(scores, ["probe"], [F.desc("score")], wanted)
+        return [bar for _, bar in sorted(best.groupBy("probe").min("score").collect())]
 
+    def _walk(
+        self,
+        space: Workspace,
+        queries: DataFrame,
+        blocks: DataFrame,
+        n_blocks: int,
+        wanted: int,
+        beam: int,
+    ) -> DataFrame:
+        """Each query's last beam. It stops when a step adds nothing to its ``wanted`` best nodes.
+
+        It starts from random nodes and, if the index holds the query's own vector, from that. A
+        beam with room for all nodes starts from all of them, and so is exact.
+        """
         entries = F.array_append(random_nodes("query", beam, self.n_nodes), F.col("node"))
+        if beam >= self.n_nodes:
+            entries = F.sequence(F.lit(0).cast("long"), F.lit(self.n_nodes - 1))
         beams = queries.join(self.nodes, "vector", "left").select(
             "query",
             "vector",
@@ -104,9 +160,8 @@ class VectorIndex:
         beams = beams.where(F.lit(self.n_nodes > 0))
         beams, (walking,) = space.store_and_measure(beams, F.count_if(is_walking))
         most_links = self.links.agg(F.max(F.size("links"))).first()[0] or 1
-        finished = []
+        steps = [beams]
         while walking:
-            finished.append(beams.where(~is_walking))
             n_lanes = math.ceil(walking * beam * most_links / _LINKS_PER_LANE)
             lane = F.pmod(F.xxhash64("query"), F.lit(n_lanes))
             scored = self._score_links(beams.where(is_walking), lane, blocks, n_blocks)
@@ -114,7 +169,10 @@ class VectorIndex:
                 partial(_advance, wanted, beam), beams.schema
             )
             beams, (walking,) = space.store_and_measure(advanced, F.count_if(is_walking))
-        return union_all([*finished, beams])
+            steps.append(beams)
+        finished = space.store(union_all(steps).where(~is_walking))
+        space.release(*steps)
+        return finished
 
     def _score_links(
         self, beams: DataFrame, lane: Column, blocks: DataFrame, n_blocks: int
@@ -155,6 +213,24 @@ def _resized(dimensions: int) -> Column:
     return F.slice(F.concat("vector", padding), 1, dimensions).alias("vector")
 
 
+def _best_scores(probes: np.ndarray, wanted: int, batches: Batches) -> Batches:
+    """Each probe's ``wanted`` highest scores among the vectors of one task."""
+    best = np.empty((len(probes), 0))
+    for batch in batches:
+        for part in pieces(np.full(len(batch), max(probes.shape)), _COMPONENTS_AT_ONCE):
+            scores = probes @ matrix(batch["vector"][part]).T
+            scores[np.isnan(scores)] = -np.inf
+            best = np.sort(np.hstack([best, scores]))[:, -wanted:]
+    owners = np.repeat(np.arange(len(probes)), best.shape[1])
+    yield pa.record_batch({"probe": owners, "score": best.ravel()})
+
+
+def _share_found(scores: list[float], bar: float, wanted: int) -> float:
+    """One query's recall. A tie with the ``bar`` counts; the place of its own vector doesn't."""
+    is_true = np.greater_equal(scores, bar) | np.isclose(scores, bar, rtol=1e-12, atol=0)
+    return max(1 - (wanted - is_true.sum()) / max(wanted - 1, 1), 0.0)
+
+
 def _requests(n_blocks: int, beams: pa.Table, reached: pa.Table) -> pa.Table:
     """One row per query and block, with the nodes to score there and the score to reach."""
     beams, reached = beams.sort_by("query"), reached.sort_by("query")

@@ -53,6 +53,15 @@ def test_a_sparse_graph_copes_with_hubs_and_a_third_of_copies(at_scale):
     assert recall(found, brute_force(dict(enumerate(points)), range(0, 3_000, 50), 10)) >= 0.9
 
 
+def test_a_beam_too_narrow_for_structureless_vectors_is_widened(spark):
+    points = np.random.default_rng(6).normal(size=(1_500, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = table(spark, enumerate(points.tolist()), SCHEMA)
+    found = VectorIndex.build(rows, degree=4).search(rows.where("vec_id % 5 = 0"), k=10, beam=128)
+    expected = brute_force(dict(enumerate(points)), range(0, 1_500, 5), 10)
+    assert recall(found.collect(), expected) >= 0.95
+
+
 def test_odd_vectors_and_ties(spark):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [1.0, 5.0], 4: [-2.0, 0.0], 5: [0.0, 1.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
