@@ -5,6 +5,7 @@
 3. Classes that share a key are joined and verified by their exact Jaccard similarity. A crowded key
    would give too many pairs, so its classes go through the exact set join instead.
 4. Of each connected cluster of paragraphs the first stays, and the others are removed.
+5. Each removal is extended in both directions for as long as its words agree with the kept copy.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, map_chunks, mix, numbers, run_offsets
 from matchmart.llm.corpus import may_be_among, one_row_per_id, unwrap_row, whole_row
+from matchmart.llm.extension import extend_matches, join_matches
 from matchmart.llm.paragraphs import Banding, Cutter
 from matchmart.llm.set_join import exact_threshold, link_similar_sets, unpack
 from matchmart.llm.shared_keys import shared_keys
@@ -41,16 +43,17 @@ def find_repeats(
     recall: float = 0.99,
     max_bucket: int = 8,
 ) -> DataFrame:
-    """The paragraphs of the documents (doc_id, text) that repeat an earlier one.
+    """The passages of the documents (doc_id, text) that repeat an earlier one.
 
     Returns each one's doc_id, its span of words from ``start``, counted from 0, up to ``end``, and
-    the ``kept_doc_id`` and ``kept_start`` of its cluster's first paragraph, by doc_id and place.
+    the ``kept_doc_id`` and ``kept_start`` of its first copy, by doc_id and place.
 
-    A verbatim repeat of ``passage_words`` words or more is always found, but for a few words at its
-    ends; nothing shorter than half of that is touched. Paragraphs that differ are linked only if
-    their shingles reach the Jaccard ``threshold``, and then with a chance of at least ``recall``.
-    A key of more than ``max_bucket`` classes counts as crowded. The documents are read several
-    times and should be stored.
+    A verbatim repeat of ``passage_words`` words or more is always found, and reaches as far as it
+    agrees with the kept copy; nothing shorter than half of that is touched. Paragraphs that differ
+    are linked only if their shingles reach the Jaccard ``threshold``, and then with a chance of at
+    least ``recall``; inside a line, an edit therefore splits a passage into two. A key of more than
+    ``max_bucket`` classes counts as crowded. The documents are read several times and should be
+    stored.
 
     Null, empty and short texts have no paragraphs, and long ones are read in full. A text may also
     repeat itself. Rows without an id are left out and a repeated id counts once. Other columns
@@ -81,8 +84,8 @@ def find_repeats(
         repeats = sharded_join(places, keepers, "fingerprint").where(
             "doc_id != kept.doc_id OR start >= kept.end"
         )
-        kept = [F.col(f"kept.{name}").alias(f"kept_{name}") for name in ("doc_id", "start")]
-        return materialize(repeats.select("doc_id", "start", "end", *kept))
+        matches = materialize(join_matches(repeats))
+    return extend_matches(texts, matches, cutter)
 
 
 def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:

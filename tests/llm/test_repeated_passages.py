@@ -49,10 +49,18 @@ def test_first_places_and_clean_documents_stay_as_they_are(cleaned):
 def test_a_passage_inside_a_line_goes_and_its_surroundings_stay(cleaned):
     for doc_id in (*range(2, 31), 200):
         before, after = words_of(TEXTS[doc_id]), words_of(cleaned[doc_id])
-        assert 26 <= len(before) - len(after) <= 54
+        assert 50 <= len(before) - len(after) <= 54
         assert after[:28] == before[:28] and (doc_id == 200 or after[-38:] == before[-38:])
 
 
+def test_a_repeat_is_covered_from_its_first_word_to_its_last(documents, repeats):
+    spans = dict(remove_repeats(documents, repeats).select("doc_id", "removed_spans").collect())
+    for doc_id in range(2, 31):
+        ((start, end),) = spans[doc_id]
+        assert start <= 30 + doc_id and end >= 80 + doc_id
+    assert spans[200] == [(40_000, 40_050)]
+
+
 def test_lines_that_differ_in_a_word_go_whole(cleaned):
     assert cleaned[41] == "  Before it.\nAfter it."
     assert {cleaned[doc_id] for doc_id in range(50, 70)} == {""}
