@@ -12,6 +12,7 @@ more often than the corpus does.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -43,6 +44,8 @@ _COUNTED_COPIES = 3
 # A cue's rate is per so many words, in a text padded by a few so that one word can't dominate.
 _RATE_WORDS, _PADDING_WORDS = 200, 20
 
+_PACKED_RATE = np.dtype([("cue", np.int32), ("rate", np.float16)])
+
 
 class PuTraining(NamedTuple):
     """Bounds on what is fitted in the application, and the settings of the descent.
@@ -52,7 +55,6 @@ class PuTraining(NamedTuple):
 
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
-    max_cues: int = 256
     steps: int = 300
     learning_rate: float = 0.1
     l1: float = 0.7
@@ -67,31 +69,65 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: ArrowColumn) -> np.ndarray:
         """A number from 0 to 1 per text; the higher, the likelier it is toxic."""
-        return sigmoid((cue_rates(texts, self.cues) * self.weights).sum(axis=1) + self.bias)
+        return sigmoid(cue_rates(texts, self.cues) @ self.weights + self.bias)
+
+
+@dataclass(frozen=True)
+class SparseRates:
+    """A matrix of texts by cues that takes room only for the cues that each text holds."""
+
+    texts: np.ndarray
+    cues: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.texts, self.values * weights[self.cues], self.shape[0])
+
+    def transpose(self) -> SparseRates:
+        """The matrix of cues by texts."""
+        return SparseRates(self.cues, self.texts, self.values, self.shape[::-1])
 
 
 class Examples(NamedTuple):
     """Rows of cue ``rates``, each standing for some ``copies``."""
 
-    rates: np.ndarray
+    rates: np.ndarray | SparseRates
     copies: np.ndarray
 
     def shares(self) -> np.ndarray:
         """Each row's share of all examples."""
         return (self.copies / max(self.copies.sum(), 1)).astype(np.float32)
 
-    def with_constant(self) -> np.ndarray:
-        """The rates with a last column of ones, for the bias."""
-        return np.pad(self.rates, ((0, 0), (0, 1)), constant_values=1).astype(np.float32)
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's margin. The last of the weights is the bias."""
+        return self.rates @ weights[:-1] + weights[-1]
 
+    def gradient(self, slopes: np.ndarray) -> np.ndarray:
+        """The slope of a loss in each weight and the bias, given that in each row's margin."""
+        return np.append(self.rates.transpose() @ slopes, slopes.sum())
 
-class _Sample(NamedTuple):
-    """Stored texts, their share of those drawn, and in how many of them each hash cell occurs."""
 
-    texts: DataFrame
+class _Texts(NamedTuple):
+    """Some ``rows`` with a text, and their number."""
+
+    rows: DataFrame
     n_texts: int
-    kept_share: float
-    counts: np.ndarray
+
+    def frequencies(self) -> np.ndarray:
+        """In how many of the texts each hash cell occurs."""
+        return count_cells(self.rows, "text", _cells_present, 1 << _CELL_BITS)
+
+
+class _Sample(NamedTuple):
+    """The stored texts that were ``drawn``, and those ``kept`` once copies are thinned out."""
+
+    drawn: _Texts
+    kept: _Texts
+
+    @property
+    def kept_share(self) -> float:
+        return (self.kept.n_texts + 1) / (self.drawn.n_texts + 1)
 
 
 def train_from_labels(
@@ -115,10 +151,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the ``confirmed`` toxic doc_ids, with all documents as the unlabelled text.
 
-    ``prior`` is the share of toxic documents in the corpus. Both sides are sampled down to about
-    the bounds in ``settings``, and only the samples' cue rates reach the application. Rows
-    without an id are left out and a repeated id counts once. Without any confirmed document the
-    model scores everything 0.
+    ``prior`` is the share of toxic documents in the corpus. Cues are chosen against the word counts
+    of all documents, however many stand out. For the descent both sides are sampled down to about
+    the bounds in ``settings``. Rows without an id are left out and a repeated id counts once.
+    Without any confirmed document the model scores everything 0.
     """
     spark, documents = documents.sparkSession, one_row_per_id(documents.select("doc_id", "text"))
     confirmed = confirmed.select("doc_id").distinct().join(documents, "doc_id", "left_semi")
@@ -126,22 +162,23 @@ def train_toxicity_model(
     if not n_confirmed or prior <= 0:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     positives = texts_of(documents, bounded_sample(confirmed, n_confirmed, settings.max_positives))
-    unlabelled = bounded_sample(documents, documents.count(), settings.max_unlabelled)
+    corpus = _Texts(documents, documents.count())
+    unlabelled = bounded_sample(documents, corpus.n_texts, settings.max_unlabelled)
 
     with workspace(spark) as space:
 
         def prepare(sample: DataFrame) -> _Sample:
             drawn, (n_drawn,) = space.store_and_measure(sample.select("text"), F.count("*"))
             texts, (n_texts,) = space.store_and_measure(_with_few_copies(drawn), F.count("*"))
-            counts = count_cells(texts, "text", _cells_present, 1 << _CELL_BITS)
-            return _Sample(texts, n_texts, (n_texts + 1) / (n_drawn + 1), counts)
+            return _Sample(_Texts(drawn, n_drawn), _Texts(texts, n_texts))
 
         samples = run_together(spark, lambda: prepare(positives), lambda: prepare(unlabelled))
         # Leaving out copies changes the share of toxic texts in what is left.
         prior = min(prior * samples[0].kept_share / samples[1].kept_share, 1.0)
-        cues = _select_cues(*samples, prior, settings.max_cues)
-        rates = [_collect_rates(sample.texts, cues) for sample in samples]
-    return ToxicityModel(cues, *minimise_pu_risk(*rates, prior, settings))
+        cues = _select_cues(samples[0], corpus, prior)
+        rates = [_collect_rates(sample.kept.rows, cues) for sample in samples]
+    weights, bias = minimise_pu_risk(*rates, prior, settings)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -200,17 +237,16 @@ def _descend(
     is_free: np.ndarray,
 ) -> np.ndarray:
     """Minimise the risk under one loss by Adam. The last of the weights is the bias."""
-    toxic_rates, mixed_rates = positives.with_constant(), unlabelled.with_constant()
     toxic_shares, mixed_shares = prior * positives.shares(), unlabelled.shares()
     weights = start.astype(np.float32)
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, settings.steps + 1):
-        toxic = toxic_rates @ weights
-        as_clean, as_toxic, mixed = loss(toxic), loss(-toxic), loss(mixed_rates @ weights)
-        gradient = -(toxic_shares * as_toxic[1]) @ toxic_rates
+        toxic = positives.margins(weights)
+        as_clean, as_toxic, mixed = loss(toxic), loss(-toxic), loss(unlabelled.margins(weights))
+        gradient = -positives.gradient(toxic_shares * as_toxic[1])
         if mixed_shares @ mixed[0] > toxic_shares @ as_clean[0]:
-            gradient += (mixed_shares * mixed[1]) @ mixed_rates
-            gradient -= (toxic_shares * as_clean[1]) @ toxic_rates
+            gradient += unlabelled.gradient(mixed_shares * mixed[1])
+            gradient -= positives.gradient(toxic_shares * as_clean[1])
         gradient[:-1] += settings.l1 / max(unlabelled.copies.sum(), 1)
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
@@ -220,17 +256,16 @@ def _descend(
     return weights
 
 
-def cue_rates(texts: ArrowColumn, cues: np.ndarray) -> np.ndarray:
+def cue_rates(texts: ArrowColumn, cues: np.ndarray) -> SparseRates:
     """Per text and cue, the logarithm of one plus the cue's rate."""
     words = split_words(texts, ALPHANUMERIC)
     is_cue = np.zeros(1 << _CELL_BITS, bool)
     is_cue[cues] = True
-    counts = np.zeros((len(texts), len(cues)), np.float32)
-    for owners, cells in _cells(words):
-        found = np.flatnonzero(is_cue[cells])
-        np.add.at(counts, (owners[found], np.searchsorted(cues, cells[found])), 1)
-    counts *= (_RATE_WORDS / (words.hashes.lengths + _PADDING_WORDS))[:, None]
-    return np.log1p(counts)
+    found = [(owners << _CELL_BITS | cells)[is_cue[cells]] for owners, cells in _cells(words)]
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    owners, cells = np.divmod(pairs, 1 << _CELL_BITS)
+    rates = np.log1p(counts * _RATE_WORDS / (words.hashes.lengths[owners] + _PADDING_WORDS))
+    return SparseRates(owners, np.searchsorted(cues, cells), rates, (len(texts), len(cues)))
 
 
 def _cells(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -268,17 +303,23 @@ def _with_few_copies(texts: DataFrame) -> DataFrame:
     return top_n(signed, ["minhash"], ["text"], _COUNTED_COPIES).select("text")
 
 
-def _select_cues(positives: _Sample, unlabelled: _Sample, prior: float, limit: int) -> np.ndarray:
-    """The cells, ascending, whose excess among the positives is hardest to explain by chance."""
-    cells = np.flatnonzero(positives.counts)
-    seen = positives.counts[cells]
-    usual_share = (unlabelled.counts[cells] + 1) / (unlabelled.n_texts + 1)
+def _select_cues(positives: _Sample, corpus: _Texts, prior: float) -> np.ndarray:
+    """All cells, ascending, whose excess among the positives is hard to explain by chance."""
+    drawn, kept = positives
+    in_kept, in_drawn, in_corpus = run_together(
+        corpus.rows.sparkSession, kept.frequencies, drawn.frequencies, corpus.frequencies
+    )
+    cells = np.flatnonzero(in_kept)
+    seen = in_kept[cells]
+    usual_share = (in_corpus[cells] + 1) / (corpus.n_texts + 1)
+    # The corpus counts every copy, so a cell is expected less often as far as its copies were left
+    # out of the positives. Otherwise a much-copied toxic text would make its own cues look usual.
+    occasions = np.minimum(kept.n_texts, drawn.n_texts * seen / in_drawn[cells])
     # No cell can be rarer in the corpus than its toxic documents alone make it.
-    expected = np.maximum(usual_share * positives.n_texts, seen * prior)
+    expected = np.maximum(usual_share * occasions, seen * prior)
     evidence = seen * np.log(seen / expected) - seen + expected
     stands_out = (seen >= min(_MIN_LIFT, prior**-0.5) * expected) & (evidence >= _MIN_EVIDENCE)
-    best = np.argsort(-evidence[stands_out], kind="stable")[:limit]
-    return np.sort(cells[stands_out][best])
+    return cells[stands_out]
 
 
 def _collect_rates(sample: DataFrame, cues: np.ndarray) -> Examples:
@@ -289,11 +330,20 @@ def _collect_rates(sample: DataFrame, cues: np.ndarray) -> Examples:
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
-            rates = cue_rates(batch["text"], cues).astype(np.float16)
-            rows = Ragged.of_lengths(rates.ravel(), np.full(len(rates), len(cues)))
+            rates = cue_rates(batch["text"], cues)
+            entries = np.empty(len(rates.values), _PACKED_RATE)
+            entries["cue"], entries["rate"] = rates.cues, rates.values
+            rows = Ragged.of_lengths(entries, np.bincount(rates.texts, minlength=len(batch)))
             yield pa.record_batch({"rates": rows.to_binary()})
 
     distinct = map_chunks(sample, "text", describe, "rates binary").groupBy("rates").count()
     rows = sorted(distinct.collect())
-    rates = np.frombuffer(b"".join(packed for packed, _ in rows), np.float16)
-    return Examples(rates.reshape(len(rows), len(cues)), np.array([n for _, n in rows]))
+    entries = np.frombuffer(b"".join(packed for packed, _ in rows), _PACKED_RATE)
+    lengths = np.array([len(packed) // _PACKED_RATE.itemsize for packed, _ in rows])
+    rates = SparseRates(
+        Ragged.of_lengths(entries, lengths).owners,
+        entries["cue"].astype(np.int64),
+        entries["rate"].astype(np.float32),
+        (len(rows), len(cues)),
+    )
+    return Examples(rates, np.array([n for _, n in rows]))

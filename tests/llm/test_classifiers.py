@@ -124,6 +124,35 @@ def test_copies_of_one_toxic_text_do_not_hide_the_others(spark):
     assert list(np.flatnonzero(others >= 0.3)) == list(range(0, 400, 5))
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learnt(spark):
+    insults = [f"{n:03}grumblix" for n in range(300)]
+    rows = [(n, f"{prose(n, 30, 50)} {insults[n % 300]}") for n in range(3_000)]
+    rows += [(n, prose(n, 30, 50)) for n in range(3_000, 18_000)]
+    confirmed = spark.range(3_000).toDF("doc_id")
+    model = toxicity.train_toxicity_model(table(spark, rows), confirmed, 1 / 6)
+    scores = model.score(pa.array([f"{prose(word, 30, 50)} {word}" for word in [*insults, "calm"]]))
+    assert (scores[:-1] >= 0.3).sum() == len(insults) and scores[-1] < 0.3
+
+
+def test_cues_are_chosen_against_the_whole_corpus_however_small_the_sample(spark):
+    rows = [(n, prose(n, 30, 50) + (" grumblix" if n % 20 else " snarfle")) for n in range(200)]
+    rows += [(n, prose(n, 30, 50)) for n in range(200, 2_000)]
+    confirmed, settings = spark.range(200).toDF("doc_id"), toxicity.PuTraining(5_000, 20, l1=0)
+    model = toxicity.train_toxicity_model(table(spark, rows), confirmed, 0.1, settings)
+    rare, clean = model.score(pa.array(["snarfle", "calm"]))
+    assert rare > clean
+
+
+def test_a_cue_survives_in_a_much_copied_toxic_text(spark):
+    insults = ("grumblix", "snarfle", "vexnard", "plonkus")
+    rows = [(n, prose(n, 40) + ("" if n % 5 else f" {insults[n % 4]}" * 2)) for n in range(400)]
+    rows += [(n, prose("copied", 40) + " snarfle") for n in range(400, 600)]
+    toxic = [n for n, _ in rows if n % 5 == 0 or n >= 400]
+    confirmed = table(spark, zip(toxic), "doc_id long")
+    model = toxicity.train_toxicity_model(table(spark, rows), confirmed, len(toxic) / len(rows))
+    assert list(np.flatnonzero(model.score(pa.array([text for _, text in rows])) >= 0.3)) == toxic
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_labels_scores_are_constant(spark, rows):
     documents, labels = table(spark, rows), table(spark, [], LABELS)
