@@ -15,7 +15,7 @@ of link then join them, and two names that ever played each other are never link
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.audits.renames import next_names
@@ -39,6 +39,8 @@ _DOMINANCE = 3
 # The pause between two names that halves the weight of all evidence for a rename, and the least
 # weight with which one is proposed. The same ground and opponents without a pause weigh 1.
 _HALVING_PAUSE_DAYS, _LEAST_SUPPORT = 3 * 365, 0.025
+# Ends and beginnings of names are brought together in periods of this length.
+_PERIOD_DAYS = 20 * 365
 
 
 def resolve_identities(delivery: Delivery) -> DataFrame:
@@ -118,15 +120,12 @@ def _name_profiles(spellings: DataFrame, pairings: DataFrame) -> DataFrame:
 def _accepted_links(names: DataFrame, pairings: DataFrame, former_names: DataFrame) -> DataFrame:
     """At most one link from each ``name`` ``to`` another, with its kind and shared opponents."""
     certain = materialize(union_all([_misspellings(names), _listed_renames(former_names)]))
-    candidates, opponents = run_together(
-        names.sparkSession,
-        lambda: materialize(union_all([certain, _successions(names, pairings, certain)])),
-        lambda: materialize(_from_both_sides(pairings).select("name", "opponent").distinct()),
-    )
+    opponents = materialize(_from_both_sides(pairings).select("name", "opponent").distinct())
+    successions = _successions(names, pairings, opponents, certain)
+    candidates = materialize(union_all([certain, successions]))
     theirs = opponents.toDF("to", "opponent").withColumn("is_shared", F.lit(True))
     shared = F.count("is_shared")
-    # Both the share of the opponents and their number speak for a rename, the latter without limit.
-    support = F.col("closeness") * F.try_divide(shared, F.count("opponent")) * F.sqrt(shared)
+    support = _support(F.col("closeness"), shared, F.count("opponent"))
     weighed = (
         union_all([sharded_join(opponents, candidates, "name"), candidates])
         .join(theirs, ["to", "opponent"], "left")
@@ -148,6 +147,11 @@ def _accepted_links(names: DataFrame, pairings: DataFrame, former_names: DataFra
     return materialize(best.select("name", "to", "link", "shared_opponents"))
 
 
+def _support(closeness: Column, shared: Column, n_opponents: Column) -> Column:
+    """Both the share of the opponents and their number speak for a rename, the latter unbounded."""
+    return closeness * F.try_divide(shared, n_opponents) * F.sqrt(shared)
+
+
 def _misspellings(names: DataFrame) -> DataFrame:
     """Rare names beside a much commoner one; supported if ground or dates agree."""
     a_is_rarer = F.col("a.mentions") < F.col("b.mentions")
@@ -173,13 +177,14 @@ def _listed_renames(former_names: DataFrame) -> DataFrame:
     return renames.withColumns({"link": F.lit(LISTED_RENAME), "is_supported": F.lit(True)})
 
 
-def _successions(names: DataFrame, pairings: DataFrame, explained: DataFrame) -> DataFrame:
+def _successions(
+    names: DataFrame, pairings: DataFrame, opponents: DataFrame, explained: DataFrame
+) -> DataFrame:
     """Names that end before another begins at one of their home grounds, with their ``closeness``.
 
     That is the lesser share of the ground in either's home matches, lowered by the pause between
-    them. Names that ``explained`` already accounts for stay out. Neighbours in time are sought at
-    each ground, and also among the hosts of each guest there, which tells apart names that change
-    on the same day.
+    them. Names that ``explained`` already accounts for stay out. Every pair with enough support
+    is returned, whatever other names come and go during its pause.
     """
     typos = explained.where(F.col("link") == MISSPELLING).select("name")
     heirs = explained.where(F.col("link") == LISTED_RENAME).select("to")
@@ -187,43 +192,50 @@ def _successions(names: DataFrame, pairings: DataFrame, explained: DataFrame) ->
     at_ground = hosted.groupBy("name", "ground").agg(F.sum("matches").alias("here"))
     at_home = hosted.groupBy("name").agg(F.sum("matches").alias("anywhere"))
     tenures = at_ground.join(at_home, "name").join(names.drop("ground"), "name")
-    any_or_own_guest = F.explode(F.array(F.lit(None), "away_team")).alias("guest")
-    tenures = materialize(
-        hosted.select("name", "ground", any_or_own_guest)
-        .distinct()
-        .join(tenures.dropna(subset="first_match"), ["name", "ground"])
-        .withColumn("share", F.col("here") / F.col("anywhere"))
-    )
-    ends = tenures.join(explained, "name", "left_anti")
-    beginnings = tenures.join(typos.union(heirs), "name", "left_anti")
-    ends = ends.withColumns({"day": F.date_add("last_match", 1), "begins": F.lit(False)})
-    beginnings = beginnings.withColumns({"day": F.col("first_match"), "begins": F.lit(True)})
-    pause = F.datediff("new.day", "old.day") / _HALVING_PAUSE_DAYS
+    share = (F.col("here") / F.col("anywhere")).alias("share")
+    days = [F.unix_date(name).alias(name) for name in ("first_match", "last_match")]
+    tenures = materialize(tenures.select("name", "ground", share, *days).dropna())
+    opponents = opponents.dropna()
+    n_opponents = opponents.groupBy("name").agg(F.count("*").alias("n_opponents"))
+    ends = tenures.join(explained, "name", "left_anti").join(n_opponents, "name")
+    ends = ends.selectExpr("name", "ground", "share", "n_opponents", "last_match + 1 AS ended")
+    beginnings = tenures.join(typos.union(heirs), "name", "left_anti").selectExpr(
+        "name AS to", "ground", "share AS new_share", "first_match AS began"
+    )
+    pause = (F.col("began") - F.col("ended")) / _HALVING_PAUSE_DAYS
+    closeness = (F.least("share", "new_share") / (1 + pause**2)).alias("closeness")
     return (
-        _neighbours_in_time(ends.unionByName(beginnings))
-        .groupBy(F.col("old.name").alias("name"), F.col("new.name").alias("to"))
-        .agg(F.max(F.least("old.share", "new.share") / (1 + pause**2)).alias("closeness"))
+        _within_reach(ends, beginnings, opponents)
+        .groupBy("name", "to", "ground", "n_opponents", closeness)
+        .count()
+        .where(_support(F.col("closeness"), F.col("count"), F.col("n_opponents")) >= _LEAST_SUPPORT)
+        .groupBy("name", "to")
+        .agg(F.max("closeness").alias("closeness"))
         .withColumns({"link": F.lit(UNLISTED_RENAME), "is_supported": F.lit(False)})
     )
 
 
-def _neighbours_in_time(events: DataFrame) -> DataFrame:
-    """Pair each ``old`` name with the next to begin, and each ``new`` one with the last to end.
+def _within_reach(ends: DataFrame, beginnings: DataFrame, opponents: DataFrame) -> DataFrame:
+    """One row per end, later beginning at the same ground, and opponent of both names.
 
-    Every event gives one pair at most, and the calendar bounds the window of a ground and guest.
+    An end reaches up to the pause at which even sharing all its opponents would be too little
+    support. Names meet by ground, period and opponent, so strangers at a ground are never paired.
     """
-    moment = ["ground", "guest", "day", "begins"]
-    events = events.select(
-        F.struct(*moment).alias("moment"), F.struct("day", "share", "name").alias("own")
-    )
-    days = events.groupBy("moment").agg(F.max("own").alias("likeliest"))
-    begins, block = F.col("moment.begins"), Window.partitionBy("moment.ground", "moment.guest")
-    last_end = F.max(F.when(~begins, F.col("likeliest"))).over(block.orderBy("moment"))
-    next_beginning = F.min(F.when(begins, F.col("likeliest"))).over(block.orderBy(F.desc("moment")))
-    nearest = days.select(
-        "moment", F.when(begins, last_end).otherwise(next_beginning).alias("other")
-    )
-    return events.join(nearest.where("other IS NOT NULL"), "moment").select(
-        F.when(begins, F.col("other")).otherwise(F.col("own")).alias("old"),
-        F.when(begins, F.col("own")).otherwise(F.col("other")).alias("new"),
-    )
+
+    def period(day: Column) -> Column:
+        return F.floor(day / _PERIOD_DAYS)
+
+    ended, began, block = F.col("ended"), F.col("began"), ["ground", "period"]
+    most = _support(F.col("share"), F.col("n_opponents"), F.col("n_opponents"))
+    reach = _HALVING_PAUSE_DAYS * F.sqrt(F.greatest(most / _LEAST_SUPPORT - 1, F.lit(0)))
+    periods = F.sequence(period(ended), period(ended + reach + 1))
+    ends = materialize(ends.where(most >= _LEAST_SUPPORT).withColumn("period", F.explode(periods)))
+    beginnings = beginnings.withColumn("period", period(began))
+
+    # Most names outlast every beginning at their ground, and need not fetch their opponents.
+    latest = beginnings.groupBy(*block).agg(F.max(began).alias("began"))
+    earliest = ends.groupBy(*block).agg(F.min(ended).alias("ended"))
+    old = ends.join(latest, block).where(ended <= began).drop("began").join(opponents, "name")
+    new = beginnings.join(earliest, block).where(ended <= began).drop("ended")
+    new = new.join(opponents.toDF("to", "opponent"), "to")
+    return old.join(new, [*block, "opponent"]).where(ended <= began)

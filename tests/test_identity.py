@@ -42,6 +42,11 @@ def proposals(spark, tmp_path_factory):
         *seasons("Old Mover", range(1950, 1956), "Inland"),
         *seasons("Old Mover", range(1956, 1959), "Coast"),
         *seasons("New Mover", range(1959, 1965), "Coast"),
+        *seasons("Old Tenant", range(1950, 1955), "Busy", "Early Visitor"),
+        *seasons("Brief Lodger", [1955], "Busy", "Passing Visitor"),
+        *seasons("New Tenant", range(1957, 1962), "Busy", "Late Visitor"),
+        *seasons("Rival", [1952], "Elsewhere", "Old Tenant"),
+        *seasons("Rival", [1959], "Elsewhere", "New Tenant"),
     ]
     renames = [("New Listed", "OLD LISTED", None, day("1954-12-31"))]
     folder = write_tables(tmp_path_factory.mktemp("raw"), raw_results=results, former_names=renames)
@@ -61,6 +66,7 @@ def proposals(spark, tmp_path_factory):
         ("Former North", "Present North", "unlisted_rename"),
         ("Former South", "Present South", "unlisted_rename"),
         ("Old Mover", "New Mover", "unlisted_rename"),
+        ("Old Tenant", "New Tenant", "unlisted_rename"),
     ],
 )
 def test_variants_join_their_team(proposals, spelling, identity, evidence):
