@@ -2,75 +2,154 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.sources.scratch import materialize
 
-# Tasks carry the code that they run, so executors need no installed copy of this module.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _RATES = {"attack": "avg_goals_for", "defence": "avg_goals_against"}
-_FORECASTS = ("expected_points", "p_first", "p_top_two")
+_TEAM = ["group_name", "team"]
 _DRAWS_PER_BATCH = 4_000
 
+# The forecast for a team that has its group to itself, and so no fixture.
+_UNOPPOSED = {"expected_points": 0.0, "p_first": 1.0, "p_top_two": 1.0}
+
 
 def forecast_groups(participants: DataFrame, batches: int = 32) -> DataFrame:
     """Each team's expected points and its chances of coming first and among the first two.
 
     In a group every two teams meet once. A side's goals are Poisson, with the mean of its attack
     and the other's defence; an unknown rate is the mean of the known ones, or else 1. Places go by
-    points, goal difference, goals and then lot. The tie-breaks have no closed form, so the chances
-    are shares of random draws, in ``batches`` that run as separate tasks with fixed seeds. With
-    the default their standard error is at most 0.0014.
+    points, goal difference, goals and then lot. Expected points are exact. The tie-breaks have no
+    closed form, so the chances are shares of draws seeded by hashes, in ``batches`` that are spread
+    over the tasks. With the default their standard error is at most 0.0014.
     """
     named = participants.dropna(subset=["group_name", "team"]).groupBy("group_name", "team")
     teams = materialize(named.agg(*[F.max(rate).alias(name) for name, rate in _RATES.items()]))
     teams = teams.withColumns(
         {name: F.coalesce(name, teams.agg(F.avg(name)).scalar(), F.lit(1.0)) for name in _RATES}
     )
-    members = F.sort_array(F.collect_list(F.struct("team", *_RATES))).alias("members")
-    draws = (
-        teams.groupBy("group_name")
-        .agg(members)
+    sides = materialize(_sides(teams))
+    poisson = materialize(_poisson_table(sides.select("mean").distinct()))
+    return (
+        teams.join(_expected_points(sides, poisson), _TEAM, "left")
+        .join(_placings(_draw_scores(sides, poisson, batches)), _TEAM, "left")
+        .fillna(_UNOPPOSED)
+    )
+
+
+def _sides(teams: DataFrame) -> DataFrame:
+    """Every fixture from both sides, with the ``mean`` goals of the team and the ``other_mean``."""
+
+    def mean(attack: str, defence: str) -> Column:
+        return F.greatest((F.col(attack) + F.col(defence)) / 2, F.lit(0.0))
+
+    others = teams.toDF("group_name", "other", "other_attack", "other_defence")
+    pairs = teams.join(others, "group_name").where("team != other")
+    return pairs.select(
+        *_TEAM,
+        "other",
+        mean("attack", "other_defence").alias("mean"),
+        mean("other_attack", "defence").alias("other_mean"),
+    )
+
+
+def _poisson_table(means: DataFrame) -> DataFrame:
+    """Per ``mean`` and number of ``goals``, its ``chance`` and that of ``at_most`` so many.
+
+    The numbers of goals outside the table are together too unlikely to show in double precision.
+    """
+    mean, goals, weight = F.col("mean"), F.col("goals"), F.col("weight")
+    spread = F.when(mean > 0, 10 * F.sqrt(mean) + 15).otherwise(0)
+    likely = F.sequence(F.greatest(F.floor(mean - spread), F.lit(0)), F.ceil(mean + spread))
+    whole = Window.partitionBy("mean")
+    so_far = whole.orderBy("goals")
+    log_ratio = F.when(goals > 0, F.log(mean / goals)).otherwise(0)
+    weighted = means.withColumn("goals", F.explode(likely))
+    weighted = weighted.withColumn("weight", F.exp(F.sum(log_ratio).over(so_far)))
+    total = F.sum(weight).over(whole)
+    at_most = F.sum(weight).over(so_far) / total
+    return weighted.select(mean, goals, (weight / total).alias("chance"), at_most.alias("at_most"))
+
+
+def _for_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{name}" for name in rows.columns])
+
+
+def _expected_points(sides: DataFrame, poisson: DataFrame) -> DataFrame:
+    """Each team's points over all numbers of goals that it may score in each of its fixtures."""
+    theirs = _for_other(poisson).withColumnRenamed("other_goals", "goals")
+    scores = sides.join(poisson, "mean").join(theirs, ["other_mean", "goals"], "left")
+    beyond_their_table = F.when(F.col("goals") > F.col("other_mean"), 3).otherwise(0)
+    points = F.coalesce(3 * F.col("other_at_most") - 2 * F.col("other_chance"), beyond_their_table)
+    # Decimals add up to the same in any order.
+    total = F.sum((F.col("chance") * points).cast("decimal(28, 20)")).cast("double")
+    return scores.groupBy(*_TEAM).agg(total.alias("expected_points"))
+
+
+def _draw_scores(sides: DataFrame, poisson: DataFrame, batches: int) -> DataFrame:
+    """The ``goals`` and ``other_goals`` of every fixture in each ``draw`` of each ``batch``.
+
+    The fixtures are dealt out by group and batch beforehand, so the draws are never shuffled.
+    """
+    ladders = poisson.groupBy("mean").agg(
+        F.min("goals").alias("fewest"), F.sort_array(F.collect_list("at_most")).alias("rungs")
+    )
+    powers = F.sequence(F.floor(F.log2(F.size("rungs"))), F.lit(0))
+    strides = F.transform(powers, lambda power: F.pow(2, power).cast("int")).alias("strides")
+    ladders = ladders.select("mean", F.struct("fewest", "rungs", strides).alias("ladder"))
+    fixtures = (
+        sides.where("team < other")
+        .join(ladders, "mean")
+        .join(_for_other(ladders), "other_mean")
         .withColumn("batch", F.explode(F.sequence(F.lit(1), F.lit(batches))))
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64("group_name", "batch"), 1))
-        .repartition(batches, "seed")
+        .repartition(batches, "group_name", "batch")
+    )
+    scores = F.arrays_zip(
+        _draw_goals(F.col("ladder"), F.xxhash64("group_name", "batch", "team", "other")),
+        _draw_goals(F.col("other_ladder"), F.xxhash64("group_name", "batch", "other", "team")),
+    ).cast("array<struct<goals: long, other_goals: long>>")
+    drawn = fixtures.select(*_TEAM, "other", "batch", F.posexplode(scores).alias("draw", "score"))
+    return drawn.select(*_TEAM, "other", "batch", "draw", "score.*")
+
+
+def _draw_goals(ladder: Column, seed: Column) -> Column:
+    """One batch of a side's goals: each hash is looked up among the chances by binary search."""
+
+    def goals(uniform: Column) -> Column:
+        def climb(height: Column, stride: Column) -> Column:
+            is_passed = F.get(ladder.rungs, height + stride - 1) < uniform
+            return F.when(is_passed, height + stride).otherwise(height)
+
+        return ladder.fewest + F.aggregate(ladder.strides, F.lit(0), climb)
+
+    seeds = F.array_repeat(seed, _DRAWS_PER_BATCH)
+    uniforms = F.transform(seeds, lambda each, draw: F.xxhash64(each, draw) / 2.0**64 + 0.5)
+    return F.transform(uniforms, goals)
+
+
+def _placings(scores: DataFrame) -> DataFrame:
+    """The shares of the draws in which each team comes first, and among the first two."""
+
+    def side(team: str, scored: Column, conceded: Column) -> Column:
+        points = F.when(scored > conceded, 3).when(scored == conceded, 1).otherwise(0)
+        return F.struct(
+            F.col(team).alias("team"),
+            points.alias("points"),
+            (scored - conceded).alias("difference"),
+            scored.alias("scored"),
+        )
+
+    draw, tallies = ["group_name", "batch", "draw"], ["points", "difference", "scored"]
+    goals, other_goals = F.col("goals"), F.col("other_goals")
+    both = F.array(side("team", goals, other_goals), side("other", other_goals, goals))
+    standings = scores.select(*draw, F.inline(both)).groupBy(*draw, "team")
+    standings = standings.agg(*[F.sum(name).alias(name) for name in tallies])
+    order = Window.partitionBy("draw", "batch", "group_name").orderBy(
+        *map(F.desc, tallies), F.xxhash64(*draw, "team"), "team"
+    )
+    placed = standings.withColumn("place", F.row_number().over(order))
+    return placed.groupBy(*_TEAM).agg(
+        (F.count_if(F.col("place") == 1) / F.count("*")).alias("p_first"),
+        (F.count_if(F.col("place") <= 2) / F.count("*")).alias("p_top_two"),
     )
-    schema = ", ".join(["group_name string, team string", *[f"{x} double" for x in _RATES]])
-    tallies = draws.mapInArrow(_tally, ", ".join([schema, *[f"{x} long" for x in _FORECASTS]]))
-    shares = [(F.sum(name) / (batches * _DRAWS_PER_BATCH)).alias(name) for name in _FORECASTS]
-    return tallies.groupBy("group_name", "team", *_RATES).agg(*shares)
-
-
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in (row for batch in batches for row in batch.to_pylist()):
-        teams = pa.RecordBatch.from_pylist(group["members"])
-        rates = (teams[name].to_numpy() for name in _RATES)
-        tallies = _play(*rates, np.random.default_rng(group["seed"]))
-        columns = [[group["group_name"]] * len(teams), *teams.columns, *tallies]
-        yield pa.record_batch(columns, ["group_name", *teams.column_names, *_FORECASTS])
-
-
-def _play(attack: np.ndarray, defence: np.ndarray, draw: np.random.Generator) -> list[np.ndarray]:
-    """Over one batch of draws, each team's points, first places and places in the top two."""
-    points, scored, conceded = np.zeros((3, _DRAWS_PER_BATCH, len(attack)), np.int64)
-    for team in range(1, len(attack)):
-        means = np.array([attack[team] + defence[:team], attack[:team] + defence[team]]) / 2
-        own, theirs = draw.poisson(np.maximum(means, 0)[:, None], (2, _DRAWS_PER_BATCH, team))
-        for tally, mine, other in (
-            (points, 3 * (own > theirs) + (own == theirs), 3 * (own < theirs) + (own == theirs)),
-            (scored, own, theirs),
-            (conceded, theirs, own),
-        ):
-            tally[:, team] += mine.sum(axis=1)
-            tally[:, :team] += other
-    standings = np.lexsort((draw.random(points.shape), -scored, conceded - scored, -points))
-    places = standings.argsort(axis=1)
-    return [points.sum(axis=0), (places == 0).sum(axis=0), (places <= 1).sum(axis=0)]

@@ -168,6 +168,18 @@ def test_group_forecasts_match_the_exact_chances(spark):
     assert forecast_groups(literal_rows(spark, [], schema)).isEmpty()
 
 
+@pytest.mark.parametrize("mean", [1.0, 300.0])
+def test_expected_points_are_exact_and_the_forecast_needs_no_python_worker(spark, mean):
+    schema = "group_name string, team string, avg_goals_for double, avg_goals_against double"
+    teams = literal_rows(spark, [("A", name, mean, mean) for name in "xyz"], schema)
+    forecast = forecast_groups(teams, batches=2)
+    tie = sum(math.exp(2 * (n * math.log(mean) - mean - math.lgamma(n + 1))) for n in range(900))
+    rows = forecast.collect()
+    assert [row.expected_points for row in rows] == pytest.approx([3 - tie] * 3, abs=1e-9)
+    assert [row.p_first for row in rows] == pytest.approx([1 / 3] * 3, abs=0.02)
+    assert "Arrow" not in forecast._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_later_match_gets_sound_predictions(spark, odd_dir):
     later = run_sql(odd_dir, crosscheck.expand("FROM $silver_match_results WHERE year >= 2018"))
     chances = queries.match_outcome_model(spark, odd_dir).toPandas()
