@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from matchmart import crosscheck
+from matchmart.operators.merge import key_changes
 from matchmart.plans import tables
 from matchmart.plans.mart import Mart
 from matchmart.registry import named_queries
@@ -98,3 +99,28 @@ def test_a_load_stores_compactly_and_keeps_no_shuffle_files(spark, mart):
     deadline = time.monotonic() + 5
     while shuffle_files(spark).keys() - earlier:
         assert time.monotonic() < deadline
+
+
+def test_a_merge_moves_no_key_of_an_unchanged_row(large, mart):
+    matches = mart.stored(tables.MATCHES)
+    with shuffling_under(large, KEY_BYTES):
+        changes = key_changes(matches.where("year > 1950"), matches, ["match_id"])
+        assert bag(changes.drop("match_id")) == {
+            ("insert", 0, 1, True): 365,
+            ("update", 1, 1, False): ROWS - 365,
+        }
+
+
+def test_a_large_merge_sees_copies_nulls_and_moved_values(large):
+    kept = [(1, "a", None), (None, "a", None), (2, "a", None), (2, "a", None)]
+    old, new = (
+        large.createDataFrame(kept + rows, "key int, left string, right string")
+        for rows in ([(3, "a", None), (4, "a", None), (4, "a", None)], [(3, None, "a")])
+    )
+    assert bag(key_changes(old, new, ["key"])) == {
+        (1, "update", 1, 1, False): 1,
+        (None, "update", 1, 1, False): 1,
+        (2, "update", 2, 2, False): 1,
+        (3, "update", 1, 1, True): 1,
+        (4, "delete", 2, 0, True): 1,
+    }
