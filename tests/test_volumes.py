@@ -14,6 +14,8 @@ from matchmart import crosscheck
 from matchmart.operators.merge import key_changes
 from matchmart.plans import tables
 from matchmart.plans.mart import Mart
+from matchmart.quality import checks
+from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
 from matchmart.sources.warehouse import Warehouse
 from tests.support import assert_same_table, bag, result, run_sql, write_tables
@@ -124,3 +126,11 @@ def test_a_large_merge_sees_copies_nulls_and_moved_values(large):
         (3, "update", 1, 1, True): 1,
         (4, "delete", 2, 0, True): 1,
     }
+
+
+def test_a_key_check_shuffles_hashes_not_keys(large, mart):
+    goals = mart.stored(tables.GOALS)
+    rule = Rule("goals", "unique", checks.unique("goal_id"))
+    with shuffling_under(large, KEY_BYTES / 2):
+        outcome = evaluate([rule], {"goals": goals.union(goals.where("year = 1950"))}).first()
+        assert (outcome.metric_value, outcome.passed) == (ROWS, False)
