@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators.frames import conform
 from matchmart.operators.merge import replace_keys, upsert
+from matchmart.session import default_setting
 from matchmart.sources.catalog import name_layer, name_table
 from matchmart.sources.files import Location
 from matchmart.sources.scratch import dropping_shuffles, scratch_path
@@ -35,6 +36,10 @@ _PROMOTED, _PUBLISHED, _ORIGIN = "_promoted", "_published", "_origin"
 # Hexadecimal keys are most of a stored row. Snappy leaves them as they are; Zstandard halves them.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
+# A task keeps a file open per partition, with small row groups, instead of sorting all its rows.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
+_ROW_GROUPS = {"parquet.block.size": 16 * 2**20}
+
 
 class Warehouse:
     """The tables under one root folder; without a root, a fresh one in scratch space.
@@ -176,8 +181,8 @@ class Warehouse:
     def _write_version(self, folder: TableFolder, source: DataFrame) -> str:
         taken = [int(_VERSION.fullmatch(name)["number"]) for name in _versions(folder)]
         version = f"v{max(taken, default=0) + 1:010d}" + (f"-{self.run_id}" if self.run_id else "")
-        with dropping_shuffles(self.spark):
-            folder.write(version, source, _COMPRESSION)
+        with dropping_shuffles(self.spark), default_setting(self.spark, *_OPEN_FILES):
+            folder.write(version, source, _COMPRESSION | _ROW_GROUPS)
         return version
 
     def _loaded_version(self, table: Table) -> str:

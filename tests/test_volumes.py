@@ -17,6 +17,7 @@ from matchmart.plans.mart import Mart
 from matchmart.quality import checks
 from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
+from matchmart.sources.table import Field, Table, TableFolder
 from matchmart.sources.warehouse import Warehouse
 from tests.support import assert_same_table, bag, result, run_sql, write_tables
 
@@ -134,3 +135,18 @@ def test_a_key_check_shuffles_hashes_not_keys(large, mart):
     with shuffling_under(large, KEY_BYTES / 2):
         outcome = evaluate([rule], {"goals": goals.union(goals.where("year = 1950"))}).first()
         assert (outcome.metric_value, outcome.passed) == (ROWS, False)
+
+
+def test_a_partitioned_load_keeps_files_open_and_loses_no_row_beyond_them(spark, monkeypatch):
+    open_files = []
+
+    def noted_write(*arguments, write=TableFolder.write):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*arguments)
+
+    monkeypatch.setattr(TableFolder, "write", noted_write)
+    fields = (Field("id", "bigint", "A number."), Field("part", "bigint", "Its folder."))
+    table = Table("silver", "numbers", "Numbers.", ("id",), fields, "part")
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "nullif(id % 20, 0) AS part")
+    assert bag(Warehouse(spark).sync(table, rows)) == bag(rows)
+    assert 10 < open_files[0] < 20
