@@ -14,7 +14,7 @@ from matchmart import crosscheck
 from matchmart.operators.merge import key_changes
 from matchmart.plans import tables
 from matchmart.plans.mart import Mart
-from matchmart.quality import checks
+from matchmart.quality import checks, suites
 from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
 from matchmart.sources.table import Field, Table, TableFolder
@@ -150,3 +150,8 @@ def test_a_partitioned_load_keeps_files_open_and_loses_no_row_beyond_them(spark,
     rows = spark.range(0, 200, 1, 1).selectExpr("id", "nullif(id % 20, 0) AS part")
     assert bag(Warehouse(spark).sync(table, rows)) == bag(rows)
     assert 10 < open_files[0] < 20
+
+
+def test_the_source_is_counted_without_moving_its_rows(large, mart):
+    with shuffling_under(large, 32):
+        assert suites.check_silver(mart, suites.silver_rules()[:1]).first().passed
