@@ -10,7 +10,10 @@ from matchmart.functions.measures import date_span, distinct_where, ratio, sum_w
 from matchmart.operators.lookups import enrich
 from matchmart.operators.ranking import top_n
 from matchmart.operators.sides import is_win, latest_first, played_sides, record
+from matchmart.operators.sieve import Sieve
+from matchmart.operators.skew import is_broadcastable
 from matchmart.plans.tables import EDITIONS, PARTICIPANT_METRICS, PARTICIPANTS, TEAM_STATS
+from matchmart.sources.scratch import materialize
 
 
 def world_cup_matches(matches: DataFrame) -> DataFrame:
@@ -45,11 +48,30 @@ def lifetime_records(sides: DataFrame) -> DataFrame:
 
 
 def recent_form(sides: DataFrame, recent_matches: int = RECENT_MATCHES) -> DataFrame:
-    """The share that each named team won of its latest matches, or of all if it has fewer."""
-    latest = top_n(sides.dropna(subset="team"), ["team"], latest_first(), recent_matches)
-    return latest.groupBy("team").agg(
-        ratio(F.count_if(is_win()), F.count("*")).alias(f"recent_win_pct_last{recent_matches}")
+    """The share that each named team won of its latest matches, or of all if it has fewer.
+
+    Many sides are ordered by date alone, which keeps the long match key out of the shuffle. Only
+    for a team whose cut may fall between two matches of one day are they ordered again in full.
+    """
+    sides, position = sides.dropna(subset="team"), F.col("position")
+    is_recent = position <= recent_matches
+    share = ratio(F.count_if(is_recent & is_win()), F.count_if(is_recent))
+    form = share.alias(f"recent_win_pct_last{recent_matches}")
+
+    def in_full_order(rows: DataFrame) -> DataFrame:
+        return top_n(rows, ["team"], latest_first(), recent_matches).groupBy("team").agg(form)
+
+    if is_broadcastable(sides):
+        return in_full_order(sides)
+    last_in, first_out = (
+        F.max(F.when(position == place, F.col("date")))
+        for place in (recent_matches, recent_matches + 1)
     )
+    is_tied = (F.count("*") > recent_matches) & last_in.eqNullSafe(first_out)
+    latest = top_n(sides, ["team"], [F.desc("date")], recent_matches + 1)
+    by_date = materialize(latest.groupBy("team").agg(form, is_tied.alias("is_tied")))
+    may_tie = Sieve.of(by_date.where("is_tied"), ["team"]).may_hold("team")
+    return by_date.where(~may_tie).drop("is_tied").unionByName(in_full_order(sides.where(may_tie)))
 
 
 def summarise_sides(sides: DataFrame) -> DataFrame:
@@ -59,7 +81,7 @@ def summarise_sides(sides: DataFrame) -> DataFrame:
 
 
 def team_stats(matches: DataFrame) -> DataFrame:
-    """The statistics of every team that has played. ``matches`` is read twice."""
+    """The statistics of every team that has played. ``matches`` is read up to three times."""
     return summarise_sides(played_sides(matches))
 
 

@@ -12,7 +12,9 @@ import pytest
 
 from matchmart import crosscheck
 from matchmart.operators.merge import key_changes
+from matchmart.operators.sides import played_sides
 from matchmart.plans import tables
+from matchmart.plans.gold import recent_form
 from matchmart.plans.mart import Mart
 from matchmart.quality import checks, suites
 from matchmart.quality.rules import Rule, evaluate
@@ -155,3 +157,19 @@ def test_a_partitioned_load_keeps_files_open_and_loses_no_row_beyond_them(spark,
 def test_the_source_is_counted_without_moving_its_rows(large, mart):
     with shuffling_under(large, 32):
         assert suites.check_silver(mart, suites.silver_rules()[:1]).first().passed
+
+
+def test_form_moves_no_match_key_without_a_tie(large, mart):
+    with shuffling_under(large, KEY_BYTES):
+        assert len(recent_form(played_sides(mart.stored(tables.MATCHES))).collect()) == 500
+
+
+def test_form_of_many_sides_breaks_a_tie_by_the_key(large):
+    sides = large.range(0, 90, 1, 1).selectExpr(
+        "array('tied', 'undated', 'spread')[int(id / 30)] AS team",
+        "array(date'2000', NULL, date'2000' + int(id))[int(id / 30)] AS date",
+        "string(999 - id) AS match_id",
+        "true AS is_home",
+        "if(id % 30 >= 15, 'W', 'L') AS result",
+    )
+    assert dict(recent_form(sides).collect()) == {"tied": 0.75, "undated": 0.75, "spread": 0.75}
