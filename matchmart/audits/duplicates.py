@@ -12,13 +12,14 @@ from matchmart.functions.dates import since_year
 from matchmart.functions.measures import distinct_rows, sum_where, total, varies
 from matchmart.functions.parsing import parse_date
 from matchmart.functions.text import is_blank
-from matchmart.operators.casing import repair_names
+from matchmart.operators.casing import repair_at_rest
 from matchmart.operators.frames import union_all
 from matchmart.operators.merge import with_keys
 from matchmart.operators.sides import PAIR, as_pairs
-from matchmart.operators.skew import NameJoiner
+from matchmart.operators.sieve import Lookup, look_up, split_repeated
+from matchmart.operators.skew import NameJoiner, is_broadcastable
 from matchmart.plans.mart import Mart
-from matchmart.plans.silver import distinct_results, shootout_winners
+from matchmart.plans.silver import by_former_name, distinct_results, shootout_winners
 from matchmart.plans.tables import MATCHES, SILVER
 from matchmart.sources.delivery import RESULT_COLUMNS, Delivery
 from matchmart.sources.scratch import materialize
@@ -59,14 +60,23 @@ def result_groups(results: DataFrame, name_map: DataFrame) -> DataFrame:
     A group has ``copies`` rows, of which ``raw_variants`` differ as delivered and ``miscased``
     have a team name that the repair changes by more than its padding.
     """
-    teams = F.struct(*[F.trim(name).alias(name) for name in SIDES])
-    variants = results.groupBy(*RESULT_COLUMNS).agg(F.count("*").alias("copies"))
-    repaired = repair_names(variants.withColumn("delivered", teams), name_map, SIDES)
-    return repaired.groupBy(*RESULT_COLUMNS).agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("raw_variants"),
-        sum_where(F.col("delivered") != teams, "copies").alias("miscased"),
-    )
+    trimmed = F.struct(*[F.trim(f"delivered.{name}").alias(name) for name in SIDES])
+    is_miscased = trimmed != F.struct(*SIDES)
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        variants = rows.groupBy(*RESULT_COLUMNS, "delivered").agg(F.count("*").alias("copies"))
+        return variants.groupBy(*RESULT_COLUMNS).agg(
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("raw_variants"),
+            sum_where(is_miscased, "copies").alias("miscased"),
+        )
+
+    repaired = repair_at_rest(results.withColumn("delivered", F.struct(*SIDES)), name_map, SIDES)
+    if is_broadcastable(results):
+        return grouped(repaired)
+    repeated, single = split_repeated(repaired, RESULT_COLUMNS)
+    alone = {"copies": F.lit(1), "raw_variants": F.lit(1), "miscased": is_miscased.cast("int")}
+    return grouped(repeated).unionByName(single.withColumns(alone).select(*RESULT_COLUMNS, *alone))
 
 
 def duplicate_counts() -> list[Column]:
@@ -109,13 +119,24 @@ def reconcile_row_counts(delivery: Delivery, name_map: DataFrame, matches: DataF
 def _extra_rows(delivery: Delivery, name_map: DataFrame) -> DataFrame:
     """Each surviving result's ``year``, and the ``extra`` rows that several lookup hits add."""
     results = distinct_results(delivery.results, name_map).withColumn("date", parse_date("date"))
-    shootouts = shootout_winners(delivery, name_map).groupBy(*FIXTURE).count()
-    hits = results.select(*FIXTURE).join(shootouts, list(FIXTURE), "left")
+    shootouts = materialize(shootout_winners(delivery, name_map).select(*FIXTURE))
+    return look_up(
+        results.select(*FIXTURE),
+        _count_extra_rows,
+        Lookup(shootouts, FIXTURE, [FIXTURE]),
+        by_former_name(delivery.former_names, SIDES),
+    )
+
+
+def _count_extra_rows(
+    fixtures: DataFrame, shootouts: DataFrame, former_names: DataFrame
+) -> DataFrame:
+    hits = fixtures.join(shootouts.groupBy(*FIXTURE).count(), list(FIXTURE), "left")
     rows = F.coalesce("count", F.lit(1))
     periods = F.collect_list(F.struct("start_date", "end_date"))
-    joiner = NameJoiner(delivery.results, SIDES)
+    joiner = NameJoiner(fixtures, SIDES)
     for side in SIDES:
-        rules = delivery.former_names.groupBy("former").agg(periods).toDF("former", f"{side}_rules")
+        rules = former_names.groupBy("former").agg(periods).toDF("former", f"{side}_rules")
         hits = joiner.left_join(hits, side, rules).drop("former")
         covering = F.filter(
             f"{side}_rules", lambda p: F.col("date").between(p.start_date, p.end_date)

@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from matchmart import crosscheck
+from matchmart.audits.duplicates import reconcile_row_counts
 from matchmart.operators.merge import key_changes
 from matchmart.operators.sides import played_sides
 from matchmart.plans import tables
@@ -173,3 +174,15 @@ def test_form_of_many_sides_breaks_a_tie_by_the_key(large):
         "if(id % 30 >= 15, 'W', 'L') AS result",
     )
     assert dict(recent_form(sides).collect()) == {"tied": 0.75, "undated": 0.75, "spread": 0.75}
+
+
+def test_row_counts_are_reconciled_without_moving_sound_rows(large, mart):
+    stored = mart.stored(tables.NAME_MAP), mart.stored(tables.MATCHES)
+    with shuffling_under(large, 64):
+        years = reconcile_row_counts(mart.delivery, *stored).collect()
+        assert sum(year.exact_duplicates for year in years) == ROWS / 100
+
+
+@pytest.mark.parametrize("name", ["row_count_reconciliation", "raw_results_profile"])
+def test_awkward_results_are_counted_alike_when_large(large, awkward_dir, name):
+    assert_agrees_with_sql(large, awkward_dir, name)
