@@ -10,6 +10,7 @@ from matchmart.functions.dates import decade
 from matchmart.functions.measures import date_span, distinct_rows, ratio
 from matchmart.operators.lookups import enrich
 from matchmart.operators.ranking import top_n
+from matchmart.operators.sieve import Sieve
 from matchmart.sources.scratch import materialize
 
 _BAND_MINUTES, _FULL_TIME = 15, 90
@@ -41,20 +42,29 @@ def minute_band(minute: Column) -> Column:
 
 
 def timing(goals: DataFrame, cup_matches: DataFrame) -> DataFrame:
-    """How the goals of each decade spread over the match, in and outside the World Cup."""
+    """How the goals of each decade spread over the match, in and outside the World Cup.
+
+    Goals are counted before the join, and per fixture only where it may belong to a World Cup.
+    """
     cup_fixtures = materialize(cup_matches.select(*FIXTURE).distinct())
-    bands = (
-        enrich(goals, cup_fixtures, FIXTURE, "in_world_cup")
+    counts = {
+        "goals": F.count("*"),
+        "penalties": F.count_if("penalty"),
+        "own_goals": F.count_if("own_goal"),
+    }
+    tallies = (
+        goals.withColumn("may_be_cup", Sieve.of(cup_fixtures, FIXTURE).may_hold(*FIXTURE))
         .groupBy(
             decade("date").alias("decade"),
-            "in_world_cup",
             minute_band(F.col("minute")).alias("minute_band"),
+            *[F.when(F.col("may_be_cup"), F.col(name)).alias(name) for name in FIXTURE],
         )
-        .agg(
-            F.count("*").alias("goals"),
-            F.count_if("penalty").alias("penalties"),
-            F.count_if("own_goal").alias("own_goals"),
-        )
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    bands = (
+        enrich(tallies, cup_fixtures, FIXTURE, "in_world_cup")
+        .groupBy("decade", "in_world_cup", "minute_band")
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
     in_all_bands = F.sum("goals").over(Window.partitionBy("decade", "in_world_cup"))
     return bands.withColumn("goal_share", ratio("goals", in_all_bands))

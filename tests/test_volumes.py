@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from matchmart import crosscheck
+from matchmart.analytics import goals as goal_reports
 from matchmart.audits.duplicates import reconcile_row_counts
 from matchmart.operators.merge import key_changes
 from matchmart.operators.sides import played_sides
@@ -186,3 +187,11 @@ def test_row_counts_are_reconciled_without_moving_sound_rows(large, mart):
 @pytest.mark.parametrize("name", ["row_count_reconciliation", "raw_results_profile"])
 def test_awkward_results_are_counted_alike_when_large(large, awkward_dir, name):
     assert_agrees_with_sql(large, awkward_dir, name)
+
+
+def test_goals_outside_world_cups_are_timed_in_place(large, mart):
+    stored = mart.stored(tables.GOALS), mart.stored(tables.WORLD_CUP_FACTS)
+    with shuffling_under(large, 8):
+        bands = goal_reports.timing(*stored).collect()
+        assert sum(band.goals for band in bands) == ROWS
+        assert sum(band.goals for band in bands if band.in_world_cup) == ROWS / 100
