@@ -7,6 +7,7 @@ its venue, which is home, away or neutral ground.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from matchmart.domain import SIDES
 from matchmart.functions.dates import before_day, from_day
-from matchmart.operators.network import NotConverged
+from matchmart.operators.frames import union_all
+from matchmart.operators.network import Network, NotConverged, open_network
 from matchmart.operators.sides import two_sided
 from matchmart.operators.skew import KeyJoiner, sharded_join
 from matchmart.sources.scratch import Workspace, materialize, workspace
@@ -49,31 +51,39 @@ class GoalModel:
 def fit_goal_model(matches: DataFrame, tolerance: float = 0.01, max_passes: int = 200) -> GoalModel:
     """Fit attack and leakiness in turn, each to the other's latest values, then the venue rates.
 
-    The fit ends when a pass changes no factor by more than the relative ``tolerance``.
+    The fit ends when a pass changes no factor by more than the relative ``tolerance``. The meetings
+    stay in place as the links of a network, so a pass shuffles only factors and their sums.
     """
     sides = two_sided(matches.where((F.col("home_score") >= 0) & (F.col("away_score") >= 0)))
-    weight = _plausibility(sides)
     with workspace(matches.sparkSession) as space:
-        meetings = space.store(
-            sides.groupBy("team", "opponent", _venue(F.col("is_home")).alias("venue")).agg(
-                F.sum(weight).alias("matches"), F.sum(weight * F.col("goals_for")).alias("goals")
-            )
+        meetings = space.store(_meetings(sides))
+        rates = _venue_rates(meetings, F.col("matches"))
+        opposite_rates = rates | {"home": rates["away"], "away": rates["home"]}
+        usual_goals = F.col("weight") * _rate(rates, F.col("venue"))
+        usual_conceded = F.col("defended") * _rate(opposite_rates, F.col("venue"))
+        links = meetings.select(
+            _node("opponent").alias("source"),
+            _node("team").alias("target"),
+            F.col("matches").alias("weight"),
+            *("defended", "venue"),
         )
-        usual_rate = _rate(_venue_rates(meetings, F.col("matches")), F.col("venue"))
-        rated = meetings.withColumn("usual_goals", F.col("matches") * usual_rate)
-        attack, leakiness = (_Factors(space, rated, owner) for owner in ("team", "opponent"))
-        for _ in range(max_passes):
-            change = max(attack.refit(leakiness), leakiness.refit(attack))
-            if change <= tolerance:
-                factors = materialize(attack.table), materialize(leakiness.table)
-                exposure = F.col("matches") * F.col("strength")
-                return GoalModel(
-                    *factors, _venue_rates(_with_strength(meetings, *factors), exposure)
-                )
+        with open_network(space.store(_teams(meetings)), "node", links) as network:
+            attack = _Factors(space, network, "goals", usual_goals)
+            leakiness = _Factors(space, network, "conceded", usual_conceded)
+            for _ in range(max_passes):
+                change = max(attack.refit(leakiness), leakiness.refit(attack))
+                if change <= tolerance:
+                    exposures = _exposures(network, attack, leakiness)
+                    totals = union_all([meetings.select("venue", "goals"), exposures])
+                    return GoalModel(
+                        attack.by_name("team"),
+                        leakiness.by_name("opponent"),
+                        _venue_rates(totals, F.col("exposure")),
+                    )
     raise NotConverged(f"Factors still change by {change:.2g} after {max_passes} passes")
 
 
-def _plausibility(sides: DataFrame) -> Column:
+def _plausibility(sides: DataFrame) -> Callable[[str], Column]:
     """A weight near 1 for scores like the data's own, which fades to 0 far beyond them.
 
     One mistyped number thus can't dominate a team, yet no score is altered, and high scores count
@@ -82,37 +92,83 @@ def _plausibility(sides: DataFrame) -> Column:
     quantiles = sides.agg(F.percentile("goals_for", [0.5, 0.9])).first()[0]
     median, high = quantiles or (0, 0)
     half_weight = high + 5 * (high - median + 1)
-    return 1 / (1 + F.pow(F.col("goals_for") / half_weight, 8))
+    return lambda score: 1 / (1 + F.pow(F.col(score) / half_weight, 8))
+
+
+def _meetings(sides: DataFrame) -> DataFrame:
+    """Per team, opponent and venue: ``goals`` in ``matches`` and ``conceded`` in ``defended``.
+
+    Both pairs cover the same matches, each weighted by the plausibility of its own score.
+    """
+    weight = _plausibility(sides)
+    return sides.groupBy("team", "opponent", _venue(F.col("is_home")).alias("venue")).agg(
+        F.sum(weight("goals_for")).alias("matches"),
+        F.sum(weight("goals_for") * F.col("goals_for")).alias("goals"),
+        F.sum(weight("goals_against")).alias("defended"),
+        F.sum(weight("goals_against") * F.col("goals_against")).alias("conceded"),
+    )
+
+
+def _teams(meetings: DataFrame) -> DataFrame:
+    """Each team's ``node`` and totals. The nameless have no totals, so they get no factors."""
+    is_named = F.col("team").isNotNull()
+    totals = [F.when(is_named, F.sum(name)).alias(name) for name in ("goals", "conceded")]
+    return meetings.groupBy("team").agg(*totals).withColumn("node", _node("team"))
+
+
+def _node(team: str) -> Column:
+    """A name that joins even where the team has none, and then equals no other."""
+    return F.coalesce(F.concat(team, F.lit(".")), F.lit(""))
+
+
+def _factor() -> Column:
+    return F.coalesce("factor", F.lit(1.0))
 
 
 class _Factors:
-    """The factor of each ``owner``, team or opponent, while the fit runs. They average 1."""
+    """Each team's ``goals`` as a factor of the usual ones while the fit runs. They average 1."""
 
-    def __init__(self, space: Workspace, meetings: DataFrame, owner: str) -> None:
-        self._space, self._meetings, self._owner = space, meetings, owner
-        self._joiner = KeyJoiner(meetings, owner)
-        named = meetings.select(owner).dropna().distinct()
-        self.table = self._stored = space.store(named.withColumn("factor", F.lit(1.0)))
+    def __init__(self, space: Workspace, network: Network, goals: str, usual_goals: Column) -> None:
+        self._space, self._network, self._usual_goals = space, network, usual_goals
+        self.table = network.nodes.select(
+            "id", "shards", F.col(goals).alias("goals"), F.lit(1.0).alias("factor")
+        )
+        self._stored: list[DataFrame] = []
         # The common level that has been taken out of the factors. Left in, it would settle slowly.
         self._level = 1.0
 
     def refit(self, other: _Factors) -> float:
         """Fit these factors to the other side's, and return the largest relative change."""
-        other_factor = F.coalesce("factor", F.lit(1.0)) * self._level * other._level
-        expected = F.sum(F.col("usual_goals") * other_factor)
+        flows = self._network.inflow(other.table, _factor(), self._usual_goals).drop("shards")
+        expected = F.col("inflow") * self._level * other._level
         fitted = (
-            other._joiner.join(self._meetings, other.table, "left")
-            .groupBy(self._owner)
-            .agg(((F.sum("goals") + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)).alias("fitted"))
-            .join(self.table, self._owner)
+            self.table.join(flows, "id")
+            .withColumn("fitted", (F.col("goals") + _PRIOR_GOALS) / (expected + _PRIOR_GOALS))
+            .drop("inflow")
         )
         change = F.max(F.abs(F.col("fitted") / F.col("factor") - 1))
         stored, (mean, change) = self._space.store_and_measure(fitted, F.avg("fitted"), change)
-        self._space.release(self._stored)
-        self._stored, self._level = stored, self._level * (mean or 1.0)
-        self.table = stored.select(self._owner, (F.col("fitted") / (mean or 1.0)).alias("factor"))
+        self._space.release(*self._stored)
+        self._stored, self._level = [stored], self._level * (mean or 1.0)
+        self.table = stored.withColumn("factor", F.col("fitted") / (mean or 1.0)).drop("fitted")
         return change or 0.0
 
+    def by_name(self, owner: str) -> DataFrame:
+        """Each named team as ``owner`` with its ``factor``, stored so as to outlive the fit."""
+        named = self._network.nodes.dropna(subset="team").join(self.table.hint("merge"), "id")
+        return materialize(named.select(F.col("team").alias(owner), "factor"))
+
+
+def _exposures(network: Network, attack: _Factors, leakiness: _Factors) -> DataFrame:
+    """Per team and ``venue``, the ``exposure``: its matches times both sides' factors."""
+
+    def faced_at(venue: str) -> DataFrame:
+        matches = F.when(F.col("venue") == venue, F.col("weight")).otherwise(0.0)
+        return network.inflow(leakiness.table, _factor(), matches).withColumn("venue", F.lit(venue))
+
+    faced = union_all(map(faced_at, _VENUES)).join(attack.table.hint("merge"), "id")
+    return faced.select("venue", (F.col("inflow") * _factor()).alias("exposure"))
+
 
 def predict_goals(matches: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Fit the model to the matches before ``cutoff`` and predict all matches from then on."""

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.columns import ColumnOrName, as_column
 from matchmart.functions.measures import total
+from matchmart.operators.frames import union_all
 from matchmart.operators.skew import KeyJoiner, sharded_join
 from matchmart.session import fixed_partitions
 from matchmart.sources.scratch import materialize, materialize_and_measure, workspace
@@ -33,13 +35,18 @@ class Network:
     nodes: DataFrame
     links: DataFrame
 
-    def inflow(self, nodes: DataFrame, value: Column) -> DataFrame:
-        """Each node's ``inflow``: the values of the nodes that link to it, times those weights."""
+    def inflow(self, nodes: DataFrame, value: Column, weight: ColumnOrName = "weight") -> DataFrame:
+        """Each node's ``inflow``: the values of the nodes that link to it, times those weights.
+
+        Neither the values nor the result are ever broadcast, which would gather all nodes in one
+        place in every pass.
+        """
         offers = nodes.withColumn("value", value).selectExpr(
             "id AS source", "explode(sequence(0, shards - 1)) AS shard", "value"
         )
-        received = self.links.join(offers, ["source", "shard"]).groupBy("id", "shards")
-        return received.agg(F.expr("sum(weight * value) AS inflow"))
+        received = self.links.join(offers.hint("merge"), ["source", "shard"])
+        inflow = F.sum(as_column(weight) * F.col("value")).alias("inflow")
+        return received.groupBy("id", "shards").agg(inflow).hint("merge")
 
 
 @contextmanager
@@ -49,10 +56,13 @@ def open_network(
     """Prepare ``source, target, weight`` links between named nodes for many passes.
 
     Names give way to numbers, hubs are sharded, and the links are cached partitioned as the passes
-    join them, so only node values are shuffled towards them. ``links`` is read repeatedly.
+    join them, so only node values are shuffled towards them. ``links`` is read repeatedly, and any
+    further columns of it are kept for other weights.
     """
+    details = links.drop("source", "target").columns
     # A weightless link to itself gives every node a row in every pass.
-    links = links.unionByName(nodes.select(name, name, F.lit(0.0)).toDF(*links.columns))
+    loops = nodes.select(name, name, F.lit(0.0)).toDF("source", "target", "weight")
+    links = union_all([links, loops])
     degrees = links.groupBy(F.col("source").alias(name)).agg(F.count("*").alias("degree"))
     shards = F.ceil(F.col("degree") / links_per_shard).cast("int")
     numbered = nodes.join(degrees, name).withColumns(
@@ -71,7 +81,7 @@ def open_network(
         .select(
             F.col("source_id").alias("source"),
             F.pmod(F.hash("id"), "source_shards").alias("shard"),
-            *("id", "shards", "weight"),
+            *("id", "shards", *details),
         )
         .repartition(partitions, "source", "shard")
         .sortWithinPartitions("source", "shard")

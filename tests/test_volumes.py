@@ -13,6 +13,7 @@ import pytest
 from matchmart import crosscheck
 from matchmart.analytics import goals as goal_reports
 from matchmart.audits.duplicates import reconcile_row_counts
+from matchmart.models.expected_goals import fit_goal_model
 from matchmart.operators.merge import key_changes
 from matchmart.operators.sides import played_sides
 from matchmart.plans import tables
@@ -21,6 +22,7 @@ from matchmart.plans.mart import Mart
 from matchmart.quality import checks, suites
 from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
+from matchmart.sources.scratch import Workspace
 from matchmart.sources.table import Field, Table, TableFolder
 from matchmart.sources.warehouse import Warehouse
 from tests.support import assert_same_table, bag, result, run_sql, write_tables
@@ -195,3 +197,15 @@ def test_goals_outside_world_cups_are_timed_in_place(large, mart):
         bands = goal_reports.timing(*stored).collect()
         assert sum(band.goals for band in bands) == ROWS
         assert sum(band.goals for band in bands if band.in_world_cup) == ROWS / 100
+
+
+def test_no_pass_of_the_goal_model_broadcasts_factors(spark, mart, monkeypatch):
+    plans = []
+
+    def noted_store(space, rows, *measures, store=Workspace.store_and_measure):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(space, rows, *measures)
+
+    monkeypatch.setattr(Workspace, "store_and_measure", noted_store)
+    fit_goal_model(Warehouse(spark, mart.warehouse.root.uri).read(tables.MATCHES))
+    assert plans and all(plan.count("SortMergeJoin") >= 2 for plan in plans)
