@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.frames import literal_rows, union_all
+from matchmart.operators.sieve import distinct_count
 from matchmart.plans.mart import Mart
 from matchmart.plans.tables import (
     GOLD_TABLES,
@@ -75,19 +76,28 @@ def describe_upgrade(warehouse: Warehouse, added: Mapping[Table, list[str]]) ->
         ],
         "table_name string, column_name string, position int, data_type string, change string",
     )
-    values = union_all(
-        warehouse.read(table)
-        .withColumns({name: F.col(name).cast("string") for name in table.columns})
-        .unpivot([], table.columns, "column_name", "value")
-        .withColumn("table_name", F.lit(table.name))
+    counts = union_all(
+        _count_values(warehouse.read(table), table.key).withColumn("table_name", F.lit(table.name))
         for table in added
     )
-    counts = values.groupBy("table_name", "column_name").agg(
-        F.count("value").alias("filled_rows"), F.count_distinct("value").alias("distinct_values")
-    )
     return columns.join(counts, ["table_name", "column_name"], "left").fillna(0)
 
 
+def _count_values(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Each column's filled rows and distinct values. A key rarely repeats and is counted apart."""
+    others = [name for name in rows.columns if (name,) != key]
+    counts = [
+        rows.agg(F.lit(name), F.count(name), distinct_count(rows, name))
+        for name in key
+        if name not in others
+    ]
+    if others:
+        texts = rows.select(*[F.col(name).cast("string") for name in others])
+        values = texts.unpivot([], others, "column_name", "value").groupBy("column_name")
+        counts.append(values.agg(F.count("value"), F.count_distinct("value")))
+    return union_all(part.toDF("column_name", "filled_rows", "distinct_values") for part in counts)
+
+
 def _missing_columns(warehouse: Warehouse, table: Table) -> list[str]:
     if not warehouse.is_loaded(table):
         return table.columns

@@ -19,6 +19,7 @@ from matchmart.operators.sides import played_sides
 from matchmart.plans import tables
 from matchmart.plans.gold import recent_form
 from matchmart.plans.mart import Mart
+from matchmart.plans.upgrade import describe_upgrade
 from matchmart.quality import checks, suites
 from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
@@ -209,3 +210,13 @@ def test_no_pass_of_the_goal_model_broadcasts_factors(spark, mart, monkeypatch):
     monkeypatch.setattr(Workspace, "store_and_measure", noted_store)
     fit_goal_model(Warehouse(spark, mart.warehouse.root.uri).read(tables.MATCHES))
     assert plans and all(plan.count("SortMergeJoin") >= 2 for plan in plans)
+
+
+def test_an_upgrade_counts_keys_without_moving_them(large, mart):
+    table = tables.GOALS.without("date", "home_team", "away_team", "team")
+    warehouse = Warehouse(large)
+    warehouse.sync(table, mart.stored(tables.GOALS))
+    with shuffling_under(large, KEY_BYTES / 2):
+        columns = describe_upgrade(warehouse, {table: []}).collect()
+    counts = {row.column_name: (row.filled_rows, row.distinct_values) for row in columns}
+    assert (counts["goal_id"], counts["minute"]) == ((ROWS, ROWS), (ROWS, 1))
