@@ -220,3 +220,10 @@ def test_an_upgrade_counts_keys_without_moving_them(large, mart):
         columns = describe_upgrade(warehouse, {table: []}).collect()
     counts = {row.column_name: (row.filled_rows, row.distinct_values) for row in columns}
     assert (counts["goal_id"], counts["minute"]) == ((ROWS, ROWS), (ROWS, 1))
+
+
+def test_editions_are_derived_without_moving_other_matches(large, mart):
+    fresh = Mart(mart.delivery, Warehouse(large))
+    fresh.load(tables.NAME_MAP)
+    with shuffling_under(large, 32):
+        assert sum(row.wins for row in fresh.derive(tables.EDITIONS).collect()) == ROWS / 100
