@@ -227,3 +227,8 @@ def test_editions_are_derived_without_moving_other_matches(large, mart):
     fresh.load(tables.NAME_MAP)
     with shuffling_under(large, 32):
         assert sum(row.wins for row in fresh.derive(tables.EDITIONS).collect()) == ROWS / 100
+
+
+def test_sound_rows_are_not_moved_in_search_of_violations(large, mart):
+    with shuffling_under(large, KEY_BYTES):
+        assert not suites.silver_violations(mart.stored).collect()
