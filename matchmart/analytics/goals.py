@@ -92,8 +92,7 @@ def comebacks(matches: DataFrame, goals: DataFrame) -> DataFrame:
     )
     home, away = F.col("home_team"), F.col("away_team")
     return (
-        minutes.join(_unambiguous_wins(matches), list(FIXTURE))
-        .where(F.least("home_score", "away_score") > 0)
+        minutes.join(_contested_wins(matches), list(FIXTURE))
         .withColumn("lead", F.sum(swing).over(Window.partitionBy(*FIXTURE).orderBy("minute")))
         .groupBy(*FIXTURE, "match_id", "home_score", "away_score")
         .agg(
@@ -113,12 +112,18 @@ def comebacks(matches: DataFrame, goals: DataFrame) -> DataFrame:
     )
 
 
-def _unambiguous_wins(matches: DataFrame) -> DataFrame:
-    """The decided matches that have their fixture to themselves, so its goals must be theirs."""
+def _contested_wins(matches: DataFrame) -> DataFrame:
+    """The wins in which both sides scored and whose fixture, with its goals, is theirs alone.
+
+    Other matches are only counted, so their long keys stay out of the shuffle.
+    """
+    home, away = F.col("home_score"), F.col("away_score")
+    is_contested = (home != away) & (F.least(home, away) > 0)
     details = [F.max(name).alias(name) for name in ("match_id", "home_score", "away_score")]
     return (
         matches.where(F.col("home_team") != F.col("away_team"))
+        .withColumn("match_id", F.when(is_contested, F.col("match_id")))
         .groupBy(*FIXTURE)
         .agg(F.count("*").alias("matches"), *details)
-        .where((F.col("matches") == 1) & (F.col("home_score") != F.col("away_score")))
+        .where((F.col("matches") == 1) & is_contested)
     )

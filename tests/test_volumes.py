@@ -232,3 +232,9 @@ def test_editions_are_derived_without_moving_other_matches(large, mart):
 def test_sound_rows_are_not_moved_in_search_of_violations(large, mart):
     with shuffling_under(large, KEY_BYTES):
         assert not suites.silver_violations(mart.stored).collect()
+
+
+def test_comebacks_move_no_key_of_a_one_sided_match(large, mart):
+    goals = mart.stored(tables.GOALS).where("year = 1950")
+    with shuffling_under(large, KEY_BYTES):
+        assert not goal_reports.comebacks(mart.stored(tables.MATCHES), goals).collect()
