@@ -17,6 +17,7 @@ from matchmart.models.expected_goals import fit_goal_model
 from matchmart.operators.merge import key_changes
 from matchmart.operators.sides import played_sides
 from matchmart.plans import tables
+from matchmart.plans.changes import touched_teams
 from matchmart.plans.gold import recent_form
 from matchmart.plans.mart import Mart
 from matchmart.plans.upgrade import describe_upgrade
@@ -238,3 +239,9 @@ def test_comebacks_move_no_key_of_a_one_sided_match(large, mart):
     goals = mart.stored(tables.GOALS).where("year = 1950")
     with shuffling_under(large, KEY_BYTES):
         assert not goal_reports.comebacks(mart.stored(tables.MATCHES), goals).collect()
+
+
+def test_touched_teams_are_found_without_moving_unchanged_matches(large, mart):
+    matches = mart.stored(tables.MATCHES)
+    with shuffling_under(large, KEY_BYTES):
+        assert len(touched_teams(matches, matches.where("date != '1960-01-01'")).collect()) == 2
