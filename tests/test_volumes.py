@@ -245,3 +245,7 @@ def test_touched_teams_are_found_without_moving_unchanged_matches(large, mart):
     matches = mart.stored(tables.MATCHES)
     with shuffling_under(large, KEY_BYTES):
         assert len(touched_teams(matches, matches.where("date != '1960-01-01'")).collect()) == 2
+
+
+def test_awkward_matches_are_merged_alike_when_large(large, awkward_dir):
+    assert_agrees_with_sql(large, awkward_dir, "match_merge_actions")
