@@ -10,13 +10,15 @@ from matchmart.functions.measures import date_span, is_played, ratio, sum_where
 from matchmart.operators.lookups import enrich
 from matchmart.operators.ranking import top_n
 from matchmart.operators.sides import is_win, latest_first, named_sides, two_sided
+from matchmart.operators.sieve import Sieve, split
 from matchmart.operators.skew import NameJoiner
 from matchmart.sources.scratch import materialize
 
 
 def coverage(cup_matches: DataFrame, goals: DataFrame) -> DataFrame:
-    """Per edition, how many matches, teams and goal lists exist."""
-    listed = goals.select(*FIXTURE).distinct()
+    """Per edition, how many matches, teams and goal lists exist. ``cup_matches`` is read twice."""
+    cup_goals, _ = split(goals.select(*FIXTURE), Sieve.of(cup_matches, FIXTURE).may_hold(*FIXTURE))
+    listed = cup_goals.distinct()
     once = F.col("is_home")
     return (
         two_sided(enrich(cup_matches, listed, FIXTURE, "has_goal_rows"))

@@ -12,6 +12,7 @@ import pytest
 
 from matchmart import crosscheck
 from matchmart.analytics import goals as goal_reports
+from matchmart.analytics.editions import coverage
 from matchmart.audits.duplicates import reconcile_row_counts
 from matchmart.models.expected_goals import fit_goal_model
 from matchmart.operators.merge import key_changes
@@ -249,3 +250,9 @@ def test_touched_teams_are_found_without_moving_unchanged_matches(large, mart):
 
 def test_awkward_matches_are_merged_alike_when_large(large, awkward_dir):
     assert_agrees_with_sql(large, awkward_dir, "match_merge_actions")
+
+
+def test_coverage_moves_only_the_goals_of_world_cups(large, mart):
+    with shuffling_under(large, 8):
+        years = coverage(mart.stored(tables.WORLD_CUP_FACTS), mart.stored(tables.GOALS)).collect()
+        assert sum(year.with_goal_rows for year in years) == ROWS / 100
