@@ -10,7 +10,7 @@ from matchmart.functions.dates import since_year
 from matchmart.functions.keys import bag_checksum
 from matchmart.functions.measures import is_played, sum_where, total
 from matchmart.functions.parsing import DAY_FIRST_DATE, parse_date
-from matchmart.operators.merge import row_tallies
+from matchmart.operators.merge import row_tallies, split_unchanged
 from matchmart.plans.feed import REPORT_FIXTURE, REPORT_SIDES, latest_reports, with_team_keys
 from matchmart.plans.silver import typed_result_columns
 
@@ -49,8 +49,11 @@ def corrections(old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
     )
     differing = F.concat_ws(",", *[F.when(differs(name), name) for name in _DETAILS])
     compared = (*FIXTURE, *_DETAILS)
+    old, new, _ = split_unchanged(
+        old_matches.select(*compared), new_matches.select(*compared), FIXTURE
+    )
     return (
-        row_tallies(old_matches.select(*compared), new_matches.select(*compared))
+        row_tallies(old, new)
         .where(surplus != 0)
         .groupBy(*FIXTURE)
         .agg(

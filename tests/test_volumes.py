@@ -13,6 +13,7 @@ import pytest
 from matchmart import crosscheck
 from matchmart.analytics import goals as goal_reports
 from matchmart.analytics.editions import coverage
+from matchmart.audits.deliveries import corrections
 from matchmart.audits.duplicates import reconcile_row_counts
 from matchmart.models.expected_goals import fit_goal_model
 from matchmart.operators.merge import key_changes
@@ -256,3 +257,10 @@ def test_coverage_moves_only_the_goals_of_world_cups(large, mart):
     with shuffling_under(large, 8):
         years = coverage(mart.stored(tables.WORLD_CUP_FACTS), mart.stored(tables.GOALS)).collect()
         assert sum(year.with_goal_rows for year in years) == ROWS / 100
+
+
+def test_corrections_are_found_without_moving_unchanged_matches(large, mart):
+    matches = mart.stored(tables.MATCHES)
+    with shuffling_under(large, KEY_BYTES):
+        changes = corrections(matches, matches.where("date != '1960-01-01'")).collect()
+        assert [row.change for row in changes] == ["withdrawn"]
