@@ -23,6 +23,9 @@ from matchmart.sources.scratch import materialize, materialize_and_measure, work
 # About the most links of one node that a task handles. A larger hub is cut into shards.
 LINKS_PER_SHARD = 20_000
 
+# In every pass a task sends on one sum per node that it reaches, so fewer tasks shuffle less.
+_LINKS_PER_TASK = 4_000_000
+
 
 class NotConverged(RuntimeError):
     """An iteration ran out of steps before it could vouch for the requested accuracy."""
@@ -69,7 +72,7 @@ def open_network(
         {"shards": shards, "id": F.monotonically_increasing_id()}
     )
     nodes, (all_links,) = materialize_and_measure(numbered, total("degree"))
-    partitions = fixed_partitions(nodes.sparkSession, all_links // links_per_shard)
+    partitions = fixed_partitions(nodes.sparkSession, all_links // _LINKS_PER_TASK)
 
     numbers = nodes.select(name, "id", "shards")
     from_number = sharded_join(

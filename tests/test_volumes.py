@@ -9,6 +9,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchmart import crosscheck
 from matchmart.analytics import goals as goal_reports
@@ -17,6 +18,7 @@ from matchmart.audits.deliveries import corrections
 from matchmart.audits.duplicates import reconcile_row_counts
 from matchmart.models.expected_goals import fit_goal_model
 from matchmart.operators.merge import key_changes
+from matchmart.operators.network import open_network
 from matchmart.operators.sides import played_sides
 from matchmart.plans import tables
 from matchmart.plans.changes import touched_teams
@@ -264,3 +266,13 @@ def test_corrections_are_found_without_moving_unchanged_matches(large, mart):
     with shuffling_under(large, KEY_BYTES):
         changes = corrections(matches, matches.where("date != '1960-01-01'")).collect()
         assert [row.change for row in changes] == ["withdrawn"]
+
+
+def test_a_pass_adds_up_most_links_before_it_shuffles(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    nodes = session.range(100).toDF("name")
+    links = session.range(10_000).selectExpr("id % 100 source", "id DIV 100 target", "1D weight")
+    with open_network(nodes, "name", links, links_per_shard=20) as network:
+        assert network.links.select(F.spark_partition_id()).distinct().count() <= cores
+        assert bag(network.inflow(network.nodes, F.lit(1.0)).select("inflow")) == {(100.0,): 100}
