@@ -27,12 +27,17 @@ from matchmart.sources.scratch import materialize, workspace
 _MAX_WORDS = 2**20
 _KEYS_PER_WORD = 4
 
+# Repeats are sought by five bytes of the hash. Among a billion keys, 1 in 1,100 then shares them by
+# chance and takes the exact step in vain.
+_SHORT_HASH_MASK = 2**40 - 1
+
 
 class Sieve:
-    """A Bloom filter over keys, given as one column of their ``xxhash64``."""
+    """A Bloom filter over keys, given as one column of what ``hash_of`` makes of them."""
 
-    def __init__(self, hashes: DataFrame) -> None:
+    def __init__(self, hashes: DataFrame, hash_of: Callable[..., Column] = F.xxhash64) -> None:
         spark, key_hash = hashes.sparkSession, F.col("key_hash")
+        self._hash_of = hash_of
         with workspace(spark) as space:
             stored, (keys,) = space.store_and_measure(hashes.toDF("key_hash"), F.count(key_hash))
             self.is_empty = keys == 0
@@ -52,15 +57,16 @@ class Sieve:
 
     @classmethod
     def of_repeated(cls, rows: DataFrame, key: Sequence[str]) -> Sieve:
-        """The sieve of the keys that several rows share. Only their hashes are shuffled."""
-        counts = rows.groupBy(F.xxhash64(*key)).count()
-        return cls(counts.where(F.col("count") > 1).drop("count"))
+        """The sieve of the keys that several rows share. Only short hashes are shuffled."""
+        counts = rows.groupBy(_short_hash(*key).alias("short_hash")).count()
+        shared = counts.where(F.col("count") > 1).select(F.xxhash64("short_hash"))
+        return cls(shared, lambda *probe: F.xxhash64(_short_hash(*probe)))
 
     def may_hold(self, *key: ColumnOrName) -> Column:
         """True for every key of the sieve, given in the same types, and for a few others."""
         if self.is_empty:
             return F.lit(False)
-        key_hash = F.xxhash64(*key)
+        key_hash = self._hash_of(*key)
         unset = F.bitwise_not(F.get(self._words, self._place(key_hash)))
         return _bits(key_hash).bitwiseAND(unset) == 0
 
@@ -131,6 +137,10 @@ def look_up(
     return step(others, *small_tables).unionByName(materialize(joined) if reused else joined)
 
 
+def _short_hash(*key: ColumnOrName) -> Column:
+    return F.xxhash64(*key).bitwiseAND(_SHORT_HASH_MASK)
+
+
 def _bits(key_hash: Column) -> Column:
     """The four bits that stand for a key within its word."""
     one = F.lit(1).cast("bigint")

@@ -17,6 +17,7 @@ from matchmart.analytics.editions import coverage
 from matchmart.audits.deliveries import corrections
 from matchmart.audits.duplicates import reconcile_row_counts
 from matchmart.models.expected_goals import fit_goal_model
+from matchmart.operators import sieve
 from matchmart.operators.merge import key_changes
 from matchmart.operators.network import open_network
 from matchmart.operators.sides import played_sides
@@ -276,3 +277,16 @@ def test_a_pass_adds_up_most_links_before_it_shuffles(spark):
     with open_network(nodes, "name", links, links_per_shard=20) as network:
         assert network.links.select(F.spark_partition_id()).distinct().count() <= cores
         assert bag(network.inflow(network.nodes, F.lit(1.0)).select("inflow")) == {(100.0,): 100}
+
+
+def test_repeats_are_sought_by_short_hashes(large):
+    keys = large.range(0, ROWS + 10, 1, 1).selectExpr(f"sha2(string(id % {ROWS}), 256) AS key")
+    with shuffling_under(large, 10):
+        assert keys.agg(sieve.distinct_count(keys, "key")).first()[0] == ROWS
+
+
+def test_keys_that_share_a_short_hash_stay_apart(large, monkeypatch):
+    monkeypatch.setattr(sieve, "_SHORT_HASH_MASK", 63)
+    keys = large.range(60).selectExpr("nullif(id % 50, 0) AS key")
+    assert keys.agg(sieve.distinct_count(keys, "key")).first()[0] == 49
+    assert bag(sieve.drop_copies(keys)) == bag(keys.distinct())
