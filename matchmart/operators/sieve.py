@@ -92,7 +92,7 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     if is_broadcastable(rows):
         return rows.distinct()
     repeated, single = split_repeated(rows, rows.columns)
-    return single.unionByName(materialize(repeated.distinct()))
+    return single.unionByName(materialize(repeated.distinct(), compact=True))
 
 
 def distinct_count(rows: DataFrame, column: str) -> Column:
@@ -133,8 +133,13 @@ def look_up(
     if not hits:
         return step(rows, *tables)
     concerned, others = split(rows, reduce(operator.or_, hits))
-    joined = step(materialize(concerned), *tables)
-    return step(others, *small_tables).unionByName(materialize(joined) if reused else joined)
+    # Only the join of a large table reads its rows twice, since it counts their keys first.
+    if not all(map(is_broadcastable, tables)):
+        concerned = materialize(concerned, compact=True)
+    joined = step(concerned, *tables)
+    if reused:
+        joined = materialize(joined, compact=True)
+    return step(others, *small_tables).unionByName(joined)
 
 
 def _short_hash(*key: ColumnOrName) -> Column:

@@ -21,6 +21,9 @@ from matchmart.sources.files import OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Hexadecimal keys and names are most of a row. Zstandard packs them far better than Snappy.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 _run_folders: dict[str, OwnedFolder] = {}
 _lock = threading.Lock()
 
@@ -49,16 +52,17 @@ def dropping_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager[
     return default_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute the rows once, write them to scratch space and read them from there.
 
     This cuts lineage as ``checkpoint()`` does. Parquet also lets later steps read only the columns
     they need, and it shows Spark the true size of the rows when it chooses how to join them.
+    ``compact`` rows are compressed as stored tables are.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     with dropping_shuffles(spark):
-        rows.write.parquet(path)
+        rows.write.options(**(COMPACT if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -26,16 +26,13 @@ from matchmart.operators.merge import replace_keys, upsert
 from matchmart.session import default_setting
 from matchmart.sources.catalog import name_layer, name_table
 from matchmart.sources.files import Location
-from matchmart.sources.scratch import dropping_shuffles, scratch_path
+from matchmart.sources.scratch import COMPACT, dropping_shuffles, scratch_path
 from matchmart.sources.table import DECLARATION_FILE, Table, TableFolder
 
 _RUN_ID = r"[A-Za-z0-9_.-]+"
 _VERSION = re.compile(rf"v(?P<number>[0-9]{{10}})(-(?P<run_id>{_RUN_ID}))?")
 _PROMOTED, _PUBLISHED, _ORIGIN = "_promoted", "_published", "_origin"
 
-# Hexadecimal keys are most of a stored row. Snappy leaves them as they are; Zstandard halves them.
-_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
-
 # A task keeps a file open per partition, with small row groups, instead of sorting all its rows.
 _OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
 _ROW_GROUPS = {"parquet.block.size": 16 * 2**20}
@@ -182,7 +179,7 @@ class Warehouse:
         taken = [int(_VERSION.fullmatch(name)["number"]) for name in _versions(folder)]
         version = f"v{max(taken, default=0) + 1:010d}" + (f"-{self.run_id}" if self.run_id else "")
         with dropping_shuffles(self.spark), default_setting(self.spark, *_OPEN_FILES):
-            folder.write(version, source, _COMPRESSION | _ROW_GROUPS)
+            folder.write(version, source, COMPACT | _ROW_GROUPS)
         return version
 
     def _loaded_version(self, table: Table) -> str:

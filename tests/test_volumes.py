@@ -18,6 +18,7 @@ from matchmart.audits.deliveries import corrections
 from matchmart.audits.duplicates import reconcile_row_counts
 from matchmart.models.expected_goals import fit_goal_model
 from matchmart.operators import sieve
+from matchmart.operators.casing import repair_at_rest, repair_names
 from matchmart.operators.merge import key_changes
 from matchmart.operators.network import open_network
 from matchmart.operators.sides import played_sides
@@ -29,7 +30,8 @@ from matchmart.plans.upgrade import describe_upgrade
 from matchmart.quality import checks, suites
 from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
-from matchmart.sources.scratch import Workspace
+from matchmart.sources.files import Location
+from matchmart.sources.scratch import Workspace, materialize, shared_folder
 from matchmart.sources.table import Field, Table, TableFolder
 from matchmart.sources.warehouse import Warehouse
 from tests.support import assert_same_table, bag, result, run_sql, write_tables
@@ -290,3 +292,15 @@ def test_keys_that_share_a_short_hash_stay_apart(large, monkeypatch):
     keys = large.range(60).selectExpr("nullif(id % 50, 0) AS key")
     assert keys.agg(sieve.distinct_count(keys, "key")).first()[0] == 49
     assert bag(sieve.drop_copies(keys)) == bag(keys.distinct())
+
+
+def test_rows_repaired_by_a_small_map_are_written_once_and_compactly(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    rows = session.range(0, ROWS, 1, 1).selectExpr("'AVALON' team", "sha2(string(id), 256) key")
+    name_map = materialize(session.sql("SELECT 'AVALON' raw_name, 'Avalon' canonical_name"))
+    scratch = Location(session, shared_folder(session))
+    earlier = scratch.size()
+    repaired = repair_at_rest(rows, name_map, ["team"])
+    assert scratch.size() - earlier < ROWS * KEY_BYTES * 0.75
+    assert bag(repaired) == bag(repair_names(rows, name_map, ["team"]))
