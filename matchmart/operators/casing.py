@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import is_all_caps, is_blank
 from matchmart.operators.frames import stack_values, trim_columns
-from matchmart.operators.sieve import Lookup, drop_copies, look_up
+from matchmart.operators.sieve import drop_copies, look_up_names
 from matchmart.operators.skew import NameJoiner, is_broadcastable
 
 
@@ -69,12 +69,8 @@ def repair_at_rest(
     rows: DataFrame, name_map: DataFrame, columns: Sequence[str], joiner: NameJoiner | None = None
 ) -> DataFrame:
     """As :func:`repair_names`, but a large map is joined only to the rows that it may change."""
-
-    def repair(part: DataFrame, corrections: DataFrame) -> DataFrame:
-        return repair_names(part, corrections, columns, joiner)
-
-    names = [[F.trim(name)] for name in columns]
-    return look_up(rows, repair, Lookup(_corrections(name_map), ["raw_name"], names), reused=True)
+    rows, corrections = trim_columns(rows, columns), _corrections(name_map)
+    return look_up_names(rows, repair_names, corrections, "raw_name", columns, joiner, reused=True)
 
 
 def distinct_repaired(

@@ -11,16 +11,16 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.columns import ColumnOrName
-from matchmart.operators.frames import literal_rows
-from matchmart.operators.skew import is_broadcastable
+from matchmart.operators.frames import literal_rows, union_all
+from matchmart.operators.skew import NameJoiner, is_broadcastable
 from matchmart.sources.scratch import materialize, workspace
 
 # A sieve takes at most 8 MB. Up to four million keys, it lets about 1 in 200 others through.
@@ -76,8 +76,7 @@ class Sieve:
 
 def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """The rows that meet a condition which is never null, and the others."""
-    # The generator keeps the condition out of the filter, which would compute each hash repeatedly.
-    marked = rows.withColumn("_meets", condition).withColumn("_meets", F.explode(F.array("_meets")))
+    marked = _marked(rows, "_meets", condition)
     return marked.where("_meets").drop("_meets"), marked.where("NOT _meets").drop("_meets")
 
 
@@ -104,13 +103,20 @@ def distinct_count(rows: DataFrame, column: str) -> Column:
     return F.count(column) - surplus
 
 
-class Lookup(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Lookup:
     """A ``table`` whose ``key`` is compared with each of the ``probes``, taken from a row."""
 
     table: DataFrame
     key: Sequence[str]
     probes: Sequence[Sequence[ColumnOrName]]
 
+    @cached_property
+    def hits(self) -> list[Column]:
+        """For each probe, whether the table may hold it."""
+        sieve = Sieve.of(self.table, self.key)
+        return [sieve.may_hold(*probe) for probe in self.probes]
+
 
 def look_up(
     rows: DataFrame, step: Callable[..., DataFrame], *lookups: Lookup, reused: bool = False
@@ -123,12 +129,11 @@ def look_up(
     """
     joins_once = reused and not is_broadcastable(rows)
     tables, small_tables, hits = [lookup.table for lookup in lookups], [], []
-    for table, key, probes in lookups:
+    for table, lookup in zip(tables, lookups, strict=True):
         if is_broadcastable(table) and not joins_once:
             small_tables.append(table)
         else:
-            sieve = Sieve.of(table, key)
-            hits.extend(sieve.may_hold(*probe) for probe in probes)
+            hits.extend(lookup.hits)
             small_tables.append(table.limit(0))
     if not hits:
         return step(rows, *tables)
@@ -142,6 +147,42 @@ def look_up(
     return step(others, *small_tables).unionByName(joined)
 
 
+def look_up_names(
+    rows: DataFrame,
+    step: Callable[[DataFrame, DataFrame, Sequence[str], NameJoiner], DataFrame],
+    table: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    joiner: NameJoiner | None = None,
+    reused: bool = False,
+) -> DataFrame:
+    """As :func:`look_up`, for a step that joins the table's ``key`` to each of the ``columns``.
+
+    The step must leave a name without a partner as it is. A row with a possible partner for just
+    one of its names then takes that join alone, and is shuffled once instead of once per column.
+    """
+    lookup = Lookup(table, [key], [[name] for name in columns])
+
+    def by_column(part: DataFrame, entries: DataFrame) -> DataFrame:
+        names = joiner or NameJoiner(part, columns)
+        if len(columns) == 1 or is_broadcastable(entries):
+            return step(part, entries, columns, names)
+        found = F.concat_ws(",", *map(F.when, lookup.hits, columns))
+        marked, mark = _marked(part, "_found", found), F.col("_found")
+        routes = [*((mark == name, [name]) for name in columns), (~mark.isin(*columns), columns)]
+        return union_all(
+            step(marked.where(taken).drop("_found"), entries, joined, names)
+            for taken, joined in routes
+        )
+
+    return look_up(rows, by_column, lookup, reused=reused)
+
+
+def _marked(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    # The generator keeps the value out of later filters, which would compute each hash repeatedly.
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def _short_hash(*key: ColumnOrName) -> Column:
     return F.xxhash64(*key).bitwiseAND(_SHORT_HASH_MASK)
 

@@ -26,6 +26,7 @@ from matchmart.plans import tables
 from matchmart.plans.changes import touched_teams
 from matchmart.plans.gold import recent_form
 from matchmart.plans.mart import Mart
+from matchmart.plans.silver import GOAL_TEAMS
 from matchmart.plans.upgrade import describe_upgrade
 from matchmart.quality import checks, suites
 from matchmart.quality.rules import Rule, evaluate
@@ -304,3 +305,26 @@ def test_rows_repaired_by_a_small_map_are_written_once_and_compactly(spark):
     repaired = repair_at_rest(rows, name_map, ["team"])
     assert scratch.size() - earlier < ROWS * KEY_BYTES * 0.75
     assert bag(repaired) == bag(repair_names(rows, name_map, ["team"]))
+
+
+def goals_naming(spark, name: str):
+    """Goals that hold the name in one of their team columns in turn, and a few in all three."""
+    # The scorers are made up for the test: hashes, which a shuffle doesn't compress.
+    return spark.range(0, ROWS, 1, 1).selectExpr(
+        "date'1950' AS date",
+        *[
+            f"if(id % 3 = {place} OR id < 9, '{name}', 'Borduria') AS {column}"
+            for place, column in enumerate(GOAL_TEAMS)
+        ],
+        "sha2(string(id), 256) AS scorer",
+        "'10' AS minute",
+        "false AS own_goal",
+        "false AS penalty",
+    )
+
+
+def test_a_row_with_one_miscased_name_is_shuffled_once(large):
+    name_map = large.sql("SELECT 'AVALON' AS raw_name, 'Avalon' AS canonical_name")
+    with shuffling_under(large, 2 * KEY_BYTES):
+        repaired = repair_at_rest(goals_naming(large, " AVALON"), name_map, GOAL_TEAMS)
+        assert bag(repaired) == bag(goals_naming(large, "Avalon"))
