@@ -64,7 +64,7 @@ def reconcile_goals(matches: DataFrame, goals: DataFrame) -> DataFrame:
     status = (
         F.when(F.count("home_score") == 0, "no_match")
         .when(all_listed & (listed["other"] == 0), "complete")
-        .when(F.count("side") == 0, "no_goal_rows")
+        .when(sum(listed.values()) == 0, "no_goal_rows")
         .otherwise("mismatch")
     )
     return (

@@ -18,7 +18,7 @@ from matchmart.operators.casing import (
 )
 from matchmart.operators.frames import conform, trim_columns
 from matchmart.operators.lookups import enrich, rename_as_of
-from matchmart.operators.sieve import Lookup, look_up
+from matchmart.operators.sieve import Lookup, look_up, look_up_names
 from matchmart.operators.skew import NameJoiner
 from matchmart.plans.tables import GOALS, MATCHES, NAME_MAP, ROSTER
 from matchmart.sources.delivery import Delivery
@@ -134,11 +134,8 @@ def clean_matches(
 def clean_goals(delivery: Delivery, name_map: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """One typed, renamed and keyed row per goal, whether or not its match is known."""
     dated = delivery.goals.where(since_year("date", first_year))
-    renamed = look_up(
-        distinct_repaired(dated, name_map, GOAL_TEAMS),
-        lambda goals, former_names: rename_as_of(goals, former_names, GOAL_TEAMS),
-        by_former_name(delivery.former_names, GOAL_TEAMS),
-    )
+    goals = distinct_repaired(dated, name_map, GOAL_TEAMS)
+    renamed = look_up_names(goals, rename_as_of, delivery.former_names, "former", GOAL_TEAMS)
     typed = renamed.withColumns(
         {"scorer": F.trim("scorer"), "minute": parse_int("minute"), "year": F.year("date")}
     )

@@ -26,11 +26,12 @@ from matchmart.plans import tables
 from matchmart.plans.changes import touched_teams
 from matchmart.plans.gold import recent_form
 from matchmart.plans.mart import Mart
-from matchmart.plans.silver import GOAL_TEAMS
+from matchmart.plans.silver import GOAL_TEAMS, clean_goals
 from matchmart.plans.upgrade import describe_upgrade
 from matchmart.quality import checks, suites
 from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
+from matchmart.sources.delivery import Delivery
 from matchmart.sources.files import Location
 from matchmart.sources.scratch import Workspace, materialize, shared_folder
 from matchmart.sources.table import Field, Table, TableFolder
@@ -328,3 +329,21 @@ def test_a_row_with_one_miscased_name_is_shuffled_once(large):
     with shuffling_under(large, 2 * KEY_BYTES):
         repaired = repair_at_rest(goals_naming(large, " AVALON"), name_map, GOAL_TEAMS)
         assert bag(repaired) == bag(goals_naming(large, "Avalon"))
+
+
+def test_a_goal_with_one_former_name_is_shuffled_once(large):
+    raw = {
+        "goalscorers": goals_naming(large, "Old Avalon"),
+        "former_names": large.sql(
+            "SELECT 'Avalon' current, 'Old Avalon' former, date'1940' start_date, "
+            "date'1960' end_date"
+        ),
+    }
+    name_map = large.sql("SELECT 'AVALON' AS raw_name, 'Avalon' AS canonical_name")
+    with shuffling_under(large, 2 * KEY_BYTES):
+        goals = clean_goals(Delivery(raw.get), name_map).select(*GOAL_TEAMS, "scorer")
+        assert bag(goals) == bag(goals_naming(large, "Avalon").select(goals.columns))
+
+
+def test_awkward_goals_are_reconciled_alike_when_large(large, awkward_dir):
+    assert_agrees_with_sql(large, awkward_dir, "goal_score_reconciliation")
