@@ -37,6 +37,15 @@ LOAD_STAGES = (
     (PARTICIPANTS, EDITIONS),
 )
 
+
+def _world_cup_facts(mart: Mart) -> DataFrame:
+    """Cleaning stores some steps, past which Spark can't push a filter, so this one goes first."""
+    if mart.warehouse.is_loaded(MATCHES):
+        return gold.world_cup_matches(mart.rows(MATCHES))
+    cups = mart.delivery.with_results(silver.world_cup_results(mart.delivery.results))
+    return gold.world_cup_matches(silver.clean_matches(cups, mart.stored(NAME_MAP)))
+
+
 # How each table is derived. The name map feeds many joins, so it is always taken in stored form.
 _RECIPES: dict[Table, Callable[[Mart], DataFrame]] = {
     NAME_MAP: lambda mart: silver.team_name_map(mart.delivery),
@@ -44,7 +53,7 @@ _RECIPES: dict[Table, Callable[[Mart], DataFrame]] = {
     GOALS: lambda mart: silver.clean_goals(mart.delivery, mart.stored(NAME_MAP)),
     ROSTER: lambda mart: silver.clean_roster(mart.delivery.roster),
     MATCH_FACTS: lambda mart: mart.rows(MATCHES),
-    WORLD_CUP_FACTS: lambda mart: gold.world_cup_matches(mart.rows(MATCHES)),
+    WORLD_CUP_FACTS: _world_cup_facts,
     TEAM_STATS: lambda mart: gold.team_stats(mart.rows(MATCHES)),
     PARTICIPANTS: lambda mart: gold.participants(mart.rows(ROSTER), mart.rows(TEAM_STATS)),
     EDITIONS: lambda mart: gold.team_editions(mart.rows(WORLD_CUP_FACTS)),

@@ -67,6 +67,11 @@ def dated_results(results: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame
     return results.where(since_year(parse_date("date"), first_year))
 
 
+def world_cup_results(results: DataFrame) -> DataFrame:
+    """The raw results that become World Cup matches. All copies of each are among them."""
+    return results.where(typed_result_columns()["is_world_cup"])
+
+
 def distinct_results(
     results: DataFrame,
     name_map: DataFrame,

@@ -239,6 +239,17 @@ def test_editions_are_derived_without_moving_other_matches(large, mart):
         assert sum(row.wins for row in fresh.derive(tables.EDITIONS).collect()) == ROWS / 100
 
 
+def test_world_cup_matches_are_derived_without_hashing_the_others(large, mart):
+    fresh = Mart(mart.delivery, Warehouse(large))
+    fresh.load(tables.NAME_MAP)
+    with shuffling_under(large, 12):
+        assert bag(fresh.derive(tables.WORLD_CUP_FACTS)) == bag(mart.stored(tables.WORLD_CUP_FACTS))
+
+
+def test_awkward_editions_are_merged_alike_when_large(large, awkward_dir):
+    assert_agrees_with_sql(large, awkward_dir, "edition_merge_actions")
+
+
 def test_sound_rows_are_not_moved_in_search_of_violations(large, mart):
     with shuffling_under(large, KEY_BYTES):
         assert not suites.silver_violations(mart.stored).collect()
