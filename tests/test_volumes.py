@@ -23,7 +23,7 @@ from matchmart.operators.merge import key_changes
 from matchmart.operators.network import open_network
 from matchmart.operators.sides import played_sides
 from matchmart.plans import tables
-from matchmart.plans.changes import touched_teams
+from matchmart.plans.changes import merge_with_actions, touched_teams
 from matchmart.plans.gold import recent_form
 from matchmart.plans.mart import Mart
 from matchmart.plans.silver import GOAL_TEAMS, clean_goals
@@ -358,3 +358,16 @@ def test_a_goal_with_one_former_name_is_shuffled_once(large):
 
 def test_awkward_goals_are_reconciled_alike_when_large(large, awkward_dir):
     assert_agrees_with_sql(large, awkward_dir, "goal_score_reconciliation")
+
+
+def test_a_merge_writes_its_keys_once_and_its_actions_outlast_later_loads(large, mart):
+    table = tables.GOALS.without("date", "home_team", "away_team", "team")
+    goals, warehouse = mart.stored(tables.GOALS).select(table.columns), Warehouse(large)
+    warehouse.sync(table, goals.where("year > 1950"))
+    scratch = Location(large, shared_folder(large))
+    earlier = scratch.size()
+    actions = merge_with_actions(warehouse, table, goals)
+    assert scratch.size() - earlier < ROWS * KEY_BYTES
+    assert bag(warehouse.read(table)) == bag(goals)
+    warehouse.sync(table, goals.limit(0))
+    assert bag(actions.select("action")) == {("insert",): 365, ("update",): ROWS - 365}
