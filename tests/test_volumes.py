@@ -33,7 +33,7 @@ from matchmart.quality.rules import Rule, evaluate
 from matchmart.registry import named_queries
 from matchmart.sources.delivery import Delivery
 from matchmart.sources.files import Location
-from matchmart.sources.scratch import Workspace, materialize, shared_folder
+from matchmart.sources.scratch import Workspace, materialize, scratch_path
 from matchmart.sources.table import Field, Table, TableFolder
 from matchmart.sources.warehouse import Warehouse
 from tests.support import assert_same_table, bag, result, run_sql, write_tables
@@ -96,6 +96,11 @@ def shuffling_under(spark, bytes_per_row: float):
     assert shuffled / ROWS < bytes_per_row
 
 
+def own_scratch(spark) -> Location:
+    """This process's part of the checkpoint folder, which other processes may be using too."""
+    return Location(spark, scratch_path(spark, "unused").rpartition("/")[0])
+
+
 def assert_agrees_with_sql(spark, folder: str, name: str) -> None:
     rows = named_queries()[name](spark, folder)
     assert_same_table(rows.toArrow(), run_sql(folder, crosscheck.sql_for(name)))
@@ -312,7 +317,7 @@ def test_rows_repaired_by_a_small_map_are_written_once_and_compactly(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
     rows = session.range(0, ROWS, 1, 1).selectExpr("'AVALON' team", "sha2(string(id), 256) key")
     name_map = materialize(session.sql("SELECT 'AVALON' raw_name, 'Avalon' canonical_name"))
-    scratch = Location(session, shared_folder(session))
+    scratch = own_scratch(session)
     earlier = scratch.size()
     repaired = repair_at_rest(rows, name_map, ["team"])
     assert scratch.size() - earlier < ROWS * KEY_BYTES * 0.75
@@ -364,7 +369,7 @@ def test_a_merge_writes_its_keys_once_and_its_actions_outlast_later_loads(large,
     table = tables.GOALS.without("date", "home_team", "away_team", "team")
     goals, warehouse = mart.stored(tables.GOALS).select(table.columns), Warehouse(large)
     warehouse.sync(table, goals.where("year > 1950"))
-    scratch = Location(large, shared_folder(large))
+    scratch = own_scratch(large)
     earlier = scratch.size()
     actions = merge_with_actions(warehouse, table, goals)
     assert scratch.size() - earlier < ROWS * KEY_BYTES
