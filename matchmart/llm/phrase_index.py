@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import Batches, Ragged, map_chunks, numbers, pieces, ranges, run_starts
 from matchmart.llm.corpus import one_row_per_id
+from matchmart.llm.memory import returning_memory
 from matchmart.llm.words import ALPHANUMERIC, split_words
 from matchmart.sources.scratch import materialize, materialize_and_measure
 
@@ -88,13 +89,15 @@ class PhraseIndex:
         probes = rarest.join(lists.select("term", "lane", "segment"), ["term", "lane"])
         segments = self._segments.withColumn("lane", F.explode(F.lit(list(range(n_lanes)))))
         shipped = lists.unionByName(segments, allowMissingColumns=True)
+
+        def find(segment: pa.Table, sought: pa.Table) -> pa.Table:
+            with returning_memory():
+                return _search_segment(segment, sought, slop)
+
         return (
             shipped.groupBy("segment", "lane")
             .cogroup(probes.toDF(*probes.columns).groupBy("segment", "lane"))
-            .applyInArrow(
-                lambda segment, phrases: _search_segment(segment, phrases, slop),
-                ", ".join(f"{name} long" for name in _MATCH_COLUMNS),
-            )
+            .applyInArrow(find, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
         )
 
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, count_cells, map_chunks
+from matchmart.llm.arrays import ArrowColumn, Batches, Ragged, count_cells, map_batches, map_chunks
 from matchmart.llm.corpus import may_be_among
 from matchmart.llm.shared_keys import shared_keys
 from matchmart.llm.tiles import lowest_linked, similar_pairs
@@ -228,7 +228,7 @@ def _multiply(tiles: DataFrame, blocks: DataFrame, bar: Fraction) -> DataFrame:
     halves = tiles.join(blocks.toDF("left", "left_rows"), "left")
     operands = halves.join(blocks.toDF("right", "right_rows"), "right")
     spread = operands.repartition("left", "right")
-    return spread.mapInArrow(partial(_tile_links, bar), "id long, n_links long, root long")
+    return map_batches(spread, partial(_tile_links, bar), "id long, n_links long, root long")
 
 
 def _tile_links(bar: Fraction, batches: Batches) -> Batches:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrays import Batches, Ragged, map_chunks, numbers, pieces
+from matchmart.llm.arrays import Batches, Ragged, map_batches, map_chunks, numbers, pieces
 from matchmart.llm.shard_format import DOCUMENT, Layout, ShardReader, write_shard
 from matchmart.llm.tokenizing import TextEncoder
 from matchmart.operators.skew import estimated_bytes
@@ -109,7 +109,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = spark.read.schema(f"{_SHARD_COLUMNS}, start long").parquet(f"{uri}/{_MANIFEST}")
     one_per_task = manifest.repartition(max(manifest.count(), 1))
-    return one_per_task.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(one_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:

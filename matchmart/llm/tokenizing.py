@@ -46,6 +46,9 @@ class TextEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's own cache of words outlives the tokenizer, so each task would leave one.
+        if isinstance(tokenizer.model, BPE) and hasattr(BPE, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         vocabulary = tokenizer.get_vocab()
         self.highest_id = max(vocabulary.values())
         self._has_seams = _is_plain_byte_level(tokenizer, vocabulary)
@@ -69,19 +72,27 @@ class TextEncoder:
             spells_it = numbers(pc.match_substring(column, token).fill_null(False))
             is_cut[:-1] &= ~np.repeat(spells_it, texts.lengths)
         is_cut[texts.offsets] = True
-        cuts, n_known = np.flatnonzero(is_cut), len(self._known)
-
-        # Values are numbered as they first appear, so the known pieces keep their numbers.
-        coded = pa.chunked_array([self._known, Ragged(texts.values, cuts).to_binary()])
-        coded = coded.combine_chunks().dictionary_encode()
-        new = self._encode_joined(Ragged.from_binary(coded.dictionary[n_known:]))
-        offsets = np.append(self._ids.offsets[:-1], new.offsets + len(self._ids.values))
-        self._known, self._ids = coded.dictionary, Ragged(
-            np.append(self._ids.values, new.values), offsets
-        )
-        ids = self._ids.take(numbers(coded.indices[n_known:]))
+        cuts = np.flatnonzero(is_cut)
+        coded = Ragged(texts.values, cuts).to_binary().dictionary_encode()
+        places = self._learn(coded.dictionary)
+        ids = self._ids.take(places).take(numbers(coded.indices))
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each distinct piece among the known ones, once the new ones are added."""
+        # Only these pieces are put in a hash table. One of all known pieces would dwarf them.
+        met = pc.index_in(self._known, value_set=pieces)
+        places = np.full(len(pieces), -1)
+        places[numbers(met.drop_null())] = np.flatnonzero(numbers(met.is_valid()))
+        is_new = places < 0
+        new = pieces.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        ids = self._encode_joined(Ragged.from_binary(new))
+        offsets = np.append(self._ids.offsets[:-1], ids.offsets + len(self._ids.values))
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = Ragged(np.append(self._ids.values, ids.values), offsets)
+        return places
+
     def _forget(self) -> None:
         self._known = pa.array([], pa.binary())
         self._ids = Ragged.from_binary(self._known, np.uint32)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrays import ArrowColumn, chunks, limit_batch_bytes
+from matchmart.llm.memory import returning_memory
 from matchmart.sources.scratch import materialize
 
 
@@ -49,11 +50,12 @@ def with_scores(
     """Add the ``score`` of each row's text, without a shuffle."""
 
     @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
-        parts = [
-            score(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})], "text")
-        ]
-        return pa.array(np.concatenate([np.empty(0), *parts]))
+    def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with returning_memory():
+            for texts in columns:
+                batch = pa.record_batch({"text": texts})
+                parts = [score(chunk["text"]) for chunk in chunks([batch], "text")]
+                yield pa.array(np.concatenate([np.empty(0), *parts]))
 
     limit_batch_bytes(rows.sparkSession)
     # Spark would copy a deterministic function into a later filter and run it twice.
